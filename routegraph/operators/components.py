@@ -6,15 +6,15 @@ chain do not make every node change its mind at every step.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterable
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routegraph.operators.edges import two_way_links, undirected_edges, without_loops
-from routegraph.operators.graph import vertices
-from routegraph.plans.joins import join_ends, skew_join
+from routegraph.operators.graph import edge_counts, vertices
+from routegraph.plans.joins import join_ends, skew_join, union_all
 from routegraph.plans.layout import EdgeLayout
 from routegraph.plans.loops import Relaxation
 from routegraph.plans.scratch import checkpoint, spill
@@ -23,9 +23,15 @@ from routegraph.plans.scratch import checkpoint, spill
 STEPS_PER_MERGE = 3
 
 
-def _rank(attempt: int) -> Column:
-    """A total order of the nodes that is the same on every run and differs between attempts."""
-    return F.struct(F.xxhash64("node", F.lit(attempt)).alias("draw"), F.col("node").alias("id"))
+def _own_ranks(links: DataFrame, labels: Iterable[str], attempt: int) -> DataFrame:
+    """Every node with its own rank in each of the ``labels``; the smallest rank is the best.
+
+    The first attempt favours busy nodes, whose labels reach most of the graph in a few steps.
+    """
+    head_start = -F.col("n_edges") if attempt == 0 else F.lit(0).cast("long")
+    draw = F.xxhash64("node", F.lit(attempt))
+    rank = F.struct(head_start.alias("head_start"), draw.alias("draw"), F.col("node").alias("id"))
+    return edge_counts(links).withColumns(dict.fromkeys(labels, rank)).drop("n_edges")
 
 
 def _name_groups(edges: DataFrame, leaders: DataFrame, name: str) -> DataFrame:
@@ -45,7 +51,7 @@ def _island_leaders(links: DataFrame, attempt: int = 0) -> DataFrame:
     logarithmic number of steps.
     """
     with EdgeLayout(without_loops(links).distinct()) as layout:
-        seeds = vertices(layout.edges).withColumn("label", _rank(attempt))
+        seeds = _own_ranks(layout.edges, ["label"], attempt)
         outcome = Relaxation(layout, {"label": F.col("label")}).run(seeds, STEPS_PER_MERGE)
     leaders = outcome.state.select("node", F.col("label.id").alias("leader"))
     if outcome.settled:
@@ -83,14 +89,13 @@ def _strong_leaders(edges: DataFrame) -> DataFrame:
     found = []
     for attempt in count():
         with EdgeLayout(links) as layout:
-            seeds = vertices(layout.edges).withColumns(dict.fromkeys(offers, _rank(attempt)))
-            labels = Relaxation(layout, offers).settle(seeds)
+            labels = Relaxation(layout, offers).settle(_own_ranks(layout.edges, offers, attempt))
         found.append(labels.where(decided).select("node", F.col("upstream.id").alias("leader")))
         undecided = labels.where(~decided).select("node", F.struct(*offers).alias("labels"))
         agreeing = join_ends(layout.edges, undecided).where(F.col("src_labels") == F.col("dst_labels"))
         links = spill(agreeing.select(*links.columns))
         if links.isEmpty():
-            return reduce(lambda leaders, more: leaders.unionByName(more), found)
+            return union_all(found)
 
 
 def strong_components(edges: DataFrame) -> DataFrame:

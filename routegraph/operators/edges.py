@@ -110,3 +110,8 @@ def two_way_links(edges: DataFrame) -> DataFrame:
         .groupBy("src", "dst")
         .agg(F.min("weight").alias("weight"), F.min("back_weight").alias("back_weight"))
     )
+
+
+def avoiding(edges: DataFrame, nodes: Sequence[str]) -> DataFrame:
+    """The edges that touch none of the few given ``nodes``."""
+    return edges.where(~F.col("src").isin(list(nodes)) & ~F.col("dst").isin(list(nodes)))

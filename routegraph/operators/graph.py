@@ -25,7 +25,7 @@ def vertices(edges: DataFrame) -> DataFrame:
 
 def vertex(edges: DataFrame, node: str) -> DataFrame:
     """The one row of ``vertices`` for ``node``, or no row if it is outside the graph."""
-    return vertices(edges).where(F.col("node") == node)
+    return endpoints(edges).where(F.col("node") == node).limit(1)
 
 
 def vertex_count(edges: DataFrame) -> DataFrame:
@@ -38,10 +38,15 @@ def in_graph(rows: DataFrame, edges: DataFrame) -> DataFrame:
     return skew_join(rows, vertices(edges), "node", "left_semi")
 
 
-def busiest_nodes(edges: DataFrame, k: int) -> DataFrame:
-    """The ``k`` nodes at which the most edges begin or end."""
-    degrees = endpoints(edges).groupBy("node").count()
-    return degrees.orderBy(F.desc("count"), "node").limit(k).select("node")
+def edge_counts(edges: DataFrame) -> DataFrame:
+    """Per node, ``n_edges``: how many edges begin or end there."""
+    return endpoints(edges).groupBy("node").agg(F.count("*").alias("n_edges"))
+
+
+def busiest_nodes(edges: DataFrame, k: int, min_edges: int) -> list[str]:
+    """The ids of up to ``k`` nodes with the most edges, each having at least ``min_edges``."""
+    busy = edge_counts(edges).where(F.col("n_edges") >= min_edges)
+    return [row.node for row in busy.orderBy(F.desc("n_edges"), "node").take(k)]
 
 
 def _pair_ends(edges: DataFrame) -> DataFrame:

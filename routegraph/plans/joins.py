@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,3 +50,8 @@ def join_ends(
         return nodes.select(*by, F.col("node").alias(end), *renamed)
 
     return skew_join(skew_join(edges, at("src"), "src", how), at("dst"), [*by, "dst"], how)
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """Stack tables by column name; a column that a table lacks is null in its rows."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

@@ -17,6 +17,7 @@ MAX_PARTITION_ROWS = 4_000_000
 MIN_HUB_EDGES = 50_000
 # Lanes land on partitions by hash; many small lanes even out better than a few large ones.
 LANES_PER_SHARE = 8
+_DRAWS_PER_HUB = 1000
 
 
 def partition_count(spark: SparkSession, n_rows: int) -> int:
@@ -36,12 +37,15 @@ class EdgeLayout:
         edges: rows with ``src``, ``dst`` and any further columns.
         by: columns that divide the edges into separate graphs; frontiers must have them too.
         searches: how many searches of the whole graph run side by side, to size the partitions.
+        state_rows: the expected size of the state, if it may exceed that of the edges.
     """
 
-    def __init__(self, edges: DataFrame, by: Sequence[str] = (), searches: int = 1) -> None:
+    def __init__(
+        self, edges: DataFrame, by: Sequence[str] = (), searches: int = 1, state_rows: int = 0
+    ) -> None:
         self.spark = edges.sparkSession
         self.edges, self.n_edges = counted_checkpoint(edges)
-        partitions = partition_count(self.spark, self.n_edges * searches)
+        partitions = partition_count(self.spark, max(self.n_edges * searches, state_rows))
         self.session = loop_session(self.spark, partitions)
         self._keys = [*by, "src"]
         self._every_lane = None
@@ -58,11 +62,14 @@ class EdgeLayout:
         """The number of lanes of the node ``src``, or None if the graph has no hub."""
         if self.n_edges <= hub_edges:
             return None
-        # By the definition of a hub there are fewer than four of them per partition.
-        hubs = self.edges.groupBy(*self._keys).count().where(F.col("count") > hub_edges).collect()
+        # Lanes only decide where edges are kept, so estimated degrees are good enough.
+        fraction = min(1.0, _DRAWS_PER_HUB / hub_edges)
+        draws = self.edges.sample(fraction, seed=0).groupBy(*self._keys).count()
+        # By the definition of a hub there are at most about four of them per partition.
+        hubs = draws.where(F.col("count") > hub_edges * fraction).collect()
         if not hubs:
             return None
-        lanes = LANES_PER_SHARE * ceil(max(hub["count"] for hub in hubs) / hub_edges)
+        lanes = LANES_PER_SHARE * ceil(max(hub["count"] for hub in hubs) / (hub_edges * fraction))
         return F.when(F.col("src").isin(sorted({hub.src for hub in hubs})), lanes).otherwise(1)
 
     def leaving(self, frontier: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -11,6 +12,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routegraph.plans.joins import union_all
 from routegraph.plans.layout import EdgeLayout
 from routegraph.plans.scratch import checkpoint, counted_checkpoint, discard, measured_checkpoint
 from routegraph.plans.sessions import hand_over
@@ -19,6 +21,9 @@ logger = logging.getLogger(__name__)
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# A state of at least this many rows is put to rest once at most this share of it still changes.
+MIN_RESTING_ROWS = 150_000
+MAX_CHANGING_SHARE = 0.15
 # Waves are added to the running totals in groups of this size, which keeps that plan small.
 WAVES_PER_TOTAL = 32
 
@@ -32,6 +37,14 @@ class Outcome:
     settled: bool
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def _is_mostly_still(n_rows: int, n_changed: int) -> bool:
+    return n_rows >= MIN_RESTING_ROWS and n_changed <= n_rows * MAX_CHANGING_SHARE
+
+
 class Relaxation:
     """Synchronous label correcting, the pattern of the Bellman-Ford algorithm.
 
@@ -39,6 +52,9 @@ class Relaxation:
     flag ``changed``. In a step, only changed rows make offers along their edges; the offers are
     merged per target before and after the shuffle, and then merged into the state.
 
+    A search ends with many steps in which few rows change. A large state is then put to rest: it is
+    only consulted from there on, and just the rows that change afterwards are checkpointed.
+
     Args:
         layout: the edges.
         offers: for each label, its value at ``dst``, in terms of the state row and the edge. A
@@ -59,36 +75,48 @@ class Relaxation:
         by: Sequence[str] = (),
         where: Column | None = None,
         merge: Callable[[Column], Column] = F.min,
-        trim: Transform = lambda rows: rows,
-        after: Transform = lambda rows: rows,
+        trim: Transform | None = None,
+        after: Transform | None = None,
         carry: Sequence[str] = (),
     ) -> None:
-        self._layout, self._where, self._trim, self._after = layout, where, trim, after
+        self._layout, self._where = layout, where
+        self._trim, self._after = trim or _unchanged, after or _unchanged
+        # Resting rows may be outdated, which only merging by itself is immune to.
+        self._can_rest = trim is None and not carry
         self._changed = F.col("changed")
-        self._keys = [F.col(name) for name in (*by, "node")]
+        self._keys = [*by, "node"]
         self._targets = [offers.get(name, F.col(name)).alias(name) for name in by]
         self._targets.append(F.col("dst").alias("node"))
 
         labels = [name for name in offers if name not in by]
         self._best_offers = [merge(offers[name]).alias(name) for name in labels]
-        # Offers have no flag, which tells them from the row that a node already holds.
+        self._best_labels = [merge(F.col(name)).alias(name) for name in labels]
+        # Offers have no flag, which tells them from the rows that a node already holds.
         is_held = self._changed.isNotNull()
-        new = {name: merge(F.col(name)) for name in labels}
-        kept = [new[name].eqNullSafe(merge(F.when(is_held, F.col(name)))) for name in labels]
+        kept = (
+            merge(label).eqNullSafe(merge(F.when(is_held, label)))
+            for label in map(F.col, labels)
+        )
         self._new_row = [
-            *(value.alias(name) for name, value in new.items()),
+            *self._best_labels,
             *(F.first(name, ignorenulls=True).alias(name) for name in carry),
             (~reduce(and_, kept)).alias("changed"),
         ]
 
-    def step(self, state: DataFrame) -> DataFrame:
-        """The plan of one step."""
+    def step(self, state: DataFrame, resting: Sequence[DataFrame] = ()) -> DataFrame:
+        """The plan of one step. A row of the ``resting`` states returns only if it is improved."""
         leaving = self._layout.leaving(state.where(self._changed))
         if self._where is not None:
             leaving = leaving.where(self._where)
         offered = self._trim(leaving.groupBy(*self._targets).agg(*self._best_offers))
-        pooled = state.unionByName(offered, allowMissingColumns=True)
-        return self._after(self._trim(pooled.groupBy(*self._keys).agg(*self._new_row)))
+        if not resting:
+            merged = union_all([state, offered]).groupBy(*self._keys).agg(*self._new_row)
+            return self._after(self._trim(merged))
+
+        challenged = [rows.join(offered, self._keys, "left_semi") for rows in resting]
+        pooled = union_all([state.withColumn("awake", F.lit(True)), offered, *challenged])
+        merged = pooled.groupBy(*self._keys).agg(*self._new_row, F.max("awake").alias("awake"))
+        return self._after(merged.where("changed OR awake").drop("awake"))
 
     def run(
         self, seeds: DataFrame, max_steps: int | None = None, halt: Column | None = None
@@ -96,22 +124,35 @@ class Relaxation:
         """Step until nothing changes, ``max_steps`` are done, or a changed row meets ``halt``.
 
         ``seeds`` is the first state; without a ``changed`` column all its rows count as changed.
-        Each state is checkpointed, and freed as soon as the next one is safe.
+        Each state is checkpointed, and freed as soon as nothing depends on it any more.
         """
         if "changed" not in seeds.columns:
             seeds = seeds.withColumn("changed", F.lit(True))
-        halting = F.lit(False) if halt is None else self._changed & halt
-        metrics = F.count_if(self._changed).alias("changed"), F.count_if(halting).alias("halting")
-
+        metrics = (
+            F.count("*").alias("rows"),
+            F.count_if(self._changed).alias("changed"),
+            F.count_if(F.lit(False) if halt is None else self._changed & halt).alias("halting"),
+        )
         saved, counts = measured_checkpoint(seeds, *metrics)
         state = hand_over(saved, self._layout.session).repartition(*self._keys)
-        steps = 0
-        while counts["changed"] and not counts["halting"] and steps != max_steps:
-            state, counts = measured_checkpoint(self.step(state), *metrics)
-            discard(saved)
-            saved = state
-            steps += 1
-            logger.info("Step %d changed %d rows", steps, counts["changed"])
+        steps, resting = 0, []
+        with ExitStack() as cleanup:
+            while counts["changed"] and not counts["halting"] and steps != max_steps:
+                goes_to_rest = self._can_rest and _is_mostly_still(counts["rows"], counts["changed"])
+                if goes_to_rest:
+                    still = state.withColumn("changed", F.lit(False))
+                    resting.append(still.sortWithinPartitions(*self._keys).persist())
+                    cleanup.callback(discard, saved)
+                    cleanup.callback(resting[-1].unpersist)
+                    state = state.where(self._changed)
+                state, counts = measured_checkpoint(self.step(state, resting), *metrics)
+                if not goes_to_rest:
+                    discard(saved)
+                saved, steps = state, steps + 1
+                logger.info("Step %d changed %d of %d rows", steps, counts["changed"], counts["rows"])
+            if resting:
+                whole = union_all([state, *resting]).groupBy(*self._keys)
+                saved = checkpoint(whole.agg(*self._best_labels, F.max("changed").alias("changed")))
         return Outcome(hand_over(saved, self._layout.spark), steps, settled=not counts["changed"])
 
     def settle(self, seeds: DataFrame) -> DataFrame:
@@ -129,8 +170,7 @@ def sum_over_paths(dag: EdgeLayout, seeds: DataFrame, by: Sequence[str] = ()) ->
     targets = [*by, F.col("dst").alias("node")]
 
     def add_up(parts: list[DataFrame]) -> DataFrame:
-        pooled = reduce(lambda left, right: left.unionByName(right), parts)
-        totals = checkpoint(pooled.groupBy(*by, "node").agg(total))
+        totals = checkpoint(union_all(parts).groupBy(*by, "node").agg(total))
         for part in parts:
             discard(part)
         return totals

@@ -18,6 +18,8 @@ _LOOP_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     # A sum beyond 64 bits must fail rather than wrap.
     "spark.sql.ansi.enabled": "true",
+    # The JVM only interprets longer methods, which a state with many labels would produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Every step is planned anew, and these two only make that slower.
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from routegraph.jobs import edge_tables
-from routegraph.operators import components, graph, reach, shortcuts
+from routegraph.operators import components, graph, pruning, reach, shortcuts
 from routegraph.plans.scratch import fresh_folder
 from routegraph.queries.tables import network, table
 from routegraph.sources.edge_lists import write_lines
@@ -87,11 +87,11 @@ def strong_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def redundant_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The direct edges that a detour over one other node beats."""
-    return shortcuts.redundant_edges(network(spark, sf_dir))
+    return pruning.redundant_edges(network(spark, sf_dir))
 
 
 def shortcut_index(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A stored contraction hierarchy of the network, for ``shortcuts.indexed_distances``."""
+    """A stored contraction hierarchy of the network, for ``indexed_distances``."""
     index = shortcuts.shortcut_index(network(spark, sf_dir))
     return store_table(index, fresh_folder(spark, "shortcut-index"))
 
