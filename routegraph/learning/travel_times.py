@@ -20,8 +20,8 @@ from routegraph.plans.joins import join_ends, skew_join
 from routegraph.plans.scratch import checkpoint
 from routegraph.sources.tables import store_table
 
-# The hours of a working day, then those of a weekend day.
-N_SLOTS = 48
+# The hours of a working day, then those of a weekend day, then one for an unknown departure time.
+N_SLOTS = 49
 # A trip that is off by more than this factor is taken for a faulty measurement.
 OUTLIER_FACTOR = 3.0
 CURVE_PASSES = 3
@@ -56,7 +56,8 @@ def _is_complete() -> Column:
 
 def _slot(started_at: Column) -> Column:
     is_weekend = F.weekday(utc_date(started_at)) >= 5
-    return F.pmod(utc_hour_number(started_at), F.lit(24)) + F.when(is_weekend, 24).otherwise(0)
+    hour = F.pmod(utc_hour_number(started_at), F.lit(24))
+    return F.coalesce(hour + F.when(is_weekend, 24).otherwise(0), F.lit(N_SLOTS - 1))
 
 
 @dataclass(frozen=True)
@@ -84,8 +85,8 @@ class TravelTimeModel:
         summed = priced_legs(planned, self.links).groupBy("trip_id", "slot").agg(
             _stable_sum(F.col("travel_s")).alias("legs_s"), _is_complete().alias("is_complete")
         )
-        timed = skew_join(summed.where("is_complete"), self.slots, "slot", "left", N_SLOTS)
-        seconds = F.coalesce((F.col("overhead_s") + F.col("legs_s")) * F.col("factor"), "legs_s")
+        timed = skew_join(summed.where("is_complete"), self.slots, "slot", table_rows=N_SLOTS)
+        seconds = (F.col("overhead_s") + F.col("legs_s")) * F.col("factor")
         predicted = F.when(seconds.isNotNull(), F.greatest(seconds, F.lit(MIN_TRIP_SECONDS)))
         return timed.select("trip_id", "legs_s", predicted.alias("predicted_s"))
 
@@ -131,7 +132,7 @@ def _slot_effects(residuals: DataFrame) -> DataFrame:
     """``(slot, effect)`` for all slots: the logarithm of the slot's factor."""
     effect = _stable_sum(F.col("residual")) / (F.count("residual") + SLOT_PRIOR_TRIPS)
     every_slot = residuals.sparkSession.range(N_SLOTS, numPartitions=1).toDF("slot")
-    seen = residuals.unionByName(every_slot, allowMissingColumns=True).dropna(subset="slot")
+    seen = residuals.unionByName(every_slot, allowMissingColumns=True)
     return seen.groupBy("slot").agg(F.coalesce(effect, F.lit(0.0)).alias("effect"))
 
 

@@ -74,7 +74,7 @@ class EdgeLayout:
 
     def leaving(self, frontier: DataFrame) -> DataFrame:
         """Pair each row of ``frontier`` with every edge out of its ``node``, renamed ``src``."""
-        frontier = frontier.withColumnRenamed("node", "src")
+        frontier = hand_over(frontier, self.session).withColumnRenamed("node", "src")
         if self._every_lane is not None:
             frontier = frontier.withColumn("lane", self._every_lane)
         return self._placed.join(frontier, self._keys)

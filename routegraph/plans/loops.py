@@ -24,8 +24,8 @@ Transform = Callable[[DataFrame], DataFrame]
 # A state of at least this many rows is put to rest once at most this share of it still changes.
 MIN_RESTING_ROWS = 150_000
 MAX_CHANGING_SHARE = 0.15
-# Waves are added to the running totals in groups of this size, which keeps that plan small.
-WAVES_PER_TOTAL = 32
+# A sum over paths advances this many waves in one Spark job.
+WAVES_PER_JOB = 4
 
 
 @dataclass(frozen=True)
@@ -163,24 +163,24 @@ class Relaxation:
 def sum_over_paths(dag: EdgeLayout, seeds: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give each node the sum, over all paths from a seed to it, of that seed's ``amount``.
 
-    A wave holds the paths of one length, so a step reads only the previous wave. The empty path
-    counts. The edges must have no cycle within any ``by`` group.
+    The empty path counts, and the edges must have no cycle within any ``by`` group. A wave holds
+    the paths of one length and depends only on the wave before it, so no state is carried along.
     """
-    total = F.sum("amount").alias("amount")
-    targets = [*by, F.col("dst").alias("node")]
-
-    def add_up(parts: list[DataFrame]) -> DataFrame:
-        totals = checkpoint(union_all(parts).groupBy(*by, "node").agg(total))
-        for part in parts:
-            discard(part)
-        return totals
-
-    first = hand_over(checkpoint(seeds), dag.session).groupBy(*by, "node").agg(total)
-    wave, n_rows = counted_checkpoint(first)
-    passed: list[DataFrame] = []
-    while n_rows:
-        passed.append(wave)
-        wave, n_rows = counted_checkpoint(dag.leaving(wave).groupBy(*targets).agg(total))
-        if len(passed) == WAVES_PER_TOTAL:
-            passed = [add_up(passed)]
-    return hand_over(add_up([*passed, wave]), dag.spark)
+    keys, targets = [*by, "node"], [*by, F.col("dst").alias("node")]
+    total, is_front = F.sum("amount").alias("amount"), F.col("is_front")
+    n_front = F.count_if(is_front).alias("n_front")
+
+    wave = checkpoint(hand_over(checkpoint(seeds), dag.session).groupBy(*keys).agg(total))
+    passed = [wave]
+    while True:
+        waves = []
+        for _ in range(WAVES_PER_JOB):
+            # A lazy checkpoint only cuts the plan here; the one below saves all waves at once.
+            wave = dag.leaving(wave).groupBy(*targets).agg(total).checkpoint(eager=False)
+            waves.append(wave)
+        waves[-1] = wave.withColumn("is_front", F.lit(True))
+        saved, counts = measured_checkpoint(union_all(waves), n_front)
+        passed.append(saved.drop("is_front"))
+        if not counts["n_front"]:
+            return hand_over(checkpoint(union_all(passed).groupBy(*keys).agg(total)), dag.spark)
+        wave = saved.where(is_front).drop("is_front")

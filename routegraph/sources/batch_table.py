@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,13 @@ from pyspark.sql.types import StructType
 from routegraph.sources.tables import child_names, path_exists
 
 _BATCH, _SNAPSHOT = "batch", "snapshot"
-MAX_BATCHES_PER_SNAPSHOT = 64
+_FOLDER_NAME = re.compile(rf"({_BATCH}|{_SNAPSHOT})_(\d+)_\w+")
+
+
+class _Folder(NamedTuple):
+    batch_id: int
+    is_snapshot: bool
+    path: str
 
 
 class BatchTable:
@@ -45,7 +52,7 @@ class BatchTable:
 
     def next_batch_id(self) -> int:
         """The number after the highest committed batch; 0 for an empty table."""
-        return max([*self._committed(_BATCH), *self._committed(_SNAPSHOT)], default=-1) + 1
+        return next((folder.batch_id + 1 for folder in self._committed()), 0)
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch has been applied. Batches are written in ascending order."""
@@ -53,11 +60,8 @@ class BatchTable:
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         """Add a batch, unless it has been applied before."""
-        if self.has(batch_id):
-            return
-        if len(self._live_folders()) > MAX_BATCHES_PER_SNAPSHOT:
-            self.compact()
-        self._commit(_BATCH, batch_id, rows.withColumn("batch_id", F.lit(batch_id)))
+        if not self.has(batch_id):
+            self._commit(_BATCH, batch_id, rows.withColumn("batch_id", F.lit(batch_id)))
 
     def replace(self, batch_id: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, unless the batch has been applied before."""
@@ -66,7 +70,10 @@ class BatchTable:
 
     def batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch wrote."""
-        return self._scan([self._committed(_BATCH)[batch_id]]).select(*self._columns)
+        for folder in self._committed():
+            if folder.batch_id == batch_id and not folder.is_snapshot:
+                return self._scan([folder.path]).select(*self._columns)
+        raise KeyError(f"{self._path} has no batch {batch_id}")
 
     def read(self) -> DataFrame:
         """The table as of now; later batches do not show in the returned DataFrame."""
@@ -88,19 +95,20 @@ class BatchTable:
 
     def _live_folders(self) -> list[str]:
         """The newest snapshot, if any, and the batches after it."""
-        batches, snapshots = self._committed(_BATCH), self._committed(_SNAPSHOT)
-        if not snapshots:
-            return list(batches.values())
-        newest = max(snapshots)
-        return [snapshots[newest], *(folder for n, folder in batches.items() if n > newest)]
-
-    def _committed(self, kind: str) -> dict[int, str]:
-        folders = {}
-        for name in child_names(self._spark, self._path):
-            match = re.fullmatch(rf"{kind}_(\d+)_\w+", name)
-            if match and path_exists(self._spark, f"{self._path}/{name}/_SUCCESS"):
-                folders[int(match[1])] = f"{self._path}/{name}"
-        return folders
+        paths = []
+        for folder in self._committed():
+            paths.append(folder.path)
+            if folder.is_snapshot:
+                break
+        return paths
+
+    def _committed(self) -> Iterator[_Folder]:
+        """The committed subfolders, newest first."""
+        matches = filter(None, map(_FOLDER_NAME.fullmatch, child_names(self._spark, self._path)))
+        folders = (_Folder(int(m[2]), m[1] == _SNAPSHOT, f"{self._path}/{m[0]}") for m in matches)
+        for folder in sorted(folders, reverse=True):
+            if path_exists(self._spark, f"{folder.path}/_SUCCESS"):
+                yield folder
 
     def _commit(self, kind: str, batch_id: int, rows: DataFrame) -> None:
         writer = rows.to(self._stored_schema).write

@@ -40,6 +40,12 @@ class DistanceTable:
         """Each ``node`` that has been searched from, whether or not it is in the graph."""
         return self._latest_searches().select(F.col("start_node").alias("node"))
 
+    def compact(self) -> None:
+        """Rewrite the table without the rows of superseded searches."""
+        latest = self._latest_searches()
+        current = skew_join(self._table.read(), latest, ["start_node", "search"], "left_semi")
+        self._table.replace(self._table.next_batch_id(), current)
+
     def _latest_searches(self) -> DataFrame:
         markers = self._table.read().where(F.col("node").isNull())
         return markers.groupBy("start_node").agg(F.max("search").alias("search"))

@@ -27,6 +27,9 @@ class CurrentEdges(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._links.write(batch_id, winning_changes(batch))
 
+    def compact(self) -> None:
+        self._links.compact()
+
     def links(self) -> DataFrame:
         """``(src, dst, is_open, weight, change_id, changed_at)`` from each link's winning change."""
         is_open = F.col("weight").isNotNull().alias("is_open")
@@ -82,6 +85,10 @@ class ChangeWindows(StreamJob):
         )
         self._hours.write(batch_id, counts)
 
+    def compact(self) -> None:
+        self._changes.compact()
+        self._hours.compact()
+
     def hours(self) -> DataFrame:
         """``(hour_start, n_sets, n_drops, n_pairs, n_late)`` for each hour with a change."""
         return self._hours.read()

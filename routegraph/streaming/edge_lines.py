@@ -38,6 +38,10 @@ class EdgeIngest(StreamJob):
         for table, rows in ((self.edges, parsed), (self.quarantine, malformed_lines(batch))):
             table.write(batch_id, unseen(rows, table.read().where(same_times), _LINE_KEY))
 
+    def compact(self) -> None:
+        self.edges.compact()
+        self.quarantine.compact()
+
 
 class RouteUpdates(StreamJob):
     """Keep the distances from ``source`` current while lines add edges; malformed lines are skipped.
@@ -64,6 +68,10 @@ class RouteUpdates(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._add(well_formed_edges(batch), version=batch_id + 1)
 
+    def compact(self) -> None:
+        self._edges.compact()
+        self._distances.compact()
+
     def distances(self) -> DataFrame:
         """``(node, distance)`` for every node so far; the distance is null if unreachable."""
         return self._distances.read()

@@ -31,6 +31,10 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch. It must be safe to call again after a failure at any point."""
 
+    @abstractmethod
+    def compact(self) -> None:
+        """Fold the batches of the job's tables together; schedule it while the stream is stopped."""
+
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Consume any streaming DataFrame of this job's ``schema``, resuming where it last stopped."""
         writer = stream.writeStream.foreachBatch(self._process_once)

@@ -45,6 +45,10 @@ class RequestCosts(StreamJob):
         self._priced.write(batch_id, skew_join(fresh, distances, ["src", "dst"], "left"))
         self._totals.write(batch_id, self._raised_totals(self._priced.batch(batch_id)))
 
+    def compact(self) -> None:
+        for table in (self._distances, self._priced, self._totals):
+            table.compact()
+
     def totals(self) -> DataFrame:
         """``(request_date, src, n_requests, n_routed, total_distance)``, by UTC date."""
         return self._totals.read()
