@@ -34,6 +34,11 @@ def continued(current: Column, dst: Column, weight: Column) -> Column:
     )
 
 
+def one_edge_further(label: Column, weight: Column) -> Column:
+    """Any struct with the fields ``distance`` and ``hops``, after one more edge."""
+    return label.withField("distance", label["distance"] + weight).withField("hops", label["hops"] + 1)
+
+
 def closes_cycle(path: Column) -> Column:
     """Whether the last node of ``path`` also occurs earlier in it."""
     return F.array_position(path, last_stop(path)) < F.array_size(path)

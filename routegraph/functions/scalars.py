@@ -36,11 +36,6 @@ def utc_hour_number(instant: Column) -> Column:
     return F.floor(F.unix_seconds(instant) / SECONDS_PER_HOUR)
 
 
-def utc_hour_start(instant: Column) -> Column:
-    """The beginning of the UTC clock hour that holds ``instant``."""
-    return F.timestamp_seconds(utc_hour_number(instant) * SECONDS_PER_HOUR)
-
-
 def utc_date(instant: Column) -> Column:
     """The UTC calendar date of ``instant``."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))

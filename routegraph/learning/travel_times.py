@@ -7,6 +7,7 @@ leg's time is a curve in its weight, shared by all links, times a factor of its
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import exp
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from routegraph.functions.scalars import utc_date, utc_hour_number
 from routegraph.learning.calibration import product_sums
 from routegraph.operators.edges import cheapest_edges
 from routegraph.operators.walks import priced_legs
-from routegraph.plans.joins import join_ends, skew_join
+from routegraph.plans.joins import join_ends, skew_join, union_all
 from routegraph.plans.scratch import checkpoint
 from routegraph.sources.tables import store_table
 
@@ -107,7 +108,7 @@ def _fit_curve(totals: DataFrame, terms: list[Column]) -> np.ndarray | None:
     typical = totals.agg(F.median(log_ratio)).first()[0]
     if typical is None:
         return None
-    values = first_guess * np.exp(typical)
+    values = first_guess * exp(typical)
     for _ in range(CURVE_PASSES):
         expected = _weighted(values, terms)
         scaled = [(term / expected).try_cast("decimal(18,6)") for term in (*terms, F.col("duration_s"))]
@@ -129,11 +130,12 @@ def _non_negative_solution(matrix: np.ndarray, right_side: np.ndarray) -> np.nda
 
 
 def _slot_effects(residuals: DataFrame) -> DataFrame:
-    """``(slot, effect)`` for all slots: the logarithm of the slot's factor."""
+    """``(slot, effect, n_trips)`` for all slots, the effect being the logarithm of a factor."""
     effect = _stable_sum(F.col("residual")) / (F.count("residual") + SLOT_PRIOR_TRIPS)
     every_slot = residuals.sparkSession.range(N_SLOTS, numPartitions=1).toDF("slot")
-    seen = residuals.unionByName(every_slot, allowMissingColumns=True)
-    return seen.groupBy("slot").agg(F.coalesce(effect, F.lit(0.0)).alias("effect"))
+    return union_all([residuals, every_slot]).groupBy("slot").agg(
+        F.coalesce(effect, F.lit(0.0)).alias("effect"), F.count("residual").alias("n_trips")
+    )
 
 
 def _with_link_effects(pairs: DataFrame, shares: DataFrame) -> DataFrame:
@@ -157,20 +159,31 @@ def _with_link_effects(pairs: DataFrame, shares: DataFrame) -> DataFrame:
     return informed.select(*pairs.columns, effect.alias("effect"))
 
 
+def _training_legs(trips: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``priced_legs`` of the distinct trips with a positive duration."""
+    slot = _slot(F.col("started_at")).alias("slot")
+    timed = trips.where(F.col("duration_s") > 0).select("trip_id", slot, "duration_s", "stops")
+    return priced_legs(timed.distinct(), pairs)
+
+
+def _trip_totals(legs: DataFrame) -> DataFrame:
+    """The complete trips, each with its sums for ``_CURVE_TERMS``."""
+    sums = (_stable_sum(term).alias(name) for name, term in zip(_CURVE_TERMS, _leg_terms(), strict=True))
+    by_trip = legs.groupBy("trip_id", "slot", "duration_s")
+    return by_trip.agg(*sums, _is_complete().alias("is_complete")).where("is_complete")
+
+
 def fit_travel_times(trips: DataFrame, edges: DataFrame, overhead: bool = True) -> TravelTimeModel:
     """Learn a model from the complete ``trips`` with a positive ``duration_s``.
 
-    Every pair of ``edges`` gets a time; it is null only if there is no such trip. With ``overhead``
-    off, the links alone must explain the durations, as a search for the fastest route assumes.
+    The curve is fitted first, then the hours to what it leaves unexplained, and then the links.
+    Every pair of ``edges`` gets its time at an ordinary hour, null only if there is no such trip.
+    With ``overhead`` off, the links alone must explain the durations, as a search for the fastest
+    route assumes.
     """
     pairs = checkpoint(cheapest_edges(edges))
-    timed = trips.where(F.col("duration_s") > 0).select(
-        "trip_id", _slot(F.col("started_at")).alias("slot"), "duration_s", "stops"
-    )
-    legs = checkpoint(priced_legs(timed.distinct(), pairs))
-    sums = (_stable_sum(term).alias(name) for name, term in zip(_CURVE_TERMS, _leg_terms()))
-    totals = legs.groupBy("trip_id", "slot", "duration_s").agg(*sums, _is_complete().alias("ok"))
-    totals = checkpoint(totals.where("ok"))
+    legs = checkpoint(_training_legs(trips, pairs))
+    totals = checkpoint(_trip_totals(legs))
 
     terms = [F.lit(float(overhead)), *map(F.col, _CURVE_TERMS)]
     values = _fit_curve(totals, terms)
@@ -179,20 +192,22 @@ def fit_travel_times(trips: DataFrame, edges: DataFrame, overhead: bool = True)
         expected, leg_s = _weighted(values, terms), _weighted(values[1:], _leg_terms())
         overhead_s = F.lit(float(values[0]))
 
-    residuals = totals.where(_is_plausible(expected)).select(
-        "trip_id", "slot", expected.alias("expected"), F.log(F.col("duration_s") / expected).alias("residual")
+    residuals = totals.where(_is_plausible(expected)).withColumns(
+        {"expected": expected, "residual": F.log(F.col("duration_s") / expected)}
     )
     slots = checkpoint(_slot_effects(residuals))
+    ordinary = slots.agg(F.percentile("effect", 0.5, F.col("n_trips"))).first()[0] or 0.0
+
     unexplained = skew_join(residuals, slots, "slot", table_rows=N_SLOTS).select(
         "trip_id", "expected", (F.col("residual") - F.col("effect")).alias("residual")
     )
-    shares = legs.join(unexplained, "trip_id").select(
-        "src", "dst", "residual", (leg_s / F.col("expected")).alias("share")
-    )
-    links = _with_link_effects(pairs, checkpoint(shares))
+    share = (leg_s / F.col("expected")).alias("share")
+    shares = checkpoint(legs.join(unexplained, "trip_id").select("src", "dst", "residual", share))
+
+    travel_s, factor = leg_s * F.exp(F.col("effect") + ordinary), F.exp(F.col("effect") - ordinary)
     return TravelTimeModel(
-        links.select("src", "dst", "weight", (leg_s * F.exp("effect")).alias("travel_s")),
-        slots.select("slot", F.exp("effect").alias("factor"), overhead_s.alias("overhead_s")),
+        _with_link_effects(pairs, shares).select("src", "dst", "weight", travel_s.alias("travel_s")),
+        slots.select("slot", factor.alias("factor"), (overhead_s * exp(ordinary)).alias("overhead_s")),
     )
 
 

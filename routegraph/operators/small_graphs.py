@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from routegraph.functions import small_walks
 from routegraph.functions.edge_lines import line_edge, text_lines
+from routegraph.functions.routes import one_edge_further
 from routegraph.operators.edges import malformed_lines
 from routegraph.operators.report import format_routes, nearest_first
 from routegraph.operators.search import route_offer, starting_routes
@@ -112,10 +113,7 @@ def job_distance_matrices(jobs: DataFrame, max_cells: int = MAX_SMALL_JOB_CELLS)
     if large is None:
         return distances
     seeds = starting_routes(_job_nodes(large)).withColumn("route", F.col("route").dropFields("path"))
-    offer = F.struct(
-        (F.col("route.distance") + F.col("weight")).alias("distance"),
-        (F.col("route.hops") + 1).alias("hops"),
-    )
+    offer = one_edge_further(F.col("route"), F.col("weight"))
     walks = _large_job_walks(large, seeds, offer).where(F.col("node") != F.col("origin"))
     return distances.unionByName(
         walks.select("job_id", "origin", "node", "route.distance").toDF(*distances.columns)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routegraph.functions.routes import one_edge_further
 from routegraph.operators.edges import checked_edges, reverse_edges, two_way_links
 from routegraph.operators.graph import vertex
 from routegraph.operators.search import distances_by_cost, lay_out, with_unreached
@@ -21,10 +22,7 @@ def _start_row(layout: EdgeLayout, source: str) -> DataFrame:
 
 def fewest_hops(edges: DataFrame, source: str) -> DataFrame:
     """Per node, the fewest ``hops`` from ``source`` and the least ``distance`` with that few."""
-    offer = F.struct(
-        (F.col("best.hops") + 1).alias("hops"),
-        (F.col("best.distance") + F.col("weight")).alias("distance"),
-    )
+    offer = one_edge_further(F.col("best"), F.col("weight"))
     with lay_out(edges) as layout:
         seeds = _start_row(layout, source).select("node", F.struct("hops", "distance").alias("best"))
         reached = Relaxation(layout, {"best": offer}).settle(seeds)
@@ -37,11 +35,7 @@ def forwarding_table(edges: DataFrame, target: str) -> DataFrame:
     Among equally cheap routes the one with fewer edges wins, so following ``next_node`` never
     circles, even across weights of zero.
     """
-    offer = F.struct(
-        (F.col("best.distance") + F.col("weight")).alias("distance"),
-        (F.col("best.hops") + 1).alias("hops"),
-        F.col("src").alias("next_node"),
-    )
+    offer = one_edge_further(F.col("best"), F.col("weight")).withField("next_node", F.col("src"))
     arrived = F.struct("distance", "hops", F.lit(None).cast("string").alias("next_node"))
     with lay_out(reverse_edges(edges)) as layout:
         seeds = _start_row(layout, target).select("node", arrived.alias("best"))
@@ -65,10 +59,7 @@ def hop_cost_tradeoff(edges: DataFrame, source: str) -> DataFrame:
     After ``k`` steps a search holds the least costs within ``k`` edges, so these rows are exactly
     the improvements that each node goes through.
     """
-    offer = F.struct(
-        (F.col("best.distance") + F.col("weight")).alias("distance"),
-        (F.col("best.hops") + 1).alias("hops"),
-    )
+    offer = one_edge_further(F.col("best"), F.col("weight"))
     longer = F.coalesce(F.concat("history", F.array("best")), F.array("best"))
     history = F.when(F.col("changed"), longer).otherwise(F.col("history"))
     first = F.struct("distance", "hops")

@@ -13,6 +13,8 @@ from routegraph.plans.sessions import hand_over, loop_session
 
 MIN_PARTITION_ROWS = 20_000
 MAX_PARTITION_ROWS = 4_000_000
+# A shuffle has the square of this many blocks; beyond it, partitions grow and sorts spill instead.
+MAX_PARTITIONS = 50_000
 # A node is a hub once its edges fill a quarter of an average partition and number at least this.
 MIN_HUB_EDGES = 50_000
 # Lanes land on partitions by hash; many small lanes even out better than a few large ones.
@@ -21,9 +23,10 @@ _DRAWS_PER_HUB = 1000
 
 
 def partition_count(spark: SparkSession, n_rows: int) -> int:
-    """Use every core that the rows can keep busy, and more partitions when the rows need them."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, ceil(n_rows / MIN_PARTITION_ROWS))
-    return max(2, busy_cores, ceil(n_rows / MAX_PARTITION_ROWS))
+    """Use every core that the rows can keep busy, and several tasks per core if the rows need them."""
+    cores = spark.sparkContext.defaultParallelism
+    tasks = cores * ceil(n_rows / (cores * MAX_PARTITION_ROWS))
+    return max(2, min(tasks, ceil(n_rows / MIN_PARTITION_ROWS), MAX_PARTITIONS))
 
 
 class EdgeLayout:
@@ -47,7 +50,7 @@ class EdgeLayout:
         self.edges, self.n_edges = counted_checkpoint(edges)
         partitions = partition_count(self.spark, max(self.n_edges * searches, state_rows))
         self.session = loop_session(self.spark, partitions)
-        self._keys = [*by, "src"]
+        self._keys = ["src", *by]
         self._every_lane = None
 
         placed = hand_over(self.edges, self.session)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from routegraph.plans.joins import union_all
 from routegraph.plans.layout import EdgeLayout
+from routegraph.plans.resting import RestingRows
 from routegraph.plans.scratch import checkpoint, counted_checkpoint, discard, measured_checkpoint
 from routegraph.plans.sessions import hand_over
 
@@ -81,42 +81,34 @@ class Relaxation:
     ) -> None:
         self._layout, self._where = layout, where
         self._trim, self._after = trim or _unchanged, after or _unchanged
-        # Resting rows may be outdated, which only merging by itself is immune to.
-        self._can_rest = trim is None and not carry
+        # Resting rows may be outdated, which only a plain minimum is immune to.
+        self._can_rest = merge is F.min and trim is None and not carry
         self._changed = F.col("changed")
-        self._keys = [*by, "node"]
-        self._targets = [offers.get(name, F.col(name)).alias(name) for name in by]
-        self._targets.append(F.col("dst").alias("node"))
-
-        labels = [name for name in offers if name not in by]
-        self._best_offers = [merge(offers[name]).alias(name) for name in labels]
-        self._best_labels = [merge(F.col(name)).alias(name) for name in labels]
-        # Offers have no flag, which tells them from the rows that a node already holds.
+        # Sorts compare a prefix of the first key before anything else, so the node leads.
+        self._keys = ["node", *by]
+        self._targets = [F.col("dst").alias("node")]
+        self._targets += [offers.get(name, F.col(name)).alias(name) for name in by]
+
+        self._labels = [name for name in offers if name not in by]
+        self._best_offers = [merge(offers[name]).alias(name) for name in self._labels]
+        best = {name: merge(F.col(name)) for name in self._labels}
+        # Offers have no flag, which tells them from the row that a node already holds.
         is_held = self._changed.isNotNull()
-        kept = (
-            merge(label).eqNullSafe(merge(F.when(is_held, label)))
-            for label in map(F.col, labels)
-        )
+        kept = (best[name].eqNullSafe(merge(F.when(is_held, F.col(name)))) for name in best)
         self._new_row = [
-            *self._best_labels,
+            *(label.alias(name) for name, label in best.items()),
             *(F.first(name, ignorenulls=True).alias(name) for name in carry),
             (~reduce(and_, kept)).alias("changed"),
         ]
 
-    def step(self, state: DataFrame, resting: Sequence[DataFrame] = ()) -> DataFrame:
-        """The plan of one step. A row of the ``resting`` states returns only if it is improved."""
+    def step(self, state: DataFrame, sift: Transform = _unchanged) -> DataFrame:
+        """The plan of one step; ``sift`` may drop offers before they are merged into the state."""
         leaving = self._layout.leaving(state.where(self._changed))
         if self._where is not None:
             leaving = leaving.where(self._where)
-        offered = self._trim(leaving.groupBy(*self._targets).agg(*self._best_offers))
-        if not resting:
-            merged = union_all([state, offered]).groupBy(*self._keys).agg(*self._new_row)
-            return self._after(self._trim(merged))
-
-        challenged = [rows.join(offered, self._keys, "left_semi") for rows in resting]
-        pooled = union_all([state.withColumn("awake", F.lit(True)), offered, *challenged])
-        merged = pooled.groupBy(*self._keys).agg(*self._new_row, F.max("awake").alias("awake"))
-        return self._after(merged.where("changed OR awake").drop("awake"))
+        offered = sift(self._trim(leaving.groupBy(*self._targets).agg(*self._best_offers)))
+        merged = union_all([state, offered]).groupBy(*self._keys).agg(*self._new_row)
+        return self._after(self._trim(merged))
 
     def run(
         self, seeds: DataFrame, max_steps: int | None = None, halt: Column | None = None
@@ -124,7 +116,7 @@ class Relaxation:
         """Step until nothing changes, ``max_steps`` are done, or a changed row meets ``halt``.
 
         ``seeds`` is the first state; without a ``changed`` column all its rows count as changed.
-        Each state is checkpointed, and freed as soon as nothing depends on it any more.
+        Each state is checkpointed, and freed as soon as the next one is safe.
         """
         if "changed" not in seeds.columns:
             seeds = seeds.withColumn("changed", F.lit(True))
@@ -135,24 +127,17 @@ class Relaxation:
         )
         saved, counts = measured_checkpoint(seeds, *metrics)
         state = hand_over(saved, self._layout.session).repartition(*self._keys)
-        steps, resting = 0, []
-        with ExitStack() as cleanup:
+        steps = 0
+        with RestingRows(self._keys, self._labels) as resting:
             while counts["changed"] and not counts["halting"] and steps != max_steps:
-                goes_to_rest = self._can_rest and _is_mostly_still(counts["rows"], counts["changed"])
-                if goes_to_rest:
-                    still = state.withColumn("changed", F.lit(False))
-                    resting.append(still.sortWithinPartitions(*self._keys).persist())
-                    cleanup.callback(discard, saved)
-                    cleanup.callback(resting[-1].unpersist)
+                if self._can_rest and _is_mostly_still(counts["rows"], counts["changed"]):
+                    resting.add(state, counts["rows"])
                     state = state.where(self._changed)
-                state, counts = measured_checkpoint(self.step(state, resting), *metrics)
-                if not goes_to_rest:
-                    discard(saved)
+                state, counts = measured_checkpoint(self.step(state, resting.beaten_by), *metrics)
+                discard(saved)
                 saved, steps = state, steps + 1
                 logger.info("Step %d changed %d of %d rows", steps, counts["changed"], counts["rows"])
-            if resting:
-                whole = union_all([state, *resting]).groupBy(*self._keys)
-                saved = checkpoint(whole.agg(*self._best_labels, F.max("changed").alias("changed")))
+            saved = resting.complete(saved)
         return Outcome(hand_over(saved, self._layout.spark), steps, settled=not counts["changed"])
 
     def settle(self, seeds: DataFrame) -> DataFrame:
@@ -166,7 +151,7 @@ def sum_over_paths(dag: EdgeLayout, seeds: DataFrame, by: Sequence[str] = ()) ->
     The empty path counts, and the edges must have no cycle within any ``by`` group. A wave holds
     the paths of one length and depends only on the wave before it, so no state is carried along.
     """
-    keys, targets = [*by, "node"], [*by, F.col("dst").alias("node")]
+    keys, targets = ["node", *by], [F.col("dst").alias("node"), *by]
     total, is_front = F.sum("amount").alias("amount"), F.col("is_front")
     n_front = F.count_if(is_front).alias("n_front")
 

@@ -8,7 +8,6 @@ only the new offers are shuffled.
 from __future__ import annotations
 
 from functools import lru_cache
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,9 +39,5 @@ def hand_over(rows: DataFrame, session: SparkSession) -> DataFrame:
     """Return ``rows`` as a DataFrame of another session of the same application."""
     if rows.sparkSession is session:
         return rows
-    view = f"routegraph_{uuid4().hex}"
-    rows.createGlobalTempView(view)
-    try:
-        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        session.catalog.dropGlobalTempView(view)
+    # A union belongs to the session of its first input, and the optimiser drops an empty one.
+    return session.range(0).limit(0).select().unionByName(rows, allowMissingColumns=True)

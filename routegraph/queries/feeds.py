@@ -46,7 +46,7 @@ def stream_edge_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The edge table that results from streaming in the hand-edited lines."""
     job = EdgeIngest(spark, fresh_folder(spark, "edge-ingest"))
     replay(job, table(spark, sf_dir, "inbox_lines"), "written_at", FEED_BATCHES)
-    return job.edges.read().drop("written_at")
+    return job.edges.read().drop("hour")
 
 
 def stream_current_edges(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routegraph.functions.scalars import utc_hour_start
+from routegraph.functions.scalars import SECONDS_PER_HOUR
 from routegraph.jobs.stores import link_state_table
 from routegraph.operators.changes import CHANGE_SCHEMA, SET, valid_changes, winning_changes
 from routegraph.plans.joins import skew_join
 from routegraph.sources.batch_table import BatchTable
-from routegraph.streaming.job import StreamJob, unseen, within_span_of
+from routegraph.streaming.job import StreamJob, unseen, with_hour, within_hours_of
 
 _MICROS_PER_SECOND = 1_000_000
 
@@ -45,14 +45,13 @@ class ChangeWindows(StreamJob):
 
     schema = CHANGE_SCHEMA
 
-    def __init__(self, spark: SparkSession, path: str, late_after_s: int = 3600) -> None:
+    def __init__(self, spark: SparkSession, path: str, late_after_s: int = SECONDS_PER_HOUR) -> None:
         super().__init__(spark, path)
         self._late_after_s = late_after_s
         self._changes = BatchTable(
             spark,
             f"{path}/changes",
-            "change_id bigint, hour_start timestamp, src string, dst string, "
-            "is_set boolean, is_late boolean",
+            "change_id bigint, hour bigint, src string, dst string, is_set boolean, is_late boolean",
         )
         self._hours = BatchTable(
             spark,
@@ -63,21 +62,22 @@ class ChangeWindows(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         delay = F.unix_micros("arrived_at") - F.unix_micros("changed_at")
-        changes = valid_changes(batch).select(
+        changes = with_hour(valid_changes(batch), "changed_at").select(
             "change_id",
-            utc_hour_start(F.col("changed_at")).alias("hour_start"),
+            "hour",
             "src",
             "dst",
             (F.col("op") == SET).alias("is_set"),
             (delay > self._late_after_s * _MICROS_PER_SECOND).alias("is_late"),
         )
-        in_span = within_span_of(changes, "hour_start")
+        in_span = within_hours_of(changes)
         known = self._changes.read().where(in_span)
         self._changes.write(batch_id, unseen(changes, known, ["change_id"]))
 
-        touched = changes.select("hour_start").distinct()
-        affected = skew_join(self._changes.read().where(in_span), touched, "hour_start", "left_semi")
-        counts = affected.groupBy("hour_start").agg(
+        touched = changes.select("hour").distinct()
+        affected = skew_join(self._changes.read().where(in_span), touched, "hour", "left_semi")
+        hour_start = F.timestamp_seconds(F.col("hour") * SECONDS_PER_HOUR)
+        counts = affected.groupBy(hour_start.alias("hour_start")).agg(
             F.count_if("is_set").alias("n_sets"),
             F.count_if(~F.col("is_set")).alias("n_drops"),
             F.count_distinct("src", "dst").alias("n_pairs"),

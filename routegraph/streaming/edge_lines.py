@@ -12,7 +12,7 @@ from routegraph.operators.search import lay_out, search_routes
 from routegraph.plans.joins import join_ends
 from routegraph.plans.scratch import checkpoint, counted_checkpoint
 from routegraph.sources.batch_table import BatchTable
-from routegraph.streaming.job import StreamJob, unseen, within_span_of
+from routegraph.streaming.job import StreamJob, unseen, with_hour, within_hours_of
 
 LINE_SCHEMA = "file_name string, line_no bigint, written_at timestamp, line string"
 _LINE_KEY = ["file_name", "line_no"]
@@ -25,18 +25,16 @@ class EdgeIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        edge_schema = (
-            "file_name string, line_no bigint, written_at timestamp, "
-            "src string, dst string, weight bigint"
-        )
-        self.edges = BatchTable(spark, f"{path}/edges", edge_schema)
-        self.quarantine = BatchTable(spark, f"{path}/quarantine", f"{LINE_SCHEMA}, reason string")
+        line = "file_name string, line_no bigint, hour bigint"
+        self.edges = BatchTable(spark, f"{path}/edges", f"{line}, src string, dst string, weight bigint")
+        self.quarantine = BatchTable(spark, f"{path}/quarantine", f"{line}, line string, reason string")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        same_times = within_span_of(batch, "written_at")
-        parsed = well_formed_edges(batch, keep=[*_LINE_KEY, "written_at"])
-        for table, rows in ((self.edges, parsed), (self.quarantine, malformed_lines(batch))):
-            table.write(batch_id, unseen(rows, table.read().where(same_times), _LINE_KEY))
+        lines = with_hour(batch, "written_at")
+        same_hours = within_hours_of(lines)
+        parsed = well_formed_edges(lines, keep=[*_LINE_KEY, "hour"])
+        for table, rows in ((self.edges, parsed), (self.quarantine, malformed_lines(lines))):
+            table.write(batch_id, unseen(rows, table.read().where(same_hours), _LINE_KEY))
 
     def compact(self) -> None:
         self.edges.compact()

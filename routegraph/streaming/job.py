@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from routegraph.functions.scalars import utc_hour_number
 from routegraph.plans.scratch import checkpoint, discard
 from routegraph.plans.sessions import hand_over
 
@@ -54,14 +55,19 @@ class StreamJob(ABC):
         discard(saved)
 
 
-def within_span_of(rows: DataFrame, column: str) -> Column:
-    """A range condition on the timestamp ``column`` that every one of ``rows`` meets.
+def with_hour(rows: DataFrame, instant: str) -> DataFrame:
+    """Add the number of the UTC ``hour`` of a timestamp column, for ``within_hours_of``."""
+    return rows.withColumn("hour", utc_hour_number(F.col(instant)))
 
-    On a table written in order of arrival, Parquet statistics then skip all unrelated batches.
+
+def within_hours_of(rows: DataFrame) -> Column:
+    """A range condition on ``hour`` that every one of ``rows``, and so every copy of them, meets.
+
+    On a table written in order of arrival, Parquet statistics then skip all unrelated batches. The
+    hour is an integer because Spark's default timestamp encoding has no usable statistics.
     """
-    span = rows.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
-    first, last = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in span)
-    return F.col(column).between(first, last) | F.col(column).isNull()
+    first, last = rows.agg(F.min("hour"), F.max("hour")).first()
+    return F.col("hour").between(F.lit(first), F.lit(last)) | F.col("hour").isNull()
 
 
 def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

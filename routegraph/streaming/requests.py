@@ -10,7 +10,7 @@ from routegraph.plans.joins import skew_join
 from routegraph.plans.scratch import counted_checkpoint
 from routegraph.sources.batch_table import BatchTable
 from routegraph.sources.distance_table import DistanceTable
-from routegraph.streaming.job import StreamJob, unseen, within_span_of
+from routegraph.streaming.job import StreamJob, unseen, with_hour, within_hours_of
 
 _TOTAL_KEY = ["request_date", "src"]
 _TOTALS = ("n_requests", "n_routed", "total_distance")
@@ -28,7 +28,7 @@ class RequestCosts(StreamJob):
         super().__init__(edges.sparkSession, path)
         self._edges = edges
         self._distances = DistanceTable(self.spark, f"{path}/distances")
-        self._priced = BatchTable(self.spark, f"{path}/priced", f"{self.schema}, distance bigint")
+        self._priced = BatchTable(self.spark, f"{path}/priced", f"{self.schema}, hour bigint, distance bigint")
         self._totals = BatchTable(
             self.spark,
             f"{path}/totals",
@@ -37,9 +37,9 @@ class RequestCosts(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        requests = batch.dropna(subset=["requested_at", "src"])
+        requests = with_hour(batch.dropna(subset=["requested_at", "src"]), "requested_at")
         self._search_new_origins(requests)
-        known = self._priced.read().where(within_span_of(requests, "requested_at"))
+        known = self._priced.read().where(within_hours_of(requests))
         distances = self._distances.read().toDF("src", "dst", "distance")
         fresh = unseen(requests, known, ["request_id"])
         self._priced.write(batch_id, skew_join(fresh, distances, ["src", "dst"], "left"))

@@ -63,7 +63,7 @@ def test_a_search_takes_one_step_more_than_its_longest_route(odd_edges, caplog):
 
 
 def test_the_edges_of_a_hub_are_spread_over_the_partitions(spark, monkeypatch):
-    monkeypatch.setattr(layouts, "MAX_PARTITION_ROWS", 25_000)
+    monkeypatch.setattr(layouts, "partition_count", lambda spark, n_rows: 8)
     edges = spark.range(200_000).selectExpr("if(id % 2 = 0, 'hub', string(id)) src", "string(id) dst")
     with EdgeLayout(edges) as layout:
         leaving = layout.leaving(vertices(edges))
@@ -75,7 +75,7 @@ def test_lanes_and_resting_states_change_no_result(spark, monkeypatch):
     edges = edges_frame(spark, SIGNED)
     plain = keyed(negative_cycle_reach(edges, "SWAP"))
     monkeypatch.setattr(layouts, "MIN_HUB_EDGES", 1)
-    monkeypatch.setattr(layouts, "MAX_PARTITION_ROWS", 30)
+    monkeypatch.setattr(layouts, "partition_count", lambda spark, n_rows: 4)
     monkeypatch.setattr(loops, "MIN_RESTING_ROWS", 1)
     monkeypatch.setattr(loops, "MAX_CHANGING_SHARE", 0.6)
     assert keyed(shortest_paths(edges, START)) == brute_force.route_table(SIGNED, START)

@@ -50,7 +50,7 @@ def test_each_line_lands_exactly_once(spark, tmp_path):
     deliver_with_crashes(job, [*first, ("late", 1, at(3), "a,a,-2"), ("late", 2, at(3), "a,b,x")])
     job.compact()
     deliver(job, first)
-    assert keyed(job.edges.read().drop("written_at"), 2) == {
+    assert keyed(job.edges.read().drop("hour"), 2) == {
         ("f", 1): ("a", "b", 1),
         ("f", 2): ("a", "b", 1),
         ("late", 1): ("a", "a", -2),
