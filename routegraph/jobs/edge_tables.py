@@ -18,11 +18,11 @@ def validate_files(lines: DataFrame) -> DataFrame:
     A line that was delivered twice counts once. Only bad lines carry their text through the shuffle.
     """
     fault = F.col("fault")
-    judged = lines.withColumn("fault", edge_lines.line_fault(F.col("line"))).select(
+    checked = lines.withColumn("fault", edge_lines.line_fault(F.col("line"))).select(
         "file_name", "line_no", "fault", F.when(fault.isNotNull(), F.col("line")).alias("line")
     )
     first_bad = F.min(F.when(fault.isNotNull(), F.struct("line_no", "line")))
-    return judged.distinct().groupBy("file_name").agg(
+    return checked.distinct().groupBy("file_name").agg(
         F.count("*").alias("n_lines"),
         F.count_if(fault.isNull()).alias("n_edges"),
         F.count_if(fault == edge_lines.TOO_FEW_FIELDS).alias("n_short"),

@@ -13,17 +13,8 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routegraph.functions.routes import previous_stop, route
 from routegraph.operators.edges import cheapest_edges, checked_edges
-from routegraph.operators.graph import vertex
-from routegraph.operators.search import (
-    distances_by_cost,
-    lay_out,
-    search_routes,
-    starting_routes,
-    with_unreached,
-)
-from routegraph.plans.joins import skew_join
+from routegraph.operators.search import distances_by_cost
 from routegraph.plans.layout import EdgeLayout
 
 CHANGE_SCHEMA = (
@@ -101,35 +92,3 @@ def distances_as_of(
     ]
     others = wide.where(F.col("node") != source)
     return others.select(F.inline(F.array(*per_day))).where(F.col("distance").isNotNull())
-
-
-def _sound_routes(routes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The routes with at least one edge on which no edge has vanished or become dearer.
-
-    The routes form a tree, so it is enough to check each one's last edge and then to drop every
-    route through a node whose last edge failed.
-    """
-    parents = routes.select(F.col("node").alias("src"), F.col("distance").alias("src_distance"))
-    branches = routes.where(F.col("hops") > 0)
-    last_edges = branches.select(
-        previous_stop(F.col("path")).alias("src"), F.col("node").alias("dst"), "distance"
-    )
-    repriced = skew_join(last_edges, parents, "src", "left").join(pairs, ["src", "dst"], "left")
-    holds = F.col("src_distance") + F.col("weight") <= F.col("distance")
-    failed = repriced.where(~F.coalesce(holds, F.lit(False))).select(F.col("dst").alias("stop"))
-    stops = branches.select("node", F.explode("path").alias("stop"))
-    return branches.join(skew_join(stops, failed, "stop", "left_semi"), "node", "left_anti")
-
-
-def repair_routes(routes: DataFrame, edges: DataFrame, source: str) -> DataFrame:
-    """Turn the route table of an earlier graph into the one that a fresh search of ``edges`` gives.
-
-    Routes that are still sound are kept as the starting point. After one step over all of them,
-    the search only works on the nodes whose routes really move.
-    """
-    packed = route(F.col("distance"), F.col("hops"), F.col("path")).alias("route")
-    with lay_out(edges) as layout:
-        kept = _sound_routes(routes, layout.edges).select("node", packed)
-        seeds = starting_routes(vertex(layout.edges, source)).unionByName(kept)
-        repaired = search_routes(layout, seeds).state.select("node", "route.*")
-    return with_unreached(layout, repaired)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from routegraph.plans.joins import union_all
 from routegraph.plans.layout import EdgeLayout
 from routegraph.plans.resting import RestingRows
-from routegraph.plans.scratch import checkpoint, counted_checkpoint, discard, measured_checkpoint
+from routegraph.plans.scratch import checkpoint, discard, measured_checkpoint
 from routegraph.plans.sessions import hand_over
 
 logger = logging.getLogger(__name__)

@@ -62,7 +62,7 @@ def discard(saved: DataFrame) -> None:
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """Return the Hadoop file system and path objects for any location Spark can read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 

@@ -62,7 +62,8 @@ WHERE node NOT IN ('{HOME_HUB}', '{BUSIEST_HUB}') AND new_distance IS DISTINCT F
 ROUTE_EDGE_OUTAGES = f"""{sql.graph()}, {sql.routes()},
 favourite AS MATERIALIZED (
     SELECT node AS target, distance, path FROM routes JOIN route_requests ON src = origin AND dst = node
-    WHERE node <> origin GROUP BY node, distance, path ORDER BY count(DISTINCT request_id) DESC, node LIMIT 1),
+    WHERE node <> origin GROUP BY node, distance, path
+    ORDER BY count(DISTINCT request_id) DESC, node LIMIT 1),
 legs AS MATERIALIZED ({sql.legs("favourite", "path")}),
 detours(leg, node, distance) USING KEY (leg, node) AS (
     SELECT leg, '{HOME_HUB}', 0::BIGINT FROM legs

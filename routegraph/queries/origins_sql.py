@@ -23,7 +23,8 @@ routed AS (
 
 REQUEST_ROUTES = f"""{_ROUTED_REQUESTS}
 SELECT request_id,
-       CASE WHEN distance IS NOT NULL THEN 'ok' WHEN known THEN 'unreachable' ELSE 'unknown_node' END AS status,
+       CASE WHEN distance IS NOT NULL THEN 'ok' WHEN known THEN 'unreachable'
+            ELSE 'unknown_node' END AS status,
        distance, path
 FROM routed"""
 

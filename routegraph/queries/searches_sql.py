@@ -95,7 +95,8 @@ K_CHEAPEST_COSTS = f"""{sql.graph()},
 sums(node, costs) USING KEY (node) AS (
     SELECT node, [0::BIGINT] FROM nodes WHERE node = '{HOME_HUB}'
     UNION ALL
-    SELECT offered.node, list_sort(list_distinct(list_concat(offered.costs, held.costs)))[:{COSTS_PER_NODE}] AS merged
+    SELECT offered.node,
+           list_sort(list_distinct(list_concat(offered.costs, held.costs)))[:{COSTS_PER_NODE}] AS merged
     FROM (SELECT e.dst AS node, list(s.cost + e.weight) AS costs
           FROM (SELECT node, unnest(costs) AS cost FROM sums) s JOIN edges e ON e.src = s.node
           GROUP BY e.dst) offered

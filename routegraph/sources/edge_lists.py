@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routegraph.operators.edges import parse_edges
-from routegraph.plans.ordering import number_within
+from routegraph.plans.joins import skew_join
+from routegraph.plans.ordering import running_total
+from routegraph.plans.scratch import checkpoint, counted_checkpoint
 from routegraph.sources.tables import refuse_existing, save_mode
 
+_BLOCK = ["file_name", "block"]
+
 
 def read_edge_list(spark: SparkSession, path: str) -> DataFrame:
     """Read edges strictly: a malformed line fails whichever job first uses them."""
@@ -16,10 +20,7 @@ def read_edge_list(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``line`` with its ``file_name`` and the offset of the ``block`` it was read from.
-
-    The lines of one block arrive in order, so a stable sort by file and block restores the files.
-    """
+    """Each ``line`` with its ``file_name`` and the offset of the ``block`` that it was read from."""
     return spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -28,9 +29,24 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as rows ``(file_name, line_no, line)``, for validation and quarantine."""
-    numbered = number_within(read_lines(spark, path), "file_name", "block")
-    return numbered.select("file_name", F.col("position").alias("line_no"), "line")
+    """Text files as rows ``(position, file_name, line_no, line)``.
+
+    ``line_no`` counts within a file and ``position`` through all files in name order. One task reads
+    a block in order, so only the blocks need sorting, not the lines.
+    """
+    lines = checkpoint(read_lines(spark, path).withColumn("arrival", F.monotonically_increasing_id()))
+    blocks, n_blocks = counted_checkpoint(
+        lines.groupBy(*_BLOCK).agg(F.count("*").alias("n_lines"), F.max("arrival").alias("last_arrival"))
+    )
+    last_line_no = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("block"))
+    block_ends = running_total(blocks, "n_lines", *_BLOCK).withColumn("last_line_no", last_line_no)
+    lines_left = F.col("last_arrival") - F.col("arrival")
+    return skew_join(lines, block_ends, _BLOCK, table_rows=n_blocks).select(
+        (F.col("running_total") - lines_left).alias("position"),
+        "file_name",
+        (F.col("last_line_no") - lines_left).alias("line_no"),
+        "line",
+    )
 
 
 def write_lines(lines: DataFrame, path: str, overwrite: bool = False) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from routegraph.functions.routes import FIELD_SEPARATOR
 from routegraph.operators.report import drop_source, format_routes, nearest_first
 from routegraph.plans.ordering import number_rows
-from routegraph.sources.edge_lists import read_lines, write_lines
+from routegraph.sources.edge_lists import read_numbered_lines, write_lines
 from routegraph.sources.tables import refuse_existing
 
 
@@ -29,7 +29,7 @@ def write_report(routes: DataFrame, source: str, path: str, overwrite: bool = Fa
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """Read a report whose ids hold no comma back as ``(position, node, distance, line)``."""
     fields = F.split("line", FIELD_SEPARATOR, 3)
-    return number_rows(read_lines(spark, path), "file_name", "block").select(
+    return read_numbered_lines(spark, path).select(
         "position",
         fields[0].alias("node"),
         F.when(F.array_size(fields) == 3, fields[1].cast("long")).alias("distance"),

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routegraph.functions.routes import route_at
 from routegraph.operators.edges import cheapest_edges, malformed_lines, well_formed_edges
-from routegraph.operators.graph import vertices
-from routegraph.operators.search import lay_out, search_routes
-from routegraph.plans.joins import join_ends
-from routegraph.plans.scratch import checkpoint, counted_checkpoint
+from routegraph.operators.graph import endpoints
+from routegraph.operators.repairs import lowered_distances
+from routegraph.plans.scratch import checkpoint
 from routegraph.sources.batch_table import BatchTable
 from routegraph.streaming.job import StreamJob, unseen, with_hour, within_hours_of
 
@@ -44,9 +42,8 @@ class EdgeIngest(StreamJob):
 class RouteUpdates(StreamJob):
     """Keep the distances from ``source`` current while lines add edges; malformed lines are skipped.
 
-    Edges are only ever added, so the stored distances stay valid upper bounds. The search resumes
-    from the nodes that have a useful new edge, and does not run at all if there is none. A negative
-    cycle that the source reaches stops the stream.
+    Each batch writes only its new nodes and the distances that fell. A negative cycle that the source
+    reaches stops the stream.
     """
 
     schema = LINE_SCHEMA
@@ -84,35 +81,7 @@ class RouteUpdates(StreamJob):
         self._edges.write(version, cheapest_edges(edges))
         added, stored = self._edges.batch(version), self.distances()
         at_source = F.when(F.col("node") == self._source, 0).cast("long")
-        nodes = checkpoint(
-            vertices(added)
-            .withColumn("distance", at_source)
-            .unionByName(stored.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.min("distance").alias("distance"), F.max("is_stored").isNull().alias("is_new"))
-        )
-        updated = self._lowered(nodes, added)
-        self._distances.write(version, updated.where("is_new").select("node", "distance"))
-
-    def _lowered(self, nodes: DataFrame, added: DataFrame) -> DataFrame:
-        """Lower the distances that the ``added`` edges improve, and mark these rows as new."""
-        offer = F.col("src_distance") + F.col("weight")
-        is_useful = F.coalesce(offer < F.col("dst_distance"), offer.isNotNull())
-        useful = join_ends(added, nodes.drop("is_new")).where(is_useful)
-        resumed, n_resumed = counted_checkpoint(
-            useful.select(F.col("src").alias("node"), F.lit(True).alias("changed")).distinct()
-        )
-        if not n_resumed:
-            return nodes
-        reached = nodes.where(F.col("distance").isNotNull()).select(
-            "node", route_at(F.col("node"), F.col("distance")).alias("route")
-        )
-        seeds = reached.join(resumed, "node", "left").fillna(False, ["changed"])
-        with lay_out(self._edges.read(), signed=True) as layout:
-            routes = search_routes(layout, seeds).state
-        improved = routes.where(F.col("route.hops") > 0).select("node", "route")
-        return nodes.join(improved, "node", "left").select(
-            "node",
-            F.coalesce("route.distance", "distance").alias("distance"),
-            (F.col("is_new") | F.col("route").isNotNull()).alias("is_new"),
-        )
+        new_nodes = checkpoint(unseen(endpoints(added), stored, ["node"]).withColumn("distance", at_source))
+        lowered = lowered_distances(stored.unionByName(new_nodes), added, self._edges.read())
+        updates = new_nodes.unionByName(lowered).groupBy("node").agg(F.min("distance").alias("distance"))
+        self._distances.write(version, updates)

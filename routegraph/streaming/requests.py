@@ -12,6 +12,7 @@ from routegraph.sources.batch_table import BatchTable
 from routegraph.sources.distance_table import DistanceTable
 from routegraph.streaming.job import StreamJob, unseen, with_hour, within_hours_of
 
+_PAIR = ["src", "dst"]
 _TOTAL_KEY = ["request_date", "src"]
 _TOTALS = ("n_requests", "n_routed", "total_distance")
 
@@ -28,7 +29,8 @@ class RequestCosts(StreamJob):
         super().__init__(edges.sparkSession, path)
         self._edges = edges
         self._distances = DistanceTable(self.spark, f"{path}/distances")
-        self._priced = BatchTable(self.spark, f"{path}/priced", f"{self.schema}, hour bigint, distance bigint")
+        priced_schema = f"{self.schema}, hour bigint, distance bigint"
+        self._priced = BatchTable(self.spark, f"{path}/priced", priced_schema)
         self._totals = BatchTable(
             self.spark,
             f"{path}/totals",
@@ -40,9 +42,7 @@ class RequestCosts(StreamJob):
         requests = with_hour(batch.dropna(subset=["requested_at", "src"]), "requested_at")
         self._search_new_origins(requests)
         known = self._priced.read().where(within_hours_of(requests))
-        distances = self._distances.read().toDF("src", "dst", "distance")
-        fresh = unseen(requests, known, ["request_id"])
-        self._priced.write(batch_id, skew_join(fresh, distances, ["src", "dst"], "left"))
+        self._priced.write(batch_id, self._with_distances(unseen(requests, known, ["request_id"])))
         self._totals.write(batch_id, self._raised_totals(self._priced.batch(batch_id)))
 
     def compact(self) -> None:
@@ -59,6 +59,13 @@ class RequestCosts(StreamJob):
         if n_new:
             self._distances.recompute(self._edges, new)
 
+    def _with_distances(self, requests: DataFrame) -> DataFrame:
+        """Look the requests up; a small batch filters the distance table instead of shuffling it."""
+        requests, n_requests = counted_checkpoint(requests)
+        distances = self._distances.read().toDF(*_PAIR, "distance")
+        wanted = skew_join(distances, requests.select(*_PAIR).distinct(), _PAIR, "left_semi", n_requests)
+        return skew_join(requests, wanted, _PAIR, "left", n_requests)
+
     def _raised_totals(self, priced: DataFrame) -> DataFrame:
         """The new totals of the days and origins to which ``priced`` adds."""
         added = priced.groupBy(utc_date(F.col("requested_at")).alias("request_date"), "src").agg(

@@ -67,7 +67,8 @@ def test_edge_list_is_read_by_file_folder_or_glob(spark, tmp_path):
 
 
 def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path):
-    (tmp_path / "long.txt").write_text("".join(f"a,b,{n}\n" if n != 700 else "oops\n" for n in range(1, 1000)))
+    lines = (f"a,b,{line_no}" if line_no != 700 else "oops" for line_no in range(1, 1000))
+    (tmp_path / "long.txt").write_text("\n".join(lines))
     (tmp_path / "short.txt").write_text("a,b,1\n")
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")

@@ -1,5 +1,7 @@
 """Nodes, adjacency lists, components, beaten edges and estimates of reach."""
 
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from tests import brute_force
 from tests.sample_graphs import ODD, random_graph
 from tests.support import edges_frame, in_any_order, keyed
 
+SPARSE = random_graph(5, [f"s{number}" for number in range(60)], n_edges=85)
+
 
 def test_pages_hold_each_nodes_edges_in_order(spark):
     edges = [*ODD, *[("HUB00", "a", 2)] * 10]
@@ -23,14 +27,14 @@ def test_pages_hold_each_nodes_edges_in_order(spark):
 
 
 def test_islands_are_found_along_long_chains(spark):
-    chain = [(f"c{n:03}", f"c{n + 1:03}", 1) if n % 3 else (f"c{n + 1:03}", f"c{n:03}", 1) for n in range(300)]
-    edges = ODD + chain
+    links = pairwise(f"c{number:03}" for number in range(300))
+    edges = ODD + [(a, b, 1) if index % 3 else (b, a, 1) for index, (a, b) in enumerate(links)]
     linked = brute_force.all_hops(edges + [(dst, src, weight) for src, dst, weight in edges])
     expected = {node: (min(members), len(members)) for node, members in linked.items()}
     assert keyed(islands(edges_frame(spark, edges))) == expected
 
 
-@pytest.mark.parametrize("edges", [ODD, random_graph(5, [f"s{n}" for n in range(60)], 85)], ids=["odd", "sparse"])
+@pytest.mark.parametrize("edges", [ODD, SPARSE], ids=["odd", "sparse"])
 def test_strong_components(spark, edges):
     reach = brute_force.all_hops(edges)
     expected = {}

@@ -92,10 +92,11 @@ def test_embedding_estimates_unseen_pairs_closely_and_never_too_low(spark, small
     sizes = embedding.vectors.select("node", F.size("out_vector"), F.size("in_vector"))
     assert keyed(sizes) == dict.fromkeys(distances, (8, 8))
 
-    pairs = frame(spark, {tuple(draw.sample(sorted(distances), 2)) for _ in range(2000)}, "src string, dst string")
+    pairs = {tuple(draw.sample(sorted(distances), 2)) for _ in range(2000)}
+    ends = join_ends(frame(spark, pairs, "src string, dst string"), embedding.vectors)
     estimate = estimate_distance(F.col("src_out_vector"), F.col("dst_in_vector"))
     errors = []
-    for (src, dst), value in keyed(join_ends(pairs, embedding.vectors).select("src", "dst", estimate), 2).items():
+    for (src, dst), value in keyed(ends.select("src", "dst", estimate), 2).items():
         if dst in distances[src]:
             errors.append(1 if value is None else 1 - distances[src][dst] / value)
         else:

@@ -49,12 +49,13 @@ def test_quantiles_are_distances_of_the_right_rank(spark, odd_edges):
 def test_backup_depots(spark, depot_table, edges):
     distances, expected = brute_force.all_distances(edges), {}
     for node in distances:
-        offers = sorted((distances[at][node], depot) for depot, at, _ in DEPOTS if node in distances.get(at, ()))
+        reaching = [(depot, at) for depot, at, _ in DEPOTS if node in distances.get(at, ())]
+        offers = sorted((distances[at][node], depot) for depot, at in reaching)
         expected |= {(node, rank): (depot, cost) for rank, (cost, depot) in enumerate(offers[:3], 1)}
     assert keyed(depots.backup_depots(edges_frame(spark, edges), depot_table, k=3), 2) == expected
 
 
-@pytest.mark.parametrize(("edges", "k"), [(ODD, 10), (ODD, 2), (MOSTLY_FREE, 3)], ids=["ten", "two", "mostly free"])
+@pytest.mark.parametrize(("edges", "k"), [(ODD, 10), (ODD, 2), (MOSTLY_FREE, 3)], ids=["ten", "two", "free"])
 def test_nearest_nodes_settle_ties_across_free_edges(spark, edges, k):
     distances, expected = brute_force.all_distances(edges), {}
     sites = DEPOTS + [(100 + index, node, None) for index, node in enumerate(NODES)]
@@ -77,7 +78,8 @@ def test_new_sites_go_to_the_worst_served_nodes(odd_edges, depot_table):
 
 
 def test_new_sites_stop_when_every_gap_is_zero(spark, depot_table):
-    assert in_any_order(depots.new_sites(edges_frame(spark, "n1,b,5 b,c,0"), depot_table, k=3)) == [(1, "b", 5)]
+    picks = depots.new_sites(edges_frame(spark, "n1,b,5 b,c,0"), depot_table, k=3)
+    assert in_any_order(picks) == [(1, "b", 5)]
 
 
 def test_route_counts_on_a_grid_are_binomial(spark):

@@ -128,7 +128,9 @@ def test_a_hot_key_is_split_even_between_two_groupings(uncoalesced):
 
 
 def test_copies_of_one_row_are_numbered_across_partitions(uncoalesced):
-    rows = uncoalesced.range(4000).selectExpr("if(id < 3000, 'hot', string(id % 10)) name", "id div 3000 value")
+    rows = uncoalesced.range(4000).selectExpr(
+        "if(id < 3000, 'hot', string(id % 10)) name", "id div 3000 value"
+    )
     numbered = number_within(rows, "name", "value")
     positions = keyed(numbered.groupBy("name").agg(F.sort_array(F.collect_list("position"))))
     assert positions == {"hot": list(range(1, 3001))} | {str(n): list(range(1, 101)) for n in range(10)}

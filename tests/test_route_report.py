@@ -37,14 +37,18 @@ CASES = {
     "a late gain spreads": (LATE_GAIN, "A", None, "B,1,A-B C,2,A-B-C D,3,A-B-C-D E,4,A-B-C-D-E"),
     "a hop limit keeps a dearer route": (LATE_GAIN, "A", 3, "B,1,A-B C,2,A-B-C D,3,A-B-C-D E,11,A-D-E"),
     "a tie goes to fewer edges": ("S,T,2 S,A,1 A,T,1", "S", None, "A,1,S-A T,2,S-T"),
-    "then to the smaller path": ("S,N2,1 S,N10,1 N2,T,1 N10,T,1", "S", None, "N10,1,S-N10 N2,1,S-N2 T,2,S-N10-T"),
+    "then to the smaller path": (
+        "S,N2,1 S,N10,1 N2,T,1 N10,T,1", "S", None, "N10,1,S-N10 N2,1,S-N2 T,2,S-N10-T"
+    ),
     "parallel edges": ("A,B,5 A,B,2 A,B,2", "A", None, "B,2,A-B"),
     "cycles of weight zero": ("A,A,0 A,B,0 B,A,0 B,C,1", "A", None, "B,0,A-B C,1,A-B-C"),
     "a node with only a loop": ("A,B,1 C,C,1", "A", None, "B,1,A-B C,-1"),
     "a true distance of -1": ("A,B,2 A,C,5 C,B,-6 D,A,1", "A", None, "B,-1,A-C-B C,5,A-C D,-1"),
     "a negative cycle under a hop limit": (NEGATIVE_CYCLE, "A", 3, "B,-1,A-B-A-B C,2,A-B-C D,3,A-B-C-D"),
     "an unreachable negative cycle": ("A,B,1 C,D,-2 D,C,1", "A", None, "B,1,A-B C,-1 D,-1"),
-    "sums beyond 32 bits": ("A,B,2147483647 B,C,2000000000", "A", None, "B,2147483647,A-B C,4147483647,A-B-C"),
+    "sums beyond 32 bits": (
+        "A,B,2147483647 B,C,2000000000", "A", None, "B,2147483647,A-B C,4147483647,A-B-C"
+    ),
     "no edges": ("", "A", None, ""),
     "a hyphen in an id": ("A,B-C,1", "A", None, "B-C,1,A-B-C"),
 }

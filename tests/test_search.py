@@ -46,7 +46,8 @@ def test_overflow_fails_even_without_ansi_mode(spark):
     edges = edges_frame(session, [("A", "B", 2**62), ("B", "C", 2**62)])
     with pytest.raises(PySparkException, match="(?i)overflow"):
         shortest_paths(edges, "A")
-    drafts = frame(session, [("A", 0, None), ("A", 2**62, None)], "node string, distance long, path array<string>")
+    schema = "node string, distance long, path array<string>"
+    drafts = frame(session, [("A", 0, None), ("A", 2**62, None)], schema)
     with pytest.raises(PySparkException, match="overflow"):
         relax(as_routes(drafts), edges).collect()
 

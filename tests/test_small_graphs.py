@@ -26,7 +26,8 @@ def test_walks_from_the_start(weights, start):
     edges, job = _job(weights, start)
     expected = {node: (d, path) for node, (d, _, path) in brute_force.route_table(edges, start).items()}
     expected.pop(start, None)
-    assert {row["node"]: (row["distance"], row["path"]) for row in walks_from_start(job).to_pylist()} == expected
+    found = walks_from_start(job).to_pylist()
+    assert {row["node"]: (row["distance"], row["path"]) for row in found} == expected
 
 
 @settings(deadline=None, database=None, max_examples=300)

@@ -90,7 +90,8 @@ def test_merging_changes_ignores_order_and_replays(spark, odd_edges, tmp_path):
 
 def test_refreshed_routes_equal_a_fresh_search(spark, odd_edges, tmp_path):
     store, draw = RouteStore.create(odd_edges, START, str(tmp_path)), random.Random(8)
-    edges = [(src, dst, max(0, w + draw.choice([-1, 0, 0, 2]))) for src, dst, w in ODD if "z1" not in (src, dst)]
+    remaining = [edge for edge in ODD if "z1" not in edge]
+    edges = [(src, dst, max(0, weight + draw.choice([-1, 0, 0, 2]))) for src, dst, weight in remaining]
     edges += [("a", "brand-new", 1), *random_graph(9, n_edges=5)]
     old, new = brute_force.route_table(ODD, START), brute_force.route_table(edges, START)
     distances = {node: (old.get(node, [None])[0], new.get(node, [None])[0]) for node in old | new}

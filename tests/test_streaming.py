@@ -65,8 +65,10 @@ def test_a_late_older_change_never_undoes_a_newer_one(spark, tmp_path):
     job = CurrentEdges(spark, str(tmp_path))
     deliver(job, [(5, at(9), at(9), "a", "b", "drop", 4), (6, at(9), at(9), "a", "c", "set", 1)])
     job.compact()
-    deliver_with_crashes(job, [(7, at(4), at(10), "a", "b", "set", 2), (8, at(9), at(10), "a", "c", "set", 9)])
-    assert keyed(job.links().drop("changed_at"), 2) == {("a", "b"): (False, None, 5), ("a", "c"): (True, 9, 8)}
+    late = [(7, at(4), at(10), "a", "b", "set", 2), (8, at(9), at(10), "a", "c", "set", 9)]
+    deliver_with_crashes(job, late)
+    links = keyed(job.links().drop("changed_at"), 2)
+    assert links == {("a", "b"): (False, None, 5), ("a", "c"): (True, 9, 8)}
 
 
 def test_late_changes_correct_their_own_hour(spark, tmp_path):
