@@ -5,14 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routegraph.operators.changes import (
-    CHANGE_SCHEMA,
-    NEWEST_CHANGE,
-    invalid_changes,
-    repair_routes,
-    winning_changes,
-)
+from routegraph.operators.changes import CHANGE_SCHEMA, NEWEST_CHANGE, invalid_changes, winning_changes
 from routegraph.operators.edges import cheapest_edges
+from routegraph.operators.repairs import repair_routes
 from routegraph.operators.routes import ROUTE_PARTS
 from routegraph.operators.search import shortest_paths
 from routegraph.plans.scratch import checkpoint, counted_checkpoint
