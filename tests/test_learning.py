@@ -15,8 +15,8 @@ from routegraph.queries.tables import network, table
 from routegraph.queries.trips import TRAINING_ENDS
 from tests import brute_force, odd_tables
 from tests.odd_tables import TRIP_SCHEMA
-from tests.sample_graphs import ODD
-from tests.support import edges_frame, frame, in_any_order, keyed
+from tests.sample_graphs import ODD, random_graph
+from tests.support import edges_frame, frame, in_any_order, keyed, nodes_frame
 
 
 def test_calibration_is_the_least_squares_fit(spark, odd_edges):
@@ -85,22 +85,35 @@ def test_travel_times_need_just_one_trip_and_are_null_without(spark):
     assert in_any_order(untrained.predict(trips)) == [(1, None, None)]
 
 
-def test_embedding_estimates_unseen_pairs_closely_and_never_too_low(spark, small_tables):
-    edges = network(spark, small_tables)
-    embedding = learn_embedding(edges, table(spark, small_tables, "start_nodes"))
-    distances, draw = brute_force.all_distances(in_any_order(edges)), random.Random(0)
-    sizes = embedding.vectors.select("node", F.size("out_vector"), F.size("in_vector"))
-    assert keyed(sizes) == dict.fromkeys(distances, (8, 8))
-
+def _estimate_errors(spark, embedding, distances) -> list[float]:
+    """The errors on random pairs, checking that each estimate stands for a real route."""
+    draw = random.Random(0)
     pairs = {tuple(draw.sample(sorted(distances), 2)) for _ in range(2000)}
     ends = join_ends(frame(spark, pairs, "src string, dst string"), embedding.vectors)
     estimate = estimate_distance(F.col("src_out_vector"), F.col("dst_in_vector"))
     errors = []
     for (src, dst), value in keyed(ends.select("src", "dst", estimate), 2).items():
-        if dst in distances[src]:
-            errors.append(1 if value is None else 1 - distances[src][dst] / value)
-        else:
-            assert value is None
-    assert min(errors) == 0
-    assert mean(errors) < 0.2
-    assert embedding.held_out_error == pytest.approx(mean(errors), abs=0.1)
+        if value is not None:
+            assert value / embedding.scale >= distances[src][dst] - 1e-6
+            errors.append(abs(1 - distances[src][dst] / value))
+        elif dst in distances[src]:
+            errors.append(1)
+    return errors
+
+
+def test_embedding_estimates_unseen_pairs_closely(spark, small_tables):
+    edges = network(spark, small_tables)
+    embedding = learn_embedding(edges, table(spark, small_tables, "start_nodes"))
+    distances = brute_force.all_distances(in_any_order(edges))
+    sizes = embedding.vectors.select("node", F.size("out_vector"), F.size("in_vector"))
+    assert keyed(sizes) == dict.fromkeys(distances, (8, 8))
+    error = mean(_estimate_errors(spark, embedding, distances))
+    assert error < 0.2
+    assert embedding.held_out_error == pytest.approx(error, abs=0.1)
+
+
+def test_embedding_makes_up_for_landmark_detours_in_a_graph_without_hubs(spark):
+    edges = random_graph(2, [f"n{number}" for number in range(200)], n_edges=2000, weights=(5, 6, 7))
+    embedding = learn_embedding(edges_frame(spark, edges), nodes_frame(spark, []), 2, n_candidates=3)
+    assert embedding.scale < 0.7
+    assert mean(_estimate_errors(spark, embedding, brute_force.all_distances(edges))) < 0.25
