@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routegraph.operators.edges import cheapest_edges, reverse_edges, without_loops
+from routegraph.operators.edges import cheapest_edges, checked_edges, reverse_edges, without_loops
 from routegraph.plans.joins import skew_join
 from routegraph.plans.scratch import checkpoint
 
@@ -25,21 +25,31 @@ def _two_edge_detours(direct: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def _suspects(pairs: DataFrame) -> DataFrame:
+    """The pairs that cost more than the lightest way out of ``src`` plus the lightest into ``dst``.
+
+    ``from_src`` tells whether ``src`` has fewer ways out than ``dst`` has ways in.
+    """
+    described = pairs
+    for end in _PAIR:
+        figures = F.count("*").alias(f"{end}_edges"), F.min("weight").alias(f"{end}_lightest")
+        described = skew_join(described, pairs.groupBy(end).agg(*figures), end)
+        described = described.where(F.col(f"{end}_lightest") < F.col("weight"))
+    from_src = (F.col("src_edges") <= F.col("dst_edges")).alias("from_src")
+    may_be_beaten = F.col("src_lightest") + F.col("dst_lightest") < F.col("weight")
+    return described.where(may_be_beaten).select(*_PAIR, "weight", from_src)
+
+
 def redundant_edges(edges: DataFrame) -> DataFrame:
     """``(src, dst, weight, detour_weight, via)`` for each pair that a two-edge detour beats.
 
     Each pair is examined from the end with fewer edges, so a hub's edges are never combined with
     one another and the work stays near-linear on sparse graphs.
     """
-    pairs = checkpoint(cheapest_edges(without_loops(edges)))
-    sized = pairs
-    for end in _PAIR:
-        sized = skew_join(sized, pairs.groupBy(end).agg(F.count("*").alias(f"{end}_edges")), end)
-    from_src = F.col("src_edges") <= F.col("dst_edges")
-    sized = checkpoint(sized.select(*_PAIR, "weight", from_src.alias("from_src")))
-
-    ahead = _two_edge_detours(sized.where("from_src"), pairs)
-    back = _two_edge_detours(reverse_edges(sized.where(~F.col("from_src"))), reverse_edges(pairs))
+    pairs = checkpoint(cheapest_edges(without_loops(checked_edges(edges))))
+    suspects, from_src = checkpoint(_suspects(pairs)), F.col("from_src")
+    ahead = _two_edge_detours(suspects.where(from_src), pairs)
+    back = _two_edge_detours(reverse_edges(suspects.where(~from_src)), reverse_edges(pairs))
     return (
         ahead.unionByName(reverse_edges(back))
         .groupBy(*_PAIR, "weight")

@@ -21,7 +21,7 @@ from routegraph.plans.joins import skew_join
 from routegraph.plans.layout import EdgeLayout, partition_count
 from routegraph.plans.loops import Relaxation
 from routegraph.plans.ordering import number_within
-from routegraph.plans.scratch import measured_checkpoint
+from routegraph.plans.scratch import checkpoint, measured_checkpoint
 
 # Ship the task functions with the job, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(small_walks)
@@ -53,25 +53,29 @@ def failed_jobs(jobs: DataFrame) -> DataFrame:
     return unstarted.unionByName(first_bad.select("job_id", "bad.*"), allowMissingColumns=True)
 
 
-def _split_by_size(jobs: DataFrame, max_cells: int) -> tuple[GroupedData, DataFrame | None]:
-    """The cheapest edges of the well-formed jobs: the small jobs grouped, and the large, if any."""
+def _job_edges(jobs: DataFrame) -> DataFrame:
+    """The cheapest edges of the well-formed jobs, each with its job's ``n_nodes`` and ``n_edges``."""
     parsed = _job_lines(jobs).select("job_id", "start_node", *line_edge(F.col("line")))
-    pairs = parsed.groupBy("job_id", "start_node", "src", "dst").agg(
-        F.min("weight").alias("weight"), F.bool_and(F.col("weight").isNotNull()).alias("well_formed")
-    )
-    ends = pairs.select("job_id", "well_formed", F.explode(F.array("src", "dst")).alias("node"))
-    sizes = ends.groupBy("job_id").agg(
+    all_parsed = F.count("weight") == F.count("*")
+    by_pair = parsed.groupBy("job_id", "start_node", "src", "dst")
+    pairs = checkpoint(by_pair.agg(F.when(all_parsed, F.min("weight")).alias("weight")))
+    sizes = pairs.withColumn("node", F.explode(F.array("src", "dst"))).groupBy("job_id").agg(
         F.count_distinct("node").alias("n_nodes"),
-        (F.count_distinct("node") * F.count("*") / 2 <= max_cells).alias("is_small"),
-        F.bool_and("well_formed").alias("well_formed"),
+        (F.count("*") / 2).alias("n_edges"),
+        all_parsed.alias("well_formed"),
     )
-    sized = skew_join(pairs.drop("well_formed"), sizes.where("well_formed"), "job_id")
+    return skew_join(pairs, sizes.where("well_formed").drop("well_formed"), "job_id")
+
+
+def _split_by_size(jobs: DataFrame, max_cells: int) -> tuple[GroupedData, DataFrame | None]:
+    """The ``_job_edges`` of the small jobs, grouped by job, and those of the large jobs, if any."""
+    is_small = F.col("n_nodes") * F.col("n_edges") <= max_cells
     edges, counts = measured_checkpoint(
-        sized.drop("well_formed"), F.count_if("is_small").alias("small"), F.count("*").alias("all")
+        _job_edges(jobs), F.count_if(is_small).alias("small"), F.count_if(~is_small).alias("large")
     )
     n_tasks = partition_count(jobs.sparkSession, counts["small"] * _SEARCH_COST_PER_EDGE)
-    small = edges.where("is_small").repartition(n_tasks, "job_id").groupBy("job_id")
-    return small, edges.where(~F.col("is_small")) if counts["small"] < counts["all"] else None
+    small = edges.where(is_small).repartition(n_tasks, "job_id").groupBy("job_id")
+    return small, edges.where(~is_small) if counts["large"] else None
 
 
 def _job_nodes(edges: DataFrame) -> DataFrame:

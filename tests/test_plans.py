@@ -1,6 +1,7 @@
 """How the work is laid out: shuffles per step, hubs, hot keys, checkpoints and settings."""
 
 import logging
+from math import inf
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from routegraph import shortest_paths, vertices
 from routegraph.operators.negative_cycles import negative_cycle_reach
+from routegraph.operators.repairs import lowered_distances
 from routegraph.operators.search import lay_out, reached_routes
 from routegraph.plans import layout as layouts
 from routegraph.plans import loops
@@ -17,7 +19,7 @@ from routegraph.plans.joins import skew_join
 from routegraph.plans.layout import EdgeLayout
 from routegraph.plans.loops import Relaxation
 from routegraph.plans.ordering import number_within, running_total, top_ranked
-from routegraph.plans.scratch import checkpoint, checkpoint_root
+from routegraph.plans.scratch import checkpoint_root
 from routegraph.queries.tables import network
 from tests import brute_force
 from tests.sample_graphs import ODD, SIGNED, START
@@ -45,15 +47,38 @@ def test_filters_reach_the_scan(spark, small_tables):
     assert "GreaterThanOrEqual(weight,0)" in plan and "IsNotNull(src)" in plan
 
 
-def test_a_step_shuffles_only_the_offers(odd_edges):
-    with lay_out(odd_edges) as layout:
-        seeds = frame(layout.session, [(START, 0, True)], "node string, distance long, changed boolean")
-        search = Relaxation(layout, {"distance": F.col("distance") + F.col("weight")})
-        state = checkpoint(search.step(seeds.repartition("node")))
-        plan = physical_plan(search.step(state))
-    assert plan.count("ENSURE_REQUIREMENTS") == 1
-    assert "partial_min" in plan.split("ENSURE_REQUIREMENTS")[1]
-    assert not any(word in plan for word in ("Broadcast", "Python", "Cartesian"))
+@pytest.fixture
+def early_rest(monkeypatch):
+    """Put even tiny states to rest, as happens to large ones."""
+    monkeypatch.setattr(loops, "MIN_RESTING_ROWS", 1)
+    monkeypatch.setattr(loops, "MAX_CHANGING_SHARE", 0.6)
+
+
+@pytest.mark.usefixtures("early_rest")
+def test_every_step_after_the_first_shuffles_only_the_offers(odd_edges, monkeypatch):
+    step, plans = Relaxation.step, []
+
+    def recorded_step(*arguments):
+        state = step(*arguments)
+        plans.append(physical_plan(state))
+        return state
+
+    monkeypatch.setattr(Relaxation, "step", recorded_step)
+    shortest_paths(odd_edges, START)
+    assert "resting_route" in plans[-1]
+    for plan in plans[1:]:
+        assert plan.count("ENSURE_REQUIREMENTS") == 1
+        assert "partial_min" in plan.split("ENSURE_REQUIREMENTS")[1]
+        assert not any(word in plan for word in ("Broadcast", "Python", "Cartesian"))
+
+
+@pytest.mark.usefixtures("early_rest")
+def test_a_resumed_search_may_rest_before_its_first_step(spark):
+    added = [("a", "i1", 1), (START, "z2", 0)]
+    old, new = (brute_force.all_distances(edges, [START])[START] for edges in (ODD, ODD + added))
+    distances = frame(spark, old.items(), "node string, distance bigint")
+    lowered = lowered_distances(distances, edges_frame(spark, added), edges_frame(spark, ODD + added))
+    assert keyed(lowered) == {node: distance for node, distance in new.items() if distance != old.get(node)}
 
 
 def test_a_search_takes_one_step_more_than_its_longest_route(odd_edges, caplog):
@@ -71,16 +96,16 @@ def test_the_edges_of_a_hub_are_spread_over_the_partitions(spark, monkeypatch):
         assert _largest_partition_share(leaving) < 0.3
 
 
+@pytest.mark.usefixtures("early_rest")
 def test_lanes_and_resting_states_change_no_result(spark, monkeypatch):
     edges = edges_frame(spark, SIGNED)
-    plain = keyed(negative_cycle_reach(edges, "SWAP"))
     monkeypatch.setattr(layouts, "MIN_HUB_EDGES", 1)
     monkeypatch.setattr(layouts, "partition_count", lambda spark, n_rows: 4)
-    monkeypatch.setattr(loops, "MIN_RESTING_ROWS", 1)
-    monkeypatch.setattr(loops, "MAX_CHANGING_SHARE", 0.6)
     assert keyed(shortest_paths(edges, START)) == brute_force.route_table(SIGNED, START)
     assert keyed(shortest_paths(edges, "SWAP", max_hops=7)) == brute_force.route_table(SIGNED, "SWAP", 7)
-    assert keyed(negative_cycle_reach(edges, "SWAP")) == plain
+    reached = negative_cycle_reach(edges, "SWAP").where("status != 'unreachable'")
+    sums = {node: total if status == "finite" else -inf for node, (status, total) in keyed(reached).items()}
+    assert sums == brute_force.least_sums(SIGNED, ["SWAP"])
 
 
 def test_a_search_survives_the_loss_of_all_cached_blocks(spark, odd_edges, monkeypatch):
