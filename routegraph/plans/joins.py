@@ -26,6 +26,8 @@ def skew_join(
     before or after would spoil. A hash of the key as an extra join key rules that out.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    # Fresh columns, since Spark cannot tell a partitioned checkpoint's from those of its own source.
+    table = table.toDF(*table.columns)
     if table_rows is not None and table_rows <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), keys, how)
     key_hash = F.xxhash64(*keys)

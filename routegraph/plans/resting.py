@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cached_property, reduce
-from operator import or_
+from operator import and_, or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -31,7 +31,9 @@ class RestingRows:
     """
 
     def __init__(self, keys: Sequence[str], labels: Sequence[str]) -> None:
-        self._keys, self._labels = list(keys), labels
+        self._keys, self._labels = keys, labels
+        # Spark only finds a layer in the cache if it shares no column with the rest of the plan.
+        self._resting_name = {name: f"resting_{name}" for name in (*keys, *labels)}
         self._layers: list[_Layer] = []
 
     def add(self, state: DataFrame, n_rows: int) -> None:
@@ -40,17 +42,18 @@ class RestingRows:
         while self._layers and self._layers[-1].n_rows <= 2 * n_rows:
             absorbed.append(self._layers.pop())
             n_rows += absorbed[-1].n_rows
-        rows = self._least(state, absorbed).drop("changed").sortWithinPartitions(*self._keys)
-        self._layers.append(_Layer(checkpoint(rows).persist(), n_rows))
+        renamed = self._least(state, absorbed).drop("changed").withColumnsRenamed(self._resting_name)
+        rows = checkpoint(renamed.sortWithinPartitions(*map(self._resting_name.get, self._keys))).persist()
+        # A filled cache knows its size, whereas estimates would multiply from layer to layer.
+        self._layers.append(_Layer(rows, rows.count()))
         for layer in absorbed:
             layer.release()
 
     def beaten_by(self, offered: DataFrame) -> DataFrame:
         """The offers that improve on some resting label, each merged with the resting row."""
         for layer in self._layers:
-            renamed, improves, better = self._comparison
-            compared = offered.join(layer.rows.select(*self._keys, *renamed), self._keys, "left")
-            offered = compared.where(improves).select(*self._keys, *better)
+            same_key, improves, better = self._comparison
+            offered = offered.join(layer.rows, same_key, "left").where(improves).select(*self._keys, *better)
         return offered
 
     def complete(self, state: DataFrame) -> DataFrame:
@@ -64,19 +67,20 @@ class RestingRows:
     def _least(self, state: DataFrame, layers: Sequence[_Layer]) -> DataFrame:
         if not layers:
             return state
-        pooled = union_all([state, *(layer.rows for layer in layers)]).groupBy(*self._keys)
-        least = (F.min(name).alias(name) for name in self._labels)
-        return pooled.agg(*least, (F.count_if("changed") > 0).alias("changed"))
+        plain_name = {resting: name for name, resting in self._resting_name.items()}
+        pooled = union_all([state, *(layer.rows.withColumnsRenamed(plain_name) for layer in layers)])
+        least = (F.min(label).alias(label) for label in self._labels)
+        return pooled.groupBy(*self._keys).agg(*least, (F.count_if("changed") > 0).alias("changed"))
 
     @cached_property
-    def _comparison(self) -> tuple[list[Column], Column, list[Column]]:
-        """The resting labels renamed for a join, whether an offer beats any, and the better of each."""
-        better = {name: F.least(name, f"resting_{name}") for name in self._labels}
-        gains = (~value.eqNullSafe(F.col(f"resting_{name}")) for name, value in better.items())
+    def _comparison(self) -> tuple[Column, Column, list[Column]]:
+        """For an offer and a resting row: whether they match, whether it wins, and the better labels."""
+        resting = {name: F.col(resting_name) for name, resting_name in self._resting_name.items()}
+        better = {label: F.least(label, resting[label]) for label in self._labels}
         return (
-            [F.col(name).alias(f"resting_{name}") for name in better],
-            reduce(or_, gains),
-            [value.alias(name) for name, value in better.items()],
+            reduce(and_, (F.col(key) == resting[key] for key in self._keys)),
+            reduce(or_, (~value.eqNullSafe(resting[label]) for label, value in better.items())),
+            [value.alias(label) for label, value in better.items()],
         )
 
     def __enter__(self) -> RestingRows:

@@ -17,13 +17,16 @@ from tests.support import edges_frame, in_any_order, keyed
 SPARSE = random_graph(5, [f"s{number}" for number in range(60)], n_edges=85)
 
 
-def test_pages_hold_each_nodes_edges_in_order(spark):
+@pytest.mark.parametrize("adaptive", [True, False])
+def test_pages_hold_each_nodes_edges_in_order(spark, adaptive):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", adaptive)
     edges = [*ODD, *[("HUB00", "a", 2)] * 10]
     expected = {}
     for node in {src for src, _, _ in edges}:
         entries = sorted((dst, weight) for src, dst, weight in edges if src == node)
         expected |= {(node, at // 3 + 1): entries[at : at + 3] for at in range(0, len(entries), 3)}
-    assert keyed(adjacency(edges_frame(spark, edges), page_size=3), 2) == expected
+    assert keyed(adjacency(edges_frame(session, edges), page_size=3), 2) == expected
 
 
 def test_islands_are_found_along_long_chains(spark):

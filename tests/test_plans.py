@@ -55,7 +55,7 @@ def early_rest(monkeypatch):
 
 
 @pytest.mark.usefixtures("early_rest")
-def test_every_step_after_the_first_shuffles_only_the_offers(odd_edges, monkeypatch):
+def test_every_step_after_the_first_shuffles_only_the_offers(spark, monkeypatch):
     step, plans = Relaxation.step, []
 
     def recorded_step(*arguments):
@@ -64,9 +64,10 @@ def test_every_step_after_the_first_shuffles_only_the_offers(odd_edges, monkeypa
         return state
 
     monkeypatch.setattr(Relaxation, "step", recorded_step)
-    shortest_paths(odd_edges, START)
-    assert "resting_route" in plans[-1]
+    shortest_paths(edges_frame(spark, [(str(n), str(n + 1), 1) for n in range(10)]), "0")
+    assert max(plan.count("SortMergeJoin") for plan in plans) == 3, "the edges and two resting layers"
     for plan in plans[1:]:
+        assert plan.count("InMemoryTableScan") == plan.count("SortMergeJoin")
         assert plan.count("ENSURE_REQUIREMENTS") == 1
         assert "partial_min" in plan.split("ENSURE_REQUIREMENTS")[1]
         assert not any(word in plan for word in ("Broadcast", "Python", "Cartesian"))
