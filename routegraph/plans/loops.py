@@ -59,7 +59,7 @@ class Relaxation:
         layout: the edges.
         offers: for each label, its value at ``dst``, in terms of the state row and the edge. A
             ``by`` column may be listed too, if it changes along an edge.
-        by: columns that tell independent searches apart.
+        by: columns, never null, that tell independent searches apart.
         where: condition under which a state row may use an edge.
         merge: aggregate that combines labels; it must be idempotent and ignore order.
         trim: drops rows that cannot matter; applied to the merged offers and to the new state.

@@ -33,7 +33,7 @@ class BatchTable:
 
     Args:
         schema: the columns, in DDL form.
-        keys: if given, batches are upserts and a reader sees one row per key.
+        keys: if given, batches are upserts; each of them, and the table, has one row per key.
         newest_by: columns whose greatest values mark a key's current row; by default the row of
             the latest batch.
     """
