@@ -17,6 +17,11 @@ PATH_SEPARATOR = "-"
 UNREACHABLE = "-1"
 
 
+def zero_distance() -> Column:
+    """The distance of a node from itself."""
+    return F.lit(0).cast("long")
+
+
 def route(distance: Column, hops: Column, path: Column) -> Column:
     """Pack the parts of a route."""
     return F.struct(distance.cast("long").alias("distance"), hops.alias("hops"), path.alias("path"))

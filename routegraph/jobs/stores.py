@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routegraph.operators.changes import CHANGE_SCHEMA, NEWEST_CHANGE, invalid_changes, winning_changes
-from routegraph.operators.edges import cheapest_edges
+from routegraph.operators.edges import PAIR, cheapest_edges
 from routegraph.operators.repairs import repair_routes
 from routegraph.operators.routes import ROUTE_PARTS
 from routegraph.operators.search import shortest_paths
@@ -20,7 +20,7 @@ def link_state_table(spark: SparkSession, path: str) -> BatchTable:
     A drop stays as a row without a weight, so that a late, older set cannot revive the pair.
     """
     schema = "src string, dst string, weight bigint, changed_at timestamp, change_id bigint"
-    return BatchTable(spark, path, schema, keys=["src", "dst"], newest_by=NEWEST_CHANGE)
+    return BatchTable(spark, path, schema, keys=PAIR, newest_by=NEWEST_CHANGE)
 
 
 def _refuse_filled(table: BatchTable, path: str) -> None:

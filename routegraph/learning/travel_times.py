@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from routegraph.functions.scalars import utc_date, utc_hour_number
 from routegraph.learning.calibration import product_sums
-from routegraph.operators.edges import cheapest_edges
+from routegraph.operators.edges import PAIR, cheapest_edges
 from routegraph.operators.walks import priced_legs
 from routegraph.plans.joins import join_ends, skew_join, union_all
 from routegraph.plans.scratch import checkpoint
@@ -150,7 +150,7 @@ def _with_link_effects(pairs: DataFrame, shares: DataFrame) -> DataFrame:
     ]
     at_links = shares.groupBy("src", "dst").agg(*evidence)
     at_nodes = shares.withColumn("node", F.explode(F.array("src", "dst"))).groupBy("node").agg(*evidence)
-    informed = join_ends(pairs.join(at_links, ["src", "dst"], "left"), at_nodes, "left").fillna(0.0)
+    informed = join_ends(pairs.join(at_links, PAIR, "left"), at_nodes, "left").fillna(0.0)
 
     def pooled(name: str) -> Column:
         return OWN_LINK_WEIGHT * F.col(name) + F.col(f"src_{name}") + F.col(f"dst_{name}")

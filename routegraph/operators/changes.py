@@ -13,7 +13,7 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routegraph.operators.edges import cheapest_edges, checked_edges
+from routegraph.operators.edges import PAIR, cheapest_edges, checked_edges
 from routegraph.operators.search import distances_by_cost
 from routegraph.plans.layout import EdgeLayout
 
@@ -63,7 +63,7 @@ def apply_changes(edges: DataFrame, changes: DataFrame) -> DataFrame:
     """The cheapest edge of each pair after all ``changes``."""
     winners = winning_changes(changes).withColumnRenamed("weight", "new_weight")
     weight = F.when(F.col("changed_at").isNull(), F.col("weight")).otherwise(F.col("new_weight"))
-    pairs = cheapest_edges(edges).join(winners, ["src", "dst"], "full")
+    pairs = cheapest_edges(edges).join(winners, PAIR, "full")
     return pairs.select("src", "dst", weight.alias("weight")).where(F.col("weight").isNotNull())
 
 
@@ -82,7 +82,7 @@ def distances_as_of(
         weight = F.when(F.col(name).isNull(), F.col("weight")).otherwise(F.col(name)["weight"])
         weights.append(weight.alias(f"{name}_weight"))
     history = valid_changes(changes).groupBy("src", "dst").agg(*winners)
-    pairs = cheapest_edges(checked_edges(edges)).join(history, ["src", "dst"], "full")
+    pairs = cheapest_edges(checked_edges(edges)).join(history, PAIR, "full")
     with EdgeLayout(pairs.select("src", "dst", *weights)) as layout:
         wide = distances_by_cost(layout, source, {name: F.col(f"{name}_weight") for name in day_of})
 

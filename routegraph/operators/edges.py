@@ -11,6 +11,9 @@ from pyspark.sql.types import IntegralType
 from routegraph.functions.edge_lines import line_complaint, line_edge, line_fault, line_weight
 from routegraph.functions.scalars import require
 
+# The columns that identify an ordered pair of nodes.
+PAIR = ["src", "dst"]
+
 
 def parse_edges(lines: DataFrame, column: str = "value") -> DataFrame:
     """Parse edge-list lines strictly: a malformed line fails the job and is quoted in the error."""

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routegraph.operators.edges import PAIR
 from routegraph.operators.graph import vertices
 from routegraph.operators.walks import with_ends
 from routegraph.plans.joins import join_ends, skew_join
 from routegraph.plans.scratch import checkpoint
 
-_PAIR = ["src", "dst"]
-
 
 def landmark_bounds(pairs: DataFrame, landmarks: DataFrame) -> DataFrame:
     """Add a ``lower_bound`` and an ``upper_bound`` on the distance from ``src`` to ``dst``.
@@ -19,14 +18,14 @@ def landmark_bounds(pairs: DataFrame, landmarks: DataFrame) -> DataFrame:
     ``landmarks`` is a result of ``two_way_distances``. The upper bound is the cheapest route
     through a landmark, or null; the lower bound follows from the triangle inequality.
     """
-    ends = join_ends(pairs.select(*_PAIR).distinct(), landmarks, by=["start_node"])
+    ends = join_ends(pairs.select(*PAIR).distinct(), landmarks, by=["start_node"])
     beyond = F.col("dst_out_distance") - F.col("src_out_distance")
     before = F.col("src_back_distance") - F.col("dst_back_distance")
-    bounds = ends.groupBy(*_PAIR).agg(
+    bounds = ends.groupBy(*PAIR).agg(
         F.max(F.greatest(beyond, before)).alias("lower_bound"),
         F.min(F.col("src_back_distance") + F.col("dst_out_distance")).alias("upper_bound"),
     )
-    bounded = skew_join(pairs, bounds, _PAIR, "left")
+    bounded = skew_join(pairs, bounds, PAIR, "left")
     return bounded.withColumn("lower_bound", F.greatest("lower_bound", F.lit(0)))
 
 

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routegraph.operators.edges import cheapest_edges, checked_edges, reverse_edges, without_loops
+from routegraph.operators.edges import PAIR, cheapest_edges, checked_edges, reverse_edges, without_loops
 from routegraph.plans.joins import skew_join
 from routegraph.plans.scratch import checkpoint
 
-_PAIR = ["src", "dst"]
-
 
 def _two_edge_detours(direct: DataFrame, pairs: DataFrame) -> DataFrame:
     """Try each edge out of a direct edge's ``src`` as the first leg, and look up the second."""
@@ -21,7 +19,7 @@ def _two_edge_detours(direct: DataFrame, pairs: DataFrame) -> DataFrame:
     return (
         skew_join(begun, second, ["via", "dst"])
         .where(detour_weight < F.col("weight"))
-        .select(*_PAIR, "weight", detour_weight.alias("detour_weight"), "via")
+        .select(*PAIR, "weight", detour_weight.alias("detour_weight"), "via")
     )
 
 
@@ -31,13 +29,13 @@ def _suspects(pairs: DataFrame) -> DataFrame:
     ``from_src`` tells whether ``src`` has fewer ways out than ``dst`` has ways in.
     """
     described = pairs
-    for end in _PAIR:
+    for end in PAIR:
         figures = F.count("*").alias(f"{end}_edges"), F.min("weight").alias(f"{end}_lightest")
         described = skew_join(described, pairs.groupBy(end).agg(*figures), end)
         described = described.where(F.col(f"{end}_lightest") < F.col("weight"))
     from_src = (F.col("src_edges") <= F.col("dst_edges")).alias("from_src")
     may_be_beaten = F.col("src_lightest") + F.col("dst_lightest") < F.col("weight")
-    return described.where(may_be_beaten).select(*_PAIR, "weight", from_src)
+    return described.where(may_be_beaten).select(*PAIR, "weight", from_src)
 
 
 def redundant_edges(edges: DataFrame) -> DataFrame:
@@ -52,7 +50,7 @@ def redundant_edges(edges: DataFrame) -> DataFrame:
     back = _two_edge_detours(reverse_edges(suspects.where(~from_src)), reverse_edges(pairs))
     return (
         ahead.unionByName(reverse_edges(back))
-        .groupBy(*_PAIR, "weight")
+        .groupBy(*PAIR, "weight")
         .agg(F.min(F.struct("detour_weight", "via")).alias("best"))
-        .select(*_PAIR, "weight", "best.*")
+        .select(*PAIR, "weight", "best.*")
     )

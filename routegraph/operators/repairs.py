@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routegraph.functions.routes import previous_stop, route, route_at
+from routegraph.operators.edges import PAIR
 from routegraph.operators.graph import vertex
 from routegraph.operators.search import lay_out, search_routes, starting_routes, with_unreached
 from routegraph.plans.joins import join_ends, skew_join
@@ -45,7 +46,7 @@ def _sound_routes(routes: DataFrame, pairs: DataFrame) -> DataFrame:
     last_edges = branches.select(
         previous_stop(F.col("path")).alias("src"), F.col("node").alias("dst"), "distance"
     )
-    repriced = skew_join(last_edges, parents, "src", "left").join(pairs, ["src", "dst"], "left")
+    repriced = skew_join(last_edges, parents, "src", "left").join(pairs, PAIR, "left")
     holds = F.col("src_distance") + F.col("weight") <= F.col("distance")
     failed = repriced.where(~F.coalesce(holds, F.lit(False))).select(F.col("dst").alias("stop"))
     stops = branches.select("node", F.explode("path").alias("stop"))

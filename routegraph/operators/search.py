@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routegraph.errors import NegativeCycleError
-from routegraph.functions.routes import closes_cycle, continued, route_at
+from routegraph.functions.routes import closes_cycle, continued, route_at, zero_distance
 from routegraph.operators.edges import cheapest_edges, checked_edges
 from routegraph.operators.graph import vertex, vertices
 from routegraph.plans.layout import EdgeLayout
@@ -72,8 +72,7 @@ def distances_by_cost(layout: EdgeLayout, source: str, costs: Mapping[str, Colum
     ``costs`` maps a column name to the cost of an edge: at least 0, or null where it is closed.
     A node has a row if any model reaches it.
     """
-    zero = F.lit(0).cast("long")
-    seeds = vertex(layout.edges, source).withColumns(dict.fromkeys(costs, zero))
+    seeds = vertex(layout.edges, source).withColumns(dict.fromkeys(costs, zero_distance()))
     offers = {name: F.col(name) + cost for name, cost in costs.items()}
     return Relaxation(layout, offers).settle(seeds)
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routegraph.functions.routes import one_edge_further
-from routegraph.operators.edges import checked_edges, reverse_edges, two_way_links
+from routegraph.functions.routes import one_edge_further, zero_distance
+from routegraph.operators.edges import PAIR, checked_edges, reverse_edges, two_way_links
 from routegraph.operators.graph import vertex
 from routegraph.operators.search import distances_by_cost, lay_out, with_unreached
 from routegraph.plans.layout import EdgeLayout
@@ -16,7 +16,7 @@ from routegraph.plans.ordering import top_ranked
 
 def _start_row(layout: EdgeLayout, source: str) -> DataFrame:
     """``(node, hops, distance)`` of the empty walk, if ``source`` is in the graph."""
-    empty_walk = {"hops": F.lit(0), "distance": F.lit(0).cast("long")}
+    empty_walk = {"hops": F.lit(0), "distance": zero_distance()}
     return vertex(layout.edges, source).withColumns(empty_walk)
 
 
@@ -89,7 +89,7 @@ def k_cheapest_costs(edges: DataFrame, source: str, k: int) -> DataFrame:
 
     distinct = checked_edges(edges).select("src", "dst", "weight").distinct()
     offers = {"distance": F.col("distance") + F.col("weight"), "hops": F.col("hops") + 1}
-    lightest = top_ranked(distinct, k, ["src", "dst"], ["weight"]).drop("rank")
+    lightest = top_ranked(distinct, k, PAIR, ["weight"]).drop("rank")
     with EdgeLayout(lightest, searches=k) as layout:
         search = Relaxation(
             layout, offers, by=["distance"], trim=lambda rows: smallest_sums(rows).drop("rank")

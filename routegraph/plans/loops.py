@@ -153,19 +153,24 @@ def sum_over_paths(dag: EdgeLayout, seeds: DataFrame, by: Sequence[str] = ()) ->
     """
     keys, targets = ["node", *by], [F.col("dst").alias("node"), *by]
     total, is_front = F.sum("amount").alias("amount"), F.col("is_front")
-    n_front = F.count_if(is_front).alias("n_front")
+    passed = []
 
-    wave = checkpoint(hand_over(checkpoint(seeds), dag.session).groupBy(*keys).agg(total))
-    passed = [wave]
-    while True:
+    def save(waves: list[DataFrame]) -> DataFrame | None:
+        """Checkpoint the waves together, and return the last one unless it is empty."""
+        marked = union_all([*waves[:-1], waves[-1].withColumn("is_front", F.lit(True))])
+        saved, counts = measured_checkpoint(marked, F.count_if(is_front).alias("front"))
+        passed.append(saved)
+        return saved.where(is_front).drop("is_front") if counts["front"] else None
+
+    wave = save([hand_over(checkpoint(seeds), dag.session).groupBy(*keys).agg(total)])
+    while wave is not None:
         waves = []
         for _ in range(WAVES_PER_JOB):
-            # A lazy checkpoint only cuts the plan here; the one below saves all waves at once.
+            # A lazy checkpoint only cuts the plan; nothing is computed until the waves are saved.
             wave = dag.leaving(wave).groupBy(*targets).agg(total).checkpoint(eager=False)
             waves.append(wave)
-        waves[-1] = wave.withColumn("is_front", F.lit(True))
-        saved, counts = measured_checkpoint(union_all(waves), n_front)
-        passed.append(saved.drop("is_front"))
-        if not counts["n_front"]:
-            return hand_over(checkpoint(union_all(passed).groupBy(*keys).agg(total)), dag.spark)
-        wave = saved.where(is_front).drop("is_front")
+        wave = save(waves)
+    totals = checkpoint(union_all(passed).groupBy(*keys).agg(total))
+    for saved in passed:
+        discard(saved)
+    return hand_over(totals, dag.spark)

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routegraph.functions.scalars import utc_date
+from routegraph.operators.edges import PAIR
 from routegraph.plans.joins import skew_join
 from routegraph.plans.scratch import counted_checkpoint
 from routegraph.sources.batch_table import BatchTable
 from routegraph.sources.distance_table import DistanceTable
 from routegraph.streaming.job import StreamJob, unseen, with_hour, within_hours_of
 
-_PAIR = ["src", "dst"]
 _TOTAL_KEY = ["request_date", "src"]
 _TOTALS = ("n_requests", "n_routed", "total_distance")
 
@@ -62,9 +62,9 @@ class RequestCosts(StreamJob):
     def _with_distances(self, requests: DataFrame) -> DataFrame:
         """Look the requests up; a small batch filters the distance table instead of shuffling it."""
         requests, n_requests = counted_checkpoint(requests)
-        distances = self._distances.read().toDF(*_PAIR, "distance")
-        wanted = skew_join(distances, requests.select(*_PAIR).distinct(), _PAIR, "left_semi", n_requests)
-        return skew_join(requests, wanted, _PAIR, "left", n_requests)
+        distances = self._distances.read().toDF(*PAIR, "distance")
+        wanted = skew_join(distances, requests.select(*PAIR).distinct(), PAIR, "left_semi", n_requests)
+        return skew_join(requests, wanted, PAIR, "left", n_requests)
 
     def _raised_totals(self, priced: DataFrame) -> DataFrame:
         """The new totals of the days and origins to which ``priced`` adds."""
