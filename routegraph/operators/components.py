@@ -17,7 +17,7 @@ from routegraph.operators.graph import edge_counts, vertices
 from routegraph.plans.joins import join_ends, skew_join, union_all
 from routegraph.plans.layout import EdgeLayout
 from routegraph.plans.loops import Relaxation
-from routegraph.plans.scratch import checkpoint, spill
+from routegraph.plans.scratch import checkpoint, discard, spill
 
 # Labels spread this many steps before the nodes that agree are merged into one.
 STEPS_PER_MERGE = 3
@@ -44,7 +44,7 @@ def _name_groups(edges: DataFrame, leaders: DataFrame, name: str) -> DataFrame:
     return skew_join(members, groups, "leader").drop("leader")
 
 
-def _island_leaders(links: DataFrame, attempt: int = 0) -> DataFrame:
+def _merged_leaders(links: DataFrame, attempt: int = 0) -> DataFrame:
     """``(node, leader)`` with one leader per island, for links that are listed in both directions.
 
     Merging shrinks the graph by a constant factor each time, so even a long chain takes only a
@@ -59,7 +59,9 @@ def _island_leaders(links: DataFrame, attempt: int = 0) -> DataFrame:
     merged = join_ends(layout.edges, leaders).select(
         F.col("src_leader").alias("src"), F.col("dst_leader").alias("dst")
     )
-    higher = _island_leaders(spill(without_loops(merged)), attempt + 1).toDF("leader", "higher")
+    merged = spill(without_loops(merged))
+    higher = _merged_leaders(merged, attempt + 1).toDF("leader", "higher")
+    discard(merged)
     return checkpoint(
         skew_join(leaders, higher, "leader", "left").select(
             "node", F.coalesce("higher", "leader").alias("leader")
@@ -67,10 +69,14 @@ def _island_leaders(links: DataFrame, attempt: int = 0) -> DataFrame:
     )
 
 
+def island_leaders(edges: DataFrame) -> DataFrame:
+    """``(node, leader)``, the leader being the same arbitrary node for all of an island."""
+    return _merged_leaders(undirected_edges(edges.select("src", "dst")))
+
+
 def islands(edges: DataFrame) -> DataFrame:
     """``(node, island, island_size)``: the pieces that no edge joins, named by their smallest id."""
-    leaders = _island_leaders(undirected_edges(edges.select("src", "dst")))
-    return _name_groups(edges, leaders, "island")
+    return _name_groups(edges, island_leaders(edges), "island")
 
 
 def _strong_leaders(edges: DataFrame) -> DataFrame:
@@ -90,11 +96,15 @@ def _strong_leaders(edges: DataFrame) -> DataFrame:
     for attempt in count():
         with EdgeLayout(links) as layout:
             labels = Relaxation(layout, offers).settle(_own_ranks(layout.edges, offers, attempt))
+        if attempt:
+            discard(links)
         found.append(labels.where(decided).select("node", F.col("upstream.id").alias("leader")))
         undecided = labels.where(~decided).select("node", F.struct(*offers).alias("labels"))
         agreeing = join_ends(layout.edges, undecided).where(F.col("src_labels") == F.col("dst_labels"))
         links = spill(agreeing.select(*links.columns))
+        discard(layout.edges)
         if links.isEmpty():
+            discard(links)
             return union_all(found)
 
 

@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
+import atexit
+import logging
 import re
+import shutil
 import tempfile
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+logger = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.routegraph.output.dir"
+
+_spill_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return this application's checkpoint folder, setting it up on first use.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then gets a temporary folder, which
+    is removed when the program ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
@@ -25,6 +35,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             if not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="routegraph-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
@@ -34,6 +45,18 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, label: str) -> str:
+    """Return and log an unused path for something that a job hands to its user, such as a report.
+
+    It lies below ``spark.routegraph.output.dir``, or else below the checkpoint folder, and is named
+    ``LABEL/APPLICATION-SUFFIX``.
+    """
+    root = spark.conf.get(OUTPUT_SETTING, None) or f"{checkpoint_root(spark)}/outputs"
+    folder = f"{root}/{label}/{spark.sparkContext.applicationId}-{uuid4().hex[:12]}"
+    logger.info("Output %s goes to %s", label, folder)
+    return folder
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them where they survive the loss of any executor."""
     checkpoint_root(rows.sparkSession)
@@ -54,8 +77,8 @@ def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def discard(saved: DataFrame) -> None:
-    """Free the files of a checkpoint that this run made and will not read again."""
-    folder = saved._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    """Free the files of a checkpoint or spill that this run made and will not read again."""
+    folder = _spill_folders.pop(saved, None) or saved._jdf.logicalPlan().rdd().getCheckpointFile().get()
     file_system, path = hadoop_path(saved.sparkSession, folder)
     file_system.delete(path, True)
 
@@ -67,11 +90,13 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
 
 
 def spill(rows: DataFrame) -> DataFrame:
-    """Keep ``rows`` as a scratch Parquet table.
+    """Keep ``rows`` as a scratch Parquet table, until it is passed to ``discard``.
 
-    Unlike a checkpoint, the table tells the planner its true size. Loops that join their state
-    with itself need that, because estimated sizes are squared by every such join.
+    Unlike a checkpoint, the table is columnar and tells the planner its true size. Loops that join
+    their state with itself need that, because estimated sizes are squared by every such join.
     """
     folder = fresh_folder(rows.sparkSession, "spill")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    rows.write.parquet(folder, compression="zstd")
+    saved = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _spill_folders[saved] = folder
+    return saved
