@@ -30,10 +30,23 @@ def spark():
     session.stop()
 
 
+def _tables(scale: str) -> str:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root or not Path(root, scale).is_dir():
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the test tables in {scale}/", pytrace=False)
+    return str(Path(root, scale))
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     """The folder with the smallest set of test tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _tables("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_tables() -> str:
+    """The folder with ten times as many rows, which is enough to learn from."""
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
