@@ -11,6 +11,7 @@ n-grams only travel to their shard of the model, and nothing has to be put back
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 from math import log10
 
@@ -32,8 +33,7 @@ MAX_BROADCAST_GRAMS = 500_000
 
 # Weights are whole multiples of this, so that their sums do not depend on the order of the terms.
 _LOG_UNIT = 1e-6
-# For counts of 1, 2 and more, where the training text is too small to estimate them.
-_FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+_FALLBACK_DISCOUNT = 0.5
 _END = np.uint64(0xE4D0F7E87E4D0F7E)
 
 
@@ -76,13 +76,14 @@ def _occurrences(texts: DataFrame, order: int) -> DataFrame:
 
 def _discount(counts: DataFrame) -> Column:
     """What is taken off the count ``n``, from the numbers of n-grams with counts of 1 to 4."""
-    having = dict(counts.where(F.col("n") <= 4).groupBy("n").count().collect())
-    discounts = _FALLBACK_DISCOUNTS
-    if len(having) == 4:
-        scale = having[1] / (having[1] + 2 * having[2])
-        estimates = [n - (n + 1) * scale * having[n + 1] / having[n] for n in (1, 2, 3)]
-        discounts = estimates if min(estimates) > 0 else discounts
-    return F.when(F.col("n") == 1, discounts[0]).when(F.col("n") == 2, discounts[1]).otherwise(discounts[2])
+    having = Counter(dict(counts.where(F.col("n") <= 4).groupBy("n").count().collect()))
+    scale = having[1] / (having[1] + 2 * having[2]) if having[1] and having[2] else _FALLBACK_DISCOUNT
+    discounts = [scale]
+    for n in (2, 3):
+        estimate = n - (n + 1) * scale * having[n + 1] / max(having[n], 1)
+        # Too little text may give no usable estimate; the discount of the count before then stands in.
+        discounts.append(estimate if 0 < estimate < n else discounts[-1])
+    return F.lit(discounts)[F.least("n", F.lit(3)) - 1]
 
 
 def _interpolate(counts: DataFrame, length: int, shorter: DataFrame | None) -> DataFrame:
