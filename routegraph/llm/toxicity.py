@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil
+from math import log
 
 import numpy as np
 import pandas as pd
@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from routegraph.llm.lookups import Lookup
 from routegraph.llm.ragged import owners
@@ -28,8 +29,8 @@ MAX_EXAMPLES = 30_000
 SHARD_BYTES = 3 << 20
 # A pair of words is a feature if at most this many words stand between them.
 MAX_SKIP = 2
-# The beginning of a word is a feature too, so that rare forms profit from the common ones.
-STEM_BYTES = 5
+# Beginnings of longer words are features too, so that a stem's rare forms profit from each other.
+STEM_BYTES = range(4, 9)
 THRESHOLD = 0.5
 
 _BIAS = 0
@@ -48,23 +49,23 @@ class Ftrl:
         max_weights: bounds the broadcast, should ``l1`` be too weak to; the strongest weights stay.
     """
 
-    alpha: float = 0.5
+    alpha: float = 0.25
     beta: float = 1.0
-    l1: float = 2.0
+    l1: float = 10.0
     l2: float = 0.0
     passes: int = 3
-    epochs: int = 5
+    epochs: int = 6
     max_weights: int = 500_000
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         """The weights that follow from the accumulators; exactly 0 while ``|z| <= l1``."""
         return (np.clip(z, -self.l1, self.l1) - z) / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
-    def learn(self, z: np.ndarray, n: np.ndarray, present: np.ndarray, label: float) -> None:
+    def learn(self, z: np.ndarray, n: np.ndarray, present: np.ndarray, label: float, prior: float = 0) -> None:
         """Update the accumulators for one example, which has the coordinates ``present``."""
         old_z, old_n = z[present], n[present]
         weights = self.weights(old_z, old_n)
-        gradient = _logistic(weights.sum()) - label
+        gradient = _logistic(prior + weights.sum()) - label
         n[present] = new_n = old_n + gradient**2
         z[present] = old_z + gradient - weights * (np.sqrt(new_n) - np.sqrt(old_n)) / self.alpha
 
@@ -79,7 +80,9 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     hashes, text = words.hashes(), owners(words.bounds).astype(np.int32)
     yield np.arange(len(texts), dtype=np.int32), np.full(len(texts), _BIAS, np.uint64)
     yield text, hashes
-    yield text, ~words.hashes(STEM_BYTES)
+    for n_bytes in STEM_BYTES:
+        longer, stems = words.stems(n_bytes)
+        yield text[longer], stems
     for distance in range(1, MAX_SKIP + 2):
         within = text[distance:] == text[:-distance]
         pairs = chain(hashes[:-distance] + np.uint64(distance), hashes[distance:])
@@ -93,7 +96,7 @@ def _distinct_pairs(texts: np.ndarray, coordinates: np.ndarray) -> tuple[np.ndar
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _train_shard(examples: pa.Table, state: Lookup, ftrl: Ftrl, seed: int) -> pa.Table:
+def _train_shard(examples: pa.Table, state: Lookup, ftrl: Ftrl, prior: float, seed: int) -> pa.Table:
     """The changes that one shard makes to the accumulators of the features that matter."""
     examples = examples.sort_by([("text", "ascending"), ("toxic", "ascending")])
     texts, hashes = map(np.concatenate, zip(*_features(examples["text"].combine_chunks())))
@@ -112,16 +115,18 @@ def _train_shard(examples: pa.Table, state: Lookup, ftrl: Ftrl, seed: int) -> pa
     shuffler = np.random.default_rng(seed)
     for _ in range(ftrl.epochs):
         for example in shuffler.permutation(len(examples)):
-            ftrl.learn(z, n, present[example], labels[example])
+            ftrl.learn(z, n, present[example], labels[example], prior)
     changes = pa.table([features, z - state["z"][known], n - state["n"][known]], _STATE)
     return changes.filter((np.abs(z) > ftrl.l1) | (known >= 0))
 
 
-def _train_pass(examples: DataFrame, n_shards: int, state: pa.Table, ftrl: Ftrl, seed: int) -> pa.Table:
+def _train_pass(
+    examples: DataFrame, n_shards: int, state: pa.Table, ftrl: Ftrl, prior: float, seed: int
+) -> pa.Table:
     spark = examples.sparkSession
     shared = share(spark, Lookup(state))
     changes = examples.groupBy("shard").applyInArrow(
-        lambda shard: _train_shard(shard, shared.value, ftrl, seed), "feature bigint, z double, n double"
+        lambda shard: _train_shard(shard, shared.value, ftrl, prior, seed), from_arrow_schema(_STATE)
     )
     terms = changes.select("feature", *((F.col(name) / n_shards).alias(name) for name in "zn"))
     # Decimal sums do not depend on the order in which the shards report.
@@ -138,26 +143,28 @@ def train_toxicity(
 
     The examples are the whole texts of at most ``max_examples`` labelled ids, drawn by hash. Labels
     with a null are ignored, the labels of one id are averaged, and a repeated row is one example.
-    Without examples the model is only a bias that calls nothing toxic.
+    Learning starts from the share of toxic examples, which no penalty shrinks; without examples the
+    model calls nothing toxic.
     """
     rated = labels.select("doc_id", F.col("toxic").cast("double")).dropna()
     rated = rated.groupBy("doc_id").agg(F.avg("toxic").alias("toxic"))
     drawn = rated.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     examples, measured = measured_checkpoint(
         docs.select("doc_id", whole_text()).join(F.broadcast(drawn), "doc_id").distinct(),
-        F.sum(F.octet_length("text") + 1).alias("bytes"),
+        F.sum(F.octet_length("text")).alias("bytes"),
+        F.sum("toxic").alias("toxic"),
+        F.count("*").alias("all"),
     )
-    if not measured["bytes"]:
-        return pa.table({"feature": [_BIAS], "weight": [-1.0]})
-
-    n_shards = ceil(measured["bytes"] / SHARD_BYTES)
+    n_shards, n_toxic = (measured["bytes"] or 0) // SHARD_BYTES + 1, measured["toxic"] or 0
+    prior = log((n_toxic + 1) / (measured["all"] - n_toxic + 2))
     shard = F.pmod(F.hash("doc_id", "text"), F.lit(n_shards))
     sharded, state = examples.withColumn("shard", shard).repartition(n_shards, "shard"), _STATE.empty_table()
     for seed in range(ftrl.passes):
-        state = _train_pass(sharded, n_shards, state, ftrl, seed)
+        state = _train_pass(sharded, n_shards, state, ftrl, prior, seed)
     discard(examples)
-    weights = ftrl.weights(state["z"].to_numpy(), state["n"].to_numpy())
-    return pa.table({"feature": state["feature"], "weight": weights})
+    weights = dict(zip(state["feature"].to_pylist(), ftrl.weights(state["z"].to_numpy(), state["n"].to_numpy())))
+    weights[_BIAS] = weights.get(_BIAS, 0.0) + prior
+    return pa.table({"feature": list(weights), "weight": list(weights.values())})
 
 
 def _scores(texts: pa.Array, model: Lookup) -> np.ndarray:

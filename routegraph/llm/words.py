@@ -70,12 +70,15 @@ class Words:
             return pa.array([], pa.large_binary())
         return to_binaries(self.data, self.edges).take(2 * numbers)
 
-    def hashes(self, max_bytes: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of its first ``max_bytes`` bytes."""
+    def stems(self, n_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the words of over ``n_bytes`` bytes, at most 8, and hashes of that beginning."""
+        longer = np.flatnonzero(self.edges[1::2] - self.edges[::2] > n_bytes)
+        return longer, ~mix(self._eight_bytes(self.edges[2 * longer], n_bytes))
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
         starts = self.edges[::2]
         lengths = self.edges[1::2] - starts
-        if max_bytes is not None:
-            lengths = np.minimum(lengths, max_bytes)
         hashes = mix(self._eight_bytes(starts, lengths))
 
         long = np.flatnonzero(lengths > 8)
@@ -85,6 +88,6 @@ class Words:
         hashes[long] += np.add.reduceat(mix(more + skipped.view(np.uint64)), bounds_of(n_more)[:-1])
         return hashes
 
-    def _eight_bytes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def _eight_bytes(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         overlapping = np.ndarray(max(len(self.data) - 7, 0), "<u8", self.data, strides=1)
         return overlapping[starts] | _FILLERS.take(lengths, mode="clip")
