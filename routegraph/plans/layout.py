@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 from math import ceil
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routegraph.plans.scratch import counted_checkpoint
-from routegraph.plans.sessions import hand_over, loop_session
+from routegraph.plans.joins import skew_join
+from routegraph.plans.scratch import checkpoint, counted_checkpoint, discard, spill
+from routegraph.plans.sessions import MAX_LISTED_VALUES, hand_over, loop_session
 
 MIN_PARTITION_ROWS = 20_000
 MAX_PARTITION_ROWS = 4_000_000
@@ -20,6 +24,13 @@ MIN_HUB_EDGES = 50_000
 # Lanes land on partitions by hash; many small lanes even out better than a few large ones.
 LANES_PER_SHARE = 8
 _DRAWS_PER_HUB = 1000
+# A small frontier reads only the cached batches with its nodes, if each node stands for this many
+# edges of a table that is large enough to repay listing them.
+MIN_EDGES_PER_LISTED_NODE = 20_000
+MIN_PRUNED_EDGES = 1_000_000
+# A node is crowded if this many frontier rows stand there, and they and its edges make this many pairs.
+MIN_CROWD_ROWS = 32
+MIN_CROWD_PAIRS = 200_000
 
 
 def partition_count(spark: SparkSession, n_rows: int) -> int:
@@ -30,60 +41,147 @@ def partition_count(spark: SparkSession, n_rows: int) -> int:
 
 
 class EdgeLayout:
-    """An edge table that is shuffled and sorted by ``src`` once and then cached.
+    """An edge table that is shuffled and sorted by ``src`` once, and cached within a ``with`` block.
 
     The edges of a hub are dealt into lanes, each with its own partition, and a frontier row at the
-    hub is copied to every lane. The cache is backed by a checkpoint and is released on leaving the
-    ``with`` block; ``edges`` stays readable afterwards.
+    hub is copied to every lane. The cache is backed by a checkpoint; ``edges`` stays readable after
+    the block.
 
     Args:
         edges: rows with ``src``, ``dst`` and any further columns.
         by: columns that divide the edges into separate graphs; frontiers must have them too.
         searches: how many searches of the whole graph run side by side, to size the partitions.
         state_rows: the expected size of the state, if it may exceed that of the edges.
+        reusable: also save the sorted partitions, so that later ``with`` blocks shuffle nothing.
+        base: a reusable layout of further edges, which are searched together with these.
     """
 
     def __init__(
-        self, edges: DataFrame, by: Sequence[str] = (), searches: int = 1, state_rows: int = 0
+        self,
+        edges: DataFrame,
+        by: Sequence[str] = (),
+        searches: int = 1,
+        state_rows: int = 0,
+        *,
+        reusable: bool = False,
+        base: EdgeLayout | None = None,
     ) -> None:
-        self.spark = edges.sparkSession
+        self.spark, self._base = edges.sparkSession, base
         self.edges, self.n_edges = counted_checkpoint(edges)
-        partitions = partition_count(self.spark, max(self.n_edges * searches, state_rows))
-        self.session = loop_session(self.spark, partitions)
-        self._keys = ["src", *by]
-        self._every_lane = None
+        n_rows = max(self.n_edges * searches, state_rows)
+        self._partitions = base._partitions if base else partition_count(self.spark, n_rows)
+        self.session = loop_session(self.spark, self._partitions)
+        self._node_keys = self._keys = ["src", *by]
+        self._crowds = None
 
         placed = hand_over(self.edges, self.session)
-        n_lanes = self._lane_count(max(MIN_HUB_EDGES, self.n_edges // (4 * partitions)))
-        if n_lanes is not None:
-            placed = placed.withColumn("lane", F.pmod(F.hash(*placed.columns), n_lanes))
-            self._every_lane = F.explode(F.sequence(F.lit(0), n_lanes - 1))
-            self._keys.append("lane")
-        self._placed = placed.repartition(*self._keys).sortWithinPartitions(*self._keys).persist()
-
-    def _lane_count(self, hub_edges: int) -> Column | None:
-        """The number of lanes of the node ``src``, or None if the graph has no hub."""
+        self._hubs = self._find_hubs(max(MIN_HUB_EDGES, self.n_edges // (4 * self._partitions)))
+        if self._hubs is not None:
+            lane = F.pmod(F.hash(*placed.columns), F.col("n_lanes"))
+            placed = self._with_lane_counts(placed).withColumn("lane", lane).drop("n_lanes")
+            self._keys = [*self._node_keys, "lane"]
+        placed = placed.repartition(*self._keys).sortWithinPartitions(*self._keys)
+        self._most_listed = 0
+        if self.n_edges >= MIN_PRUNED_EDGES:
+            self._most_listed = min(MAX_LISTED_VALUES, self.n_edges // MIN_EDGES_PER_LISTED_NODE)
+            placed = placed.withColumn("place", self._place())
+        self._placed = checkpoint(placed) if reusable else placed
+
+    def _place(self) -> Column:
+        """The partition of a row. Each spans all ids, so ids alone would match a batch in every one."""
+        return F.pmod(F.hash(*self._keys), F.lit(self._partitions))
+
+    def _find_hubs(self, hub_edges: int) -> DataFrame | None:
+        """The hubs with their ``n_lanes``, or None if the graph has none."""
         if self.n_edges <= hub_edges:
             return None
         # Lanes only decide where edges are kept, so estimated degrees are good enough.
         fraction = min(1.0, _DRAWS_PER_HUB / hub_edges)
-        draws = self.edges.sample(fraction, seed=0).groupBy(*self._keys).count()
+        draws = self.edges.sample(fraction, seed=0).groupBy(*self._node_keys).count()
+        shares = F.col("count") / (hub_edges * fraction)
+        hubs = draws.where(shares > 1).select(*self._node_keys, LANES_PER_SHARE * F.ceil(shares))
+        hubs, n_hubs = counted_checkpoint(hubs.toDF(*self._node_keys, "n_lanes"))
+        if not n_hubs:
+            discard(hubs)
+        return hand_over(hubs, self.session) if n_hubs else None
+
+    def _with_lane_counts(self, rows: DataFrame) -> DataFrame:
         # By the definition of a hub there are at most about four of them per partition.
-        hubs = draws.where(F.col("count") > hub_edges * fraction).collect()
-        if not hubs:
-            return None
-        lanes = LANES_PER_SHARE * ceil(max(hub["count"] for hub in hubs) / (hub_edges * fraction))
-        return F.when(F.col("src").isin(sorted({hub.src for hub in hubs})), lanes).otherwise(1)
-
-    def leaving(self, frontier: DataFrame) -> DataFrame:
-        """Pair each row of ``frontier`` with every edge out of its ``node``, renamed ``src``."""
-        frontier = hand_over(frontier, self.session).withColumnRenamed("node", "src")
-        if self._every_lane is not None:
-            frontier = frontier.withColumn("lane", self._every_lane)
-        return self._placed.join(frontier, self._keys)
+        return rows.join(F.broadcast(self._hubs), self._node_keys, "left").fillna(1, ["n_lanes"])
+
+    def _holds_any_of(self, frontier: DataFrame) -> Column:
+        """A condition on edges that the batches' statistics can answer; always true for too many lanes."""
+        keys = (F.col(key).cast(self._placed.schema[key].dataType) for key in self._keys)
+        places = frontier.select(*keys).select(self._place(), "src").collect()
+        if len(places) > MAX_LISTED_VALUES:
+            return F.lit(True)
+        nodes_at = defaultdict(list)
+        for place, node in sorted(set(places)):
+            nodes_at[place].append(node)
+        conditions = ((F.col("place") == place) & F.col("src").isin(nodes) for place, nodes in nodes_at.items())
+        return reduce(or_, conditions, F.lit(False))
+
+    def _paired(self, frontier: DataFrame, listed: bool = False) -> DataFrame:
+        """Join with the edges; if ``listed``, only with the cached batches that may hold partners."""
+        placed = self._placed
+        if self._hubs is not None:
+            every_lane = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1))
+            frontier = self._with_lane_counts(frontier).withColumn("lane", every_lane).drop("n_lanes")
+        if listed:
+            placed = placed.where(self._holds_any_of(frontier))
+        return placed.drop("place").join(frontier, self._keys).drop("lane")
+
+    def _paired_in_pieces(self, frontier: DataFrame) -> DataFrame:
+        """Deal the rows at each crowded node into pieces, and give every piece that node's edges."""
+        keys = self._node_keys
+        gathered = frontier.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+        pairs = self._paired(gathered.where(F.col("n_rows") >= MIN_CROWD_ROWS))
+        shares = F.least(F.floor(F.sum("n_rows") / MIN_CROWD_PAIRS), F.lit(self._partitions))
+        crowds = pairs.groupBy(*keys).agg((LANES_PER_SHARE * shares).alias("n_pieces")).where("n_pieces > 0")
+        if not crowds.count():
+            return self._paired(frontier)
+        self._forget_crowds()
+        self._crowds = spill(crowds)
+        n_crowds, n_pieces = self._crowds.count(), F.col("n_pieces")
+        every_piece = F.explode(F.sequence(F.lit(0), n_pieces - 1))
+        copies = self._paired(self._crowds).withColumn("piece", every_piece)
+        crowded = skew_join(frontier, self._crowds, keys, table_rows=n_crowds)
+        pieces = crowded.withColumn("piece", F.pmod(F.hash(*frontier.columns), n_pieces))
+        spread = copies.join(pieces, [*keys, "piece", "n_pieces"]).drop("piece", "n_pieces")
+        others = skew_join(frontier, self._crowds, keys, "left_anti", n_crowds)
+        return self._paired(others).unionByName(spread)
+
+    def _forget_crowds(self) -> None:
+        if self._crowds is not None:
+            discard(self._crowds)
+            self._crowds = None
+
+    def leaving(self, frontier: DataFrame, n_rows: int = 0, may_crowd: bool = False) -> DataFrame:
+        """Pair each row of ``frontier`` with every edge out of its ``node``, renamed ``src``.
+
+        Given its size ``n_rows``, a small frontier skips most edges, and one whose rows ``may_crowd``
+        at a few nodes is spread over the tasks. Such a result must be used before the next is asked for.
+        """
+        rows = hand_over(frontier, self.session).withColumnRenamed("node", "src")
+        if may_crowd and n_rows >= MIN_CROWD_ROWS:
+            pairs = self._paired_in_pieces(rows)
+        else:
+            pairs = self._paired(rows, listed=0 < n_rows <= self._most_listed)
+        return pairs.unionByName(self._base.leaving(frontier, n_rows, may_crowd)) if self._base else pairs
+
+    def discard(self) -> None:
+        """Free the files of a reusable layout that will not be used again."""
+        discard(self.edges)
+        discard(self._placed)
 
     def __enter__(self) -> EdgeLayout:
+        self._placed.persist()
+        if self._base:
+            self._base.__enter__()
         return self
 
     def __exit__(self, *error: object) -> None:
         self._placed.unpersist()
+        self._forget_crowds()
+        if self._base:
+            self._base.__exit__(*error)

@@ -65,6 +65,9 @@ class Relaxation:
         trim: drops rows that cannot matter; applied to the merged offers and to the new state.
         after: updates each row of the new state.
         carry: state columns that only ``after`` writes; they are null at a newly reached node.
+        before: prepares the changed rows for the join with the edges.
+        sift: drops merged offers that cannot matter, and unlike ``trim`` leaves the state alone.
+        may_crowd: whether so many searches run that the rows at one node may overload a task.
     """
 
     def __init__(
@@ -78,8 +81,12 @@ class Relaxation:
         trim: Transform | None = None,
         after: Transform | None = None,
         carry: Sequence[str] = (),
+        before: Transform = _unchanged,
+        sift: Transform = _unchanged,
+        may_crowd: bool = False,
     ) -> None:
-        self._layout, self._where = layout, where
+        self._layout, self._where, self._may_crowd = layout, where, may_crowd
+        self._before, self._sift = before, sift
         self._trim, self._after = trim or _unchanged, after or _unchanged
         # Resting rows may be outdated, which only a plain minimum is immune to.
         self._can_rest = merge is F.min and trim is None and not carry
@@ -101,12 +108,12 @@ class Relaxation:
             (~reduce(and_, kept)).alias("changed"),
         ]
 
-    def step(self, state: DataFrame, sift: Transform = _unchanged) -> DataFrame:
+    def step(self, state: DataFrame, sift: Transform = _unchanged, n_changed: int = 0) -> DataFrame:
         """The plan of one step; ``sift`` may drop offers before they are merged into the state."""
-        leaving = self._layout.leaving(state.where(self._changed))
+        leaving = self._layout.leaving(self._before(state.where(self._changed)), n_changed, self._may_crowd)
         if self._where is not None:
             leaving = leaving.where(self._where)
-        offered = sift(self._trim(leaving.groupBy(*self._targets).agg(*self._best_offers)))
+        offered = sift(self._sift(self._trim(leaving.groupBy(*self._targets).agg(*self._best_offers))))
         merged = union_all([state, offered]).groupBy(*self._keys).agg(*self._new_row)
         return self._after(self._trim(merged))
 
@@ -133,7 +140,8 @@ class Relaxation:
                 if self._can_rest and _is_mostly_still(counts["rows"], counts["changed"]):
                     resting.add(state, counts["rows"])
                     state = state.where(self._changed)
-                state, counts = measured_checkpoint(self.step(state, resting.beaten_by), *metrics)
+                stepped = self.step(state, resting.beaten_by, counts["changed"])
+                state, counts = measured_checkpoint(stepped, *metrics)
                 discard(saved)
                 saved, steps = state, steps + 1
                 logger.info("Step %d changed %d of %d rows", steps, counts["changed"], counts["rows"])

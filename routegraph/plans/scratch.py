@@ -78,7 +78,10 @@ def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
 
 def discard(saved: DataFrame) -> None:
     """Free the files of a checkpoint or spill that this run made and will not read again."""
-    folder = _spill_folders.pop(saved, None) or saved._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    folder = _spill_folders.pop(saved, None)
+    if folder is None:
+        # A checkpoint that was handed to another session lies below a view.
+        folder = saved._jdf.logicalPlan().collectLeaves().head().rdd().getCheckpointFile().get()
     file_system, path = hadoop_path(saved.sparkSession, folder)
     file_system.delete(path, True)
 

@@ -12,6 +12,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+MAX_LISTED_VALUES = 200
+
 _LOOP_SETTINGS = {
     "spark.sql.adaptive.enabled": "false",
     # Size estimates of checkpoints are guesses, so they must not trigger a broadcast.
@@ -20,6 +22,8 @@ _LOOP_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     # The JVM only interprets longer methods, which a state with many labels would produce.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A list of values skips cached batches, but no longer once Spark has turned it into a set.
+    "spark.sql.optimizer.inSetConversionThreshold": str(MAX_LISTED_VALUES),
     # Every step is planned anew, and these two only make that slower.
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
