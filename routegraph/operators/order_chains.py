@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routegraph.operators.graph import vertex
 from routegraph.operators.report import drop_source
-from routegraph.operators.search import shortest_paths
+from routegraph.operators.search import lay_out, route_offer, starting_routes, with_unreached
 from routegraph.plans.joins import skew_join
+from routegraph.plans.loops import Relaxation
 from routegraph.plans.scratch import checkpoint
 
 PART_PREFIX, JUNCTION_PREFIX = "P", "O"
 MAX_QUANTITY = 2**31 - 1
 # An order is spelled out pair by pair if one of its two sides has at most this many lines.
+# That saves steps of the search and does not change its result.
 MAX_DIRECT_SIDE = 8
 
 
@@ -62,8 +65,9 @@ def part_chains(order_lines: DataFrame) -> DataFrame:
     # Without any link the graph is empty, and so is the result from whichever start.
     source = best_connected.part if best_connected else PART_PREFIX
 
-    routes = drop_source(shortest_paths(_part_edges(lines), source), source)
-    path = F.filter("path", lambda stop: stop.startswith(PART_PREFIX))
-    return routes.where(F.col("node").startswith(PART_PREFIX)).select(
-        "node", "distance", (F.array_size(path) - 1).alias("hops"), path.alias("path")
-    )
+    # A route passes a junction unchanged, so it ranks exactly as if the order were spelled out.
+    offer = F.when(F.col("dst").startswith(JUNCTION_PREFIX), F.col("route")).otherwise(route_offer())
+    with lay_out(_part_edges(lines)) as layout:
+        reached = Relaxation(layout, {"route": offer}).settle(starting_routes(vertex(layout.edges, source)))
+    routes = with_unreached(layout, reached.select("node", "route.*"))
+    return drop_source(routes, source).where(F.col("node").startswith(PART_PREFIX))
