@@ -13,67 +13,90 @@ import pyarrow as pa
 _UNREACHED = 2**61
 
 
-def _coded_edges(job: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted node ids, then sources, targets and weights, ordered by target and source."""
-    ends = np.array(job["src"].to_pylist() + job["dst"].to_pylist(), dtype=object)
-    ids, codes = np.unique(ends, return_inverse=True)
-    src, dst = np.split(codes, 2)
-    order = np.lexsort((src, dst))
-    return ids, src[order], dst[order], job["weight"].to_numpy()[order]
+class _Graph:
+    """A job's edges, with the nodes numbered in the order of their ``ids``."""
 
+    def __init__(self, job: pa.Table) -> None:
+        ends = np.array(job["src"].to_pylist() + job["dst"].to_pylist(), dtype=object)
+        self.ids, codes = np.unique(ends, return_inverse=True)
+        src, dst = np.split(codes, 2)
+        order = np.lexsort((dst, src))
+        self._dst, self._weight = dst[order], job["weight"].to_numpy()[order]
+        self._degree = np.bincount(src, minlength=len(self.ids))
+        self._end = np.cumsum(self._degree)
 
-def _offers(distances: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    return np.where(distances == _UNREACHED, _UNREACHED, distances + weight)
+    def improving_offers(self, distance: np.ndarray, changed: np.ndarray) -> tuple[np.ndarray, ...]:
+        """``(index into changed, cell, distance)`` for the edges out of the ``changed`` cells that gain.
+
+        ``distance`` has one run of cells per origin, with a cell for each node.
+        """
+        nodes = changed % len(self.ids)
+        degree = self._degree[nodes]
+        offerer = np.repeat(np.arange(len(changed)), degree)
+        edges = np.arange(len(offerer)) + (self._end[nodes] - np.cumsum(degree))[offerer]
+        cells = (changed - nodes)[offerer] + self._dst[edges]
+        offers = distance[changed][offerer] + self._weight[edges]
+        gains = offers < distance[cells]
+        return offerer[gains], cells[gains], offers[gains]
+
+    def names(self, nodes: np.ndarray) -> pa.Array:
+        return pa.array(self.ids, pa.string()).take(nodes)
 
 
 def walks_from_start(job: pa.Table) -> pa.Table:
     """``(job_id, node, distance, path)`` for each node but the start; null where unreached."""
-    ids, src, dst, weight = _coded_edges(job)
-    is_start = ids == job["start_node"][0].as_py()
-    distance = np.where(is_start, 0, _UNREACHED)
-    paths = {node: [ids[node]] for node in np.flatnonzero(is_start)}
-    for _ in range(len(ids) - 1):
-        offers, lowered = _offers(distance[src], weight), distance.copy()
-        np.minimum.at(lowered, dst, offers)
-        winners = np.flatnonzero((offers == lowered[dst]) & (offers < distance[dst]))
-        if not winners.size:
-            break
-        # Among tied walks the smallest path is assigned last, and so wins.
-        arrivals = sorted(((paths[src[edge]], dst[edge]) for edge in winners), reverse=True)
-        paths |= {node: [*path, ids[node]] for path, node in arrivals}
-        distance = lowered
+    graph = _Graph(job)
+    is_start = graph.ids == np.array(job["start_node"][0].as_py(), dtype=object)
+    distance, changed = np.where(is_start, 0, _UNREACHED), np.flatnonzero(is_start)
+    # Each step lists its changed nodes in the order of their paths, with their places in the step before.
+    steps, n_stops, place = [(changed, changed)], is_start.astype(int), np.zeros(len(distance), int)
+    while len(changed) and len(steps) < len(distance):
+        offerer, nodes, offers = graph.improving_offers(distance, changed)
+        np.minimum.at(distance, nodes, offers)
+        best = np.flatnonzero(offers == distance[nodes])
+        winners = best[np.sort(np.unique(nodes[best], return_index=True)[1])]
+        changed = nodes[winners]
+        steps.append((changed, offerer[winners]))
+        n_stops[changed], place[changed] = len(steps), np.arange(len(changed))
 
-    others = np.flatnonzero(~is_start)
-    return pa.table(
-        {
-            "job_id": pa.repeat(job["job_id"][0], len(others)),
-            "node": pa.array(ids[others], pa.string()),
-            "distance": pa.array(distance[others], mask=distance[others] == _UNREACHED),
-            "path": pa.array([paths.get(node) for node in others], pa.list_(pa.string())),
-        }
-    )
+    bounds = np.append(0, np.cumsum(n_stops))
+    stops = np.empty(bounds[-1], int)
+    for hops, (nodes, earlier_places) in reversed(list(enumerate(steps))):
+        walking = np.flatnonzero(n_stops > hops)
+        stops[bounds[walking] + hops], place[walking] = nodes[place[walking]], earlier_places[place[walking]]
+
+    unreached = distance == _UNREACHED
+    columns = {
+        "job_id": pa.repeat(job["job_id"][0], len(distance)),
+        "node": graph.names(np.arange(len(distance))),
+        "distance": pa.array(distance, mask=unreached),
+        "path": pa.ListArray.from_arrays(bounds, graph.names(stops), mask=pa.array(unreached)),
+    }
+    return pa.table(columns).filter(~is_start)
 
 
 def walks_between_all(job: pa.Table) -> pa.Table:
-    """``(job_id, src, dst, distance)`` for each ordered pair of different nodes with a walk."""
-    ids, src, dst, weight = _coded_edges(job)
-    targets, first_edges = np.unique(dst, return_index=True)
-    distance = np.full((len(ids), len(ids)), _UNREACHED)
-    np.fill_diagonal(distance, 0)
-    for _ in range(len(ids) - 1):
-        best = np.minimum.reduceat(_offers(distance[:, src], weight), first_edges, axis=1)
-        if (best >= distance[:, targets]).all():
+    """``(job_id, src, dst, distance)`` to all other nodes, from the origins in ``block`` of ``n_blocks``."""
+    graph = _Graph(job)
+    n_nodes = len(graph.ids)
+    origins = np.arange(job["block"][0].as_py(), n_nodes, job["n_blocks"][0].as_py())
+    distance = np.full(len(origins) * n_nodes, _UNREACHED)
+    changed = at_home = np.arange(len(origins)) * n_nodes + origins
+    distance[at_home] = 0
+    for _ in range(n_nodes - 1):
+        _, cells, offers = graph.improving_offers(distance, changed)
+        if not len(cells):
             break
-        distance[:, targets] = np.minimum(best, distance[:, targets])
+        np.minimum.at(distance, cells, offers)
+        changed = np.unique(cells[offers == distance[cells]])
 
-    np.fill_diagonal(distance, _UNREACHED)
-    origins, ends = np.nonzero(distance != _UNREACHED)
-    names = pa.array(ids, pa.string())
+    distance[at_home] = _UNREACHED
+    cells = np.flatnonzero(distance != _UNREACHED)
     return pa.table(
         {
-            "job_id": pa.repeat(job["job_id"][0], len(origins)),
-            "src": names.take(origins),
-            "dst": names.take(ends),
-            "distance": distance[origins, ends],
+            "job_id": pa.repeat(job["job_id"][0], len(cells)),
+            "src": graph.names(origins[cells // n_nodes]),
+            "dst": graph.names(cells % n_nodes),
+            "distance": distance[cells],
         }
     )

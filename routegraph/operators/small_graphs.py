@@ -1,8 +1,9 @@
 """Search many independent graphs at once, each given as ``(job_id, start_node, edge_text)``.
 
 Distances are over walks of at most V-1 edges, V being a job's number of nodes, so a negative cycle
-fails nothing. Spark parses, validates and groups the edges. A small job is then searched inside one
-task, where a step costs microseconds; a large one goes through the distributed search.
+fails nothing. Spark parses, validates and groups the edges. A job is a single input row, so its edges
+fit one task, where a step of the search costs microseconds. Searches from all its nodes are dealt to
+as many tasks as their work needs.
 """
 
 from __future__ import annotations
@@ -13,22 +14,18 @@ from pyspark.sql import functions as F
 
 from routegraph.functions import small_walks
 from routegraph.functions.edge_lines import line_edge, text_lines
-from routegraph.functions.routes import one_edge_further
 from routegraph.operators.edges import malformed_lines
 from routegraph.operators.report import format_routes, nearest_first
-from routegraph.operators.search import route_offer, starting_routes
 from routegraph.plans.joins import skew_join
-from routegraph.plans.layout import EdgeLayout, partition_count
-from routegraph.plans.loops import Relaxation
-from routegraph.plans.ordering import number_within
+from routegraph.plans.layout import partition_count
 from routegraph.plans.scratch import checkpoint, measured_checkpoint
 
 # Ship the task functions with the job, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(small_walks)
 
-# A job is small up to this product of nodes and edges, which bounds the arrays that a task builds.
-MAX_SMALL_JOB_CELLS = 10_000_000
-# Searching a small job takes about as long per edge as this many rows take in a plain join.
+# A block of origins follows at most this many edges, even if all distances fall in every step.
+MAX_BLOCK_WORK = 200_000_000
+# Searching a job takes about as long per edge as this many rows take in a plain join.
 _SEARCH_COST_PER_EDGE = 16
 
 
@@ -67,58 +64,28 @@ def _job_edges(jobs: DataFrame) -> DataFrame:
     return skew_join(pairs, sizes.where("well_formed").drop("well_formed"), "job_id")
 
 
-def _split_by_size(jobs: DataFrame, max_cells: int) -> tuple[GroupedData, DataFrame | None]:
-    """The ``_job_edges`` of the small jobs, grouped by job, and those of the large jobs, if any."""
-    is_small = F.col("n_nodes") * F.col("n_edges") <= max_cells
-    edges, counts = measured_checkpoint(
-        _job_edges(jobs), F.count_if(is_small).alias("small"), F.count_if(~is_small).alias("large")
-    )
-    n_tasks = partition_count(jobs.sparkSession, counts["small"] * _SEARCH_COST_PER_EDGE)
-    small = edges.where(is_small).repartition(n_tasks, "job_id").groupBy("job_id")
-    return small, edges.where(~is_small) if counts["large"] else None
-
-
-def _job_nodes(edges: DataFrame) -> DataFrame:
-    ends = edges.select("job_id", "start_node", F.explode(F.array("src", "dst")).alias("node"))
-    return ends.distinct()
-
+def _in_blocks(jobs: DataFrame, n_blocks: Column) -> GroupedData:
+    """The ``_job_edges`` of each job once per ``block`` of its origins, grouped by job and block."""
+    sized = _job_edges(jobs).withColumn("n_blocks", n_blocks)
+    edges, counts = measured_checkpoint(sized, F.sum("n_blocks").alias("copies"))
+    n_tasks = partition_count(jobs.sparkSession, (counts["copies"] or 0) * _SEARCH_COST_PER_EDGE)
+    copies = edges.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    return copies.repartition(n_tasks, "job_id", "block").groupBy("job_id", "block")
 
-def _large_job_walks(edges: DataFrame, seeds: DataFrame, offer: Column) -> DataFrame:
-    """Settle the ``route`` of each ``(job_id, origin, node)`` within its job's limit of edges."""
-    links = edges.select("job_id", "src", "dst", "weight", "n_nodes")
-    has_edges_left = F.col("route.hops") < F.col("n_nodes") - 1
-    searches = seeds.groupBy("job_id").count().agg(F.max("count")).first()[0] or 1
-    with EdgeLayout(links, by=["job_id"], searches=searches) as layout:
-        search = Relaxation(layout, {"route": offer}, by=["job_id", "origin"], where=has_edges_left)
-        return search.settle(seeds.select("job_id", F.col("node").alias("origin"), "node", "route"))
 
-
-def job_reports(jobs: DataFrame, max_cells: int = MAX_SMALL_JOB_CELLS) -> DataFrame:
+def job_reports(jobs: DataFrame) -> DataFrame:
     """``(job_id, position, node, distance, line)``: the nearest-first report of each sound job."""
-    small, large = _split_by_size(jobs.where(F.col("start_node").isNotNull()), max_cells)
+    grouped = _in_blocks(jobs.where(F.col("start_node").isNotNull()), F.lit(1))
     schema = "job_id bigint, node string, distance bigint, path array<string>"
+    lines = format_routes(grouped.applyInArrow(small_walks.walks_from_start, schema))
     position = F.row_number().over(Window.partitionBy("job_id").orderBy(*nearest_first()))
-    routes = small.applyInArrow(small_walks.walks_from_start, schema)
-    reports = format_routes(routes).withColumn("position", position.cast("long"))
-    if large is not None:
-        nodes, is_start = _job_nodes(large), F.col("node") == F.col("start_node")
-        walks = _large_job_walks(large, starting_routes(nodes.where(is_start)), route_offer())
-        others = nodes.where(~is_start).join(walks, ["job_id", "node"], "left")
-        lines = format_routes(others.select("job_id", "node", "route.*"))
-        reports = reports.unionByName(number_within(lines, "job_id", *nearest_first()))
-    return reports.select("job_id", "position", "node", "distance", "line")
-
-
-def job_distance_matrices(jobs: DataFrame, max_cells: int = MAX_SMALL_JOB_CELLS) -> DataFrame:
+    return lines.select("job_id", position.cast("long").alias("position"), "node", "distance", "line")
+
+
+def job_distance_matrices(jobs: DataFrame, max_work: int = MAX_BLOCK_WORK) -> DataFrame:
     """``(job_id, src, dst, distance)`` between all different nodes of each well-formed job."""
-    small, large = _split_by_size(jobs.withColumn("start_node", F.lit("")), max_cells)
+    n_nodes = F.col("n_nodes")
+    n_blocks = F.ceil(F.least(F.col("n_edges") * n_nodes * n_nodes / max_work, n_nodes))
+    grouped = _in_blocks(jobs.withColumn("start_node", F.lit("")), n_blocks)
     schema = "job_id bigint, src string, dst string, distance bigint"
-    distances = small.applyInArrow(small_walks.walks_between_all, schema)
-    if large is None:
-        return distances
-    seeds = starting_routes(_job_nodes(large)).withColumn("route", F.col("route").dropFields("path"))
-    offer = one_edge_further(F.col("route"), F.col("weight"))
-    walks = _large_job_walks(large, seeds, offer).where(F.col("node") != F.col("origin"))
-    return distances.unionByName(
-        walks.select("job_id", "origin", "node", "route.distance").toDF(*distances.columns)
-    )
+    return grouped.applyInArrow(small_walks.walks_between_all, schema)

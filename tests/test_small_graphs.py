@@ -1,9 +1,10 @@
-"""Many independent graphs at once, both inside tasks and through the distributed search."""
+"""Many independent graphs at once, whether a job takes one task or several."""
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from routegraph.functions.small_walks import walks_between_all, walks_from_start
 from routegraph.operators.small_graphs import failed_jobs, job_distance_matrices, job_reports
@@ -16,8 +17,8 @@ GRAPHS = st.dictionaries(st.tuples(IDS, IDS), st.sampled_from([-2, -1, 0, 1, 2,
 
 def _job(weights, start):
     edges = [(src, dst, weight) for (src, dst), weight in weights.items()]
-    rows = [{"job_id": 7, "start_node": start, "src": s, "dst": d, "weight": w} for s, d, w in edges]
-    return edges, pa.Table.from_pylist(rows)
+    job = {"job_id": 7, "start_node": start, "block": 0, "n_blocks": 1}
+    return edges, pa.Table.from_pylist([job | {"src": s, "dst": d, "weight": w} for s, d, w in edges])
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -47,9 +48,30 @@ def jobs(spark):
     return frame(spark, odd_tables.jobs(), odd_tables.JOB_SCHEMA)
 
 
-@pytest.mark.parametrize("search", [job_reports, job_distance_matrices])
-def test_large_jobs_get_the_same_results_as_small_ones(jobs, search):
-    assert in_any_order(search(jobs, max_cells=1)) == in_any_order(search(jobs))
+def test_blocks_of_origins_change_no_distance(jobs):
+    assert in_any_order(job_distance_matrices(jobs, max_work=1)) == in_any_order(job_distance_matrices(jobs))
+
+
+def _ring(spark, n_nodes, more=""):
+    text = "".join(f"{node},{(node + 1) % n_nodes},1\n" for node in range(n_nodes))
+    return frame(spark, [(1, "0", text + more)], odd_tables.JOB_SCHEMA)
+
+
+def test_a_large_job_is_shared_among_tasks(spark):
+    distances = job_distance_matrices(_ring(spark, 3000)).withColumn("task", F.spark_partition_id())
+    is_right = F.expr("distance = pmod(int(dst) - int(src), 3000)")
+    sizes = [n_right for _, n_right in distances.groupBy("task").agg(F.count_if(is_right)).collect()]
+    assert sum(sizes) == 3000 * 2999 and max(sizes) < 0.6 * sum(sizes)
+
+
+def test_a_negative_loop_is_walked_for_one_edge_less_than_there_are_nodes(spark):
+    job = _ring(spark, 300, more="0,0,-5")
+    expected = {str(node): node - 5 * (299 - node) for node in range(1, 300)}
+    from_loop = job_distance_matrices(job, max_work=10**6).where("src = '0'")
+    assert keyed(from_loop.select("dst", "distance")) == expected
+    for row in job_reports(job).collect():
+        stops = ["0"] * (299 - int(row.node)) + list(map(str, range(int(row.node) + 1)))
+        assert row.line == f"{row.node},{expected[row.node]},{'-'.join(stops)}"
 
 
 def test_failed_jobs_are_listed_with_their_first_fault(jobs):
