@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routegraph.operators.multi_start import distinct_starts, multi_start_distances
 from routegraph.plans.joins import skew_join
+from routegraph.plans.layout import EdgeLayout
 from routegraph.plans.scratch import counted_checkpoint
 from routegraph.sources.batch_table import BatchTable
 
 
+def _by_start(rows: DataFrame) -> DataFrame:
+    """Keep each start's rows together within the files, so that Parquet statistics can skip them."""
+    return rows.sortWithinPartitions("start_node")
+
+
 class DistanceTable:
     """Rows ``(start_node, node, distance)``, where a start shows the rows of its latest search.
 
@@ -22,17 +30,19 @@ class DistanceTable:
         schema = "start_node string, node string, distance bigint, search bigint"
         self._table = BatchTable(spark, path, schema)
 
-    def recompute(self, edges: DataFrame, starts: DataFrame) -> None:
+    def recompute(self, edges: DataFrame | EdgeLayout, starts: DataFrame) -> None:
         """Search from each ``node`` of ``starts`` and replace the rows of just these starts."""
         search = self._table.next_batch_id()
         markers = distinct_starts(starts).withColumnRenamed("node", "start_node")
         rows = multi_start_distances(edges, starts).unionByName(markers, allowMissingColumns=True)
-        self._table.write(search, rows.withColumn("search", F.lit(search)))
+        self._table.write(search, _by_start(rows.withColumn("search", F.lit(search))))
 
-    def read(self) -> DataFrame:
-        """The current distances of all starts."""
+    def read(self, starts: Sequence[str] | None = None) -> DataFrame:
+        """The current distances of all starts, or of the given ones, which skips the others' data."""
         latest, n_starts = counted_checkpoint(self._latest_searches())
         rows = self._table.read().where(F.col("node").isNotNull())
+        if starts is not None:
+            rows = rows.where(F.col("start_node").isin(list(starts)))
         current = skew_join(rows, latest, ["start_node", "search"], "left_semi", n_starts)
         return current.select("start_node", "node", "distance")
 
@@ -44,7 +54,7 @@ class DistanceTable:
         """Rewrite the table without the rows of superseded searches."""
         latest = self._latest_searches()
         current = skew_join(self._table.read(), latest, ["start_node", "search"], "left_semi")
-        self._table.replace(self._table.next_batch_id(), current)
+        self._table.replace(self._table.next_batch_id(), _by_start(current))
 
     def _latest_searches(self) -> DataFrame:
         markers = self._table.read().where(F.col("node").isNull())

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routegraph.functions.scalars import utc_date
-from routegraph.operators.edges import PAIR
+from routegraph.operators.edges import PAIR, cheapest_edges, checked_edges
+from routegraph.operators.multi_start import searches_for
+from routegraph.operators.targeted import requested_routes, search_towards
 from routegraph.plans.joins import skew_join
-from routegraph.plans.scratch import counted_checkpoint
+from routegraph.plans.layout import EdgeLayout
+from routegraph.plans.scratch import measured_checkpoint
 from routegraph.sources.batch_table import BatchTable
 from routegraph.sources.distance_table import DistanceTable
 from routegraph.streaming.job import StreamJob, unseen, with_hour, within_hours_of
 
+MAX_STORED_ORIGINS = 32
+
 _TOTAL_KEY = ["request_date", "src"]
 _TOTALS = ("n_requests", "n_routed", "total_distance")
 
@@ -20,14 +27,16 @@ _TOTALS = ("n_requests", "n_routed", "total_distance")
 class RequestCosts(StreamJob):
     """Keep daily totals per origin over a fixed graph; requests without a time or origin are skipped.
 
-    An origin is searched once, when it first appears. Later requests are priced by a lookup.
+    The first ``max_stored_origins`` origins, the busiest of a batch first, are searched once, and their
+    later requests are priced by a lookup. Any others are searched in each batch, only as far as their
+    requests need. The edges are laid out once for all these searches.
     """
 
     schema = "request_id bigint, requested_at timestamp, src string, dst string"
 
-    def __init__(self, edges: DataFrame, path: str) -> None:
+    def __init__(self, edges: DataFrame, path: str, max_stored_origins: int = MAX_STORED_ORIGINS) -> None:
         super().__init__(edges.sparkSession, path)
-        self._edges = edges
+        self._edges, self._max_stored_origins = edges, max_stored_origins
         self._distances = DistanceTable(self.spark, f"{path}/distances")
         priced_schema = f"{self.schema}, hour bigint, distance bigint"
         self._priced = BatchTable(self.spark, f"{path}/priced", priced_schema)
@@ -40,9 +49,10 @@ class RequestCosts(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         requests = with_hour(batch.dropna(subset=["requested_at", "src"]), "requested_at")
-        self._search_new_origins(requests)
-        known = self._priced.read().where(within_hours_of(requests))
-        self._priced.write(batch_id, self._with_distances(unseen(requests, known, ["request_id"])))
+        if not self._priced.has(batch_id):
+            known = self._priced.read().where(within_hours_of(requests))
+            stored = self._store_new_origins(requests)
+            self._priced.write(batch_id, self._with_distances(unseen(requests, known, ["request_id"]), stored))
         self._totals.write(batch_id, self._raised_totals(self._priced.batch(batch_id)))
 
     def compact(self) -> None:
@@ -53,18 +63,36 @@ class RequestCosts(StreamJob):
         """``(request_date, src, n_requests, n_routed, total_distance)``, by UTC date."""
         return self._totals.read()
 
-    def _search_new_origins(self, requests: DataFrame) -> None:
-        origins = requests.select(F.col("src").alias("node"))
-        new, n_new = counted_checkpoint(unseen(origins, self._distances.searched_starts(), ["node"]))
-        if n_new:
-            self._distances.recompute(self._edges, new)
-
-    def _with_distances(self, requests: DataFrame) -> DataFrame:
-        """Look the requests up; a small batch filters the distance table instead of shuffling it."""
-        requests, n_requests = counted_checkpoint(requests)
-        distances = self._distances.read().toDF(*PAIR, "distance")
-        wanted = skew_join(distances, requests.select(*PAIR).distinct(), PAIR, "left_semi", n_requests)
-        return skew_join(requests, wanted, PAIR, "left", n_requests)
+    @cached_property
+    def _layout(self) -> EdgeLayout:
+        pairs = cheapest_edges(checked_edges(self._edges))
+        return EdgeLayout(pairs, searches=searches_for(self._max_stored_origins), reusable=True)
+
+    def _store_new_origins(self, requests: DataFrame) -> list[str]:
+        """Search from new origins while there is room for them; returns all stored origins."""
+        stored = [row.node for row in self._distances.searched_starts().collect()]
+        others = requests.where(~F.col("src").isin(stored)).groupBy(F.col("src").alias("node")).count()
+        room = max(self._max_stored_origins - len(stored), 0)
+        new = others.orderBy(F.desc("count"), "node").limit(room).select("node").toArrow()
+        if len(new):
+            self._distances.recompute(self._layout, self.spark.createDataFrame(new))
+        return stored + new["node"].to_pylist()
+
+    def _with_distances(self, requests: DataFrame, stored: list[str]) -> DataFrame:
+        """Price the requests; a small batch filters the distance table instead of shuffling it."""
+        is_stored = F.col("src").isin(stored)
+        requests, counts = measured_checkpoint(
+            requests,
+            F.count("*").alias("all"),
+            F.count_if(~is_stored).alias("others"),
+            F.collect_set(F.when(is_stored, F.col("src"))).alias("origins"),
+        )
+        distances = self._distances.read(counts["origins"]).toDF(*PAIR, "distance")
+        wanted = skew_join(distances, requests.select(*PAIR).distinct(), PAIR, "left_semi", counts["all"])
+        if counts["others"]:
+            searched = requested_routes(search_towards(self._layout, requests.where(~is_stored)))
+            wanted = wanted.union(searched.select("start_node", "node", "distance"))
+        return skew_join(requests, wanted, PAIR, "left", counts["all"])
 
     def _raised_totals(self, priced: DataFrame) -> DataFrame:
         """The new totals of the days and origins to which ``priced`` adds."""

@@ -1,14 +1,17 @@
 """Searches from lists of starts, from the origins of requests and from depots, against brute force."""
 
+import logging
 import random
 from collections import Counter
 from itertools import combinations, pairwise
 
 import pytest
 
-from routegraph.operators import depots, multi_start
+from routegraph.operators import depots, multi_start, targeted
 from routegraph.operators.alternatives import alternative_routes
 from routegraph.operators.analysis import betweenness, route_counts
+from routegraph.operators.requests import edge_loads
+from routegraph.operators.targeted import requested_routes, search_towards, trace_paths
 from tests import brute_force, odd_tables
 from tests.odd_tables import DEPOT_SCHEMA, DEPOTS, REQUEST_SCHEMA
 from tests.sample_graphs import NODES, ODD, START, grid, random_graph
@@ -99,6 +102,32 @@ def test_betweenness_shares_tied_routes_fairly(spark):
     assert keyed(scores) == pytest.approx(dict(expected))
 
 
+@pytest.mark.parametrize("few_origins", [100, 2], ids=["whole searches", "growing radii"])
+def test_requested_routes_and_their_surroundings_are_the_best_ones(spark, odd_edges, monkeypatch, few_origins):
+    monkeypatch.setattr(targeted, "FEW_ORIGINS", few_origins)
+    draw, nodes = random.Random(4), [*sorted(DISTANCES), None, "nowhere"]
+    pairs = [(src, draw.choice(nodes)) for src in nodes * 2] + [("a", "a"), ("n6", "farther")]
+    best = {src: brute_force.best_walks(ODD, src) for src in nodes}
+    reached = search_towards(odd_edges, frame(spark, pairs, "src string, dst string"), surroundings=1.5)
+    routable = [(src, dst) for src, dst in pairs if dst in best[src]]
+    assert keyed(requested_routes(reached), 2) == {(src, dst): best[src][dst] for src, dst in routable}
+
+    around = {(src, at) for src, dst in routable for at in best[src] if best[src][at][0] <= 1.5 * best[src][dst][0]}
+    paths = trace_paths(reached, frame(spark, around, "start_node string, node string"))
+    assert keyed(paths, 2) == {(src, at): best[src][at][2] for src, at in around}
+
+
+def test_many_origins_with_near_destinations_search_only_their_neighbourhoods(spark, caplog):
+    edges = grid("g", 30)
+    trips = [(f"g{x}.{y}", f"g{x + 2}.{y + 1}") for x in range(20) for y in range(20)]
+    requests = frame(spark, [(number, None, *trip) for number, trip in enumerate(trips)], REQUEST_SCHEMA)
+    with caplog.at_level(logging.INFO, "routegraph.plans.loops"):
+        loads = keyed(edge_loads(edges_frame(spark, edges), requests).drop("weight"), 2)
+    assert max(record.args[2] for record in caplog.records) < len(trips) * 30 * 30 / 20
+    paths = (brute_force.best_walks(edges, src, 3)[dst][2] for src, dst in trips)
+    assert loads == Counter(leg for path in paths for leg in pairwise(path))
+
+
 def _overlap(path, other):
     return len(set(pairwise(path)) & set(pairwise(other))) / (min(len(path), len(other)) - 1)
 
