@@ -2,37 +2,87 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routegraph.functions.routes import previous_stop, route, route_at
-from routegraph.operators.edges import PAIR
+from routegraph.functions.routes import continued, previous_stop, route, route_at
+from routegraph.operators.edges import PAIR, cheapest_edges, checked_edges
 from routegraph.operators.graph import vertex
 from routegraph.operators.search import lay_out, search_routes, starting_routes, with_unreached
-from routegraph.plans.joins import join_ends, skew_join
-from routegraph.plans.scratch import checkpoint, counted_checkpoint
+from routegraph.plans.joins import join_ends, skew_join, union_all
+from routegraph.plans.layout import EdgeLayout
+from routegraph.plans.scratch import checkpoint, counted_checkpoint, discard
+
+# A growing graph is worth laying out anew once its changes amount to this share of its base.
+MAX_RECENT_SHARE = 0.5
+
+
+def _with_ceilings(edges: DataFrame, distances: DataFrame) -> DataFrame:
+    """Give each pair the ``ceiling`` that an offer must beat: the distance that its target has now."""
+    ceilings = distances.select(F.col("node").alias("dst"), F.col("distance").alias("ceiling"))
+    return skew_join(cheapest_edges(checked_edges(edges, signed=True)), ceilings, "dst", "left")
+
 
+@dataclass(frozen=True)
+class GrowingGraph:
+    """A graph that only gains edges, prepared so that an update costs only as much as it changes.
 
-def lowered_distances(distances: DataFrame, added: DataFrame, edges: DataFrame) -> DataFrame:
-    """``(node, distance)`` for the nodes that the ``added`` edges bring closer.
+    Distances can only fall, so the ones of the past stay upper bounds. Each edge carries that of its
+    target, and a search needs no state for the nodes that have not moved since. Weights may be negative.
 
-    ``edges`` is the whole graph, the added edges included. The old ``distances`` remain upper
-    bounds, so the search resumes from the nodes with a useful new edge, and does not run at all if
-    there is none. Weights may be negative; a negative cycle raises ``NegativeCycleError``.
+    Attributes:
+        base: the edges at some earlier time, which are never shuffled again.
+        recent_edges: the edges added since.
+        moved: ``(node, route)`` for the nodes whose distances fell since.
+        n_recent: the number of rows in those two.
     """
-    reached = checkpoint(distances.where(F.col("distance").isNotNull()))
-    offer, held = F.col("src_distance") + F.col("weight"), F.col("dst_distance")
-    useful = join_ends(added, reached, "left").where(offer.isNotNull() & (held.isNull() | (offer < held)))
-    resumed, n_resumed = counted_checkpoint(
-        useful.select(F.col("src").alias("node"), F.lit(True).alias("changed")).distinct()
-    )
-    if not n_resumed:
-        return reached.where(F.lit(False))
-    seeds = reached.join(resumed, "node", "left").fillna(False, ["changed"])
-    seeds = seeds.select("node", route_at(F.col("node"), F.col("distance")).alias("route"), "changed")
-    with lay_out(edges, signed=True) as layout:
-        routes = search_routes(layout, seeds).state
-    return routes.where(F.col("route.hops") > 0).select("node", "route.distance")
+
+    base: EdgeLayout
+    recent_edges: DataFrame | None = None
+    moved: DataFrame | None = None
+    n_recent: int = 0
+
+    @classmethod
+    def of(cls, edges: DataFrame, distances: DataFrame) -> GrowingGraph:
+        """Lay out ``edges``, whose nodes have the given ``(node, distance)``."""
+        return cls(EdgeLayout(_with_ceilings(edges, distances), reusable=True))
+
+    @property
+    def is_outgrown(self) -> bool:
+        """Whether a new base would be cheaper than carrying the changes on."""
+        return self.n_recent > MAX_RECENT_SHARE * self.base.n_edges
+
+    def grown(self, added: DataFrame, distances: DataFrame) -> GrowingGraph:
+        """The graph with the ``added`` edges, given the current ``distances`` of just their ends.
+
+        The search starts from the new edges that gain something. A negative cycle raises
+        ``NegativeCycleError``.
+        """
+        offer = continued(route_at(F.col("src"), F.col("src_distance")), F.col("dst"), F.col("weight"))
+        gains = F.coalesce(offer["distance"] < F.col("dst_distance"), offer["distance"].isNotNull())
+        seeds = join_ends(added, distances, "left").where(gains).select("dst", offer).toDF("node", "route")
+        recent = _with_ceilings(added, distances)
+        if self.moved is not None:
+            seeds = seeds.union(self.moved.select("node", route_at(F.col("node"), F.col("route.distance"))))
+            recent = recent.unionByName(self.recent_edges)
+        seeds = seeds.groupBy("node").agg(F.min("route").alias("route"))
+        beats_ceiling = F.coalesce(F.col("route.distance") + F.col("weight") < F.col("ceiling"), F.lit(True))
+        with EdgeLayout(recent, base=self.base) as layout:
+            seeds = seeds.withColumn("changed", F.col("route.hops") > 0)
+            moved = search_routes(layout, seeds, where=beats_ceiling).state
+        return GrowingGraph(self.base, layout.edges, moved, layout.n_edges + moved.count())
+
+    def lowered(self) -> DataFrame:
+        """``(node, distance)`` for the nodes that the edges added last brought closer."""
+        return self.moved.where(F.col("route.hops") > 0).select("node", "route.distance")
+
+    def discard_changes(self) -> None:
+        """Free the recent edges and distances, once a grown graph has taken them over."""
+        for table in (self.recent_edges, self.moved):
+            if table is not None:
+                discard(table)
 
 
 def _sound_routes(routes: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -49,19 +99,41 @@ def _sound_routes(routes: DataFrame, pairs: DataFrame) -> DataFrame:
     repriced = skew_join(last_edges, parents, "src", "left").join(pairs, PAIR, "left")
     holds = F.col("src_distance") + F.col("weight") <= F.col("distance")
     failed = repriced.where(~F.coalesce(holds, F.lit(False))).select(F.col("dst").alias("stop"))
+    failed, n_failed = counted_checkpoint(failed)
+    if not n_failed:
+        return branches
     stops = branches.select("node", F.explode("path").alias("stop"))
-    return branches.join(skew_join(stops, failed, "stop", "left_semi"), "node", "left_anti")
+    lost, n_lost = counted_checkpoint(skew_join(stops, failed, "stop", "left_semi", n_failed).select("node"))
+    return skew_join(branches, lost, "node", "left_anti", n_lost)
+
+
+def _unsettled_nodes(kept: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The nodes of ``kept (node, route)`` with an edge that may beat what its target holds.
+
+    Those are the sources of new or cheaper pairs and of ties, and the border of the dropped routes.
+    """
+    previous = previous_stop(F.col("route.path")).alias("previous")
+    ends = join_ends(pairs, kept.select("node", "route.distance", "route.hops", previous), "left")
+    offer = F.array(F.col("src_distance") + F.col("weight"), F.col("src_hops") + 1)
+    held = F.array("dst_distance", "dst_hops")
+    may_win = (offer < held) | ((offer == held) & (F.col("src") != F.col("dst_previous")))
+    useful = ends.where(F.col("src_distance").isNotNull() & (F.col("dst_distance").isNull() | may_win))
+    return useful.select(F.col("src").alias("node")).distinct()
 
 
 def repair_routes(routes: DataFrame, edges: DataFrame, source: str) -> DataFrame:
     """Turn the route table of an earlier graph into the one that a fresh search of ``edges`` gives.
 
-    Routes that are still sound are kept as the starting point. After one step over all of them,
-    the search only works on the nodes whose routes really move. Weights must not be negative.
+    Routes that are still sound are kept, and the search starts only from those that can improve on
+    another. Weights must not be negative.
     """
     packed = route(F.col("distance"), F.col("hops"), F.col("path")).alias("route")
     with lay_out(edges) as layout:
-        kept = _sound_routes(routes, layout.edges).select("node", packed)
-        seeds = starting_routes(vertex(layout.edges, source)).unionByName(kept)
-        repaired = search_routes(layout, seeds).state.select("node", "route.*")
+        sound = _sound_routes(routes, layout.edges).select("node", packed)
+        kept = checkpoint(starting_routes(vertex(layout.edges, source)).unionByName(sound))
+        unsettled, n_unsettled = counted_checkpoint(_unsettled_nodes(kept, layout.edges))
+        seeds = skew_join(kept, unsettled.withColumn("changed", F.lit(True)), "node", "left", n_unsettled)
+        repaired = search_routes(layout, seeds.fillna(False, ["changed"])).state.select("node", "route.*")
+    discard(kept)
+    discard(unsettled)
     return with_unreached(layout, repaired)

@@ -6,7 +6,7 @@ as final, so negative weights work.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,15 +39,15 @@ def route_offer() -> Column:
 
 
 def search_routes(
-    layout: EdgeLayout, seeds: DataFrame, by: Sequence[str] = (), max_steps: int | None = None
+    layout: EdgeLayout, seeds: DataFrame, max_steps: int | None = None, where: Column | None = None
 ) -> Outcome:
-    """Improve the ``route`` of each node, beginning with ``seeds``.
+    """Improve the ``route`` of each node from ``seeds`` on, along the edges ``where`` allows.
 
     A route that comes back to one of its own nodes can only win through a negative cycle, so the
     first such route raises ``NegativeCycleError``.
     """
     cyclic = closes_cycle(F.col("route.path"))
-    outcome = Relaxation(layout, {"route": route_offer()}, by=by).run(seeds, max_steps, cyclic)
+    outcome = Relaxation(layout, {"route": route_offer()}, where=where).run(seeds, max_steps, cyclic)
     if not outcome.settled:
         path = outcome.state.where(cyclic).agg(F.min("route.path")).first()[0]
         if path is not None:

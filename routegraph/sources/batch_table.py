@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from routegraph.plans.joins import skew_join
 from routegraph.sources.tables import child_names, path_exists
 
 _BATCH, _SNAPSHOT = "batch", "snapshot"
@@ -79,6 +80,11 @@ class BatchTable:
         """The table as of now; later batches do not show in the returned DataFrame."""
         return self._current().select(*self._columns)
 
+    def look_up(self, keys: DataFrame, n_keys: int) -> DataFrame:
+        """The current rows for ``n_keys`` counted keys; a few filter the scan, so little is shuffled."""
+        rows = skew_join(self._scan(self._live_folders()), keys, self._keys, "left_semi", n_keys)
+        return self._newest(rows).select(*self._columns)
+
     def compact(self) -> None:
         """Write the current rows as one snapshot, which readers then take in place of the batches."""
         if len(self._live_folders()) > 1:
@@ -87,8 +93,9 @@ class BatchTable:
     def _current(self) -> DataFrame:
         folders = self._live_folders()
         rows = self._scan(folders)
-        if not self._keys or len(folders) == 1:
-            return rows
+        return rows if not self._keys or len(folders) == 1 else self._newest(rows)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
         others = [name for name in rows.columns if name not in (*self._keys, *self._newest_by)]
         newest = F.max(F.struct(*self._newest_by, *others)).alias("newest")
         return rows.groupBy(*self._keys).agg(newest).select(*self._keys, "newest.*")

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routegraph.operators.edges import cheapest_edges, malformed_lines, well_formed_edges
-from routegraph.operators.graph import endpoints
-from routegraph.operators.repairs import lowered_distances
-from routegraph.plans.scratch import checkpoint
+from routegraph.operators.graph import vertices
+from routegraph.operators.repairs import GrowingGraph
+from routegraph.operators.search import shortest_paths
+from routegraph.plans.scratch import checkpoint, counted_checkpoint, discard
 from routegraph.sources.batch_table import BatchTable
 from routegraph.streaming.job import StreamJob, unseen, with_hour, within_hours_of
 
 LINE_SCHEMA = "file_name string, line_no bigint, written_at timestamp, line string"
+_DISTANCE_SCHEMA = "node string, distance bigint"
 _LINE_KEY = ["file_name", "line_no"]
 
 
@@ -42,7 +44,9 @@ class EdgeIngest(StreamJob):
 class RouteUpdates(StreamJob):
     """Keep the distances from ``source`` current while lines add edges; malformed lines are skipped.
 
-    Each batch writes only its new nodes and the distances that fell. A negative cycle that the source
+    A batch looks up the ends of its edges, searches from those edges that gain something, and writes
+    only its new nodes and the distances that fell. The stored edges are laid out at the first batch
+    after a start, and again whenever the graph has grown by half. A negative cycle that the source
     reaches stops the stream.
     """
 
@@ -52,13 +56,17 @@ class RouteUpdates(StreamJob):
         super().__init__(spark, path)
         self._source = source
         self._edges = BatchTable(spark, f"{path}/edges", "src string, dst string, weight bigint")
-        self._distances = BatchTable(
-            spark, f"{path}/distances", "node string, distance bigint", keys=["node"]
-        )
+        self._distances = BatchTable(spark, f"{path}/distances", _DISTANCE_SCHEMA, keys=["node"])
+        self._first_distances = BatchTable(spark, f"{path}/first_distances", _DISTANCE_SCHEMA)
+        self._graph: GrowingGraph | None = None
+        self._graph_version = 0
 
     def begin_with(self, edges: DataFrame) -> None:
         """Store the first graph and its distances; call it before the stream first starts."""
-        self._add(edges, version=0)
+        self._edges.write(0, cheapest_edges(edges))
+        if not self._first_distances.has(0):
+            self._first_distances.write(0, shortest_paths(self._edges.batch(0), self._source))
+        self._distances.write(0, self.first_distances())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._add(well_formed_edges(batch), version=batch_id + 1)
@@ -73,15 +81,32 @@ class RouteUpdates(StreamJob):
 
     def first_distances(self) -> DataFrame:
         """``distances`` as they were for the edges given to ``begin_with``."""
-        return self._distances.batch(0)
+        return self._first_distances.read()
+
+    def _graph_at(self, version: int) -> GrowingGraph:
+        """The graph of the stored distances; it is only a cache, and is rebuilt after a failure."""
+        if self._graph is None or self._graph_version != version or self._graph.is_outgrown:
+            outdated, self._graph = self._graph, GrowingGraph.of(self._edges.read(), self.distances())
+            self._graph_version = version
+            if outdated is not None:
+                outdated.discard_changes()
+                outdated.base.discard()
+        return self._graph
 
     def _add(self, edges: DataFrame, version: int) -> None:
         if self._distances.has(version):
             return
+        before = self._graph_at(version - 1)
         self._edges.write(version, cheapest_edges(edges))
-        added, stored = self._edges.batch(version), self.distances()
+        added = self._edges.batch(version)
+        ends, n_ends = counted_checkpoint(vertices(added))
+        known = checkpoint(self._distances.look_up(ends, n_ends))
         at_source = F.when(F.col("node") == self._source, 0).cast("long")
-        new_nodes = checkpoint(unseen(endpoints(added), stored, ["node"]).withColumn("distance", at_source))
-        lowered = lowered_distances(stored.unionByName(new_nodes), added, self._edges.read())
-        updates = new_nodes.unionByName(lowered).groupBy("node").agg(F.min("distance").alias("distance"))
-        self._distances.write(version, updates)
+        new_nodes = unseen(ends, known, ["node"]).withColumn("distance", at_source)
+        after = before.grown(added, known.unionByName(new_nodes))
+        by_node = new_nodes.unionByName(after.lowered()).groupBy("node")
+        self._distances.write(version, by_node.agg(F.min("distance").alias("distance")))
+        self._graph, self._graph_version = after, version
+        before.discard_changes()
+        discard(ends)
+        discard(known)
