@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegralType
 
 from routegraph.functions.edge_lines import line_complaint, line_edge, line_fault, line_weight
 from routegraph.functions.scalars import require
+from routegraph.plans.joins import skew_join
 
 # The columns that identify an ordered pair of nodes.
 PAIR = ["src", "dst"]
@@ -115,6 +116,8 @@ def two_way_links(edges: DataFrame) -> DataFrame:
     )
 
 
-def avoiding(edges: DataFrame, nodes: Sequence[str]) -> DataFrame:
-    """The edges that touch none of the few given ``nodes``."""
-    return edges.where(~F.col("src").isin(list(nodes)) & ~F.col("dst").isin(list(nodes)))
+def without_nodes(edges: DataFrame, nodes: DataFrame, n_nodes: int) -> DataFrame:
+    """The edges that touch no ``node`` of a counted table."""
+    for end in PAIR:
+        edges = skew_join(edges, nodes.select(F.col("node").alias(end)), end, "left_anti", n_nodes)
+    return edges

@@ -43,12 +43,6 @@ def edge_counts(edges: DataFrame) -> DataFrame:
     return endpoints(edges).groupBy("node").agg(F.count("*").alias("n_edges"))
 
 
-def busiest_nodes(edges: DataFrame, k: int, min_edges: int) -> list[str]:
-    """The ids of up to ``k`` nodes with the most edges, each having at least ``min_edges``."""
-    busy = edge_counts(edges).where(F.col("n_edges") >= min_edges)
-    return [row.node for row in busy.orderBy(F.desc("n_edges"), "node").take(k)]
-
-
 def _pair_ends(edges: DataFrame) -> DataFrame:
     """Each distinct pair, with its figures, once at its source (``outgoing``) and once at its target."""
     pairs = edges.groupBy("src", "dst").agg(
