@@ -1,7 +1,7 @@
 """Learned models against exact solutions and held-out data."""
 
 import random
-from statistics import mean, median
+from statistics import median
 
 import numpy as np
 import pytest
@@ -12,7 +12,7 @@ from routegraph.learning.embedding import estimate_distance, learn_embedding
 from routegraph.learning.travel_times import TravelTimeModel, error_report, fit_travel_times
 from routegraph.plans.joins import join_ends
 from routegraph.queries.tables import network, table
-from routegraph.queries.trips import TRAINING_ENDS
+from routegraph.queries.trips import TRAINING_ENDS, learned_edge_times, trip_time_forecast
 from tests import brute_force, odd_tables
 from tests.odd_tables import TRIP_SCHEMA
 from tests.sample_graphs import ODD, random_graph
@@ -71,6 +71,23 @@ def test_travel_times_beat_the_median_on_held_out_trips(spark, small_tables, per
     assert tuple(report) == pytest.approx((len(later), by_model, baseline), rel=0.1)
 
 
+@pytest.mark.parametrize(("query", "bound"), [(learned_edge_times, 1 / 2), (trip_time_forecast, 1 / 3)])
+def test_the_ready_made_models_meet_their_bounds_without_later_durations(
+    spark, small_tables, periods, tmp_path, query, bound
+):
+    result, (training, held_out) = query(spark, small_tables), periods
+    weights = brute_force.least_weights(network(spark, small_tables).collect())
+    later, values = _timed(held_out, weights).values(), keyed(result, len(result.columns) - 1)
+    guesses = [brute_force.walk_cost(values, trip.stops) or values[trip.trip_id] for trip in later]
+    typical = median(trip.duration_s for trip in _timed(training, weights).values())
+    error = median(abs(guess - trip.duration_s) for guess, trip in zip(guesses, later))
+    assert error <= bound * median(abs(typical - trip.duration_s) for trip in later)
+
+    training.union(held_out.withColumn("duration_s", F.lit(7))).write.parquet(f"{tmp_path}/trips.parquet")
+    table(spark, small_tables, "network_edges").write.parquet(f"{tmp_path}/network_edges.parquet")
+    assert in_any_order(query(spark, str(tmp_path))) == in_any_order(result)
+
+
 def test_travel_times_ignore_order_and_repeats(spark, small_tables, periods):
     training, edges = periods[0], network(spark, small_tables)
     again = fit_travel_times(training.union(training).repartition(7), edges.repartition(3))
@@ -85,35 +102,56 @@ def test_travel_times_need_just_one_trip_and_are_null_without(spark):
     assert in_any_order(untrained.predict(trips)) == [(1, None, None)]
 
 
-def _estimate_errors(spark, embedding, distances) -> list[float]:
-    """The errors on random pairs, checking that each estimate stands for a real route."""
-    draw = random.Random(0)
-    pairs = {tuple(draw.sample(sorted(distances), 2)) for _ in range(2000)}
-    ends = join_ends(frame(spark, pairs, "src string, dst string"), embedding.vectors)
-    estimate = estimate_distance(F.col("src_out_vector"), F.col("dst_in_vector"))
-    errors = []
-    for (src, dst), value in keyed(ends.select("src", "dst", estimate), 2).items():
+def _estimates(spark, embedding, pairs) -> dict:
+    ends = join_ends(frame(spark, set(pairs), "src string, dst string"), embedding.vectors)
+    return keyed(ends.select("src", "dst", estimate_distance(F.col("src_out_vector"), F.col("dst_in_vector"))), 2)
+
+
+def _median_error(spark, embedding, distances, pairs) -> float:
+    """Also checks that nearly all routable pairs have an estimate, and that each stands for a real route."""
+    errors, n_missing = [], 0
+    for (src, dst), value in _estimates(spark, embedding, pairs).items():
         if value is not None:
             assert value / embedding.scale >= distances[src][dst] - 1e-6
-            errors.append(abs(1 - distances[src][dst] / value))
-        elif dst in distances[src]:
-            errors.append(1)
-    return errors
+            errors.append(abs(value - distances[src][dst]) / max(distances[src][dst], 1))
+        n_missing += value is None and dst in distances[src]
+    assert n_missing <= 0.02 * len(errors)
+    return median(errors)
+
 
+def _random_pairs(distances):
+    draw, nodes = random.Random(0), sorted(distances)
+    return [tuple(draw.sample(nodes, 2)) for _ in range(2000)]
 
-def test_embedding_estimates_unseen_pairs_closely(spark, small_tables):
+
+def test_embedding_estimates_near_and_far_pairs_closely(spark, small_tables):
     edges = network(spark, small_tables)
     embedding = learn_embedding(edges, table(spark, small_tables, "start_nodes"))
     distances = brute_force.all_distances(in_any_order(edges))
-    sizes = embedding.vectors.select("node", F.size("out_vector"), F.size("in_vector"))
-    assert keyed(sizes) == dict.fromkeys(distances, (8, 8))
-    error = mean(_estimate_errors(spark, embedding, distances))
-    assert error < 0.2
-    assert embedding.held_out_error == pytest.approx(error, abs=0.1)
+    longest = keyed(embedding.vectors.select("node", F.greatest(F.size("out_vector"), F.size("in_vector"))))
+    assert longest.keys() == distances.keys() and max(longest.values()) <= 1 + 16 + 8
+    assert set(_estimates(spark, embedding, zip(distances, distances)).values()) == {0}
+
+    trips = [trip.stops for trip in table(spark, small_tables, "trips").collect() if trip.stops]
+    trip_ends = [(stops[0], stops[-1]) for stops in trips if stops[-1] in distances.get(stops[0], ())]
+    nearest = [(src, dst) for src, reached in distances.items() for dst in list(reached)[1:11]]
+    for pairs in (nearest, trip_ends, _random_pairs(distances)):
+        assert _median_error(spark, embedding, distances, pairs) < 0.09
+    bands = [band for band in embedding.held_out_errors if band.n_pairs >= 10]
+    assert len(bands) > 1 and all(band.median_error < 0.2 for band in bands)
 
 
 def test_embedding_makes_up_for_landmark_detours_in_a_graph_without_hubs(spark):
     edges = random_graph(2, [f"n{number}" for number in range(200)], n_edges=2000, weights=(5, 6, 7))
-    embedding = learn_embedding(edges_frame(spark, edges), nodes_frame(spark, []), 2, n_candidates=3)
-    assert embedding.scale < 0.7
-    assert mean(_estimate_errors(spark, embedding, brute_force.all_distances(edges))) < 0.25
+    embedding = learn_embedding(edges_frame(spark, edges), nodes_frame(spark, []), 2, n_busy=3)
+    distances = brute_force.all_distances(edges)
+    assert embedding.scale < 0.8
+    assert _median_error(spark, embedding, distances, _random_pairs(distances)) < 0.2
+
+
+def test_every_suggested_node_competes_to_be_a_landmark(spark):
+    west, east = ([f"{side}{number}" for number in range(60)] for side in "we")
+    edges = [*random_graph(1, west, 500), *random_graph(2, east, 500), ("w0", "zebra", 50), ("zebra", "e0", 50)]
+    suggested = nodes_frame(spark, [*(f"dead end {number}" for number in range(29)), "zebra"])
+    edges += [(node, f"dead end {number}", 1) for number in range(29) for node in east[:3]]
+    assert learn_embedding(edges_frame(spark, edges), suggested, dimensions=1, n_busy=0).landmarks == ["zebra"]
