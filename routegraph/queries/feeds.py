@@ -10,7 +10,7 @@ from routegraph.jobs.stores import EdgeStore, RouteStore
 from routegraph.operators.changes import apply_changes, distances_as_of
 from routegraph.operators.edges import well_formed_edges
 from routegraph.operators.report import drop_source
-from routegraph.plans.scratch import fresh_folder
+from routegraph.plans.scratch import output_folder
 from routegraph.queries.tables import FEED_BATCHES, HOME_HUB, network, table
 from routegraph.streaming.changes import ChangeWindows, CurrentEdges
 from routegraph.streaming.edge_lines import EdgeIngest, RouteUpdates
@@ -22,7 +22,7 @@ WEEK_ENDS = (date(2025, 3, 10), date(2025, 3, 17), date(2025, 3, 24), date(2025,
 
 def edge_changes_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored edge table after merging the change feed batch by batch, in order of arrival."""
-    store = EdgeStore.create(network(spark, sf_dir), fresh_folder(spark, "edge-store"))
+    store = EdgeStore.create(network(spark, sf_dir), output_folder(spark, "edge-store"))
     for batch in split_by_time(table(spark, sf_dir, "edge_changes"), "arrived_at", FEED_BATCHES):
         store.merge(batch)
     store.compact()
@@ -32,7 +32,7 @@ def edge_changes_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
 def route_table_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The nodes whose distance moves when the stored routes catch up with the change feed."""
     edges = network(spark, sf_dir)
-    store = RouteStore.create(edges, HOME_HUB, fresh_folder(spark, "route-store"))
+    store = RouteStore.create(edges, HOME_HUB, output_folder(spark, "route-store"))
     return store.refresh(apply_changes(edges, table(spark, sf_dir, "edge_changes")))
 
 
@@ -44,36 +44,36 @@ def weekly_distances(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_edge_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The edge table that results from streaming in the hand-edited lines."""
-    job = EdgeIngest(spark, fresh_folder(spark, "edge-ingest"))
-    replay(job, table(spark, sf_dir, "inbox_lines"), "written_at", FEED_BATCHES)
+    job = EdgeIngest(spark, output_folder(spark, "edge-ingest"))
+    replay(job, table(spark, sf_dir, "inbox_lines"), FEED_BATCHES)
     return job.edges.read().drop("hour")
 
 
 def stream_current_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The latest state of each changed link, kept up from the change stream."""
-    job = CurrentEdges(spark, fresh_folder(spark, "current-edges"))
-    replay(job, table(spark, sf_dir, "edge_changes"), "arrived_at", FEED_BATCHES)
+    job = CurrentEdges(spark, output_folder(spark, "current-edges"))
+    replay(job, table(spark, sf_dir, "edge_changes"), FEED_BATCHES)
     return job.links()
 
 
 def stream_change_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hourly counts of the change stream, corrected whenever late changes arrive."""
-    job = ChangeWindows(spark, fresh_folder(spark, "change-windows"))
-    replay(job, table(spark, sf_dir, "edge_changes"), "arrived_at", FEED_BATCHES)
+    job = ChangeWindows(spark, output_folder(spark, "change-windows"))
+    replay(job, table(spark, sf_dir, "edge_changes"), FEED_BATCHES)
     return job.hours()
 
 
 def stream_route_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The distances from the home hub before and after streaming in the hand-edited lines."""
-    job = RouteUpdates(spark, fresh_folder(spark, "route-updates"), HOME_HUB)
+    job = RouteUpdates(spark, output_folder(spark, "route-updates"), HOME_HUB)
     job.begin_with(well_formed_edges(table(spark, sf_dir, "edge_lines")))
-    replay(job, table(spark, sf_dir, "inbox_lines"), "written_at", FEED_BATCHES)
+    replay(job, table(spark, sf_dir, "inbox_lines"), FEED_BATCHES)
     first = job.first_distances().withColumnRenamed("distance", "first_distance")
     return drop_source(first.join(job.distances(), "node", "right"), HOME_HUB)
 
 
 def stream_request_costs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily totals per origin, kept up from the request stream."""
-    job = RequestCosts(network(spark, sf_dir), fresh_folder(spark, "request-costs"))
-    replay(job, table(spark, sf_dir, "route_requests"), "requested_at", FEED_BATCHES)
+    job = RequestCosts(network(spark, sf_dir), output_folder(spark, "request-costs"))
+    replay(job, table(spark, sf_dir, "route_requests"), FEED_BATCHES)
     return job.totals()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routegraph.plans.ordering import number_rows
 from routegraph.streaming.job import StreamJob
 
 
@@ -19,9 +20,17 @@ def split_by_time(rows: DataFrame, column: str, n_periods: int) -> list[DataFram
     return [rows.where(period == number) for number in range(n_periods)]
 
 
-def replay(job: StreamJob, archive: DataFrame, column: str, n_periods: int) -> None:
-    """Deliver ``archive`` period by period; the job restarts from its saved progress for each."""
-    landing_path = f"{job.path}/landing"
-    for delivery in split_by_time(archive, column, n_periods):
+def replay(job: StreamJob, archive: DataFrame, n_deliveries: int) -> None:
+    """Deliver a Parquet table in equal parts, in the order of its files and of the rows in them.
+
+    Late rows and copies therefore come as late as they first did. The job restarts from its saved
+    progress for each part.
+    """
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    numbered = number_rows(archive.select(place.alias("place"), F.struct("*").alias("row")), "place")
+    n_rows, landing_path = archive.count(), f"{job.path}/landing"
+    for number in range(n_deliveries):
+        first, last = n_rows * number // n_deliveries + 1, n_rows * (number + 1) // n_deliveries
+        delivery = numbered.where(F.col("position").between(first, last)).select("row.*")
         delivery.write.mode("append").parquet(landing_path)
         job.catch_up(landing_path)

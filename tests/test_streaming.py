@@ -1,16 +1,19 @@
 """Stream jobs under late rows, repeated rows, restarts and crashes in the middle of a batch."""
 
+import shutil
 from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from routegraph.plans.layout import EdgeLayout
 from routegraph.sources.batch_table import BatchTable
 from routegraph.streaming.changes import ChangeWindows, CurrentEdges
 from routegraph.streaming.edge_lines import EdgeIngest, RouteUpdates
+from routegraph.streaming.replay import replay
 from routegraph.streaming.requests import RequestCosts
-from tests.support import edges_frame, frame, in_any_order, keyed
+from tests.support import edges_frame, frame, in_any_order, keyed, nodes_frame, physical_plan
 
 
 def at(day: int, hour: int = 0, minute: int = 0) -> datetime:
@@ -104,8 +107,45 @@ def test_distances_are_right_after_every_batch(spark, tmp_path):
         deliver(job, [("i", 1, at(6), "c,a,-4")])
 
 
-def test_request_totals_count_each_request_once(spark, tmp_path):
-    job = RequestCosts(edges_frame(spark, "a,b,2 b,c,3"), str(tmp_path))
+def test_small_batches_leave_the_stored_edges_in_place(spark, tmp_path, monkeypatch):
+    job, layouts, lay_out = RouteUpdates(spark, str(tmp_path), "0"), [], EdgeLayout.__init__
+    job.begin_with(edges_frame(spark, [(str(n // 10), str(n), 5) for n in range(1, 1000)]))
+    first = keyed(job.distances())
+
+    def recorded(layout, *arguments, **settings):
+        lay_out(layout, *arguments, **settings)
+        layouts.append(layout)
+
+    monkeypatch.setattr(EdgeLayout, "__init__", recorded)
+    deliver(job, [("f", 1, at(3), "0,42,1"), ("f", 2, at(3), "777,999,0")])
+    deliver(job, [("g", 1, at(4), "420,77,-2"), ("g", 2, at(4), "0,4,2")])
+    assert [layout.n_edges for layout in layouts] == [999, 2, 4]
+    assert physical_plan(layouts[0].leaving(nodes_frame(spark, ["0"]))).count("Exchange") == 1, "the frontier's"
+    lowered = {node: distance for node, distance in keyed(job.distances()).items() if distance < first[node]}
+    assert len(lowered) == 111 + 11 + 1
+    assert [lowered[node] for node in ("4", "41", "42", "420", "77", "777", "999")] == [2, 7, 1, 6, 4, 9, 9]
+
+    job.compact()
+    for expired in (*tmp_path.glob("distances/batch_*"), *tmp_path.glob("edges/batch_*")):
+        shutil.rmtree(expired)
+    restarted = RouteUpdates(spark, str(tmp_path), "0")
+    deliver(restarted, [("h", 1, at(5), "0,777,3")])
+    assert keyed(restarted.distances()) == first | lowered | {"777": 3, "999": 3}
+    assert keyed(restarted.first_distances()) == first
+
+
+def test_a_replay_delivers_late_rows_and_copies_as_late_as_they_came(spark, tmp_path):
+    rows = [("f", 1, at(9), "a,b,1"), ("g", 1, at(8), "b,c,1"), ("late", 1, at(3), "c,d,1"), ("f", 1, at(9), "a,b,1")]
+    job = EdgeIngest(spark, str(tmp_path / "job"))
+    frame(spark, rows, job.schema).write.parquet(str(tmp_path / "archive"))
+    replay(job, spark.read.parquet(str(tmp_path / "archive")), 2)
+    batches = [in_any_order(job.edges.batch(number).select("file_name")) for number in (0, 1)]
+    assert batches == [[("f",), ("g",)], [("late",)]]
+
+
+@pytest.mark.parametrize("max_stored_origins", [32, 1])
+def test_request_totals_count_each_request_once(spark, tmp_path, max_stored_origins):
+    job = RequestCosts(edges_frame(spark, "a,b,2 b,c,3"), str(tmp_path), max_stored_origins)
     first = [(1, at(3, 23), "a", "c"), (2, at(3), "a", "a"), (3, at(4), "a", None), (4, None, "a", "b")]
     deliver(job, first)
     deliver_with_crashes(job, [*first, (5, at(3), "a", "b"), (6, at(4), "b", "c"), (7, at(4), "zz", "zz")])
