@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routegraph.operators import analysis, outages, walks
+from routegraph.operators import analysis, dominators, outages, walks
 from routegraph.operators.search import lay_out, reached_routes
 from routegraph.queries.tables import BUSIEST_HUB, HOME_HUB, network, signed_network, table
 
@@ -58,3 +58,8 @@ def route_edge_outages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What losing each link of the most requested route from the home hub would cost."""
     requests = table(spark, sf_dir, "route_requests")
     return outages.leg_outages(network(spark, sf_dir), requests, HOME_HUB)
+
+
+def single_points_of_failure(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each node, the last one that routes from the home hub cannot avoid, and how many depend on it."""
+    return dominators.single_points_of_failure(network(spark, sf_dir), HOME_HUB)
