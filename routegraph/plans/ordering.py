@@ -12,6 +12,8 @@ from routegraph.functions.scalars import constant_array
 from routegraph.plans.joins import skew_join
 from routegraph.plans.scratch import checkpoint, discard
 
+# Spark numbers part files with five digits, so the names of more would not sort like their contents.
+MAX_SORTED_PARTS = 100_000
 # monotonically_increasing_id keeps a row's index within its partition in the lower 33 bits.
 _INDEX_MASK = (1 << 33) - 1
 
@@ -28,6 +30,10 @@ def _sorted_parts(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         "_index": F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK),
     }
     parts = checkpoint(arrived.orderBy(*order, "_arrival").drop("_arrival").withColumns(place))
+    if parts.rdd.getNumPartitions() > MAX_SORTED_PARTS:
+        discard(parts)
+        ranges = arrived.repartitionByRange(MAX_SORTED_PARTS, *order, "_arrival")
+        parts = checkpoint(ranges.sortWithinPartitions(*order, "_arrival").drop("_arrival").withColumns(place))
     discard(arrived)
     return parts
 

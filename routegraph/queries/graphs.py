@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routegraph.jobs import edge_tables
 from routegraph.operators import components, graph, pruning, reach, shortcuts
-from routegraph.plans.scratch import fresh_folder
+from routegraph.plans.scratch import output_folder
 from routegraph.queries.tables import network, table
 from routegraph.sources.edge_lists import write_lines
 from routegraph.sources.tables import store_table
@@ -16,7 +16,7 @@ REACH_HOPS = 3
 
 def edge_list_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Restore the archived export to text files and load these as a typed table."""
-    folder = fresh_folder(spark, "edge-list-load")
+    folder = output_folder(spark, "edge-list-load")
     write_lines(table(spark, sf_dir, "edge_lines"), f"{folder}/text")
     return edge_tables.load_edge_list(spark, f"{folder}/text", f"{folder}/edges")
 
@@ -28,14 +28,14 @@ def edge_file_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def edge_table_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The network's cheapest edge per pair, stored with the faulty rows set aside."""
-    folder = fresh_folder(spark, "edge-table")
+    folder = output_folder(spark, "edge-table")
     rows = table(spark, sf_dir, "network_edges")
     return edge_tables.ingest_edge_table(rows, f"{folder}/edges", f"{folder}/quarantine")
 
 
 def edge_list_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The network as edge-list text, without the rows that the format cannot hold."""
-    folder = fresh_folder(spark, "edge-list-export")
+    folder = output_folder(spark, "edge-list-export")
     rows = table(spark, sf_dir, "network_edges")
     return edge_tables.export_edge_list(rows, f"{folder}/text", f"{folder}/quarantine")
 
@@ -93,7 +93,7 @@ def redundant_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
 def shortcut_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A stored contraction hierarchy of the network, for ``indexed_distances``."""
     index = shortcuts.shortcut_index(network(spark, sf_dir))
-    return store_table(index, fresh_folder(spark, "shortcut-index"))
+    return store_table(index, output_folder(spark, "shortcut-index"))
 
 
 def approx_reach_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from routegraph.jobs.route_report import run_lenient_route_report, run_route_rep
 from routegraph.operators import small_graphs
 from routegraph.operators.edges import parse_edges
 from routegraph.operators.routes import as_routes
-from routegraph.plans.scratch import fresh_folder
+from routegraph.plans.scratch import output_folder
 from routegraph.queries.tables import HOME_HUB, table
 from routegraph.sources.edge_lists import write_lines
 from routegraph.sources.reports import read_report, write_report
@@ -21,7 +21,7 @@ PAUSE_AFTER_HOPS = 3
 
 def route_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Restore the archived export to text files, run the main job on them and read its report."""
-    folder = fresh_folder(spark, "route-report")
+    folder = output_folder(spark, "route-report")
     write_lines(table(spark, sf_dir, "edge_lines"), f"{folder}/edges")
     run_route_report(spark, HOME_HUB, f"{folder}/edges", f"{folder}/report")
     return read_report(spark, f"{folder}/report")
@@ -29,7 +29,7 @@ def route_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def route_report_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The report over the export and the hand-edited additions, with malformed lines set aside."""
-    folder = fresh_folder(spark, "lenient-route-report")
+    folder = output_folder(spark, "lenient-route-report")
     additions = table(spark, sf_dir, "inbox_lines").drop("written_at")
     lines = table(spark, sf_dir, "edge_lines").unionByName(additions)
     run_lenient_route_report(lines, HOME_HUB, f"{folder}/report", f"{folder}/quarantine")
@@ -38,7 +38,7 @@ def route_report_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def route_report_resumed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The report from a search that is paused and resumed, beside the distances saved at the pause."""
-    folder = fresh_folder(spark, "resumed-route-report")
+    folder = output_folder(spark, "resumed-route-report")
     edges = parse_edges(table(spark, sf_dir, "edge_lines"), "line")
     paused = resumable_shortest_paths(edges, HOME_HUB, f"{folder}/state", PAUSE_AFTER_HOPS)
     finished = resumable_shortest_paths(edges, HOME_HUB, f"{folder}/state")
@@ -49,12 +49,12 @@ def route_report_resumed(spark: SparkSession, sf_dir: str) -> DataFrame:
 def report_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The proposed routes, unchecked and unmerged, written as a report."""
     drafts = as_routes(table(spark, sf_dir, "draft_routes"), path="stops")
-    return write_report(drafts, HOME_HUB, fresh_folder(spark, "draft-report"))
+    return write_report(drafts, HOME_HUB, output_folder(spark, "draft-report"))
 
 
 def route_reports_per_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The report of every small graph that was handed in; failed jobs are listed separately."""
-    folder = fresh_folder(spark, "job-reports")
+    folder = output_folder(spark, "job-reports")
     jobs = table(spark, sf_dir, "graph_jobs")
     store_table(small_graphs.failed_jobs(jobs), f"{folder}/failed")
     return store_table(small_graphs.job_reports(jobs), f"{folder}/reports")

@@ -11,7 +11,7 @@ from routegraph.operators import negative_cycles, routes, search, variants
 from routegraph.operators.edges import undirected_edges
 from routegraph.operators.order_chains import part_chains
 from routegraph.operators.report import drop_source, order_routes
-from routegraph.plans.scratch import fresh_folder
+from routegraph.plans.scratch import output_folder
 from routegraph.queries.tables import EXCHANGE, HOME_HUB, YARD, network, signed_network, table
 from routegraph.sources.tables import store_table
 
@@ -52,7 +52,7 @@ def relax_once(spark: SparkSession, sf_dir: str) -> DataFrame:
 def shortest_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored route table from the home hub."""
     found = search.shortest_paths(network(spark, sf_dir), HOME_HUB)
-    return store_table(found, fresh_folder(spark, "routes"))
+    return store_table(found, output_folder(spark, "routes"))
 
 
 def shortest_paths_signed(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -114,5 +114,5 @@ def negative_cycle_reach(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def nonnegative_reweighting(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The network with rebates, stored with weights of at least 0 and the same cheapest routes."""
-    folder = fresh_folder(spark, "reweighted")
+    folder = output_folder(spark, "reweighted")
     return store_reweighted(signed_network(spark, sf_dir), f"{folder}/edges", f"{folder}/left_out")

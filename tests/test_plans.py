@@ -9,21 +9,24 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from routegraph import shortest_paths, vertices
+from routegraph import shortest_paths, vertices, write_report
+from routegraph.operators.depots import service_areas
 from routegraph.operators.negative_cycles import negative_cycle_reach
-from routegraph.operators.repairs import lowered_distances
+from routegraph.operators.repairs import GrowingGraph, repair_routes
 from routegraph.operators.search import lay_out, reached_routes
 from routegraph.plans import layout as layouts
-from routegraph.plans import loops
+from routegraph.plans import loops, ordering
 from routegraph.plans.joins import skew_join
 from routegraph.plans.layout import EdgeLayout
 from routegraph.plans.loops import Relaxation
 from routegraph.plans.ordering import number_within, running_total, top_ranked
-from routegraph.plans.scratch import checkpoint_root
+from routegraph.plans.scratch import OUTPUT_SETTING, checkpoint_root, discard, spill
+from routegraph.queries.reports import report_export
 from routegraph.queries.tables import network
 from tests import brute_force
+from tests.odd_tables import DEPOT_SCHEMA
 from tests.sample_graphs import ODD, SIGNED, START
-from tests.support import edges_frame, frame, keyed, physical_plan
+from tests.support import edges_frame, frame, keyed, nodes_frame, physical_plan, written_lines
 
 
 def _largest_partition_share(rows) -> float:
@@ -78,8 +81,63 @@ def test_a_resumed_search_may_rest_before_its_first_step(spark):
     added = [("a", "i1", 1), (START, "z2", 0)]
     old, new = (brute_force.all_distances(edges, [START])[START] for edges in (ODD, ODD + added))
     distances = frame(spark, old.items(), "node string, distance bigint")
-    lowered = lowered_distances(distances, edges_frame(spark, added), edges_frame(spark, ODD + added))
-    assert keyed(lowered) == {node: distance for node, distance in new.items() if distance != old.get(node)}
+    graph = GrowingGraph.of(edges_frame(spark, ODD), distances).grown(edges_frame(spark, added), distances)
+    assert keyed(graph.lowered()) == {node: cost for node, cost in new.items() if cost != old.get(node)}
+    distances = frame(spark, new.items(), "node string, distance bigint")
+    assert keyed(graph.grown(edges_frame(spark, "HUB01,i3,-1"), distances).lowered()) == {"i3": -1}
+
+
+@pytest.fixture
+def frontiers(monkeypatch):
+    """Records what ``inspect`` says about the size of each frontier and its pairs with the edges."""
+    leaving, seen = EdgeLayout.leaving, []
+
+    def record(inspect):
+        def recorded(layout, frontier, n_rows=0, may_crowd=False):
+            pairs = leaving(layout, frontier, n_rows, may_crowd)
+            seen.append(inspect(n_rows, pairs))
+            return pairs
+
+        monkeypatch.setattr(EdgeLayout, "leaving", recorded)
+        return seen
+
+    return record
+
+
+def test_a_repair_starts_only_from_around_the_changed_edges(spark, frontiers):
+    edges = [(str(n // 3), str(n), 5) for n in range(1, 1000)]
+    routes = shortest_paths(edges_frame(spark, edges), "0")
+    changed = [edge for edge in edges if edge[1] != "30"] + [("7", "90", 1), ("2", "500", 2)]
+    sizes = frontiers(lambda n_rows, pairs: n_rows)
+    assert keyed(repair_routes(routes, edges_frame(spark, changed), "0")) == brute_force.route_table(changed, "0", 9)
+    assert sizes[0] == 2 and sum(sizes) < 20
+
+
+def _cached_rows_read(rows) -> int:
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "InMemory" in leaf.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def test_a_small_frontier_reads_a_fraction_of_the_edges(spark):
+    edges = spark.range(layouts.MIN_PRUNED_EDGES).selectExpr("string(id div 4) src", "string(id) dst")
+    frontier = nodes_frame(spark, ["17", "123456", "nowhere"])
+    with EdgeLayout(edges) as layout:
+        pruned, whole = layout.leaving(frontier, n_rows=3), layout.leaving(frontier)
+        assert sorted(pruned.collect()) == sorted(whole.collect()) and pruned.count() == 8
+        assert 0 < _cached_rows_read(layout.leaving(frontier, n_rows=3)) < layout.n_edges / 20
+
+
+def test_a_crowd_at_one_node_is_spread_and_a_huge_budget_burdens_nobody_else(spark, monkeypatch, frontiers):
+    monkeypatch.setattr(layouts, "partition_count", lambda spark, n_rows: 8)
+    edges = [(f"d{n}", "market", 1) for n in range(3000)]
+    edges += [("market", f"{kind}{n}", cost) for kind, cost in (("near", 2), ("far", 9000)) for n in range(200)]
+    depots = [(n, f"d{n}", 10**9 if n == 0 else 5) for n in range(3000)]
+    steps = frontiers(lambda n_rows, pairs: [n for _, n in pairs.groupBy(F.spark_partition_id()).count().collect()])
+    areas = service_areas(edges_frame(spark, edges), frame(spark, depots, DEPOT_SCHEMA))
+    assert keyed(areas.groupBy("distance").count()) == {0: 3000, 1: 3000, 3: 3000 * 200, 9001: 200}
+    assert sum(steps[1]) == 3001 * 200 and max(steps[1]) < 0.3 * sum(steps[1])
 
 
 def test_a_search_takes_one_step_more_than_its_longest_route(odd_edges, caplog):
@@ -169,3 +227,27 @@ def test_copies_of_one_row_are_numbered_across_partitions(uncoalesced):
 def test_top_ranks_are_cut_before_the_shuffle(spark):
     rows = spark.range(100, numPartitions=4).selectExpr("id % 2 name", "id")
     assert "Partial" in physical_plan(top_ranked(rows, 3, ["name"], ["id"])).split("Exchange")[1]
+
+
+def test_a_report_never_has_more_parts_than_sort_by_name(uncoalesced, monkeypatch, tmp_path):
+    monkeypatch.setattr(ordering, "MAX_SORTED_PARTS", 3)
+    routes = uncoalesced.range(500).selectExpr("string(id) node", "id distance", "array(string(id)) path")
+    write_report(routes, "nowhere", str(tmp_path / "report"))
+    assert len(list((tmp_path / "report").glob("part-*"))) == 3
+    assert written_lines(tmp_path / "report") == [f"{n},{n},{n}" for n in range(500)]
+
+
+def test_a_discarded_spill_leaves_no_files(spark):
+    saved = spill(spark.range(3))
+    folder = Path(urlparse(saved.inputFiles()[0]).path).parent
+    discard(saved)
+    assert not folder.exists() and folder.parent.exists()
+
+
+def test_outputs_go_below_the_configured_folder_and_are_logged(spark, small_tables, tmp_path, caplog):
+    session = spark.newSession()
+    session.conf.set(OUTPUT_SETTING, str(tmp_path))
+    with caplog.at_level(logging.INFO, "routegraph"):
+        report = report_export(session, small_tables)
+    (folder,) = (tmp_path / "draft-report").iterdir()
+    assert str(folder) in caplog.text and len(written_lines(folder)) == report.count()
