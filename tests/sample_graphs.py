@@ -1,4 +1,4 @@
-"""Small graphs with awkward ids and many ties. All of them are made up for the tests."""
+"""Small graphs: a fixed sample of eight nodes, and made-up ones with awkward ids and many ties."""
 
 import random
 
