@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 
-from routegraph.llm.ragged import bounds_of
+from routegraph.llm.ragged import bounds_of, ranges, sums, to_binaries, to_lists
 
 # A code must fit 32 bits that are read from the byte in which it begins.
 MAX_CODE_BITS = 24
@@ -63,19 +64,25 @@ class CanonicalCode:
         words[symbols] = firsts.astype(np.uint64) << (64 - self._width)
         return words
 
-    def encode(self, symbols: np.ndarray, stride: int) -> tuple[bytes, np.ndarray]:
-        """The bits of ``symbols``, and the bit offset of every ``stride``-th of them."""
+    def encode(self, symbols: np.ndarray, bounds: np.ndarray, stride: int) -> tuple[pa.Array, pa.Array]:
+        """For each non-empty run of symbols, its bytes and the bit offset of every ``stride``-th symbol."""
         symbols = symbols.astype(np.intp)
-        bounds = bounds_of(self.lengths.take(symbols))
-        offsets = bounds[:-1]
+        widths = self.lengths.take(symbols)
+        widths[bounds[1:] - 1] += (-sums(widths, bounds) % 8).astype(np.uint8)
+        offsets = bounds_of(widths)
         # Codes are shorter than a 32-bit unit, so one begins in each unit and may run into the next.
-        units = offsets >> 5
-        placed = self._words.take(symbols) >> (offsets & 31).view(np.uint64)
-        lasts = np.append(np.flatnonzero(units[1:] != units[:-1]), len(units) - 1)
+        within_unit = offsets[:-1].astype(np.uint8) & 31
+        placed = self._words.take(symbols) >> within_unit
+        lasts = np.append(np.flatnonzero(within_unit[1:] < within_unit[:-1]), len(symbols) - 1)
         pairs = np.diff(np.cumsum(placed)[lasts], prepend=np.uint64(0))
         stream = np.append(pairs >> 32, np.uint64(0))
         stream[1:] |= pairs & 0xFFFFFFFF
-        return stream.astype(">u4").tobytes()[: (bounds[-1] + 7) // 8], offsets[::stride]
+
+        n_checkpoints = -(-np.diff(bounds) // stride)
+        firsts = np.repeat(bounds[:-1], n_checkpoints)
+        checkpoints = offsets[firsts + stride * ranges(0, n_checkpoints)] - offsets[firsts]
+        payloads = to_binaries(stream.astype(">u4").view(np.uint8), offsets[bounds] >> 3)
+        return payloads, to_lists(checkpoints, bounds_of(n_checkpoints))
 
     def decode(self, bits: bytes, checkpoints: np.ndarray, stride: int) -> np.ndarray:
         """``stride`` symbols from each of the bit offsets ``checkpoints``, which advance together."""

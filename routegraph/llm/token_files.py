@@ -6,8 +6,11 @@ A store is a folder of two Parquet tables, so that Spark commits it safely to an
     The code length of every id that occurs. The canonical code follows from the lengths.
 ``blocks (part, offset, n_tokens, doc_ids, doc_lengths, stride, checkpoints, payload, crc32)``
     Runs of whole documents that decode on their own. The stream is the blocks in the order of
-    ``part`` and ``offset``, the number of ids that precede a block in its part. ``checkpoints`` has
-    the bit offset in ``payload`` of every ``stride``-th id, and ``crc32`` covers the decoded ids.
+    ``part`` and ``offset``, the number of ids that precede a block in its part. Each document begins
+    at a byte of ``payload``, which ``crc32`` covers. ``checkpoints`` has the bit offsets of each
+    document's first id and of every ``stride``-th after it.
+
+Documents are coded before they are sorted, so the shuffle moves no more bytes than the store holds.
 """
 
 from __future__ import annotations
@@ -21,31 +24,39 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from routegraph.llm.bpe import ID_TYPE
 from routegraph.llm.huffman import CanonicalCode, limited_code_lengths
 from routegraph.llm.ragged import bounds_of, from_binaries, to_binaries
-from routegraph.llm.tasks import share, slices
+from routegraph.llm.tasks import add_columns, share, slices
 from routegraph.plans.scratch import discard, spill
 from routegraph.sources.tables import refuse_existing
 
 CODE_BITS = 18
-BLOCK_TOKENS = 1 << 18
+BLOCK_BYTES = 1 << 18
 CHECKPOINT_TOKENS = 128
 
 _CODE = "id bigint, bits int"
-_BLOCKS = (
-    "part int, offset bigint, n_tokens bigint, doc_ids array<bigint>, doc_lengths array<bigint>, "
-    "stride int, checkpoints array<bigint>, payload binary, crc32 bigint"
+_BLOCKS = pa.schema(
+    {
+        "part": pa.int32(),
+        "offset": pa.int64(),
+        "n_tokens": pa.int64(),
+        "doc_ids": pa.list_(pa.int64()),
+        "doc_lengths": pa.list_(pa.int64()),
+        "stride": pa.int32(),
+        "checkpoints": pa.list_(pa.int64()),
+        "payload": pa.binary(),
+        "crc32": pa.int64(),
+    }
 )
 
 
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = np.zeros(0, np.int64)
     for batch in batches:
-        for part in slices(batch["ids"], 4 * BLOCK_TOKENS):
+        for part in slices(batch["ids"]):
             counts = np.bincount(from_binaries(batch["ids"][part], ID_TYPE)[0], minlength=len(totals))
             counts[: len(totals)] += totals
             totals = counts
@@ -60,18 +71,30 @@ def _by_id(table: DataFrame) -> np.ndarray:
     return dense
 
 
+def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int, stride: int) -> Iterator[pa.RecordBatch]:
+    """Join the coded documents of one part into blocks."""
+    part, offset = TaskContext.get().partitionId(), 0
+    for docs in (batch[rows] for batch in batches for rows in slices(batch["payload"], block_bytes)):
+        payload, starts = from_binaries(docs["payload"])
+        own, lengths = docs["checkpoints"], docs["n_tokens"].to_numpy()
+        checkpoints = own.flatten().to_numpy() + 8 * np.repeat(starts[:-1], own.value_lengths())
+        contents = docs["doc_id"].to_pylist(), lengths, stride, checkpoints, payload.tobytes(), crc32(payload)
+        yield pa.record_batch([[value] for value in (part, offset, lengths.sum(), *contents)], _BLOCKS)
+        offset += lengths.sum()
+
+
 def write_token_files(
     encoded: DataFrame,
     path: str,
     end_id: int,
     code_bits: int = CODE_BITS,
-    block_tokens: int = BLOCK_TOKENS,
+    block_bytes: int = BLOCK_BYTES,
     stride: int = CHECKPOINT_TOKENS,
 ) -> None:
     """Write ``(doc_id, ids)``, as made by ``encode_texts``, with ``end_id`` after each document.
 
     The code comes from the counts of all ids, and none of its words exceeds ``code_bits``. A block
-    has about ``block_tokens`` ids, or more for a longer document. ``path`` must not exist.
+    has about ``block_bytes``, or more for a longer document. ``path`` must not exist.
 
     Every row is written, repeated or not: null ids as the end id alone, a null ``doc_id`` first, and
     equal ones in the order of their ids' checksums. An empty table gives an empty store, and other
@@ -81,29 +104,27 @@ def write_token_files(
     refuse_existing(spark, path)
     ids = F.concat(F.coalesce("ids", F.lit(b"")), F.lit(end_id.to_bytes(4, "little")))
     ended = encoded.select(F.col("doc_id").cast("long"), ids.alias("ids"))
-    # The arrival number lets any number of equal rows spread over parts; saving it fixes it for retries.
-    ended = spill(ended.withColumns({"tie": F.crc32("ids"), "arrival": F.monotonically_increasing_id()}))
+    ended = spill(ended.withColumns({"tie": F.crc32("ids"), "n_tokens": F.expr("octet_length(ids) div 4")}))
 
     counts = ended.select("ids").mapInArrow(_count_ids, "id bigint, n bigint").groupBy("id").sum("n")
     lengths = limited_code_lengths(_by_id(counts), code_bits)
     code_table = pa.table({"id": np.flatnonzero(lengths), "bits": lengths[lengths > 0].astype(np.int32)})
     spark.createDataFrame(code_table).coalesce(1).write.parquet(f"{path}/code")
-    code, schema = share(spark, CanonicalCode(lengths)), to_arrow_schema(StructType.fromDDL(_BLOCKS))
-
-    def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, offset = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            for rows in slices(batch["ids"], 4 * block_tokens):
-                stream, bounds = from_binaries(batch["ids"][rows], ID_TYPE)
-                payload, checkpoints = code.value.encode(stream, stride)
-                documents = batch["doc_id"][rows].to_pylist(), np.diff(bounds)
-                block = part, offset, len(stream), *documents, stride, checkpoints, payload, crc32(stream)
-                yield pa.record_batch([[value] for value in block], schema)
-                offset += len(stream)
-
-    ordered = ended.orderBy("doc_id", "tie", "arrival").select("doc_id", "ids")
-    ordered.mapInArrow(encode_blocks, _BLOCKS).write.parquet(f"{path}/blocks", compression="snappy")
+
+    code = share(spark, CanonicalCode(lengths))
+    coded = add_columns(
+        ended,
+        "payload binary, checkpoints array<bigint>",
+        lambda packed: code.value.encode(*from_binaries(packed, ID_TYPE), stride),
+        "ids",
+    )
+    # The arrival number lets any number of equal rows spread over parts; saving it fixes it for retries.
+    coded = spill(coded.drop("ids").withColumn("arrival", F.monotonically_increasing_id()))
     discard(ended)
+    ordered = coded.orderBy("doc_id", "tie", "arrival")
+    blocks = ordered.mapInArrow(lambda batches: _blocks(batches, block_bytes, stride), from_arrow_schema(_BLOCKS))
+    blocks.write.parquet(f"{path}/blocks")
+    discard(coded)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -112,7 +133,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     ``start`` is the number of ids before the document. A damaged block fails the job.
     """
     lengths = _by_id(spark.read.schema(_CODE).parquet(f"{path}/code"))
-    blocks = spark.read.schema(_BLOCKS).parquet(f"{path}/blocks")
+    blocks = spark.read.schema(from_arrow_schema(_BLOCKS)).parquet(f"{path}/blocks")
     # One number for each task that wrote the store.
     sizes = dict(sorted(blocks.groupBy("part").sum("n_tokens").collect()))
     part_starts = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
@@ -122,13 +143,15 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         code, starts = shared.value
         for block in (row for batch in batches for row in batch.to_struct_array()):
             start = starts[block["part"].as_py()] + block["offset"].as_py()
-            bounds = bounds_of(block["doc_lengths"].values.to_numpy())
-            checkpoints = block["checkpoints"].values.to_numpy()
-            stream = code.decode(block["payload"].as_py(), checkpoints, block["stride"].as_py())[: bounds[-1]]
-            if crc32(stream) != block["crc32"].as_py():
+            payload, stride = block["payload"].as_py(), block["stride"].as_py()
+            if crc32(payload) != block["crc32"].as_py():
                 raise ValueError(f"The block at token {start} of {path} is damaged")
-            ids = to_binaries(stream, bounds).cast(pa.binary())
-            columns = [block["doc_ids"].values, start + bounds[:-1], np.diff(bounds), ids]
+            lengths, checkpoints = (block[name].values.to_numpy() for name in ("doc_lengths", "checkpoints"))
+            # Decoding runs on to the end of a document's last stride, and that surplus is skipped.
+            firsts = stride * bounds_of(-(-lengths // stride))[:-1]
+            edges = np.column_stack([firsts, firsts + lengths]).ravel()
+            ids = to_binaries(code.decode(payload, checkpoints, stride), edges)[::2].cast(pa.binary())
+            columns = [block["doc_ids"].values, start + bounds_of(lengths)[:-1], lengths, ids]
             yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])
 
     return blocks.mapInArrow(decode_blocks, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
