@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from routegraph.llm.ragged import bounds_of, from_binaries, to_binaries, to_lists
-from routegraph.llm.tasks import add_columns, share, slices, whole_text
+from routegraph.llm.tasks import add_columns, share, slices, stream_columns
 
 ID_TYPE = "<u4"
 # Within this much text, the tokenizer sees each different word only once.
@@ -152,19 +152,17 @@ class ByteBpe:
             raise ValueError("The vocabulary lacks a token for one of the bytes in a text")
         return to_binaries(ids, np.searchsorted(token_edges, edges)).take(pc.sort_indices(order))
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The packed ids of each text."""
-        pieces, text_bounds = zip(*(_pieces(texts[part]) for part in slices(texts)))
-        coded = pa.chunked_array(pieces).dictionary_encode()
-        if not len(coded):
-            return pa.repeat(pa.scalar(b""), len(texts))
-        known = self._encode_pieces(coded.chunk(0).dictionary)
-        numbers, encoded = pa.chunked_array([chunk.indices for chunk in coded.chunks]), []
-        for bounds in text_bounds:
-            ids, piece_bounds = from_binaries(known.take(numbers[: bounds[-1]].combine_chunks()), ID_TYPE)
-            encoded.append(to_binaries(ids, piece_bounds[bounds]))
-            numbers = numbers[bounds[-1] :]
-        return pa.concat_arrays(encoded)
+    def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """The packed ids of each text, in small consecutive runs."""
+        for some in (texts[part] for part in slices(texts, BATCH_BYTES)):
+            pieces, text_bounds = zip(*(_pieces(some[part]) for part in slices(some)))
+            coded = pa.chunked_array([*pieces, [b""]]).dictionary_encode()
+            known = self._encode_pieces(coded.chunk(0).dictionary)
+            numbers = pa.chunked_array([chunk.indices for chunk in coded.chunks])
+            for bounds in text_bounds:
+                run, numbers = numbers[: bounds[-1]].combine_chunks(), numbers[bounds[-1] :]
+                ids, piece_bounds = from_binaries(known.take(run), ID_TYPE)
+                yield to_binaries(ids, piece_bounds[bounds])
 
     def decode(self, packed: pa.Array) -> pa.Array:
         """The bytes that each value's ids stand for."""
@@ -183,6 +181,14 @@ class ByteBpe:
         return to_lists(pa.record_batch(fields).to_struct_array(), bounds)
 
 
+def _with_token_count(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("n_tokens", F.expr("octet_length(ids) div 4"))
+
+
+def _with_decoded_text(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("decoded_text", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
+
+
 def encode_texts(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     """Add ``ids``, the packed ids of ``text``, and their number ``n_tokens``.
 
@@ -190,10 +196,8 @@ def encode_texts(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     Columns of these names are replaced, and an empty table stays empty.
     """
     shared = share(docs.sparkSession, vocabulary)
-    encoded = add_columns(
-        docs, "ids binary", lambda texts: [shared.value.encode(texts)], whole_text(), max_bytes=BATCH_BYTES
-    )
-    return encoded.withColumn("n_tokens", F.expr("octet_length(ids) div 4"))
+    encoded = stream_columns(docs, "ids binary", lambda texts: ([ids] for ids in shared.value.encode(texts)))
+    return _with_token_count(encoded)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
@@ -205,7 +209,18 @@ def decode_ids(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     """
     shared = share(encoded.sparkSession, vocabulary)
     decoded = add_columns(encoded, "decoded_bytes binary", lambda ids: [shared.value.decode(ids)], "ids")
-    return decoded.withColumn("decoded_text", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
+    return _with_decoded_text(decoded)
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
+    """``encode_texts`` and then ``decode_ids``, in one Python worker per task instead of two."""
+    shared = share(docs.sparkSession, vocabulary)
+
+    def round_trip(texts: pa.Array) -> Iterator[list[pa.Array]]:
+        return ([ids, shared.value.decode(ids)] for ids in shared.value.encode(texts))
+
+    coded = stream_columns(docs, "ids binary, decoded_bytes binary", round_trip)
+    return _with_decoded_text(_with_token_count(coded))
 
 
 def list_tokens(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:

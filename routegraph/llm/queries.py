@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routegraph.llm.bpe import ByteBpe, decode_ids, encode_texts
+from routegraph.llm.bpe import ByteBpe, encode_and_decode, encode_texts
 from routegraph.llm.decontamination import mark_contamination
 from routegraph.llm.jaccard import near_duplicate_components
 from routegraph.llm.language_model import score_documents, train_language_model
@@ -80,8 +80,7 @@ def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, digests of its multilingual token ids and of the bytes that they decode to."""
-    vocabulary = multilingual_vocabulary()
-    decoded = decode_ids(encode_texts(table(spark, sf_dir, "documents"), vocabulary), vocabulary)
+    decoded = encode_and_decode(table(spark, sf_dir, "documents"), multilingual_vocabulary())
     digests = F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded_bytes", 256).alias("decoded_sha256")
     return decoded.select("doc_id", "n_tokens", *digests)
 

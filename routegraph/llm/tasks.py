@@ -81,6 +81,28 @@ def add_columns(
     return rows.withColumn(packed, once(*inputs)).withColumns(unpacked).drop(packed)
 
 
+def stream_columns(
+    rows: DataFrame, fields: str, compute: Callable[[pa.Array], Iterator[Sequence[Any]]]
+) -> DataFrame:
+    """Add columns that are too large to hold for a whole batch, without a shuffle.
+
+    ``compute`` gets a batch of ``text`` and yields the ``fields`` of consecutive runs of its rows,
+    which leave the worker one by one.
+    """
+    added = StructType.fromDDL(fields)
+    kept, arrow_schema = rows.drop(*added.names), to_arrow_schema(added)
+    schema, text = StructType([*kept.schema, *added]), kept.columns.index("text")
+
+    def compute_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run in (_as_batch(results, arrow_schema) for results in compute(batch[text])):
+                yield pa.record_batch([*batch[: len(run)].columns, *run.columns], schema.names)
+                batch = batch[len(run) :]
+
+    # Spark would read a dot in a column's name as the way into a struct.
+    return kept.toDF(*map(str, range(len(kept.columns)))).mapInArrow(compute_runs, schema)
+
+
 def sum_vectors(vectors: DataFrame) -> np.ndarray:
     """Add up a column ``sum`` of packed doubles, one row per task, along a tree of small groups."""
 

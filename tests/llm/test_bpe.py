@@ -12,14 +12,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from routegraph.llm.bpe import ID_TYPE, ByteBpe, decode_ids, encode_texts, list_tokens
+from routegraph.llm.bpe import ID_TYPE, ByteBpe, decode_ids, encode_and_decode, encode_texts, list_tokens
 from routegraph.llm.queries import multilingual_vocabulary, tokenizer_file
 from tests.llm.corpora import AWKWARD_TEXTS, docs_frame, prose
 from tests.support import in_any_order
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-WHITE_SPACE = " \t\n\r\x0b\x0c\x1c\x85\xa0 ᠎ ​   　"
-PIECES = st.sampled_from([*WHITE_SPACE, *"'sStd.,7½éà日🚚\x00\x7f", "  ", "ll", " the", "aaaa"]) | st.text(max_size=2)
+WHITE_SPACE = [*filter(str.isspace, map(chr, range(0x3001))), "\N{ZERO WIDTH SPACE}", "\N{MONGOLIAN VOWEL SEPARATOR}"]
+COMMON = [*" \n'sStd.,7½éà日🚚\x00\x7f", "  ", "ll", " the", "aaaa"]
+PIECES = st.sampled_from(COMMON) | st.sampled_from(WHITE_SPACE) | st.text(max_size=2)
 BATCHES = st.lists(st.lists(PIECES, max_size=40).map("".join), min_size=1, max_size=5)
 
 
@@ -42,14 +43,15 @@ def _unpacked(packed: bytes) -> list[int]:
 @settings(deadline=None, database=None, max_examples=500)
 @given(BATCHES)
 def test_ids_equal_those_by_ranks_and_decode_to_the_text(multilingual, by_ranks, texts):
-    packed = multilingual.encode(pa.array(texts))
+    packed = pa.concat_arrays([*multilingual.encode(pa.array(texts))])
     assert list(map(_unpacked, packed.to_pylist())) == list(map(by_ranks.encode_ordinary, texts))
     assert multilingual.decode(packed).to_pylist() == [text.encode() for text in texts]
 
 
 def test_every_token_of_the_vocabulary_is_encoded_as_by_ranks(multilingual, by_ranks):
-    texts = [token.decode(errors="ignore") + suffix for token in multilingual.tokens.to_pylist() for suffix in ("", "q")]
-    found = map(_unpacked, multilingual.encode(pa.array(texts)).to_pylist())
+    tokens = [token.decode(errors="ignore") for token in multilingual.tokens.to_pylist()]
+    texts = [*tokens, *(f"{token}q" for token in tokens)]
+    found = map(_unpacked, pa.concat_arrays([*multilingual.encode(pa.array(texts))]).to_pylist())
     assert list(found) == list(map(by_ranks.encode_ordinary, texts))
 
 
@@ -61,6 +63,7 @@ def test_odd_rows_make_the_round_trip(spark, multilingual, by_ranks):
     ids = {text: by_ranks.encode_ordinary(text or "") for _, text in rows}
     expected = [(doc_id, ids[text], len(ids[text]), text or "", "theirs") for doc_id, text in rows]
     assert in_any_order(found) == in_any_order(expected)
+    assert in_any_order(encode_and_decode(docs, multilingual).to(decoded.schema)) == in_any_order(decoded)
     assert decode_ids(encode_texts(docs.limit(0), multilingual), multilingual).isEmpty()
 
 
@@ -71,7 +74,8 @@ def test_offsets_equal_those_of_the_library(spark):
     encoded = encode_texts(docs_frame(spark, list(enumerate(AWKWARD_TEXTS))), vocabulary)
     for row in list_tokens(encoded, vocabulary).collect():
         expected = library.encode(row.text or "", add_special_tokens=False)
-        assert [(token.id, (token.start, token.end)) for token in row.tokens] == list(zip(expected.ids, expected.offsets))
+        assert [token.id for token in row.tokens] == expected.ids
+        assert [(token.start, token.end) for token in row.tokens] == expected.offsets
     assert vocabulary.tokens[50256].as_py() == b"<|endoftext|>"
 
 
