@@ -25,11 +25,11 @@ from routegraph.operators.components import island_leaders
 from routegraph.plans.joins import skew_join, union_all
 from routegraph.plans.layout import partition_count
 from routegraph.plans.ordering import top_ranked
-from routegraph.plans.scratch import checkpoint, counted_checkpoint, discard, measured_checkpoint, spill
+from routegraph.plans.scratch import checkpoint, discard, measured_checkpoint, spill
 
 # So many members of a group are put into all its blocks, to join up the blocks' components.
 _PIVOTS = 8
-# Joining a text within its tile takes about as long as this many rows take in a plain join.
+# Within its tile, even the shortest text takes about as long as this many shingles.
 _COST_PER_MEMBER = 200
 
 # Makes a tile's output from its rows, the sizes of their sets and the pairs ``(i, j, overlap)``.
@@ -67,8 +67,10 @@ class _Groups:
         self._similarity = similarity
         self._order = share(docs.sparkSession, order_shingles(keyed, similarity.width, similarity.max_frequent))
         self.rows = spill(describe_prefixes(keyed, self._order, similarity))
-        self.members, self._n_members = group_members(keyed, self.rows, self._order, similarity)
-        wanted = skew_join(keyed, self.members.select("key").distinct(), "key", "left_semi", self._n_members)
+        self.members = group_members(keyed, self.rows, self._order, similarity)
+        work = F.sum(F.col("n_shingles") + _COST_PER_MEMBER)
+        n_keys, self._work = self.members.agg(F.count_distinct("key"), F.coalesce(work, F.lit(0))).first()
+        wanted = skew_join(keyed, self.members.select("key").distinct(), "key", "left_semi", n_keys)
         self._texts = spill(wanted.select("key", "digest", "text").distinct())
 
     def join(self, tiled: DataFrame, report: _Report, schema: str) -> DataFrame:
@@ -80,7 +82,7 @@ class _Groups:
             shingles, bounds = order.value.sets(tile["text"].combine_chunks())
             return report(tile, np.diff(bounds), similar_pairs(shingles, bounds, threshold))
 
-        n_tasks = partition_count(tiled.sparkSession, self._n_members * _COST_PER_MEMBER)
+        n_tasks = partition_count(tiled.sparkSession, self._work)
         tiles = skew_join(tiled, self._texts, "key").repartition(n_tasks, *tile_key).groupBy(*tile_key)
         return tiles.applyInArrow(join_tile, schema)
 

@@ -15,14 +15,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routegraph.llm.ragged import bounds_of, owners, ranges, sums, to_lists
 from routegraph.llm.shingles import HASH_BITS, MAX_FREQUENT_SHINGLES, ShingleOrder
 from routegraph.llm.tasks import add_columns, map_slices, slices
-from routegraph.plans.joins import skew_join, union_all
-from routegraph.plans.scratch import checkpoint, counted_checkpoint, discard
+from routegraph.plans.joins import skew_join
+from routegraph.plans.scratch import checkpoint, discard
 
 _POSTING_BYTES = 16 << 20
 _SHARD_POSTINGS = 500_000
@@ -59,8 +59,8 @@ class Similarity:
     def early_overlap(self, sizes: np.ndarray) -> np.ndarray:
         """So many of the first shared shingles lie in a set's prefix.
 
-        One would do. More make the prefix a little longer, and rule out texts that only share a short
-        passage with others.
+        One would do. More make the prefix a little longer, but rule out texts that only share a short
+        passage with others, and groups that rest on a few chance matches.
         """
         return 1 + self.least_overlap(sizes) // 16
 
@@ -80,21 +80,23 @@ class Similarity:
 def describe_prefixes(texts: DataFrame, order: Broadcast, similarity: Similarity) -> DataFrame:
     """Replace ``text`` by what its prefix says without a shuffle.
 
-    That is ``n_shingles``, the ``groups`` of the frequent shingles in the prefix, the number ``n_rare``
-    of the others, and ``n_needed``, how many of those a linked text shares with other prefixes at least.
+    That is ``n_shingles``, the ``groups (group, n_shared)`` of the frequent shingles in the prefix, the
+    number ``n_rare`` of the others, and ``n_needed``, how many shingles the prefix shares with that of
+    any linked text at least.
     """
 
     def describe(some: pa.Array) -> tuple:
         sizes, prefixes, bounds = similarity.prefixes(order.value, some)
         is_frequent = prefixes >> HASH_BITS > 0
-        n_frequent = sums(is_frequent, bounds)
-        groups = to_lists(order.value.holders(prefixes[is_frequent]), bounds_of(n_frequent))
-        n_needed = similarity.early_overlap(similarity.least_overlap(sizes)) - n_frequent
-        return sizes, groups, np.diff(bounds) - n_frequent, n_needed
+        numbers, groups = pd.factorize(order.value.holders(prefixes[is_frequent]))
+        pairs, counts = np.unique(owners(bounds)[is_frequent] << 32 | numbers, return_counts=True)
+        shares = pa.record_batch({"group": groups[pairs & 0xFFFFFFFF], "n_shared": counts}).to_struct_array()
+        lists = to_lists(shares, np.searchsorted(pairs >> 32, np.arange(len(bounds))))
+        return sizes, lists, sums(~is_frequent, bounds), similarity.early_overlap(similarity.least_overlap(sizes))
 
-    fields = "n_shingles bigint, groups array<bigint>, n_rare bigint, n_needed bigint"
-    described = add_columns(texts, fields, describe, "text")
-    return described.drop("text").withColumn("groups", F.array_distinct("groups"))
+    groups = "array<struct<group: bigint, n_shared: bigint>>"
+    fields = f"n_shingles bigint, groups {groups}, n_rare bigint, n_needed bigint"
+    return add_columns(texts, fields, describe, "text").drop("text")
 
 
 def _postings(rows: pa.RecordBatch, order: ShingleOrder, similarity: Similarity, n_shards: int) -> list:
@@ -125,33 +127,44 @@ def _shared_postings(shard: pa.Table) -> pa.Table:
     return counted.rename_columns({"count_all": "n_shared"})
 
 
-def group_members(
-    texts: DataFrame, described: DataFrame, order: Broadcast, similarity: Similarity
-) -> tuple[DataFrame, int]:
-    """A counted checkpoint ``(group, key, n_shingles, n_blocks)`` of the groups with several texts.
+def _needed_memberships(described: DataFrame, rare: DataFrame) -> DataFrame:
+    """``(group, key, n_shingles)``, without the memberships that no link depends on.
+
+    A text that shares fewer than ``n_needed`` prefix shingles in all has no link. Any other may leave
+    its least shared groups as long as they hold less than half that number: its partner does the same,
+    so they still meet through at least one shingle.
+    """
+    # The postings of copies add up, whereas different texts under one key must not be taken for copies.
+    n_copies = F.when(F.min("digest") == F.max("digest"), F.count("*")).otherwise(1)
+    sizes = F.max("n_shingles").alias("n_shingles"), F.min("n_needed").alias("n_needed")
+    texts = described.groupBy("key").agg(*sizes, n_copies.alias("n_copies"))
+    shares = described.select("key", F.inline("groups")).unionByName(rare)
+    shares = shares.groupBy("key", "group").agg(F.sum("n_shared").alias("n_shared")).join(texts, "key")
+
+    of_text, needed = Window.partitionBy("key"), F.col("n_needed") * F.col("n_copies")
+    total, so_far = (F.sum("n_shared").over(rows) for rows in (of_text, of_text.orderBy("n_shared", "group")))
+    marked = shares.withColumn("needed", (total >= needed) & (2 * so_far >= needed))
+    return marked.where("needed").select("group", "key", "n_shingles")
+
+
+def group_members(texts: DataFrame, described: DataFrame, order: Broadcast, similarity: Similarity) -> DataFrame:
+    """A checkpoint ``(group, key, n_shingles, n_blocks)`` of the groups with several texts.
 
     Frequent shingles bypass the shuffle, so no shard gets a hot key.
     """
     n_postings = described.agg(F.sum("n_rare")).first()[0] or 0
-    n_shards = n_postings // _SHARD_POSTINGS + int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_shards = n_postings // _SHARD_POSTINGS + n_partitions
     postings = map_slices(
         texts.select("key", "text"),
         "shard bigint, tags array<int>, keys array<bigint>",
         lambda rows: _postings(rows, order.value, similarity, n_shards),
         _POSTING_BYTES,
     )
-    schema = "group bigint, key bigint, n_shared bigint"
-    rare = checkpoint(postings.groupBy("shard").applyInArrow(_shared_postings, schema))
-
-    by_text = union_all([described.select("key", "n_shingles", "n_needed"), rare.drop("group")]).groupBy("key")
-    is_hopeful = F.coalesce(F.sum("n_shared"), F.lit(0)) >= F.min("n_needed")
-    totals = by_text.agg(F.max("n_shingles").alias("n_shingles"), is_hopeful.alias("hopeful"))
-    listed = described.select(F.explode("groups").alias("group"), "key").unionByName(rare.drop("n_shared"))
-    members = checkpoint(skew_join(listed.distinct(), totals.where("hopeful").drop("hopeful"), "key"))
-
+    rare = postings.groupBy("shard").applyInArrow(_shared_postings, "group bigint, key bigint, n_shared bigint")
+    members = checkpoint(_needed_memberships(described, rare))
     n_blocks = similarity.n_blocks(F.lit(True)).alias("n_blocks")
     groups = members.groupBy("group").agg(n_blocks, F.count("*").alias("n_texts"))
-    found = counted_checkpoint(skew_join(members, groups.where("n_texts > 1").drop("n_texts"), "group"))
-    discard(rare)
+    found = checkpoint(skew_join(members, groups.where("n_texts > 1").drop("n_texts"), "group"))
     discard(members)
     return found

@@ -64,6 +64,7 @@ class ShingleOrder:
 
 
 def _repeated_shingles(rows: pa.RecordBatch, width: int) -> list[np.ndarray]:
+    """The shingles that several of the texts have, with their number and their smallest key."""
     parts = (rows[part] for part in slices(rows["text"]))
     sets = [(part["key"].to_numpy(), *_sorted_sets(*_hashes(part["text"], width))) for part in parts]
     pooled = np.concatenate([shingles for _, shingles, _ in sets])
