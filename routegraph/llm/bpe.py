@@ -9,7 +9,7 @@ from __future__ import annotations
 import base64
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain
@@ -26,8 +26,10 @@ from routegraph.llm.ragged import bounds_of, from_binaries, to_binaries, to_list
 from routegraph.llm.tasks import add_columns, share, slices, stream_columns
 
 ID_TYPE = "<u4"
-# Within this much text, the tokenizer sees each different word only once.
+# The tokenizer sees each different piece of this much text only once. A worker also remembers the
+# first pieces that it met, up to the second size; the frequent ones are sure to be among them.
 BATCH_BYTES = 32 << 20
+REMEMBERED_BYTES = 8 << 20
 _PIECES_PER_STRING = 32
 _STRINGS_PER_CALL = 256
 
@@ -152,13 +154,26 @@ class ByteBpe:
             raise ValueError("The vocabulary lacks a token for one of the bytes in a text")
         return to_binaries(ids, np.searchsorted(token_edges, edges)).take(pc.sort_indices(order))
 
+    @cached_property
+    def _memory(self) -> list[pa.Array]:
+        """Distinct pieces, and their packed ids."""
+        return [pa.array([b""]), pa.array([b""], pa.large_binary())]
+
+    def _look_up(self, pieces: Sequence[pa.Array]) -> tuple[pa.ChunkedArray, pa.Array]:
+        """A number for each piece, and the packed ids for each number; only new pieces are tokenized."""
+        remembered, their_ids = self._memory
+        coded = pa.chunked_array([remembered, *pieces]).dictionary_encode()
+        distinct = coded.chunk(0).dictionary
+        known = pa.concat_arrays([their_ids, self._encode_pieces(distinct[len(remembered) :])])
+        kept = next(slices(distinct, REMEMBERED_BYTES))
+        self._memory[:] = distinct[kept], known[kept]
+        return pa.chunked_array([chunk.indices for chunk in coded.chunks])[len(remembered) :], known
+
     def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
         """The packed ids of each text, in small consecutive runs."""
         for some in (texts[part] for part in slices(texts, BATCH_BYTES)):
             pieces, text_bounds = zip(*(_pieces(some[part]) for part in slices(some)))
-            coded = pa.chunked_array([*pieces, [b""]]).dictionary_encode()
-            known = self._encode_pieces(coded.chunk(0).dictionary)
-            numbers = pa.chunked_array([chunk.indices for chunk in coded.chunks])
+            numbers, known = self._look_up(pieces)
             for bounds in text_bounds:
                 run, numbers = numbers[: bounds[-1]].combine_chunks(), numbers[bounds[-1] :]
                 ids, piece_bounds = from_binaries(known.take(run), ID_TYPE)

@@ -91,3 +91,13 @@ def test_ids_that_end_within_a_character_keep_their_bytes(spark, multilingual):
 def test_other_kinds_of_tokenizers_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         ByteBpe.from_json(tokenizer_file("word_bpe_49k.json"))
+
+
+def test_a_full_memory_of_pieces_changes_no_ids(monkeypatch, multilingual, by_ranks):
+    monkeypatch.setattr("routegraph.llm.bpe.BATCH_BYTES", 500)
+    monkeypatch.setattr("routegraph.llm.bpe.REMEMBERED_BYTES", 100)
+    draw, fresh = random.Random(1), ByteBpe(multilingual.definition)
+    texts = ["", *(prose(draw, 50) for _ in range(20)), ""]
+    packed = pa.concat_arrays([*fresh.encode(pa.array(texts))])
+    assert list(map(_unpacked, packed.to_pylist())) == list(map(by_ranks.encode_ordinary, texts))
+    assert len(fresh._memory[0]) < 100
