@@ -57,10 +57,16 @@ def output_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them where they survive the loss of any executor."""
+def checkpoint(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
+    """Compute ``rows`` once and keep them where they survive the loss of any executor.
+
+    Spark keeps the shuffle files behind them until some later garbage collection, unless ``free_shuffles``.
+    """
     checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    if free_shuffles:
+        rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return saved
 
 
 def measured_checkpoint(rows: DataFrame, *metrics: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -20,7 +20,7 @@ from routegraph.plans.joins import skew_join
 from routegraph.plans.layout import EdgeLayout
 from routegraph.plans.loops import Relaxation
 from routegraph.plans.ordering import number_within, running_total, top_ranked
-from routegraph.plans.scratch import OUTPUT_SETTING, checkpoint_root, discard, spill
+from routegraph.plans.scratch import OUTPUT_SETTING, checkpoint, checkpoint_root, discard, spill
 from routegraph.queries.reports import report_export
 from routegraph.queries.tables import network
 from tests import brute_force
@@ -251,3 +251,13 @@ def test_outputs_go_below_the_configured_folder_and_are_logged(spark, small_tabl
         report = report_export(session, small_tables)
     (folder,) = (tmp_path / "draft-report").iterdir()
     assert str(folder) in caplog.text and len(written_lines(folder)) == report.count()
+
+
+def test_a_checkpoint_can_free_the_shuffles_behind_it(spark):
+    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    first_id = spark.sparkContext._jsc.sc().newShuffleId() + 1
+    counted = spark.range(100).groupBy(F.col("id") % 7).count().groupBy("count").agg(F.count("*"))
+    saved = checkpoint(counted, free_shuffles=True)
+    assert spark.sparkContext._jsc.sc().newShuffleId() == first_id + 2
+    assert not tracker.containsShuffle(first_id) and not tracker.containsShuffle(first_id + 1)
+    assert keyed(saved) == {14: 5, 15: 2}
