@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from routegraph.llm.ragged import bounds_of, from_binaries, to_binaries, to_lists
-from routegraph.llm.tasks import add_columns, share, slices, stream_columns
+from routegraph.llm.tasks import add_columns, release_memory, share, slices, stream_columns
 
 ID_TYPE = "<u4"
 # The tokenizer sees each different piece of this much text only once. A worker also remembers the
 # first pieces that it met, up to the second size; the frequent ones are sure to be among them.
 BATCH_BYTES = 32 << 20
-REMEMBERED_BYTES = 8 << 20
+REMEMBERED_BYTES = 4 << 20
 _PIECES_PER_STRING = 32
 _STRINGS_PER_CALL = 256
 
@@ -112,14 +112,16 @@ class ByteBpe:
         tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
         return cls(tokenizer.to_str())
 
-    def __getstate__(self) -> dict[str, str]:
-        return {"definition": self.definition}
+    def __getstate__(self) -> dict[str, object]:
+        return {"definition": self.definition, "tokens": self.tokens}
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return Tokenizer.from_str(self.definition)
+        tokenizer = Tokenizer.from_str(self.definition)
+        release_memory()
+        return tokenizer
 
     @cached_property
     def tokens(self) -> pa.Array:
@@ -159,21 +161,27 @@ class ByteBpe:
         """Distinct pieces, and their packed ids."""
         return [pa.array([b""]), pa.array([b""], pa.large_binary())]
 
-    def _look_up(self, pieces: Sequence[pa.Array]) -> tuple[pa.ChunkedArray, pa.Array]:
-        """A number for each piece, and the packed ids for each number; only new pieces are tokenized."""
+    def _number_pieces(self, texts: pa.Array) -> tuple[pa.Array, pa.ChunkedArray, Sequence[np.ndarray]]:
+        """The distinct pieces, the remembered ones first; each piece's number; the texts' bounds by run."""
+        pieces, bounds = zip(*(_pieces(texts[part]) for part in slices(texts)))
+        coded = pa.chunked_array([self._memory[0], *pieces]).dictionary_encode()
+        numbers = pa.chunked_array([chunk.indices for chunk in coded.chunks])
+        return coded.chunk(0).dictionary, numbers[len(self._memory[0]) :], bounds
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The packed ids of the ``distinct`` pieces; only those not remembered are tokenized."""
+        release_memory()
         remembered, their_ids = self._memory
-        coded = pa.chunked_array([remembered, *pieces]).dictionary_encode()
-        distinct = coded.chunk(0).dictionary
         known = pa.concat_arrays([their_ids, self._encode_pieces(distinct[len(remembered) :])])
         kept = next(slices(distinct, REMEMBERED_BYTES))
         self._memory[:] = distinct[kept], known[kept]
-        return pa.chunked_array([chunk.indices for chunk in coded.chunks])[len(remembered) :], known
+        return known
 
     def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
         """The packed ids of each text, in small consecutive runs."""
         for some in (texts[part] for part in slices(texts, BATCH_BYTES)):
-            pieces, text_bounds = zip(*(_pieces(some[part]) for part in slices(some)))
-            numbers, known = self._look_up(pieces)
+            distinct, numbers, text_bounds = self._number_pieces(some)
+            known = self._look_up(distinct)
             for bounds in text_bounds:
                 run, numbers = numbers[: bounds[-1]].combine_chunks(), numbers[bounds[-1] :]
                 ids, piece_bounds = from_binaries(known.take(run), ID_TYPE)

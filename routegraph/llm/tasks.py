@@ -32,6 +32,16 @@ def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(first, end) for first, end in pairwise([*firsts, len(values)]))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Arrow and NumPy each keep their own, and workers live on from stage to stage, so a worker would
+    otherwise hold the sum of both their peaks.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _as_batch(results: Sequence[Any], schema: pa.Schema) -> pa.RecordBatch:
     arrays = [pa.array(result, field.type) for result, field in zip(results, schema, strict=True)]
     return pa.record_batch(arrays, schema)
@@ -50,6 +60,7 @@ def map_slices(
         for batch in batches:
             for part in slices(batch["text"], max_bytes):
                 yield _as_batch(compute(batch[part]), schema)
+            release_memory()
 
     return rows.mapInArrow(compute_slices, fields)
 
@@ -72,6 +83,7 @@ def add_columns(
     def compute_slices(*columns: pa.Array) -> pa.Array:
         parts = ([column[part] for column in columns] for part in slices(columns[0], max_bytes))
         batches = [_as_batch(compute(*part), arrow_schema) for part in parts]
+        release_memory()
         return (batches[0] if len(batches) == 1 else pa.concat_batches(batches)).to_struct_array()
 
     # Only the flag keeps Spark from evaluating the function once more for a filter on its result.
@@ -98,6 +110,7 @@ def stream_columns(
             for run in (_as_batch(results, arrow_schema) for results in compute(batch[text])):
                 yield pa.record_batch([*batch[: len(run)].columns, *run.columns], schema.names)
                 batch = batch[len(run) :]
+            release_memory()
 
     # Spark would read a dot in a column's name as the way into a struct.
     return kept.toDF(*map(str, range(len(kept.columns)))).mapInArrow(compute_runs, schema)

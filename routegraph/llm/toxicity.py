@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from routegraph.llm.lookups import Lookup
 from routegraph.llm.ragged import owners
-from routegraph.llm.tasks import add_columns, share, whole_text
+from routegraph.llm.tasks import add_columns, release_memory, share, whole_text
 from routegraph.llm.words import LETTERS_AND_DIGITS, Words, chain
 from routegraph.plans.scratch import discard, measured_checkpoint
 
@@ -96,21 +96,30 @@ def _distinct_pairs(texts: np.ndarray, coordinates: np.ndarray) -> tuple[np.ndar
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
+def _coordinates(texts: pa.Array, state: Lookup) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The features that are worth a coordinate, and the coordinates of each text.
+
+    A new feature of a single example could only help to learn that example by heart.
+    """
+    features, holders, coordinates = [], [], []
+    for text, hashes in _features(texts):
+        numbers, distinct = pd.factorize(hashes.view(np.int64))
+        text, numbers = _distinct_pairs(text, numbers)
+        admitted = (np.bincount(numbers) > 1) | (state.rows_of(distinct) >= 0) | (distinct == _BIAS)
+        kept = admitted[numbers]
+        holders.append(text[kept].astype(np.int32))
+        coordinates.append((np.cumsum(admitted) - 1 + sum(map(len, features)))[numbers[kept]])
+        features.append(distinct[admitted])
+    holders, coordinates = _distinct_pairs(np.concatenate(holders), np.concatenate(coordinates))
+    return np.concatenate(features), np.split(coordinates, np.searchsorted(holders, np.arange(1, len(texts))))
+
+
 def _train_shard(examples: pa.Table, state: Lookup, ftrl: Ftrl, prior: float, seed: int) -> pa.Table:
     """The changes that one shard makes to the accumulators of the features that matter."""
+    release_memory()
     examples = examples.sort_by([("text", "ascending"), ("toxic", "ascending")])
-    texts, hashes = map(np.concatenate, zip(*_features(examples["text"].combine_chunks())))
-    coordinates, features = pd.factorize(hashes.view(np.int64))
-    texts, coordinates = _distinct_pairs(texts, coordinates)
-
-    # A new feature of a single example could only help to learn that example by heart.
+    features, present = _coordinates(examples["text"].combine_chunks(), state)
     known = state.rows_of(features)
-    admitted = (np.bincount(coordinates) > 1) | (known >= 0) | (features == _BIAS)
-    kept = admitted[coordinates]
-    coordinates = (np.cumsum(admitted) - 1)[coordinates[kept]]
-    present = np.split(coordinates, np.searchsorted(texts[kept], np.arange(1, len(examples))))
-    features, known = features[admitted], known[admitted]
-
     z, n, labels = state["z"][known], state["n"][known], examples["toxic"].to_numpy()
     shuffler = np.random.default_rng(seed)
     for _ in range(ftrl.epochs):
