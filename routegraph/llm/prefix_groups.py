@@ -26,6 +26,7 @@ from routegraph.plans.scratch import checkpoint, discard
 
 _POSTING_BYTES = 16 << 20
 _SHARD_POSTINGS = 500_000
+_SHARDS_PER_TALLY = 4
 
 
 @dataclass(frozen=True)
@@ -99,6 +100,22 @@ def describe_prefixes(texts: DataFrame, order: Broadcast, similarity: Similarity
     return add_columns(texts, fields, describe, "text").drop("text")
 
 
+def _packed(bins: np.ndarray, *columns: np.ndarray) -> list:
+    """One row per bin: its number, and a list of its values from each column."""
+    order = np.sort(bins << 32 | np.arange(len(bins))) & 0xFFFFFFFF
+    bounds = np.append(np.flatnonzero(np.diff(bins[order], prepend=-1)), len(bins))
+    return [bins[order[bounds[:-1]]], *(to_lists(column[order], bounds) for column in columns)]
+
+
+def _unpacked(rows: pa.Table, *names: str) -> list[np.ndarray]:
+    return [rows[name].combine_chunks().flatten().to_numpy() for name in names]
+
+
+def _summed(groups: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+    rows = pa.table({"group": groups, "key": keys, "n": counts}).group_by(["group", "key"], use_threads=False)
+    return rows.aggregate([("n", "sum")]).rename_columns({"n_sum": "n_shared"})
+
+
 def _postings(rows: pa.RecordBatch, order: ShingleOrder, similarity: Similarity, n_shards: int) -> list:
     """The rare prefix shingles with the keys of their texts, packed into one row per shard."""
     parts = []
@@ -108,23 +125,31 @@ def _postings(rows: pa.RecordBatch, order: ShingleOrder, similarity: Similarity,
         parts.append((prefixes[is_rare], rows["key"][part].to_numpy()[owners(bounds)[is_rare]]))
     shingles, keys = map(np.concatenate, zip(*parts))
     tags, shards = np.divmod(shingles, n_shards)
-    by_shard = np.sort(shards << 32 | np.arange(len(shards))) & 0xFFFFFFFF
     # Within a shard 32 bits will do: a false match can only add a comparison.
-    shards, tags, keys = shards[by_shard], tags.astype(np.int32)[by_shard], keys[by_shard]
-    bounds = np.append(np.flatnonzero(np.diff(shards, prepend=-1)), len(shards))
-    return [shards[bounds[:-1]], to_lists(tags, bounds), to_lists(keys, bounds)]
+    return _packed(shards, tags.astype(np.int32), keys)
 
 
-def _shared_postings(shard: pa.Table) -> pa.Table:
-    """``(group, key, n_shared)``: how many of a text's postings are shared under each first text."""
-    tags, keys = (shard[name].combine_chunks().flatten().to_numpy() for name in ("tags", "keys"))
+def _shared_postings(shard: pa.Table, n_tallies: int) -> pa.Table:
+    """How many of a text's postings are shared under each first text, packed by the text's tally."""
+    tags, keys = _unpacked(shard, "tags", "keys")
     numbers, distinct = pd.factorize(tags)
     first, is_shared = np.full(len(distinct), np.iinfo(np.int64).max), np.zeros(len(distinct), bool)
     np.minimum.at(first, numbers, keys)
     is_shared[numbers[keys != first[numbers]]] = True
-    shared = pa.table({"group": first[numbers], "key": keys}).filter(is_shared[numbers])
-    counted = shared.group_by(["group", "key"], use_threads=False).aggregate([([], "count_all")])
-    return counted.rename_columns({"count_all": "n_shared"})
+    shared = np.flatnonzero(is_shared[numbers])
+    counted = _summed(first[numbers[shared]], keys[shared], np.ones_like(shared))
+    groups, keys, counts = (counted[name].to_numpy() for name in ("group", "key", "n_shared"))
+    return pa.table(_packed(keys % n_tallies, groups, keys, counts), ["tally", "groups", "keys", "counts"])
+
+
+def _rare_shares(postings: DataFrame, n_tallies: int) -> DataFrame:
+    """``(group, key, n_shared)``. A text has a count in most shards, so these travel packed as well."""
+    schema = "tally bigint, groups array<bigint>, keys array<bigint>, counts array<bigint>"
+    counts = postings.groupBy("shard").applyInArrow(lambda shard: _shared_postings(shard, n_tallies), schema)
+    return counts.groupBy("tally").applyInArrow(
+        lambda tally: _summed(*_unpacked(tally, "groups", "keys", "counts")),
+        "group bigint, key bigint, n_shared bigint",
+    )
 
 
 def _needed_memberships(described: DataFrame, rare: DataFrame) -> DataFrame:
@@ -161,7 +186,7 @@ def group_members(texts: DataFrame, described: DataFrame, order: Broadcast, simi
         lambda rows: _postings(rows, order.value, similarity, n_shards),
         _POSTING_BYTES,
     )
-    rare = postings.groupBy("shard").applyInArrow(_shared_postings, "group bigint, key bigint, n_shared bigint")
+    rare = _rare_shares(postings, n_shards // _SHARDS_PER_TALLY + 1)
     members = checkpoint(_needed_memberships(described, rare))
     n_blocks = similarity.n_blocks(F.lit(True)).alias("n_blocks")
     groups = members.groupBy("group").agg(n_blocks, F.count("*").alias("n_texts"))
