@@ -1,7 +1,7 @@
 """Byte-level BPE: texts to token ids and back, with the ``tokenizers`` library on Arrow batches.
 
-Ids travel as one binary value per text, in little-endian unsigned 32-bit integers. Data loaders
-read that form directly, and Spark moves it much faster than an array.
+Ids travel as one binary value per text, by default in little-endian unsigned 32-bit integers. Data
+loaders read that form directly, and Spark moves it much faster than an array.
 """
 
 from __future__ import annotations
@@ -18,14 +18,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from routegraph.llm.ragged import bounds_of, from_binaries, to_binaries, to_lists
 from routegraph.llm.tasks import add_columns, release_memory, share, slices, stream_columns
 
-ID_TYPE = "<u4"
+ID_TYPE, SHORT_ID_TYPE = "<u4", "<u2"
 # The tokenizer sees each different piece of this much text only once. A worker also remembers the
 # first pieces that it met, up to the second size; the frequent ones are sure to be among them.
 BATCH_BYTES = 32 << 20
@@ -204,23 +204,30 @@ class ByteBpe:
         return to_lists(pa.record_batch(fields).to_struct_array(), bounds)
 
 
-def _with_token_count(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("n_tokens", F.expr("octet_length(ids) div 4"))
+def token_count(id_type: str = ID_TYPE) -> Column:
+    """The number of a row's packed ``ids``."""
+    return F.expr(f"octet_length(ids) div {np.dtype(id_type).itemsize}")
 
 
 def _with_decoded_text(rows: DataFrame) -> DataFrame:
     return rows.withColumn("decoded_text", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
 
 
-def encode_texts(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
-    """Add ``ids``, the packed ids of ``text``, and their number ``n_tokens``.
+def encode_texts(docs: DataFrame, vocabulary: ByteBpe, id_type: str = ID_TYPE) -> DataFrame:
+    """Add ``ids``, the ids of ``text`` packed as ``id_type``, and their number ``n_tokens``.
 
     Every row is encoded on its own and whole, repeated or not, and a null or empty text has no ids.
     Columns of these names are replaced, and an empty table stays empty.
     """
+    if len(vocabulary.tokens) > np.iinfo(id_type).max + 1:
+        raise ValueError(f"{len(vocabulary.tokens)} ids do not fit the type {id_type}")
     shared = share(docs.sparkSession, vocabulary)
-    encoded = stream_columns(docs, "ids binary", lambda texts: ([ids] for ids in shared.value.encode(texts)))
-    return _with_token_count(encoded)
+
+    def encode(texts: pa.Array) -> Iterator[list[pa.Array]]:
+        for ids, bounds in (from_binaries(run, ID_TYPE) for run in shared.value.encode(texts)):
+            yield [to_binaries(ids.astype(id_type, copy=False), bounds)]
+
+    return stream_columns(docs, "ids binary", encode).withColumn("n_tokens", token_count(id_type))
 
 
 def decode_ids(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
@@ -243,7 +250,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
         return ([ids, shared.value.decode(ids)] for ids in shared.value.encode(texts))
 
     coded = stream_columns(docs, "ids binary, decoded_bytes binary", round_trip)
-    return _with_decoded_text(_with_token_count(coded))
+    return _with_decoded_text(coded.withColumn("n_tokens", token_count()))
 
 
 def list_tokens(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:

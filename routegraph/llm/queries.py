@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routegraph.llm.bpe import ByteBpe, encode_and_decode, encode_texts
+from routegraph.llm.bpe import SHORT_ID_TYPE, ByteBpe, encode_and_decode, encode_texts
 from routegraph.llm.decontamination import mark_contamination
 from routegraph.llm.jaccard import near_duplicate_components
 from routegraph.llm.language_model import score_documents, train_language_model
@@ -106,6 +106,7 @@ def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all token ids Huffman-coded; per document, its place and checksum as read back."""
     vocabulary = ByteBpe.from_json(tokenizer_file("byte_bpe_50k.json"))
     path = output_folder(spark, "tokens")
-    write_token_files(encode_texts(table(spark, sf_dir, "documents"), vocabulary), path, END_ID)
+    encoded = encode_texts(table(spark, sf_dir, "documents").select("doc_id", "text"), vocabulary, SHORT_ID_TYPE)
+    write_token_files(encoded, path, END_ID, SHORT_ID_TYPE)
     stored = read_token_files(spark, path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

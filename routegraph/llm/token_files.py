@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from routegraph.llm.bpe import ID_TYPE
+from routegraph.llm.bpe import ID_TYPE, token_count
 from routegraph.llm.huffman import CanonicalCode, limited_code_lengths
 from routegraph.llm.ragged import bounds_of, from_binaries, to_binaries
 from routegraph.llm.tasks import add_columns, share, slices
@@ -53,11 +53,11 @@ _BLOCKS = pa.schema(
 )
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_ids(batches: Iterator[pa.RecordBatch], id_type: str) -> Iterator[pa.RecordBatch]:
     totals = np.zeros(0, np.int64)
     for batch in batches:
         for part in slices(batch["ids"]):
-            counts = np.bincount(from_binaries(batch["ids"][part], ID_TYPE)[0], minlength=len(totals))
+            counts = np.bincount(from_binaries(batch["ids"][part], id_type)[0], minlength=len(totals))
             counts[: len(totals)] += totals
             totals = counts
     yield pa.record_batch({"id": np.flatnonzero(totals), "n": totals[totals > 0]})
@@ -87,11 +87,12 @@ def write_token_files(
     encoded: DataFrame,
     path: str,
     end_id: int,
+    id_type: str = ID_TYPE,
     code_bits: int = CODE_BITS,
     block_bytes: int = BLOCK_BYTES,
     stride: int = CHECKPOINT_TOKENS,
 ) -> None:
-    """Write ``(doc_id, ids)``, as made by ``encode_texts``, with ``end_id`` after each document.
+    """Write ``(doc_id, ids)``, packed as ``id_type`` by ``encode_texts``, with ``end_id`` after each document.
 
     The code comes from the counts of all ids, and none of its words exceeds ``code_bits``. A block
     has about ``block_bytes``, or more for a longer document. ``path`` must not exist.
@@ -102,12 +103,12 @@ def write_token_files(
     """
     spark = encoded.sparkSession
     refuse_existing(spark, path)
-    ids = F.concat(F.coalesce("ids", F.lit(b"")), F.lit(end_id.to_bytes(4, "little")))
+    ids = F.concat(F.coalesce("ids", F.lit(b"")), F.lit(np.array(end_id, id_type).tobytes()))
     ended = encoded.select(F.col("doc_id").cast("long"), ids.alias("ids"))
-    ended = spill(ended.withColumns({"tie": F.crc32("ids"), "n_tokens": F.expr("octet_length(ids) div 4")}))
+    ended = spill(ended.withColumns({"tie": F.crc32("ids"), "n_tokens": token_count(id_type)}))
 
-    counts = ended.select("ids").mapInArrow(_count_ids, "id bigint, n bigint").groupBy("id").sum("n")
-    lengths = limited_code_lengths(_by_id(counts), code_bits)
+    counts = ended.select("ids").mapInArrow(lambda batches: _count_ids(batches, id_type), "id bigint, n bigint")
+    lengths = limited_code_lengths(_by_id(counts.groupBy("id").sum("n")), code_bits)
     code_table = pa.table({"id": np.flatnonzero(lengths), "bits": lengths[lengths > 0].astype(np.int32)})
     spark.createDataFrame(code_table).coalesce(1).write.parquet(f"{path}/code")
 
@@ -115,7 +116,7 @@ def write_token_files(
     coded = add_columns(
         ended,
         "payload binary, checkpoints array<bigint>",
-        lambda packed: code.value.encode(*from_binaries(packed, ID_TYPE), stride),
+        lambda packed: code.value.encode(*from_binaries(packed, id_type), stride),
         "ids",
     )
     # The arrival number lets any number of equal rows spread over parts; saving it fixes it for retries.
@@ -130,7 +131,7 @@ def write_token_files(
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``(doc_id, start, n_tokens, ids)`` for each stored document, its end id included.
 
-    ``start`` is the number of ids before the document. A damaged block fails the job.
+    The ids are packed in 32 bits, and ``start`` counts those before the document. A damaged block fails the job.
     """
     lengths = _by_id(spark.read.schema(_CODE).parquet(f"{path}/code"))
     blocks = spark.read.schema(from_arrow_schema(_BLOCKS)).parquet(f"{path}/blocks")
