@@ -187,7 +187,7 @@ def group_members(texts: DataFrame, described: DataFrame, order: Broadcast, simi
         _POSTING_BYTES,
     )
     rare = _rare_shares(postings, n_shards // _SHARDS_PER_TALLY + 1)
-    members = checkpoint(_needed_memberships(described, rare))
+    members = checkpoint(_needed_memberships(described, rare), free_shuffles=True)
     n_blocks = similarity.n_blocks(F.lit(True)).alias("n_blocks")
     groups = members.groupBy("group").agg(n_blocks, F.count("*").alias("n_texts"))
     found = checkpoint(skew_join(members, groups.where("n_texts > 1").drop("n_texts"), "group"))
