@@ -79,3 +79,15 @@ def least_sums(edges, sources) -> dict[str, float]:
             if src in sums and sums[src] + weight < sums.get(dst, inf):
                 sums[dst] = sums[src] + weight if turn < n_nodes else -inf
     return sums
+
+
+def has_negative_cycle(weights) -> bool:
+    """Whether sums of walks over ``least_weights`` still fall after as many passes as there are nodes."""
+    sums = {node: 0 for link in weights for node in link}
+    for _ in range(len(sums) + 1):
+        earlier = dict(sums)
+        for (src, dst), weight in weights.items():
+            sums[dst] = min(sums[dst], sums[src] + weight)
+        if sums == earlier:
+            return False
+    return True
