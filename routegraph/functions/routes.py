@@ -71,6 +71,16 @@ def first_stop(path: Column) -> Column:
     return F.get(path, 0)
 
 
+def after_first_stop(path: Column) -> Column:
+    """All nodes of ``path`` but the first."""
+    return F.slice(path, 2, leg_count(path))
+
+
+def without_pauses(path: Column) -> Column:
+    """``path`` with each run of equal nodes merged into one."""
+    return F.filter(path, lambda node, position: ~node.eqNullSafe(F.get(path, position - 1)))
+
+
 def last_stop(path: Column) -> Column:
     """The last node of ``path``, or null if there is none."""
     return F.try_element_at(path, F.lit(-1))
