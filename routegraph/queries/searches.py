@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routegraph.functions.routes import path_text
+from routegraph.jobs.cleanups import store_without_negative_cycles
 from routegraph.jobs.reweighting import store_reweighted
 from routegraph.operators import negative_cycles, routes, search, variants
 from routegraph.operators.edges import undirected_edges
@@ -112,6 +113,12 @@ def negative_cycle_reach(spark: SparkSession, sf_dir: str) -> DataFrame:
     return negative_cycles.negative_cycle_reach(signed_network(spark, sf_dir), EXCHANGE)
 
 
+def negative_cycle_cleanup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the network with rebates free of negative cycles; returns the links set aside, with their cycles."""
+    folder = output_folder(spark, "searchable")
+    return store_without_negative_cycles(signed_network(spark, sf_dir), f"{folder}/edges", f"{folder}/quarantine")
+
+
 def nonnegative_reweighting(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The network with rebates, stored with weights of at least 0 and the same cheapest routes."""
     folder = output_folder(spark, "reweighted")
