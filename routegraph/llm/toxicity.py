@@ -1,8 +1,10 @@
 """A toxicity classifier: logistic regression on hashed words, trained by FTRL-proximal.
 
 H. B. McMahan et al., "Ad Click Prediction: a View from the Trenches", 2013. Shards of the examples
-learn side by side, and their updates are averaged after each pass. The L1 penalty leaves few weights
-other than zero, so the model is broadcast and a corpus is scored without a shuffle.
+find and count their features side by side. The updates are sequential, as published: one task makes them
+for the bounded set of examples, with two numbers in memory per feature. Averaging the updates of shards
+would drown rare terms, and adding them up overshoots. The L1 penalty leaves few weights other than zero,
+so the model is broadcast and a corpus is scored without a shuffle.
 """
 
 from __future__ import annotations
@@ -10,20 +12,19 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log
+from tempfile import TemporaryFile
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from routegraph.llm.lookups import Lookup
-from routegraph.llm.ragged import owners
-from routegraph.llm.tasks import add_columns, release_memory, share, whole_text
+from routegraph.llm.ragged import bounds_of, from_binaries, owners, to_binaries
+from routegraph.llm.tasks import add_columns, map_slices, release_memory, share, whole_text
 from routegraph.llm.words import LETTERS_AND_DIGITS, Words, chain
-from routegraph.plans.scratch import discard, measured_checkpoint
+from routegraph.plans.scratch import checkpoint, discard, measured_checkpoint
 
 MAX_EXAMPLES = 30_000
 SHARD_BYTES = 3 << 20
@@ -34,7 +35,6 @@ STEM_BYTES = range(4, 9)
 THRESHOLD = 0.5
 
 _BIAS = 0
-_STATE = pa.schema({"feature": pa.int64(), "z": pa.float64(), "n": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -44,8 +44,7 @@ class Ftrl:
     Attributes:
         alpha, beta: a coordinate learns at ``alpha / (beta + sqrt(its squared gradients))``.
         l1, l2: the penalties on the weights.
-        passes: how often the shards' updates are averaged.
-        epochs: how often a shard goes through its examples in one pass.
+        epochs: how often the training goes through all examples.
         max_weights: bounds the broadcast, should ``l1`` be too weak to; the strongest weights stay.
     """
 
@@ -53,8 +52,7 @@ class Ftrl:
     beta: float = 1.0
     l1: float = 10.0
     l2: float = 0.0
-    passes: int = 3
-    epochs: int = 6
+    epochs: int = 18
     max_weights: int = 500_000
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -64,10 +62,13 @@ class Ftrl:
     def learn(self, z: np.ndarray, n: np.ndarray, present: np.ndarray, label: float, prior: float = 0) -> None:
         """Update the accumulators for one example, which has the coordinates ``present``."""
         old_z, old_n = z[present], n[present]
-        weights = self.weights(old_z, old_n)
+        (active,) = (np.abs(old_z) > self.l1).nonzero()
+        squares = old_n[active]
+        weights = self.weights(old_z[active], squares)
         gradient = _logistic(prior + weights.sum()) - label
-        n[present] = new_n = old_n + gradient**2
-        z[present] = old_z + gradient - weights * (np.sqrt(new_n) - np.sqrt(old_n)) / self.alpha
+        new_z = old_z + gradient
+        new_z[active] -= weights * (np.sqrt(squares + gradient**2) - np.sqrt(squares)) / self.alpha
+        z[present], n[present] = new_z, old_n + gradient**2
 
 
 def _logistic(margin: np.ndarray) -> np.ndarray:
@@ -96,53 +97,63 @@ def _distinct_pairs(texts: np.ndarray, coordinates: np.ndarray) -> tuple[np.ndar
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _coordinates(texts: pa.Array, state: Lookup) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The features that are worth a coordinate, and the coordinates of each text.
+def _held_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct features in order, and all pairs of a text and the number of a feature that it has."""
+    text, hashes = map(np.concatenate, zip(*_features(texts)))
+    distinct, numbers = np.unique(hashes, return_inverse=True)
+    return distinct, *_distinct_pairs(text, numbers)
 
-    A new feature of a single example could only help to learn that example by heart.
+
+def _admitted_features(sharded: DataFrame, n_buckets: int) -> np.ndarray:
+    """The bias and the features of at least two examples, in whichever shards these are, in order.
+
+    A feature of a single example could only help to learn that example by heart.
     """
-    features, holders, coordinates = [], [], []
-    for text, hashes in _features(texts):
-        numbers, distinct = pd.factorize(hashes.view(np.int64))
-        text, numbers = _distinct_pairs(text, numbers)
-        admitted = (np.bincount(numbers) > 1) | (state.rows_of(distinct) >= 0) | (distinct == _BIAS)
-        kept = admitted[numbers]
-        holders.append(text[kept].astype(np.int32))
-        coordinates.append((np.cumsum(admitted) - 1 + sum(map(len, features)))[numbers[kept]])
-        features.append(distinct[admitted])
-    holders, coordinates = _distinct_pairs(np.concatenate(holders), np.concatenate(coordinates))
-    return np.concatenate(features), np.split(coordinates, np.searchsorted(holders, np.arange(1, len(texts))))
-
-
-def _train_shard(examples: pa.Table, state: Lookup, ftrl: Ftrl, prior: float, seed: int) -> pa.Table:
-    """The changes that one shard makes to the accumulators of the features that matter."""
+    firsts = np.arange(n_buckets, dtype=np.uint64) * np.uint64((2**64 - 1) // n_buckets)
+
+    def deal(rows: pa.RecordBatch) -> list:
+        distinct, _, numbers = _held_features(rows["text"])
+        seen = np.repeat(distinct, np.minimum(np.bincount(numbers), 2))
+        bounds = np.append(np.searchsorted(seen, firsts), len(seen))
+        return [np.arange(n_buckets), to_binaries(seen, bounds)]
+
+    def repeated(bucket: pa.Table) -> pa.Table:
+        seen = np.sort(from_binaries(bucket["features"].combine_chunks(), "u8")[0])
+        return pa.table({"features": [np.unique(seen[1:][seen[1:] == seen[:-1]]).tobytes()]})
+
+    dealt = map_slices(sharded.select("text"), "bucket bigint, features binary", deal)
+    saved = checkpoint(dealt.groupBy("bucket").applyInArrow(repeated, "features binary"), free_shuffles=True)
+    features, _ = from_binaries(saved.toArrow()["features"].combine_chunks(), "u8")
+    discard(saved)
+    return np.sort(np.append(features[features != _BIAS], np.uint64(_BIAS)))
+
+
+def _coordinates(texts: pa.Array, features: np.ndarray) -> pa.Array:
+    """For each text, the packed positions in ``features`` of those that it has."""
+    distinct, text, numbers = _held_features(texts)
+    positions = np.searchsorted(features, distinct).astype(np.uint32)
+    kept = (features.take(positions, mode="clip") == distinct)[numbers]
+    return to_binaries(positions[numbers[kept]], np.searchsorted(text[kept], np.arange(len(texts) + 1)))
+
+
+def _learn(batches: Iterator[pa.RecordBatch], n_features: int, ftrl: Ftrl, prior: float) -> Iterator[pa.RecordBatch]:
+    """``(coordinate, weight)`` from examples ``(toxic, present)``, which wait on disk between epochs."""
     release_memory()
-    examples = examples.sort_by([("text", "ascending"), ("toxic", "ascending")])
-    features, present = _coordinates(examples["text"].combine_chunks(), state)
-    known = state.rows_of(features)
-    z, n, labels = state["z"][known], state["n"][known], examples["toxic"].to_numpy()
-    shuffler = np.random.default_rng(seed)
-    for _ in range(ftrl.epochs):
-        for example in shuffler.permutation(len(examples)):
-            ftrl.learn(z, n, present[example], labels[example], prior)
-    changes = pa.table([features, z - state["z"][known], n - state["n"][known]], _STATE)
-    return changes.filter((np.abs(z) > ftrl.l1) | (known >= 0))
-
-
-def _train_pass(
-    examples: DataFrame, n_shards: int, state: pa.Table, ftrl: Ftrl, prior: float, seed: int
-) -> pa.Table:
-    spark = examples.sparkSession
-    shared = share(spark, Lookup(state))
-    changes = examples.groupBy("shard").applyInArrow(
-        lambda shard: _train_shard(shard, shared.value, ftrl, prior, seed), from_arrow_schema(_STATE)
-    )
-    terms = changes.select("feature", *((F.col(name) / n_shards).alias(name) for name in "zn"))
-    # Decimal sums do not depend on the order in which the shards report.
-    totals = (F.sum(F.col(name).cast("decimal(28, 12)")).cast("double").alias(name) for name in "zn")
-    mixed = terms.unionByName(spark.createDataFrame(state)).groupBy("feature").agg(*totals)
-    strongest = mixed.where(F.abs("z") > ftrl.l1).orderBy(F.abs("z").desc(), "feature")
-    return strongest.limit(ftrl.max_weights).toArrow()
+    # A feature's two accumulators lie side by side, so that one access to memory fetches both.
+    (z, n), labels, sizes = np.zeros((n_features, 2)).T, [], []
+    with TemporaryFile() as spool:
+        for batch in batches:
+            labels += batch["toxic"].to_pylist()
+            sizes += [spool.write(present.as_py()) for present in batch["present"]]
+        starts, shuffler = bounds_of(sizes).tolist(), np.random.default_rng(0)
+        for _ in range(ftrl.epochs):
+            for example in shuffler.permutation(len(labels)).tolist():
+                spool.seek(starts[example])
+                present = np.frombuffer(spool.read(sizes[example]), np.uint32).astype(np.intp)
+                ftrl.learn(z, n, present, labels[example], prior)
+    active = np.flatnonzero(np.abs(z) > ftrl.l1)
+    strongest = active[np.argsort(-np.abs(z[active]), kind="stable")[: ftrl.max_weights]]
+    yield pa.record_batch({"coordinate": strongest, "weight": ftrl.weights(z[strongest], n[strongest])})
 
 
 def train_toxicity(
@@ -166,12 +177,18 @@ def train_toxicity(
     )
     n_shards, n_toxic = (measured["bytes"] or 0) // SHARD_BYTES + 1, measured["toxic"] or 0
     prior = log((n_toxic + 1) / (measured["all"] - n_toxic + 2))
-    shard = F.pmod(F.hash("doc_id", "text"), F.lit(n_shards))
-    sharded, state = examples.withColumn("shard", shard).repartition(n_shards, "shard"), _STATE.empty_table()
-    for seed in range(ftrl.passes):
-        state = _train_pass(sharded, n_shards, state, ftrl, prior, seed)
-    discard(examples)
-    weights = dict(zip(state["feature"].to_pylist(), ftrl.weights(state["z"].to_numpy(), state["n"].to_numpy())))
+    sharded = examples.withColumn("lot", F.xxhash64("doc_id", "text")).repartition(n_shards, "lot")
+    features = _admitted_features(sharded, n_shards)
+    shared, n_features = share(docs.sparkSession, features), len(features)
+    coded = add_columns(sharded, "present binary", lambda texts: [_coordinates(texts, shared.value)], "text")
+    ordered = coded.drop("text").repartition(1).sortWithinPartitions("lot", "doc_id").select("toxic", "present")
+    learned = ordered.mapInArrow(lambda rows: _learn(rows, n_features, ftrl, prior), "coordinate bigint, weight double")
+    saved = checkpoint(learned, free_shuffles=True)
+    coordinates, values = saved.toArrow().columns
+    for table in (examples, saved):
+        discard(table)
+    shared.destroy()
+    weights = dict(zip(features[coordinates.to_numpy()].view(np.int64).tolist(), values.to_pylist()))
     weights[_BIAS] = weights.get(_BIAS, 0.0) + prior
     return pa.table({"feature": list(weights), "weight": list(weights.values())})
 

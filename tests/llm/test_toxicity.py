@@ -79,3 +79,24 @@ def test_without_examples_nothing_is_toxic(spark):
     docs = docs_frame(spark, [(1, "blockhead")])
     assert drop_toxic(docs, train_toxicity(docs, frame(spark, [(2, 1)], LABEL_SCHEMA))).count() == 1
     assert drop_toxic(docs, train_toxicity(docs, frame(spark, [(1, 0)], LABEL_SCHEMA))).count() == 1
+
+
+def _bilingual(draw, number):
+    """One text in fifty is of a rare language, with words and an insult of its own."""
+    stem, toxic = "r" if number % 50 == 0 else "w", draw.random() < 0.3
+    insult = "dussel" if stem == "r" else "blockhead"
+    return f"{prose(draw, 10, stem=stem)} {insult if toxic else ''} {prose(draw, 10, stem=stem)}", int(toxic)
+
+
+def test_a_rare_language_is_learned_however_many_shards_there_are(spark, monkeypatch):
+    draw = random.Random(3)
+    texts, toxic = zip(*(_bilingual(draw, number) for number in range(2000)))
+    docs, labels = docs_frame(spark, list(enumerate(texts))), frame(spark, list(enumerate(toxic)), LABEL_SCHEMA)
+    of_one_shard = train_toxicity(docs, labels)
+    monkeypatch.setattr(toxicity, "SHARD_BYTES", sum(map(len, texts)) // 16)
+    model = train_toxicity(docs, labels)
+
+    unseen = [_bilingual(draw, 0) for _ in range(200)]
+    kept = drop_toxic(docs_frame(spark, [(number, text) for number, (text, _) in enumerate(unseen)]), model)
+    assert {row.doc_id for row in kept.collect()} == {number for number, (_, bad) in enumerate(unseen) if not bad}
+    assert model.equals(of_one_shard)
