@@ -47,13 +47,14 @@ def _piece_ends(rolling: np.ndarray, block_size: int) -> np.ndarray:
 
 
 def _signature(data: bytes, ends: np.ndarray, block_size: int) -> str:
-    """One letter per piece; the last piece takes all that is left."""
-    edges = [0, *ends[: MAX_PIECES - 1].tolist(), len(data)]
-    return "".join([_LETTERS[crc32(data[a:b], block_size) & 63] for a, b in pairwise(edges) if a < b])
+    """One letter per piece, with long runs of a letter shortened as they are for a comparison."""
+    edges = [0, *ends.tolist(), len(data)]
+    letters = "".join([_LETTERS[crc32(data[a:b], block_size) & 63] for a, b in pairwise(edges) if a < b])
+    return _LONG_RUNS.sub(r"\1\1\1", letters)
 
 
 def fingerprint(data: bytes) -> str:
-    """The fingerprint at the block size that the length suggests, or less if pieces are too few."""
+    """The fingerprint at the block size that the length suggests; less for too few pieces, more for too many."""
     rolling, size = _rolling_hashes(data), MIN_BLOCK_SIZE
     while size * MAX_PIECES < len(data):
         size *= 2
@@ -61,7 +62,11 @@ def fingerprint(data: bytes) -> str:
     while size > MIN_BLOCK_SIZE and len(fine) < MAX_PIECES // 2:
         size //= 2
         fine, coarse = _piece_ends(rolling, size), fine
-    return f"{size}:{_signature(data, fine, size)}:{_signature(data, coarse, 2 * size)}"
+    signatures = _signature(data, fine, size), _signature(data, coarse, 2 * size)
+    while max(map(len, signatures)) > MAX_PIECES:
+        size *= 2
+        signatures = signatures[1], _signature(data, _piece_ends(rolling, 2 * size), 2 * size)
+    return f"{size}:{':'.join(signatures)}"
 
 
 def edit_distance(left: str, right: str) -> int:

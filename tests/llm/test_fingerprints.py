@@ -40,6 +40,16 @@ def test_edits_anywhere_keep_a_text_alike_and_unrelated_texts_are_not(n_words):
     assert MAX_PIECES // 2 <= len(fingerprint(text.encode()).split(":")[1]) <= MAX_PIECES
 
 
+def test_a_repetitive_beginning_does_not_hide_the_body():
+    # The repeated lines are junk that is made up for the test.
+    for seed in range(100):
+        draw = random.Random(seed)
+        junk, other_junk = (f"{prose(draw, 3, 10**6)}\n" * 100 for _ in range(2))
+        body, other_body = (prose(draw, 900, 10**6) for _ in range(2))
+        with_same_body = _likeness(junk + body, other_junk + body)
+        assert with_same_body > 0.6 and with_same_body > _likeness(junk + body, junk + other_body), seed
+
+
 def test_signatures_are_compared_at_a_block_size_that_both_have():
     assert likeness("12:ABCDEFGH:wxyz", "24:wxyzzzzzz:Q") == pytest.approx(0.8)
     assert likeness("12:ABCDEFGH:wxyz", "24:ABCDEFGH:wxyz") == 0
