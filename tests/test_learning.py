@@ -1,12 +1,14 @@
 """Learned models against exact solutions and held-out data."""
 
 import random
+from functools import partial
 from statistics import median
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from routegraph.learning import embedding as embeddings
 from routegraph.learning.calibration import calibrate_weights
 from routegraph.learning.embedding import estimate_distance, learn_embedding
 from routegraph.learning.travel_times import TravelTimeModel, error_report, fit_travel_times
@@ -155,3 +157,21 @@ def test_every_suggested_node_competes_to_be_a_landmark(spark):
     suggested = nodes_frame(spark, [*(f"dead end {number}" for number in range(29)), "zebra"])
     edges += [(node, f"dead end {number}", 1) for number in range(29) for node in east[:3]]
     assert learn_embedding(edges_frame(spark, edges), suggested, dimensions=1, n_busy=0).landmarks == ["zebra"]
+
+
+def test_every_node_begins_near_and_far_training_pairs(spark, monkeypatch):
+    nodes, origins = [f"n{number}" for number in range(40)], {}
+    edges = [edge for node in nodes[1:] for edge in ((nodes[0], node, 2), (node, nodes[0], 3))]
+    distances = brute_force.all_distances(edges)
+
+    def record(make_pairs, *arguments):
+        pairs = make_pairs(*arguments)
+        rows = pairs.collect()
+        assert all(distance == distances[src][dst] for src, dst, distance in rows)
+        origins[make_pairs.__name__] = {row.src for row in rows}
+        return pairs
+
+    for name in ("_near_pairs", "_far_pairs"):
+        monkeypatch.setattr(embeddings, name, partial(record, getattr(embeddings, name)))
+    learn_embedding(edges_frame(spark, edges), nodes_frame(spark, []), dimensions=1)
+    assert origins == {"_near_pairs": set(nodes), "_far_pairs": set(nodes)}
