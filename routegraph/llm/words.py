@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from routegraph.llm.ragged import bounds_of, from_binaries, ranges, to_binaries
+from routegraph.llm.ragged import bounds_of, from_binaries, ranges, to_binaries, to_lists
 
 # Alphabets: 1 for each byte that belongs to a word. Both include all of Unicode beyond ASCII.
 NOT_WHITESPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
@@ -70,6 +70,10 @@ class Words:
             return pa.array([], pa.large_binary())
         return to_binaries(self.data, self.edges).take(2 * numbers)
 
+    def joined(self, numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """One string for each list of word numbers, with single spaces between the words."""
+        return pc.binary_join(to_lists(self.spelling(numbers).cast(pa.binary()), bounds), b" ").view(pa.string())
+
     def stems(self, n_bytes: int) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of the words of over ``n_bytes`` bytes, at most 8, and hashes of that beginning."""
         longer = np.flatnonzero(self.edges[1::2] - self.edges[::2] > n_bytes)
