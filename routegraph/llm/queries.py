@@ -13,6 +13,8 @@ from routegraph.llm.decontamination import mark_contamination
 from routegraph.llm.jaccard import near_duplicate_components
 from routegraph.llm.language_model import score_documents, train_language_model
 from routegraph.llm.quality import assess_quality
+from routegraph.llm.retrieval import rank_documents
+from routegraph.llm.simhash import add_simhash, fingerprint_components
 from routegraph.llm.token_files import read_token_files, write_token_files
 from routegraph.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
 from routegraph.plans.scratch import output_folder
@@ -110,3 +112,14 @@ def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     write_token_files(encoded, path, END_ID, SHORT_ID_TYPE)
     stored = read_token_files(spark, path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def simhash_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its SimHash of four-word shingles and its component under links of at most four bits."""
+    components = fingerprint_components(add_simhash(table(spark, sf_dir, "documents")))
+    return components.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def best_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per benchmark item, the ten documents with the highest BM25 scores."""
+    return rank_documents(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))

@@ -58,3 +58,29 @@ SELECT doc_id, n_shingles, min(other) AS component_id, count(*) AS component_siz
 FROM sizes JOIN reach USING (doc_id)
 GROUP BY doc_id, n_shingles
 """
+
+BEST_MATCHES = f"""
+WITH postings AS (
+    SELECT doc_id, term, count(*) AS tf
+    FROM (SELECT doc_id, unnest({_ALPHANUMERIC_WORDS}) AS term FROM documents)
+    GROUP BY doc_id, term
+),
+lengths AS (SELECT doc_id, sum(tf) AS n FROM postings GROUP BY doc_id),
+totals AS (SELECT count(*) AS n_docs, sum(n) AS n_terms FROM lengths),
+norms AS (SELECT doc_id, 25 + (75 * n * n_docs) // n_terms AS m FROM lengths, totals),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings, totals
+    GROUP BY term, n_docs
+),
+asked AS (SELECT item_id, unnest({_ALPHANUMERIC_WORDS}) AS term FROM benchmark),
+scores AS (
+    SELECT item_id, doc_id, sum(w * ((1000000000 * tf) // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM asked JOIN weights USING (term) JOIN postings USING (term) JOIN norms USING (doc_id)
+    GROUP BY item_id, doc_id
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INTEGER AS rank, doc_id, score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 10
+"""

@@ -16,6 +16,7 @@ from routegraph.llm import queries, queries_sql
 from routegraph.plans.scratch import spill
 from routegraph.queries.tables import table
 from tests.llm.corpora import AWKWARD_TEXTS, CLASHING_NAMES, docs_frame, edited, prose
+from tests.llm.test_simhash import plain_components, plain_simhash
 from tests.sql_comparison import assert_same_as_sql
 from tests.support import frame, in_any_order
 
@@ -27,6 +28,8 @@ QUERIES = (
     queries.benchmark_overlap,
     queries.token_round_trip,
     queries.stored_tokens,
+    queries.simhash_duplicates,
+    queries.best_matches,
 )
 
 
@@ -45,15 +48,22 @@ def labelled(results, medium_tables):
     """A query's result beside the documents and their labels, in the order of the ids."""
     docs, labels = (pd.read_parquet(f"{medium_tables}/{name}.parquet") for name in ("documents", "labels"))
     known = docs[["doc_id", "text"]].merge(labels, "left").sort_values("doc_id")
-    assert all(result.num_rows == len(docs) for result in results.values())
+    assert all(results[query].num_rows == len(docs) for query in QUERIES if query is not queries.best_matches)
     return lambda query: known.merge(results[query].to_pandas(), validate="1:1")
 
 
-@pytest.mark.parametrize("query", [queries.benchmark_overlap, queries.near_duplicates])
+@pytest.mark.parametrize("query", [queries.benchmark_overlap, queries.near_duplicates, queries.best_matches])
 def test_exact_queries_equal_their_sql(results, medium_tables, query):
     assert_same_as_sql(results[query], getattr(queries_sql, query.__name__.upper()), medium_tables)
 
 
+def test_simhash_components_are_those_of_all_pairs(labelled):
+    found = labelled(queries.simhash_duplicates)
+    fingerprints = list(map(plain_simhash, found.text))
+    assert list(found.fingerprint) == [f"{fingerprint % 2**64:016x}" for fingerprint in fingerprints]
+    assert list(found.component_id) == [row[2] for row in plain_components(list(zip(found.doc_id, fingerprints)))]
+
+
 def test_the_recurrent_model_beats_the_unigram_model_on_held_out_documents(labelled):
     scored = labelled(queries.document_likelihoods)
     assert list(scored.held_out) == [crc32(str(doc_id).encode()) % 10 == 0 for doc_id in scored.doc_id]
