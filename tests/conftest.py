@@ -50,6 +50,12 @@ def medium_tables() -> str:
     return _tables("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    """The folder with the most rows, for measuring a model's accuracy."""
+    return _tables("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_edges(spark):
     """``sample_graphs.ODD`` as a DataFrame."""
