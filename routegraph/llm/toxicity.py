@@ -1,18 +1,12 @@
-"""A toxicity classifier: logistic regression on hashed words, trained by FTRL-proximal.
+"""A toxicity classifier: logistic regression on hashed words, stems, word pairs and skip-grams.
 
-H. B. McMahan et al., "Ad Click Prediction: a View from the Trenches", 2013. Shards of the examples
-find and count their features side by side. The updates are sequential, as published: one task makes them
-for the bounded set of examples, with two numbers in memory per feature. Averaging the updates of shards
-would drown rare terms, and adding them up overshoots. The L1 penalty leaves few weights other than zero,
-so the model is broadcast and a corpus is scored without a shuffle.
+Training is spread over shards of the features (``ftrl``). The L1 penalty leaves few weights other than
+zero, so the model is broadcast and a corpus is scored without a shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from math import log
-from tempfile import TemporaryFile
 
 import numpy as np
 import pyarrow as pa
@@ -20,66 +14,32 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routegraph.llm.ftrl import BIAS, EXAMPLE_BITS, FEATURE_BITS, POSTING_FIELDS, Ftrl, deal_postings, fit, logistic
 from routegraph.llm.lookups import Lookup
-from routegraph.llm.ragged import bounds_of, from_binaries, owners, to_binaries
-from routegraph.llm.tasks import add_columns, map_slices, release_memory, share, whole_text
+from routegraph.llm.ragged import owners
+from routegraph.llm.tasks import add_columns, map_slices, share, whole_text
 from routegraph.llm.words import LETTERS_AND_DIGITS, Words, chain
-from routegraph.plans.scratch import checkpoint, discard, measured_checkpoint
+from routegraph.plans.scratch import discard, spill
 
 MAX_EXAMPLES = 30_000
-SHARD_BYTES = 3 << 20
-# A pair of words is a feature if at most this many words stand between them.
+# There is one shard of features for so many bytes of the examples' texts.
+SHARD_BYTES = 2 << 20
+# A pair of words is a term if at most this many words stand between them.
 MAX_SKIP = 2
-# Beginnings of longer words are features too, so that a stem's rare forms profit from each other.
+# Beginnings of longer words are terms too, so that a stem's rare forms profit from each other.
 STEM_BYTES = range(4, 9)
+# A term gives one feature for each of these counts that it reaches in a text, which tells a tirade from a mention.
+COUNT_LEVELS = (1, 2, 4)
 THRESHOLD = 0.5
 
-_BIAS = 0
+_LEVEL_BITS = 2
 
 
-@dataclass(frozen=True)
-class Ftrl:
-    """Settings of the training.
-
-    Attributes:
-        alpha, beta: a coordinate learns at ``alpha / (beta + sqrt(its squared gradients))``.
-        l1, l2: the penalties on the weights.
-        epochs: how often the training goes through all examples.
-        max_weights: bounds the broadcast, should ``l1`` be too weak to; the strongest weights stay.
-    """
-
-    alpha: float = 0.25
-    beta: float = 1.0
-    l1: float = 10.0
-    l2: float = 0.0
-    epochs: int = 18
-    max_weights: int = 500_000
-
-    def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """The weights that follow from the accumulators; exactly 0 while ``|z| <= l1``."""
-        return (np.clip(z, -self.l1, self.l1) - z) / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
-
-    def learn(self, z: np.ndarray, n: np.ndarray, present: np.ndarray, label: float, prior: float = 0) -> None:
-        """Update the accumulators for one example, which has the coordinates ``present``."""
-        old_z, old_n = z[present], n[present]
-        (active,) = (np.abs(old_z) > self.l1).nonzero()
-        squares = old_n[active]
-        weights = self.weights(old_z[active], squares)
-        gradient = _logistic(prior + weights.sum()) - label
-        new_z = old_z + gradient
-        new_z[active] -= weights * (np.sqrt(squares + gradient**2) - np.sqrt(squares)) / self.alpha
-        z[present], n[present] = new_z, old_n + gradient**2
-
-
-def _logistic(margin: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * margin)
-
-
-def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of feature, the text and the 64-bit hash of every occurrence."""
+def _hashed_terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each kind of term, the text and the 64-bit hash of every occurrence."""
     words = Words.of(pc.utf8_lower(texts), LETTERS_AND_DIGITS, lower=False)
     hashes, text = words.hashes(), owners(words.bounds).astype(np.int32)
-    yield np.arange(len(texts), dtype=np.int32), np.full(len(texts), _BIAS, np.uint64)
+    yield np.arange(len(texts), dtype=np.int32), np.full(len(texts), BIAS, np.uint64)
     yield text, hashes
     for n_bytes in STEM_BYTES:
         longer, stems = words.stems(n_bytes)
@@ -90,116 +50,58 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield text[distance:][within], pairs[within]
 
 
-def _distinct_pairs(texts: np.ndarray, coordinates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A feature counts once per text, however often it occurs there."""
-    pairs = np.sort(texts.astype(np.int64) << 32 | coordinates)
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+def _features(texts: pa.Array, known: Lookup | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of a feature and a text that has it; of the ``known`` terms only, if these are given."""
+    occurrences = []
+    for text, hashes in _hashed_terms(texts):
+        terms = (hashes >> 64 - FEATURE_BITS + _LEVEL_BITS).view(np.int64)
+        wanted = slice(None) if known is None else np.flatnonzero(known.rows_of(terms) >= 0)
+        occurrences.append(terms[wanted] << EXAMPLE_BITS | text[wanted])
+    pairs, counts = np.unique(np.concatenate(occurrences), return_counts=True)
+    level, pair = np.nonzero(np.less_equal.outer(COUNT_LEVELS, counts))
+    return pairs[pair] >> EXAMPLE_BITS << _LEVEL_BITS | level, pairs[pair] & (1 << EXAMPLE_BITS) - 1
 
 
-def _held_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct features in order, and all pairs of a text and the number of a feature that it has."""
-    text, hashes = map(np.concatenate, zip(*_features(texts)))
-    distinct, numbers = np.unique(hashes, return_inverse=True)
-    return distinct, *_distinct_pairs(text, numbers)
+def _labelled_texts(docs: DataFrame, labels: DataFrame, max_ids: int) -> DataFrame:
+    """A spill ``(lot, toxic, text)``, where ``lot`` is a hash that tells the examples apart."""
+    rated = labels.select("doc_id", F.col("toxic").cast("double")).dropna()
+    rated = rated.groupBy("doc_id").agg(F.avg("toxic").alias("toxic"))
+    drawn = rated.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_ids)
+    labelled = docs.select("doc_id", whole_text()).join(F.broadcast(drawn), "doc_id")
+    return spill(labelled.select(F.xxhash64("doc_id", "text").alias("lot"), "toxic", "text"))
 
 
-def _admitted_features(sharded: DataFrame, n_buckets: int) -> np.ndarray:
-    """The bias and the features of at least two examples, in whichever shards these are, in order.
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, ftrl: Ftrl = Ftrl()
+) -> pa.Table:
+    """Learn ``(feature, weight)`` from ``docs (doc_id, text)`` and ``labels (doc_id, toxic)``.
 
-    A feature of a single example could only help to learn that example by heart.
+    The examples are at most ``max_examples`` whole labelled texts, drawn by hash; longer ones only make
+    more shards. Labels with a null are ignored, the labels of one id are averaged, and a repeated row is
+    one example. Other columns are ignored. Without examples the model calls nothing toxic.
     """
-    firsts = np.arange(n_buckets, dtype=np.uint64) * np.uint64((2**64 - 1) // n_buckets)
+    if max_examples > 1 << EXAMPLE_BITS:
+        raise ValueError(f"max_examples must be at most {1 << EXAMPLE_BITS}")
+    texts = _labelled_texts(docs, labels, max_examples)
+    listed = texts.select("lot", "toxic", F.octet_length("text")).distinct().orderBy("lot").limit(max_examples)
+    lots, toxic, sizes = (column.to_numpy() for column in listed.toArrow())
+    n_shards = int(sizes.sum()) // SHARD_BYTES + 1
 
     def deal(rows: pa.RecordBatch) -> list:
-        distinct, _, numbers = _held_features(rows["text"])
-        seen = np.repeat(distinct, np.minimum(np.bincount(numbers), 2))
-        bounds = np.append(np.searchsorted(seen, firsts), len(seen))
-        return [np.arange(n_buckets), to_binaries(seen, bounds)]
-
-    def repeated(bucket: pa.Table) -> pa.Table:
-        seen = np.sort(from_binaries(bucket["features"].combine_chunks(), "u8")[0])
-        return pa.table({"features": [np.unique(seen[1:][seen[1:] == seen[:-1]]).tobytes()]})
-
-    dealt = map_slices(sharded.select("text"), "bucket bigint, features binary", deal)
-    saved = checkpoint(dealt.groupBy("bucket").applyInArrow(repeated, "features binary"), free_shuffles=True)
-    features, _ = from_binaries(saved.toArrow()["features"].combine_chunks(), "u8")
-    discard(saved)
-    return np.sort(np.append(features[features != _BIAS], np.uint64(_BIAS)))
-
-
-def _coordinates(texts: pa.Array, features: np.ndarray) -> pa.Array:
-    """For each text, the packed positions in ``features`` of those that it has."""
-    distinct, text, numbers = _held_features(texts)
-    positions = np.searchsorted(features, distinct).astype(np.uint32)
-    kept = (features.take(positions, mode="clip") == distinct)[numbers]
-    return to_binaries(positions[numbers[kept]], np.searchsorted(text[kept], np.arange(len(texts) + 1)))
-
-
-def _learn(batches: Iterator[pa.RecordBatch], n_features: int, ftrl: Ftrl, prior: float) -> Iterator[pa.RecordBatch]:
-    """``(coordinate, weight)`` from examples ``(toxic, present)``, which wait on disk between epochs."""
-    release_memory()
-    # A feature's two accumulators lie side by side, so that one access to memory fetches both.
-    (z, n), labels, sizes = np.zeros((n_features, 2)).T, [], []
-    with TemporaryFile() as spool:
-        for batch in batches:
-            labels += batch["toxic"].to_pylist()
-            sizes += [spool.write(present.as_py()) for present in batch["present"]]
-        starts, shuffler = bounds_of(sizes).tolist(), np.random.default_rng(0)
-        for _ in range(ftrl.epochs):
-            for example in shuffler.permutation(len(labels)).tolist():
-                spool.seek(starts[example])
-                present = np.frombuffer(spool.read(sizes[example]), np.uint32).astype(np.intp)
-                ftrl.learn(z, n, present, labels[example], prior)
-    active = np.flatnonzero(np.abs(z) > ftrl.l1)
-    strongest = active[np.argsort(-np.abs(z[active]), kind="stable")[: ftrl.max_weights]]
-    yield pa.record_batch({"coordinate": strongest, "weight": ftrl.weights(z[strongest], n[strongest])})
+        rows = rows.filter(np.isin(rows["lot"], lots))
+        features, text = _features(rows["text"])
+        return deal_postings(features, np.searchsorted(lots, rows["lot"])[text], n_shards)
 
+    # Neighbouring examples share most bits of their numbers, which then take no room in the shuffle.
+    spread = texts.repartitionByRange(n_shards, "lot").dropDuplicates(["lot", "text"]).sortWithinPartitions("lot")
+    model = fit(map_slices(spread.drop("toxic"), POSTING_FIELDS, deal), n_shards, toxic, ftrl)
+    discard(texts)
+    return model
 
-def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, ftrl: Ftrl = Ftrl()
-) -> pa.Table:
-    """Learn ``(feature, weight)`` from ``docs (doc_id, text)`` and ``labels (doc_id, toxic)``.
 
-    The examples are the whole texts of at most ``max_examples`` labelled ids, drawn by hash. Labels
-    with a null are ignored, the labels of one id are averaged, and a repeated row is one example.
-    Learning starts from the share of toxic examples, which no penalty shrinks; without examples the
-    model calls nothing toxic.
-    """
-    rated = labels.select("doc_id", F.col("toxic").cast("double")).dropna()
-    rated = rated.groupBy("doc_id").agg(F.avg("toxic").alias("toxic"))
-    drawn = rated.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    examples, measured = measured_checkpoint(
-        docs.select("doc_id", whole_text()).join(F.broadcast(drawn), "doc_id").distinct(),
-        F.sum(F.octet_length("text")).alias("bytes"),
-        F.sum("toxic").alias("toxic"),
-        F.count("*").alias("all"),
-    )
-    n_shards, n_toxic = (measured["bytes"] or 0) // SHARD_BYTES + 1, measured["toxic"] or 0
-    prior = log((n_toxic + 1) / (measured["all"] - n_toxic + 2))
-    sharded = examples.withColumn("lot", F.xxhash64("doc_id", "text")).repartition(n_shards, "lot")
-    features = _admitted_features(sharded, n_shards)
-    shared, n_features = share(docs.sparkSession, features), len(features)
-    coded = add_columns(sharded, "present binary", lambda texts: [_coordinates(texts, shared.value)], "text")
-    ordered = coded.drop("text").repartition(1).sortWithinPartitions("lot", "doc_id").select("toxic", "present")
-    learned = ordered.mapInArrow(lambda rows: _learn(rows, n_features, ftrl, prior), "coordinate bigint, weight double")
-    saved = checkpoint(learned, free_shuffles=True)
-    coordinates, values = saved.toArrow().columns
-    for table in (examples, saved):
-        discard(table)
-    shared.destroy()
-    weights = dict(zip(features[coordinates.to_numpy()].view(np.int64).tolist(), values.to_pylist()))
-    weights[_BIAS] = weights.get(_BIAS, 0.0) + prior
-    return pa.table({"feature": list(weights), "weight": list(weights.values())})
-
-
-def _scores(texts: pa.Array, model: Lookup) -> np.ndarray:
-    found = []
-    for text, hashes in _features(texts):
-        rows = model.rows_of(hashes)
-        found.append((text[rows >= 0], rows[rows >= 0]))
-    text, rows = _distinct_pairs(*map(np.concatenate, zip(*found)))
-    return _logistic(np.bincount(text, model["weight"][rows], len(texts)))
+def _scores(texts: pa.Array, terms: Lookup, weights: Lookup) -> np.ndarray:
+    features, text = _features(texts, terms)
+    return logistic(np.bincount(text, weights["weight"][weights.rows_of(features)], len(texts)))
 
 
 def score_toxicity(docs: DataFrame, model: pa.Table) -> DataFrame:
@@ -208,11 +110,12 @@ def score_toxicity(docs: DataFrame, model: pa.Table) -> DataFrame:
     The score depends on the whole text and on nothing else, so repeated rows score alike. A null or
     empty text gets the model's bias alone, and an empty table stays empty.
     """
-    shared = share(docs.sparkSession, Lookup(model))
-    return add_columns(docs, "toxicity double", lambda texts: [_scores(texts, shared.value)], whole_text())
+    terms = pa.table({"term": np.unique(model["feature"].to_numpy() >> _LEVEL_BITS)})
+    shared = share(docs.sparkSession, (Lookup(terms), Lookup(model)))
+    return add_columns(docs, "toxicity double", lambda texts: [_scores(texts, *shared.value)], whole_text())
 
 
 def drop_toxic(docs: DataFrame, model: pa.Table, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose toxicity is below ``threshold``."""
+    """The rows of ``docs``, unchanged, whose toxicity is below ``threshold``; one that equals it goes."""
     scored = score_toxicity(docs.select("text", F.struct("*").alias("row")), model)
     return scored.where(F.col("toxicity") < threshold).select("row.*")

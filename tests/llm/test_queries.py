@@ -18,7 +18,7 @@ from routegraph.queries.tables import table
 from tests.llm.corpora import AWKWARD_TEXTS, CLASHING_NAMES, docs_frame, edited, prose
 from tests.llm.test_simhash import plain_components, plain_simhash
 from tests.sql_comparison import assert_same_as_sql
-from tests.support import frame, in_any_order
+from tests.support import frame, in_any_order, keyed
 
 QUERIES = (
     queries.near_duplicates,
@@ -78,6 +78,20 @@ def test_toxic_held_out_documents_score_above_clean_ones(labelled):
     assert clean.predicted.mean() < 0.05
 
 
+def test_nine_in_ten_toxic_held_out_documents_are_caught(spark, large_tables):
+    scored = queries.toxicity_scores(spark, large_tables).join(table(spark, large_tables, "labels"), "doc_id")
+    flagged = keyed(scored.where("held_out").groupBy("toxic").avg("predicted"))
+    assert flagged[1] >= 0.9 and flagged[0] < 0.01
+
+
+def test_held_out_labels_change_no_toxicity_score(spark, results, medium_tables, tmp_path):
+    flipped = F.when(queries.is_held_out(5), 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    table(spark, medium_tables, "labels").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    table(spark, medium_tables, "documents").select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    scores = queries.toxicity_scores(spark, str(tmp_path)).toArrow()
+    assert scores.sort_by("doc_id").equals(results[queries.toxicity_scores].sort_by("doc_id"))
+
+
 def test_good_documents_are_kept_and_most_junk_is_not(labelled):
     kept = labelled(queries.quality_verdicts).query("not trained_on").groupby("quality").keep.mean()
     assert kept[1] > 0.98 and kept[0] < 0.25

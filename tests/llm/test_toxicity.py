@@ -4,13 +4,17 @@ The insults in these texts are made-up placeholders.
 """
 
 import random
-from math import copysign, exp, sqrt
+import re
+from collections import Counter, defaultdict
+from dataclasses import replace
+from math import copysign, exp, log, sqrt
 
 import numpy as np
 import pytest
 
 from routegraph.llm import toxicity
-from routegraph.llm.toxicity import Ftrl, drop_toxic, score_toxicity, train_toxicity
+from routegraph.llm.ftrl import Ftrl, logistic
+from routegraph.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from tests.llm.corpora import AWKWARD_TEXTS, docs_frame, prose
 from tests.support import frame, in_any_order, keyed, physical_plan
 
@@ -23,7 +27,8 @@ def test_updates_follow_the_published_algorithm():
     for _ in range(200):
         present = draw.sample(range(6), 3)
         label = float(0 in present)
-        ftrl.learn(z, n, np.array(present), label)
+        is_present = np.isin(np.arange(6), present)
+        z, n = ftrl.update(z, n, (logistic(ftrl.weights(z, n) @ is_present) - label) * is_present)
 
         rates = {i: (ftrl.beta + sqrt(plain_n[i])) / ftrl.alpha + ftrl.l2 for i in present}
         shrunk = {i: plain_z[i] - copysign(ftrl.l1, plain_z[i]) for i in present if abs(plain_z[i]) > ftrl.l1}
@@ -100,3 +105,54 @@ def test_a_rare_language_is_learned_however_many_shards_there_are(spark, monkeyp
     kept = drop_toxic(docs_frame(spark, [(number, text) for number, (text, _) in enumerate(unseen)]), model)
     assert {row.doc_id for row in kept.collect()} == {number for number, (_, bad) in enumerate(unseen) if not bad}
     assert model.equals(of_one_shard)
+
+
+def _plain_features(text):
+    words = re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").lower().encode())
+    terms = Counter([(), *words, *((word[:n],) for word in words for n in range(4, 9) if len(word) > n)])
+    terms.update((*pair, gap) for gap in (1, 2, 3) for pair in zip(words, words[gap:]))
+    return {(term, least) for term, count in terms.items() for least in (1, 2, 4) if count >= least}
+
+
+def _plain_model(examples, ftrl):
+    """The whole training on unhashed features, with all examples in every step."""
+    features, labels = [_plain_features(text) for text, _ in examples], [toxic for _, toxic in examples]
+    seen, base_rate, bias = defaultdict(list), (sum(labels) + 1) / (len(labels) + 3), ((), 1)
+    for number, present in enumerate(features):
+        for feature in present:
+            seen[feature].append(number)
+    prior, values = log(base_rate / (1 - base_rate)), {}
+    for feature, numbers in seen.items():
+        n_toxic = sum(labels[number] for number in numbers)
+        value = abs(log((n_toxic + 10 * base_rate) / (len(numbers) - n_toxic + 10 * (1 - base_rate))) - prior)
+        if feature == bias or len(numbers) > 1 and value * abs(n_toxic - len(numbers) * base_rate) > 2:
+            values[feature] = 1 if feature == bias else value
+    ftrl, state, weights = replace(ftrl, l1=ftrl.l1 * sqrt(len(labels))), dict.fromkeys(values, (0, 0)), Counter()
+    for _ in range(ftrl.epochs):
+        errors = [logistic(prior + sum(weights[f] for f in present)) - y for present, y in zip(features, labels)]
+        for feature, value in values.items():
+            state[feature] = ftrl.update(*state[feature], value * sum(errors[number] for number in seen[feature]))
+            weights[feature] = value * ftrl.weights(*state[feature])
+    weights[bias] += prior
+    return weights
+
+
+def test_scores_are_those_of_a_plain_training_even_with_very_long_examples(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SHARD_BYTES", 100_000)
+    draw, ftrl = random.Random(4), Ftrl(epochs=5, batches=1)
+    examples = [(f"{text} {'Rüpel ' * draw.randrange(5) * bad}", bad) for text, bad in map(_example, [draw] * 300)]
+    examples += [(f"{prose(draw, 80_000, 10**6)} {'blockhead' * bad}", bad) for bad in (0, 1)] + [(None, 0)]
+    texts, toxic = zip(*examples)
+    docs, labels = docs_frame(spark, list(enumerate(texts))), frame(spark, list(enumerate(toxic)), LABEL_SCHEMA)
+    model, weights = train_toxicity(docs, labels, ftrl=ftrl), _plain_model(examples, ftrl)
+    expected = [logistic(sum(weights[feature] for feature in _plain_features(text))) for text in texts]
+    scores = keyed(score_toxicity(docs, model).select("doc_id", "toxicity"))
+    assert scores == pytest.approx(dict(enumerate(expected)), abs=1e-5)
+    assert drop_toxic(docs.where("doc_id = 0"), model, threshold=scores[0]).isEmpty()
+
+
+def test_a_model_that_is_too_large_is_refused_and_not_cut(spark):
+    texts, toxic = zip(*map(_example, [random.Random(5)] * 200))
+    docs, labels = docs_frame(spark, list(enumerate(texts))), frame(spark, list(enumerate(toxic)), LABEL_SCHEMA)
+    with pytest.raises(ValueError, match="raise l1"):
+        train_toxicity(docs, labels, ftrl=Ftrl(epochs=1, max_weights=2))
