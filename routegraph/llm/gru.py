@@ -9,13 +9,14 @@ first symbol, and clears the state. Arrays of symbols have one row per step and
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 from itertools import pairwise
 from math import prod
 
 import numpy as np
 
-from routegraph.llm.ragged import bounds_of
+from routegraph.llm.ragged import bounds_of, owners
 
 END = 0
 # Gradients flow back this many steps; the state itself is carried on from window to window.
@@ -25,6 +26,10 @@ _WINDOW_SYMBOLS = 8192
 _MIN_UPDATES = 64
 # What the state may add to a logit. It keeps exponentials finite without a pass for the maximum.
 _MAX_SWAY = 40.0
+# Smaller gradients give steps in proportion, so that a rare symbol's few sightings weigh as much as its absences.
+_DAMPING = 0.3
+# The network is updated in pieces that fit the processor's cache.
+_CACHED_VALUES = 1 << 15
 
 
 def _softmax(logits: np.ndarray, targets: np.ndarray, gradient: bool) -> np.ndarray:
@@ -39,48 +44,57 @@ def _softmax(logits: np.ndarray, targets: np.ndarray, gradient: bool) -> np.ndar
 
 
 class Gru:
-    """A network over ``n_classes`` classes of ``class_size`` symbols; its arrays are views of ``values``."""
+    """A network over symbols that are numbered class by class; its arrays are views of ``values``."""
 
-    def __init__(
-        self, hidden: int, n_classes: int, class_size: int, values: np.ndarray | None = None
-    ) -> None:
-        self.sizes = hidden, n_classes, class_size
-        # The first two hold the update gate, the reset gate and the candidate; the others end in a bias.
+    def __init__(self, hidden: int, class_sizes: Sequence[int], values: np.ndarray | None = None) -> None:
+        self.sizes, self._class_bounds = (hidden, class_sizes), bounds_of(class_sizes)
+        # Those in threes are for the update gate, the reset gate and the candidate. The last two end in a bias.
         shapes = (
-            (3, n_classes * class_size, hidden),
+            (self._class_bounds[-1], hidden),
             (3, hidden, hidden),
-            (hidden + 1, n_classes),
-            (n_classes, hidden + 1, class_size),
+            (3, hidden, hidden),
+            (3, 1, hidden),
+            (hidden + 1, len(class_sizes)),
+            (hidden + 1, self._class_bounds[-1]),
         )
         bounds = bounds_of([prod(shape) for shape in shapes])
         self.values = np.zeros(bounds[-1], np.float32) if values is None else values
         parts = (part.reshape(shape) for part, shape in zip(np.split(self.values, bounds[1:-1]), shapes))
-        self.from_input, self.from_state, self.to_class, self.to_member = parts
+        self.embeddings, self.from_input, self.from_state, self.biases, self.to_class, self.to_member = parts
 
     def __reduce__(self) -> tuple:
         return Gru, (*self.sizes, self.values)
 
+    @cached_property
+    def classes(self) -> np.ndarray:
+        """The class of each symbol."""
+        return owners(self._class_bounds).astype(np.uint16)
+
     @classmethod
-    def untrained(cls, hidden: int, frequencies: np.ndarray) -> Gru:
-        """A network that predicts the given ``frequencies[class, member]``, whatever came before."""
-        network, random = cls(hidden, *frequencies.shape), np.random.default_rng(0)
-        network.from_input[:] = random.normal(0, 0.2, network.from_input.shape)
-        # Some units start out with a short memory and some with a long one.
-        network.from_input[0] += np.linspace(-1, 1.5, hidden)
+    def untrained(cls, hidden: int, class_sizes: Sequence[int], frequencies: np.ndarray, hints: np.ndarray) -> Gru:
+        """A network that predicts the symbols' ``frequencies``, and reads those with similar ``hints`` alike."""
+        network, random = cls(hidden, class_sizes), np.random.default_rng(0)
+        network.embeddings[:] = hints @ random.normal(0, 0.5, (hints.shape[1], hidden))
+        network.embeddings += random.normal(0, 0.2, network.embeddings.shape)
+        network.from_input[:] = random.normal(0, 1 / np.sqrt(hidden), network.from_input.shape)
         network.from_state[:] = random.normal(0, 0.5 / np.sqrt(hidden), network.from_state.shape)
-        of_class = frequencies.sum(axis=1, keepdims=True)
-        network.to_class[-1] = np.log(of_class / of_class.sum()).ravel()
-        network.to_member[:, -1] = np.log(frequencies / of_class)
+        # Some units start out with a short memory and some with a long one.
+        network.biases[0] = np.linspace(-1, 1.5, hidden)
+        of_class = np.bincount(network.classes, frequencies)
+        network.to_class[-1] = np.log(of_class / of_class.sum())
+        network.to_member[-1] = np.log(frequencies / of_class[network.classes])
         return network
 
     def _unroll(self, inputs: np.ndarray, state: np.ndarray) -> Iterator[tuple[np.ndarray, tuple]]:
         """The state after each step, and what is needed to take its gradient."""
-        for symbols in inputs:
+        projected = self.embeddings.take(inputs, axis=0)[:, None] @ self.from_input
+        projected += self.biases
+        for symbols, given in zip(inputs, projected):
             (beginning,) = (symbols == END).nonzero()
             if len(beginning):
                 state = state.copy()
                 state[beginning] = 0
-            given, recurrent = self.from_input.take(symbols, axis=1), state @ self.from_state
+            recurrent = state @ self.from_state
             gates = np.tanh(given[:2] + recurrent[:2])
             gates += 1
             gates *= 0.5
@@ -93,29 +107,27 @@ class Gru:
         self, states: np.ndarray, targets: np.ndarray, gradient: Gru | None = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """Each target's log probability; with ``gradient`` to fill, also the gradient at the states."""
-        hidden, n_classes, class_size = self.sizes
-        order = np.argsort(targets.ravel(), kind="stable")
-        classes, members = np.divmod(targets.ravel()[order], class_size)
-        runs = [slice(*run) for run in pairwise(np.searchsorted(classes, np.arange(n_classes + 1)).tolist())]
+        hidden, learning = self.sizes[0], gradient is not None
+        order = np.argsort(self.classes.take(targets.ravel()), kind="stable")
+        symbols, restore = targets.ravel()[order], np.empty_like(order)
+        classes, restore[order] = self.classes.take(symbols), np.arange(len(order))
         features = np.ones((len(order), hidden + 1), states.dtype)
         features[:, :-1] = states.reshape(-1, hidden).take(order, axis=0)
 
-        of_class, of_member = features @ self.to_class, np.empty((len(order), class_size), states.dtype)
-        for run, weights in zip(runs, self.to_member):
-            np.matmul(features[run], weights, out=of_member[run])
-        learning, restore = gradient is not None, np.empty_like(order)
-        restore[order] = np.arange(len(order))
-        log_probability = _softmax(of_class, classes, learning) + _softmax(of_member, members, learning)
+        of_class = features @ self.to_class
+        log_probability = _softmax(of_class, classes, learning)
+        if learning:
+            gradient.to_class[:], at_states = features.T @ of_class, of_class @ self.to_class[:-1].T
+        members, bounds = symbols - self._class_bounds[classes], self._class_bounds.tolist()
+        for first, end in pairwise([0, *(np.flatnonzero(np.diff(classes)) + 1).tolist(), len(order)]):
+            run, columns = slice(first, end), slice(*bounds[classes[first] : classes[first] + 2])
+            of_member = features[run] @ self.to_member[:, columns]
+            log_probability[run] += _softmax(of_member, members[run], learning)
+            if learning:
+                gradient.to_member[:, columns] = features[run].T @ of_member
+                at_states[run] += of_member @ self.to_member[:-1, columns].T
         log_probability = log_probability[restore].reshape(targets.shape)
-        if not learning:
-            return log_probability, None
-
-        gradient.to_class[:] = features.T @ of_class
-        at_states = of_class @ self.to_class[:-1].T
-        for run, weights, at_weights in zip(runs, self.to_member, gradient.to_member):
-            np.matmul(features[run].T, of_member[run], out=at_weights)
-            at_states[run] += of_member[run] @ weights[:-1].T
-        return log_probability, at_states.take(restore, axis=0).reshape(states.shape)
+        return log_probability, at_states.take(restore, axis=0).reshape(states.shape) if learning else None
 
     def backpropagate(
         self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
@@ -139,9 +151,11 @@ class Gru:
             carried = sum(at_sums @ backwards, at_state * gates[0])
             carried[beginning] = 0
             at_sums[2] = at_candidate
-        cells = np.add.outer(inputs.ravel().astype(np.intp) * hidden, np.arange(hidden)).ravel()
-        for table, at_input in zip(gradient.from_input, at_inputs):
-            np.add.at(table.reshape(-1), cells, at_input.ravel())
+        symbols, at_inputs = inputs.ravel().astype(np.intp), at_inputs.reshape(3, -1, hidden)
+        gradient.from_input[:] = self.embeddings.take(symbols, axis=0).T @ at_inputs
+        gradient.biases[:] = np.ones((1, len(symbols)), state.dtype) @ at_inputs
+        cells = np.add.outer(symbols * hidden, np.arange(hidden)).ravel()
+        np.add.at(gradient.embeddings.reshape(-1), cells, sum(at_inputs @ self.from_input.mT).ravel())
         return -log_probability.sum(), gradient, states[-1]
 
     def log_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -184,9 +198,11 @@ class Trainer:
 
     def _update(self, gradient: np.ndarray) -> None:
         self._n_updates += 1
-        self._squares += max(0.01, 1 / self._n_updates) * (gradient * gradient - self._squares)
-        self.network.values -= self._rate * gradient / (np.sqrt(self._squares) + 0.05)
+        for first in range(0, len(gradient), _CACHED_VALUES):
+            part = slice(first, first + _CACHED_VALUES)
+            self._squares[part] += max(0.01, 1 / self._n_updates) * (gradient[part] ** 2 - self._squares[part])
+            self.network.values[part] -= self._rate * gradient[part] / (np.sqrt(self._squares[part]) + _DAMPING)
         # States lie between -1 and 1, so bounded weights give bounded logits.
         limit = _MAX_SWAY / self.network.sizes[0]
-        for weights in (self.network.to_class[:-1], self.network.to_member[:, :-1]):
+        for weights in (self.network.to_class[:-1], self.network.to_member[:-1]):
             np.clip(weights, -limit, limit, out=weights)

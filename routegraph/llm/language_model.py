@@ -1,9 +1,9 @@
 """Score whole documents with a gated recurrent language model that is trained on all of a corpus.
 
-A token's probability has three factors: its class, its symbol within the class, and the token within
-the symbol. The network predicts the first two from everything before in the document. Frequent words
-are symbols of their own. All others share a symbol with the words of the same ending, and divide it
-by their counts, which stay a distributed table that grows with the corpus.
+A token's probability has three factors: its class, its symbol within the class, and the token within the
+symbol. The network predicts the first two from everything before in the document. Its symbols and classes
+follow from the corpus's counts (``lexicon``). The rarest words share symbols and divide them by their counts,
+which stay a distributed table that grows with the corpus.
 """
 
 from __future__ import annotations
@@ -13,28 +13,24 @@ from dataclasses import dataclass
 from math import log, log10
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routegraph.llm.gru import END, Gru, Trainer
-from routegraph.llm.lookups import Lookup, count_cutoff
+from routegraph.llm.gru import Gru, Trainer
+from routegraph.llm.lexicon import SMOOTHING, Lexicon, choose_symbols, count_words, form_classes, symbol_contexts
 from routegraph.llm.ragged import bounds_of, sums, to_lists
-from routegraph.llm.tasks import add_columns, map_slices, share, slices, sum_vectors, whole_text
-from routegraph.llm.words import Words, mix
+from routegraph.llm.tasks import add_columns, release_memory, share, slices, sum_vectors, whole_text
 from routegraph.plans.scratch import spill
 
-# Every count is raised by this, and an unseen word has it as its count.
-SMOOTHING = 0.1
 # The most frequent words would be the hot keys of the join, so this many are broadcast instead.
 MAX_BROADCAST_WORDS = 500_000
 
-_N_ENDINGS = 256
-_COUNTING_BYTES = 16 << 20
 _NETWORK_BYTES = 32 << 20
 _LOG_UNIT = 1e-10
+# Beyond one per core, a further copy of the network is trained only for so many tokens per weight.
+_TOKENS_PER_WEIGHT = 5
 
 
 @dataclass(frozen=True)
@@ -42,33 +38,20 @@ class Architecture:
     """The size of the network, and how it is trained.
 
     Attributes:
+        coverage: the most frequent words get symbols of their own until they make up this share of all
+            occurrences, or only words that occur once are left.
+        max_words: a coverage that needs more words raises an error, since the network is broadcast.
+        n_topics: the symbols are divided into this many groups by their contexts, and each into classes.
         schedule: ``(shares, learning rate)`` for each phase. The documents are dealt to the phases by
             their shares, so each is learned from once. In a phase every task improves its own copy of
             the network, and the copies are averaged; short first phases keep the copies alike.
     """
 
     hidden: int = 16
-    n_classes: int = 32
-    class_size: int = 32
-    schedule: tuple[tuple[int, float], ...] = ((1, 0.02), (3, 0.01), (12, 0.004))
-
-
-@dataclass(frozen=True)
-class _Lexicon:
-    """The broadcast words with their ``n`` and ``symbol``, and what symbol other words have."""
-
-    words: Lookup
-    ending_symbols: np.ndarray
-    symbol_counts: np.ndarray
-
-    def read(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
-        """The words of ``texts``, their hashes, their rows in ``words``, and the tokens' symbols."""
-        words = Words.of(texts)
-        hashes = words.hashes().view(np.int64)
-        rows = self.words.rows_of(hashes)
-        symbols, missing = self.words["symbol"].take(rows), np.flatnonzero(rows < 0)
-        symbols[missing] = self.ending_symbols[_endings(words, missing)]
-        return words, hashes, rows, np.insert(symbols, words.bounds[1:], END)
+    coverage: float = 0.8
+    max_words: int = 1_000_000
+    n_topics: int = 12
+    schedule: tuple[tuple[int, float], ...] = ((1, 0.02), (2, 0.016), (4, 0.01), (9, 0.004))
 
 
 @dataclass(frozen=True)
@@ -76,57 +59,25 @@ class LanguageModel:
     """A trained model. ``rare_words (word, n)`` has the counts that are not in the lexicon."""
 
     network: Gru
-    lexicon: _Lexicon
+    lexicon: Lexicon
     rare_words: DataFrame
     n_documents: int
     n_tokens: int
     n_distinct: int
 
 
-def _endings(words: Words, numbers: np.ndarray | slice) -> np.ndarray:
-    """A small hash of the last two bytes of these words."""
-    starts, ends = words.edges[::2][numbers], words.edges[1::2][numbers]
-    pairs = words.data[np.maximum(ends - 2, starts)].astype(np.uint64) << 8 | words.data[ends - 1]
-    return (mix(pairs) & (_N_ENDINGS - 1)).astype(np.int16)
-
-
-def _count_words(rows: pa.RecordBatch) -> list[np.ndarray]:
-    split = (Words.of(rows["text"][part]) for part in slices(rows["text"]))
-    parts = ((words.hashes(), _endings(words, slice(None))) for words in split)
-    hashes, endings = map(np.concatenate, zip(*parts))
-    numbers, distinct = pd.factorize(hashes.view(np.int64), size_hint=len(hashes) // 8)
-    ending = np.zeros(len(distinct), np.int16)
-    ending[numbers] = endings
-    return [distinct, ending, np.bincount(numbers)]
-
-
-def _lexicon(frequent: pa.Table, endings: pa.Table, n_documents: int, n_symbols: int) -> _Lexicon:
-    """Number the symbols: the end first, then endings and frequent words by falling count."""
-    frequent = frequent.sort_by([("n", "descending"), ("word", "ascending")])
-    own = frequent[: n_symbols - 1 - _N_ENDINGS]
-    own_counts, own_symbols = own["n"].to_numpy() + SMOOTHING, 1 + _N_ENDINGS + np.arange(len(own))
-    counts = np.full(n_symbols, SMOOTHING)
-    counts[END] += n_documents
-    counts[1 + endings["ending"].to_numpy()] += endings["n"].to_numpy() + SMOOTHING * endings["v"].to_numpy()
-    np.subtract.at(counts, 1 + own["ending"].to_numpy(), own_counts)
-    counts[own_symbols] = own_counts
-
-    order = np.append(END, 1 + np.argsort(-counts[1:], kind="stable"))
-    ranks = np.argsort(order).astype(np.uint16)
-    symbols = np.append(own_symbols, 1 + frequent["ending"][len(own) :].to_numpy())
-    words = Lookup(pa.table({"word": frequent["word"], "n": frequent["n"], "symbol": ranks[symbols]}))
-    return _Lexicon(words, ranks[1 : 1 + _N_ENDINGS], np.maximum(counts[order], SMOOTHING))
-
-
-def _train_phase(texts: DataFrame, lexicon: Broadcast, network: Gru, rate: float) -> Gru:
+def _train_phase(texts: DataFrame, n_tokens: int, lexicon: Broadcast, network: Gru, rate: float) -> Gru:
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer = Trainer(network, rate)
         for some in (batch["text"] for batch in batches if batch.num_rows):
             trainer.learn(np.concatenate([lexicon.value.read(some[part])[-1] for part in slices(some)]))
-        weighted = np.append(trainer.network.values, 1.0) * trainer.n_symbols
-        yield pa.record_batch({"sum": [weighted.tobytes()]})
+            release_memory()
+        if trainer.n_symbols:
+            yield pa.record_batch({"sum": [(np.append(trainer.network.values, 1.0) * trainer.n_symbols).tobytes()]})
 
-    total = sum_vectors(texts.mapInArrow(train, "sum binary"))
+    n_weights, n_cores = len(network.values), texts.sparkSession.sparkContext.defaultParallelism
+    n_copies = n_cores * max(n_tokens // (_TOKENS_PER_WEIGHT * n_weights * n_cores), 1)
+    total = sum_vectors(texts.coalesce(n_copies).mapInArrow(train, "sum binary"), n_weights)
     return Gru(*network.sizes, (total[:-1] / total[-1]).astype(np.float32)) if total.any() else network
 
 
@@ -138,30 +89,29 @@ def train_language_model(
     Tokens are the words, split at ASCII white space and with A-Z lower-cased, and one end. Words are
     told apart by a 64-bit hash. A null text is empty, a repeated row counts each time, and an empty
     table gives a model that finds all symbols equally likely.
+
+    The counts do not depend on how ``docs`` is partitioned. The network's weights do, since the tasks'
+    copies are averaged; to compare scores across runs, keep the model.
     """
-    n_symbols = architecture.n_classes * architecture.class_size
-    if not _N_ENDINGS < n_symbols < 1 << 16:
-        raise ValueError(f"A network needs more than {_N_ENDINGS} symbols and fewer than {1 << 16}")
     texts = docs.select(whole_text())
-    counts = map_slices(texts, "word bigint, ending smallint, n bigint", _count_words, _COUNTING_BYTES)
-    counts = spill(counts.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")))
-    endings = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("v")).toArrow()
-    is_frequent, n_documents = F.col("n") > count_cutoff(counts, "n", max_broadcast), texts.count()
-    lexicon = _lexicon(counts.where(is_frequent).toArrow(), endings, n_documents, n_symbols)
-
-    network = Gru.untrained(architecture.hidden, lexicon.symbol_counts.reshape(architecture.n_classes, -1))
-    lot, first = F.pmod(F.hash("text"), F.lit(sum(shares for shares, _ in architecture.schedule))), 0
-    shared = share(docs.sparkSession, lexicon)
+    counts, n_documents = count_words(texts), texts.count()
+    n_words, n_distinct = counts.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
+    lexicon, rare = choose_symbols(counts, n_documents, architecture.coverage, architecture.max_words, max_broadcast)
+    contexts = symbol_contexts(texts, lexicon)
+    order, class_sizes = form_classes(lexicon.symbol_counts, contexts, architecture.n_topics)
+    lexicon = lexicon.renumbered(order)
+
+    network = Gru.untrained(architecture.hidden, class_sizes, lexicon.symbol_counts, contexts[order])
+    shared, n_shares = share(docs.sparkSession, lexicon), sum(shares for shares, _ in architecture.schedule)
+    lot, first = F.pmod(F.hash("text"), F.lit(n_shares)), 0
     for shares, rate in architecture.schedule:
-        network = _train_phase(texts.where(lot.between(first, first + shares - 1)), shared, network, rate)
+        of_phase = texts.where(lot.between(first, first + shares - 1))
+        network = _train_phase(of_phase, n_words * shares // n_shares, shared, network, rate)
         first += shares
-
-    n_words, n_distinct = (int(endings[name].to_numpy().sum()) for name in "nv")
-    totals = n_documents, n_words + n_documents, n_distinct + (n_documents > 0)
-    return LanguageModel(network, lexicon, counts.where(~is_frequent).select("word", "n"), *totals)
+    return LanguageModel(network, lexicon, rare, n_documents, n_words + n_documents, n_distinct + (n_documents > 0))
 
 
-def _score_texts(texts: pa.Array, lexicon: _Lexicon, network: Gru) -> list:
+def _score_texts(texts: pa.Array, lexicon: Lexicon, network: Gru) -> list:
     """All that can be said about texts without the counts of the rare words."""
     symbols, columns, log_counts = [], [], np.log10(lexicon.symbol_counts)
     for part in slices(texts):

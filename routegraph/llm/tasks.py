@@ -21,7 +21,7 @@ from routegraph.plans.scratch import counted_checkpoint, discard
 
 # The temporary arrays for this much text still fit the processor's cache.
 SLICE_BYTES = 1 << 19
-_FAN_IN = 32
+_FAN_IN, _SUMMED_DOUBLES = 32, 1 << 23
 
 
 def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
@@ -116,15 +116,19 @@ def stream_columns(
     return kept.toDF(*map(str, range(len(kept.columns)))).mapInArrow(compute_runs, schema)
 
 
-def sum_vectors(vectors: DataFrame) -> np.ndarray:
-    """Add up a column ``sum`` of packed doubles, one row per task, along a tree of small groups."""
+def sum_vectors(vectors: DataFrame, length: int = 1) -> np.ndarray:
+    """Add up a column ``sum`` of packed doubles, one row per task, along a tree of small groups.
+
+    The greater their ``length``, the fewer vectors meet in a task or on the driver.
+    """
+    fan_in = min(max(_SUMMED_DOUBLES // length, 2), _FAN_IN)
 
     def add(group: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(vector.as_buffer()) for vector in group.sort_by("node")["sum"])
-        return pa.table({"sum": [total.tobytes()], "node": [group["node"][0].as_py() // _FAN_IN]})
+        return pa.table({"sum": [total.tobytes()], "node": [group["node"][0].as_py() // fan_in]})
 
     level, n_nodes = counted_checkpoint(vectors.withColumn("node", F.spark_partition_id().cast("long")))
-    while n_nodes > _FAN_IN:
+    while n_nodes > fan_in:
         below = level
         groups = below.withColumn("parent", F.floor(F.col("node") / _FAN_IN)).groupBy("parent")
         level, n_nodes = counted_checkpoint(groups.applyInArrow(add, "sum binary, node bigint"))

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from routegraph.llm.gru import END, Gru
-from routegraph.llm.language_model import score_documents, train_language_model
+from routegraph.llm.language_model import Architecture, score_documents, train_language_model
 from routegraph.llm.ragged import bounds_of
 from tests.llm.corpora import AWKWARD_TEXTS, docs_frame, lowered, prose, spaced_words
 from tests.support import in_any_order, keyed
@@ -17,18 +17,20 @@ from tests.support import in_any_order, keyed
 
 @pytest.fixture
 def network():
-    """Random weights in double precision, for 3 classes of 4 symbols."""
-    return Gru(5, 3, 4, np.random.default_rng(0).normal(0, 0.5, Gru(5, 3, 4).values.size))
+    """Random weights in double precision, for 12 symbols in 3 classes."""
+    return Gru(5, [1, 4, 7], np.random.default_rng(0).normal(0, 0.5, Gru(5, [1, 4, 7]).values.size))
 
 
 def _plain_log_likelihood(network, document):
-    state, total, class_size = np.zeros(network.sizes[0]), 0.0, network.sizes[2]
+    state, total, bounds = np.zeros(network.sizes[0]), 0.0, bounds_of(network.sizes[1])
     for before, symbol in zip([END, *document], document):
-        given, recurrent = network.from_input[:, before], state @ network.from_state
+        given = network.embeddings[before] @ network.from_input + network.biases[:, 0]
+        recurrent = state @ network.from_state
         update, reset = 1 / (1 + np.exp(-2 * (given[:2] + recurrent[:2])))
         state = update * state + (1 - update) * np.tanh(given[2] + reset * recurrent[2])
-        group, member = divmod(symbol, class_size)
-        for weights, chosen in ((network.to_class, group), (network.to_member[group], member)):
+        group = np.count_nonzero(bounds[1:] <= symbol)
+        first, end = bounds[group : group + 2]
+        for weights, chosen in ((network.to_class, group), (network.to_member[:, first:end], symbol - first)):
             odds = np.exp(np.append(state, 1) @ weights)
             total += np.log(odds[chosen] / odds.sum())
     return total
@@ -40,7 +42,7 @@ def test_the_gradient_is_the_numerical_one(network):
     window[0][3, 1] = END
     numerical = []
     for step in 1e-6 * np.eye(network.values.size):
-        above, below = (Gru(5, 3, 4, network.values + shift).backpropagate(*window)[0] for shift in (step, -step))
+        above, below = (Gru(*network.sizes, network.values + by).backpropagate(*window)[0] for by in (step, -step))
         numerical.append((above - below) / 2e-6)
     assert network.backpropagate(*window)[1].values == pytest.approx(numerical, abs=1e-6)
 
@@ -78,7 +80,8 @@ def test_counts_and_scores_of_odd_rows(spark, n_training):
     assert score_documents(docs_frame(spark, []), model).isEmpty()
 
 
-def test_the_network_learns_what_a_unigram_model_cannot(spark):
+@pytest.mark.parametrize("n_partitions", [3, 64])
+def test_the_network_learns_what_a_unigram_model_cannot(spark, n_partitions):
     draw = random.Random(1)
 
     def sentence(closing=lambda pair: pair):
@@ -86,9 +89,29 @@ def test_the_network_learns_what_a_unigram_model_cannot(spark):
         return f"open{pair} {prose(draw, 3, 5)} close{closing(pair)}"
 
     training = [(number, " ".join(sentence() for _ in range(40))) for number in range(1500)]
-    model = train_language_model(docs_frame(spark, training))
+    model = train_language_model(docs_frame(spark, training).repartition(n_partitions))
     matched = " ".join(sentence() for _ in range(100))
     mismatched = " ".join(sentence(lambda pair: 3 - pair) for _ in range(100))
     scores = keyed(score_documents(docs_frame(spark, [(1, matched), (2, mismatched)]), model))
     assert scores[1][3] > 0.6 * scores[1][2]
     assert scores[1][3] > scores[2][3] + 50, "a closing word depends on the word four places before it"
+
+
+def test_the_vocabulary_follows_the_counts_and_tells_words_of_one_ending_apart(spark, monkeypatch):
+    draw = random.Random(2)
+
+    def text(language):
+        return " ".join(f"{language}{int(3000 ** draw.random()):04}" for _ in range(200))
+
+    texts = [text(draw.choice("uv")) for _ in range(1000)]
+    docs, counts = docs_frame(spark, list(enumerate(texts))).repartition(40), Counter(" ".join(texts).split())
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 40)
+    model = train_language_model(docs, Architecture(coverage=0.95), max_broadcast=100)
+    symbols = dict(zip(counts, model.lexicon.read(pa.array([" ".join(counts)]))[-1].tolist()))
+    own = [counts[word] for word in counts if symbols[word] not in model.lexicon.ending_symbols]
+    assert len(own) > 3000 and sum(own) >= 0.95 * counts.total() > sum(own) - min(own) * own.count(min(own))
+
+    unseen = score_documents(docs_frame(spark, [(1, text("u")), (2, text("v"))]), model).collect()
+    assert all((row.score - row.base_score) / row.n_tokens > 0.8 * log10(2) for row in unseen)
+    with pytest.raises(ValueError, match="coverage"):
+        train_language_model(docs, Architecture(max_words=100))
