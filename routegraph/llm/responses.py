@@ -8,15 +8,16 @@ import hashlib
 import re
 import zlib
 from contextlib import suppress
-from html import unescape
 from typing import Any
 
+from routegraph.llm.html_text import page_content
+
 FIELDS = """
     problem string, warc_headers array<struct<name: string, value: string>>, status int,
     http_headers array<struct<name: string, value: string>>, payload_length bigint, payload_digest string,
     digests_match boolean, title string, links array<struct<tag: string, url: string>>, text string
 """
-# A few compressed bytes may stand for gigabytes; such a payload is reported and not unpacked.
+# A few compressed bytes may stand for gigabytes; by default, a larger payload is reported and not converted.
 MAX_UNPACKED_BYTES = 256 << 20
 
 Headers = list[tuple[str, str]]
@@ -26,24 +27,13 @@ _HEADER = re.compile(r"^([^:\s]+):(.*)", re.MULTILINE)
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _STATUS = re.compile(r"HTTP/[0-9.]+ +([0-9]{3})")
 _LENGTH = re.compile("[0-9]{1,18}")
-_CHUNK = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,15}) *(?:;[^\n]*)?\r?\n")
+_CHUNK = re.compile(rb"([0-9a-fA-F]{1,15}) *(?:;[^\n]*)?\r?\n")
+_CHUNK_END = re.compile(rb"\r?\n")
+_LAST_CHUNK = re.compile(rb"0+ *(?:;[^\n]*)?\r?\n(?:[^:\s]+:[^\n]*\n)*+\r?\n?")
+_GZIP_START, _ZLIB_START = b"\x1f\x8b", b"\x78"
+_FED_BYTES = 1 << 14
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w:.-]+)""", re.IGNORECASE)
 
-# Each pattern also ends at the end of the page, so that an open tag cannot make the search quadratic.
-_HIDDEN = re.compile(r"(?is)<(?:!--.*?(?:-->|\Z)|(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z))")
-_TITLE = re.compile(r"(?is)<title\b[^<>]*>(.*?)(?:</title\s*>|\Z)")
-_TAG = re.compile(r"""<[/!?]?([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?""")
-_URL = re.compile(r"""(?i)\s(?:href|src)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+))""")
-_REFERENCE = re.compile(r"&#?\w{1,32};?")
-# Within a URL, "&copy=1" is a parameter and no character reference.
-_CLOSED_REFERENCE = re.compile(r"&#?\w{1,32};")
-# The HTML elements that begin a line of their own.
-_BLOCK_TAGS = (
-    "address article aside blockquote br dd details div dl dt fieldset figcaption figure footer form "
-    "h1 h2 h3 h4 h5 h6 header hr li main nav ol option p pre section summary table tr ul"
-)
-_BREAKS = dict.fromkeys(_BLOCK_TAGS.split(), "\n") | {"td": " ", "th": " "}
-
 
 def _split_message(message: bytes) -> tuple[str, Headers, bytes]:
     """The first line, the headers and the body, as both WARC and HTTP lay them out."""
@@ -66,29 +56,42 @@ def _matches(declared: str, data: bytes) -> bool | None:
     return value.rstrip("=") in (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex())
 
 
-def _unchunked(body: bytes) -> bytes:
-    """Join the chunks of a body. Some crawlers have done so already but kept the header."""
-    chunks, at = [], 0
-    while (chunk := _CHUNK.match(body, at)) and (size := int(chunk[1], 16)):
-        at = chunk.end() + size
-        chunks.append(body[chunk.end() : at])
-    return b"".join(chunks) if chunks or chunk else body
-
+def _unchunked(body: bytes) -> tuple[bytes, str | None]:
+    """The joined chunks of a body and any problem; only framing that proves right is removed.
 
-def _unpacked(payload: bytes, coding: str) -> bytes:
-    if coding in ("", "identity"):
-        return payload
+    Some crawlers have joined the chunks already but kept the header, and such a body may begin like a chunk.
+    """
+    chunks, at = [], 0
+    while not _LAST_CHUNK.fullmatch(body, at):
+        chunk = _CHUNK.match(body, at)
+        end = chunk and _CHUNK_END.match(body, chunk.end() + int(chunk[1], 16))
+        if not end or end.start() == chunk.end():
+            is_framed = chunks and (chunk or len(chunks) > 1)
+            return b"".join([*chunks, body[at:]]) if is_framed else body, "broken_chunks" if chunk or chunks else None
+        chunks.append(body[chunk.end() : end.start()])
+        at = end.end()
+    return b"".join(chunks), None
+
+
+def _unpacked(payload: bytes, coding: str, max_bytes: int) -> tuple[bytes | None, str | None]:
+    """The content of all members of a compressed payload, as far as it can be read, and any problem."""
+    if coding in ("", "identity") or not payload:
+        return payload, None
     if coding not in ("gzip", "x-gzip", "deflate"):
-        raise ValueError("unsupported_coding")
-    has_header = payload[:1] in (b"\x1f", b"\x78")
-    unpacker = zlib.decompressobj(32 + zlib.MAX_WBITS if has_header else -zlib.MAX_WBITS)
-    try:
-        content = unpacker.decompress(payload, MAX_UNPACKED_BYTES)
-    except zlib.error:
-        raise ValueError("corrupt_payload") from None
-    if unpacker.unconsumed_tail:
-        raise ValueError("oversized_payload")
-    return content
+        return None, "unsupported_coding"
+    window = 32 + zlib.MAX_WBITS if payload.startswith((_GZIP_START, _ZLIB_START)) else -zlib.MAX_WBITS
+    content, at, unpacker = bytearray(), 0, zlib.decompressobj(window)
+    while fed := payload[at : at + _FED_BYTES]:
+        if unpacker.eof:
+            unpacker = zlib.decompressobj(window)
+        try:
+            content += unpacker.decompress(fed, max_bytes + 1 - len(content))
+        except zlib.error:
+            return bytes(content) or None, "corrupt_payload"
+        if len(content) > max_bytes:
+            return None, "oversized_payload"
+        at += len(fed) - len(unpacker.unused_data)
+    return bytes(content), None if unpacker.eof else "truncated_payload"
 
 
 def _decoded(content: bytes, content_type: str) -> str:
@@ -103,39 +106,31 @@ def _decoded(content: bytes, content_type: str) -> str:
     return content.decode("utf-8-sig", "replace")
 
 
-def _unescaped(text: str, references: re.Pattern = _REFERENCE) -> str:
-    return references.sub(lambda reference: unescape(reference[0]), text)
-
-
-def page_content(html: str) -> dict[str, Any]:
-    """The ``title``, the ``links`` as written, and the visible ``text`` with one line per block."""
-    before, *titled = _TITLE.split(_HIDDEN.sub("", html), 1)
-    parts = _TAG.split("".join([before, *titled[1:]]).replace("\n", " "))
-    tags = [tag.lower() for tag in parts[1::3]]
-    found = ((tag, _URL.search(attributes)) for tag, attributes in zip(tags, parts[2::3]) if attributes)
-    links = [(tag, _unescaped(url[url.lastindex], _CLOSED_REFERENCE)) for tag, url in found if url]
-    parts[1::3] = [_BREAKS.get(tag, "") for tag in tags]
-    del parts[2::3]
-    lines = (" ".join(line.split()) for line in _unescaped("".join(parts)).split("\n") if line)
-    title = " ".join(_unescaped(titled[0]).split()) if titled else None
-    return {"title": title, "links": links, "text": "\n".join(filter(None, lines))}
-
-
-def _payload_content(payload: bytes, headers: dict[str, str]) -> dict[str, Any]:
+def _payload_content(payload: bytes, headers: dict[str, str], max_bytes: int) -> dict[str, Any]:
     content_type = headers.get("content-type", "").lower()
     if content_type and not content_type.startswith(("text/html", "application/xhtml", "text/plain")):
         return {}
-    try:
-        content = _unpacked(payload, headers.get("content-encoding", "").lower())
-    except ValueError as problem:
-        return {"problem": str(problem)}
+    content, problem = _unpacked(payload, headers.get("content-encoding", "").lower(), max_bytes)
+    found = {"problem": problem} if problem else {}
+    if content is None:
+        return found
     text = _decoded(content, content_type)
     if content_type.startswith("text/plain"):
-        return {"text": text}
-    return page_content(text) if content_type or text.lstrip().startswith("<") else {}
+        return {"text": text} | found
+    return page_content(text) | found if content_type or text.lstrip().startswith("<") else found
+
+
+def _payload(body: bytes, warc: dict[str, str], http: dict[str, str]) -> tuple[bytes, str | None]:
+    """The body without its framing, and any sign that it is not all that the server meant to send."""
+    if "chunked" in http.get("transfer-encoding", "").lower():
+        payload, problem = _unchunked(body)
+    else:
+        declared = _LENGTH.fullmatch(http.get("content-length", ""))
+        payload, problem = body, "truncated_payload" if declared and 0 < len(body) < int(declared[0]) else None
+    return payload, "truncated_payload" if "warc-truncated" in warc else problem
 
 
-def read_response(record: bytes | None) -> dict[str, Any]:
+def read_response(record: bytes | None, max_unpacked_bytes: int = MAX_UNPACKED_BYTES) -> dict[str, Any]:
     """The ``FIELDS`` of a WARC record, as far as it has them; none for a sound record of another type."""
     version, warc_headers, rest = _split_message((record or b"").lstrip(b"\r\n"))
     warc = _by_name(warc_headers)
@@ -150,7 +145,7 @@ def read_response(record: bytes | None) -> dict[str, Any]:
     if len(block) < int(length) or not status:
         return found | {"problem": "truncated_record" if len(block) < int(length) else "not_http"}
 
-    payload = _unchunked(body) if "chunked" in http.get("transfer-encoding", "").lower() else body
+    payload, problem = _payload(body, warc, http)
     declared = warc.get("warc-payload-digest", "")
     # Writers disagree on whether the payload's digest is taken before or after its chunks are joined.
     payload_matches = _matches(declared, payload) or _matches(declared, body)
@@ -162,4 +157,4 @@ def read_response(record: bytes | None) -> dict[str, Any]:
         "payload_digest": declared or f"sha1:{base64.b32encode(hashlib.sha1(payload).digest()).decode()}",
         "digests_match": min(checks - {None}, default=None),
     }
-    return found | _payload_content(payload, http)
+    return found | _payload_content(payload, http, max_unpacked_bytes) | ({"problem": problem} if problem else {})

@@ -11,21 +11,26 @@ import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
-from itertools import batched
+from typing import BinaryIO
+from urllib.parse import urlsplit
 from uuid import NAMESPACE_URL
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from routegraph.llm.responses import FIELDS, read_response
+from routegraph.llm.responses import FIELDS, MAX_UNPACKED_BYTES, read_response
 from routegraph.llm.tasks import add_columns
 
 _CRLF = "\r\n"
 _RECORD_END = b"\r\n\r\n"
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*0*([0-9]{1,9})\b")
-_RECORDS_PER_BATCH = 64
+# Records leave a task in batches of about this size, and a longer head is no head.
+_BATCH_BYTES = _MAX_HEAD_BYTES = 1 << 20
+# Schemes that Hadoop and Arrow name differently.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # The digits of base 32, as Spark writes them and as RFC 4648 does.
 _PLAIN_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -64,7 +69,7 @@ def _derivative(warc_type: str | None, content_type: str | None, content: Column
     return F.struct(*labels, content.alias("content"))
 
 
-def derive_records(records: DataFrame) -> DataFrame:
+def derive_records(records: DataFrame, max_unpacked_bytes: int = MAX_UNPACKED_BYTES) -> DataFrame:
     """Make the derivatives of each response among ``records (record)``, given as bytes.
 
     Each response gets a ``metadata`` record: JSON with all its WARC and HTTP headers in their order,
@@ -76,14 +81,19 @@ def derive_records(records: DataFrame) -> DataFrame:
     digests that it declares are right, or is null if it declares none. ``content`` is the new
     record's block and ``record`` all its bytes.
 
+    Text is never lost without a ``problem``. With ``truncated_payload``, ``corrupt_payload``,
+    ``broken_chunks`` or ``unclosed_markup``, the conversion has what could be read. With
+    ``truncated_record``, ``not_http``, ``unsupported_coding`` or ``oversized_payload``, which unpacks to
+    more than ``max_unpacked_bytes``, there is only the metadata record.
+
     Sound records of other types give no row. A null, empty or unreadable record gives one row that
-    has only a ``problem``; a response with a ``problem`` in its payload keeps its metadata record.
-    Repeated records give repeated derivatives, other columns are ignored, and an empty table stays so.
+    has only a ``problem``. Repeated records give repeated derivatives, other columns are ignored, and
+    an empty table stays so.
     """
     names = StructType.fromDDL(FIELDS).names
 
     def read(values: pa.Array) -> list[list]:
-        responses = list(map(read_response, values.to_pylist()))
+        responses = [read_response(record, max_unpacked_bytes) for record in values.to_pylist()]
         return [[response.get(name) for response in responses] for name in names]
 
     responses = add_columns(records.select(F.col("record").cast("binary")), FIELDS, read, "record")
@@ -117,38 +127,59 @@ def derive_records(records: DataFrame) -> DataFrame:
     return derived.select(*labels, "problem", "content", record.alias("record"))
 
 
-def _split_records(content: bytes) -> Iterator[bytes]:
-    """Records are framed by their lengths, since a block may itself look like a record."""
-    stream = gzip.open(io.BytesIO(content)) if content[:2] == b"\x1f\x8b" else io.BytesIO(content)
-    lines: list[bytes] = []
+def split_records(file: BinaryIO) -> Iterator[bytes]:
+    """The records of a plain or gzipped stream, which is read no further than each of them needs.
+
+    Records are framed by their lengths, since a block may itself look like a record.
+    """
+    stream, head = io.BufferedReader(file, _BATCH_BYTES), bytearray()
+    stream = gzip.open(stream) if stream.peek(2).startswith(b"\x1f\x8b") else stream
     try:
-        for line in stream:
-            if line.strip(b"\r\n"):
-                lines.append(line)
-            elif lines:
-                head, lines = b"".join([*lines, line]), []
+        while line := stream.readline(_MAX_HEAD_BYTES):
+            is_blank = not line.strip(b"\r\n")
+            if head or not is_blank:
+                head += line
+            if head and is_blank or len(head) >= _MAX_HEAD_BYTES:
                 length = int(found[1]) if (found := _CONTENT_LENGTH.search(head)) else 0
                 block = stream.read(length)
-                yield head + block + (_RECORD_END if len(block) == length else b"")
-    except (EOFError, OSError, zlib.error):
-        lines.append(b"")
-    if lines:
-        yield b"".join(lines)
+                yield b"".join([head, block, _RECORD_END if len(block) == length else b""])
+                head.clear()
+    except (EOFError, gzip.BadGzipFile, zlib.error):
+        yield bytes(head)
+    else:
+        if head:
+            yield bytes(head)
+
+
+def _record_batches(uri: str) -> Iterator[pa.RecordBatch]:
+    parts = urlsplit(uri)
+    store, path = FileSystem.from_uri(parts._replace(scheme=_ARROW_SCHEMES.get(parts.scheme, parts.scheme)).geturl())
+    records, n_bytes = [], 0
+    with store.open_input_stream(path, compression=None) as file:
+        for record in split_records(file):
+            if n_bytes >= _BATCH_BYTES:
+                yield pa.record_batch({"record": records})
+                records, n_bytes = [], 0
+            records.append(record)
+            n_bytes += len(record)
+    if records:
+        yield pa.record_batch({"record": records})
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """``(record)`` for each record of the plain or gzipped archives at ``path``.
 
-    Files are read whole, so each must fit a task's memory. The damaged end of a file becomes one
-    unreadable record, which ``derive_records`` reports.
+    Spark lists the files, and one task streams each through Arrow's file systems, so memory follows the
+    largest record and not the file. The damaged end of a file becomes one incomplete record, which
+    ``derive_records`` reports, whereas an error of the storage fails the task, which is then retried.
     """
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for content in (value.as_py() for batch in batches for value in batch["content"]):
-            for some in batched(_split_records(content), _RECORDS_PER_BATCH):
-                yield pa.record_batch({"record": pa.array(some, pa.binary())})
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["file_path"].to_pylist()):
+            yield from _record_batches(uri)
 
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(split, "record binary")
+    files = spark.read.format("binaryFile").load(path).select("_metadata.file_path")
+    return files.repartition(max(files.count(), 1)).mapInArrow(read, "record binary")
 
 
 def write_records(records: DataFrame, path: str, compression: str = "gzip") -> None:

@@ -4,14 +4,19 @@ import base64
 import gzip
 import hashlib
 import json
+import random
 import time
+import tracemalloc
 import uuid
+from html.parser import HTMLParser
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from routegraph.llm.responses import page_content, read_response
-from routegraph.llm.warc import derive_records, read_records, write_records
+from routegraph.llm.html_text import page_content
+from routegraph.llm.responses import read_response
+from routegraph.llm.warc import derive_records, read_records, split_records, write_records
 from tests.support import frame, in_any_order, physical_plan
 
 PAGE = (
@@ -87,6 +92,96 @@ def test_payloads_are_decoded(body, http):
     assert (response["text"], response["digests_match"]) == ("Café", True)
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<p>a</p><template-card>b</template-card><p>c</p>", "a\nb\nc"),
+        ("<p>a</p><style-guide>b</style-guide><title-bar>c", "a\nbc"),
+        ('<p>a</p><a title="<!--">b</a><p>c</p>', "a\nb\nc"),
+        ("<a title='<script>' href=/x?q=\"1>a</a> b", "a b"),
+        ("a<pre>\r\n  one\r\n\r\n    <b>two</b>\n</pre>b   c", "a\n  one\n\n    two\nb c"),
+        ("a<!-->b<!--->c<!-- > -- --!>d<?x y?>e</>f", "abcdef"),
+        ("a<script>'</scripted><!--'</SCRIPT >b<script src='x'/>c", "abc"),
+        ("a<template><template>x</template><p>y</template>b</template>c", "abc"),
+        ("<textarea><p>a &amp;\n b</textarea><svg><title>icon</title><text>c</text></svg>", "<p>a &\n b\nc"),
+        ("<table><tr><td>a<td>b<tr><td>&lt;p&gt; 1 <2", "a b\n<p> 1 <2"),
+    ],
+)
+def test_markup_is_read_in_its_context(html, text):
+    content = page_content(html)
+    assert (content["text"], content["title"], content.get("problem")) == (text, None, None)
+
+
+@pytest.mark.parametrize("rest", ["<!-- b", "<script>b", '<a title="b>c', "<template>b", "<title>b", "<p"])
+def test_markup_that_swallows_the_rest_of_a_page_is_reported(rest):
+    assert page_content(f"a{rest}").items() >= {("text", "a"), ("problem", "unclosed_markup")}
+
+
+class _LibraryText(HTMLParser):
+    """The visible text according to the parser of Python's library."""
+
+    text, hidden = "", False
+
+    def handle_starttag(self, tag, attrs):
+        self.handle_endtag(tag)
+        self.hidden = tag in ("script", "style", "title", "noscript")
+
+    def handle_endtag(self, tag):
+        self.hidden = False
+        self.text += "" if tag in ("a", "b", "i", "em", "span", "img") else " " if tag in ("td", "th") else "\n"
+
+    def handle_data(self, data):
+        self.text += "" if self.hidden else data.replace("\n", " ")
+
+
+def test_the_text_of_every_page_is_that_of_another_parser(large_tables):
+    for html in pd.read_parquet(f"{large_tables}/pages.parquet").html:
+        parser = _LibraryText()
+        parser.feed(html)
+        parser.close()
+        lines = (" ".join(line.split()) for line in parser.text.split("\n"))
+        assert page_content(html)["text"] == "\n".join(filter(None, lines))
+
+
+LINES = "".join(f"line {number * number}\n" for number in range(9000))
+PACKED = gzip.compress(LINES.encode(), mtime=0)
+GZIPPED, CHUNKED = "Content-Encoding: gzip", "Transfer-Encoding: chunked"
+
+
+@pytest.mark.parametrize(
+    ("body", "http", "text", "problem"),
+    [
+        (PACKED * 2, GZIPPED, LINES * 2, None),
+        (PACKED[:-4], GZIPPED, LINES, "truncated_payload"),
+        (PACKED + b"no member", GZIPPED, LINES, "corrupt_payload"),
+        (PACKED, "Content-Encoding: br", None, "unsupported_coding"),
+        (LINES.encode(), CHUNKED, LINES, None),
+        (f"2025\n{LINES}".encode(), CHUNKED, f"2025\n{LINES}", "broken_chunks"),
+        (b"0\n\nzero", CHUNKED, "0\n\nzero", "broken_chunks"),
+        (b"3\nand\nthe rest", CHUNKED, "3\nand\nthe rest", "broken_chunks"),
+        (b"1\r\na\r\n1\r\nb\r\nthe rest", CHUNKED, "abthe rest", "broken_chunks"),
+        (b"1\r\na\r\n0\r\nExpires: never\r\n\r\n", CHUNKED, "a", None),
+        (b"half", "Content-Length: 8", "half", "truncated_payload"),
+    ],
+    ids=lambda value: str(value)[:12],
+)
+def test_text_is_whole_or_has_a_problem(body, http, text, problem):
+    response = read_response(_record(body, f"Content-Type: text/plain\r\n{http}"))
+    assert (response.get("text"), response.get("problem")) == (text, problem)
+
+
+def test_half_a_compressed_payload_gives_its_beginning():
+    response = read_response(_record(PACKED[: len(PACKED) // 2], f"Content-Type: text/plain\r\n{GZIPPED}"))
+    assert response["problem"] == "truncated_payload" and response["text"] and LINES.startswith(response["text"])
+
+
+def test_the_caller_sets_how_much_is_unpacked(spark):
+    records = _records(spark, [_record(PACKED, f"Content-Type: text/plain\r\n{GZIPPED}")])
+    below, at = (derive_records(records, limit).collect() for limit in (len(LINES) - 1, len(LINES)))
+    assert [(row.warc_type, row.problem) for row in below] == [("metadata", "oversized_payload")]
+    assert (at[1].content, at[1].problem) == (LINES, None)
+
+
 @pytest.mark.parametrize("piece", ["<a ", "<!--", "<script>", "<title ", "<a b='", "&#9", "<"])
 def test_unclosed_markup_takes_linear_time(piece):
     began = time.process_time()
@@ -132,3 +227,16 @@ def test_the_damaged_end_of_an_archive_is_reported(spark, tmp_path):
     (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(_record(status=301)) + gzip.compress(_record())[:60])
     derived = derive_records(read_records(spark, str(tmp_path)))
     assert in_any_order(derived.select("warc_type", "problem")) == [("metadata", None), (None, "malformed_record")]
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_memory_follows_the_record_and_not_the_archive(spark, tmp_path, pack):
+    record, path = _record(random.Random(0).randbytes(100_000)), tmp_path / "large 100%.warc"
+    path.write_bytes(pack(record) * 400)
+    tracemalloc.start()
+    with path.open("rb", buffering=0) as file:
+        n_equal = sum(found == record for found in split_records(file))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_equal == 400 and peak < path.stat().st_size / 10
+    assert read_records(spark, str(tmp_path)).where(F.col("record") == record).count() == 400
