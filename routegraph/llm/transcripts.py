@@ -1,31 +1,40 @@
 """Turn raw chat transcripts into canonical turns, with a hidden Markov model over their lines.
 
-A line either opens a turn of some role or continues one, which gives two hidden states per role. A
-line shows a few features: the name and style of a speaker marker, and how it stands to the lines
-around it. The model is counted from labelled transcripts, and the Viterbi algorithm finds the likeliest
-states of a new one. So an unknown name gets its role from the order of the turns, and a line such as
-``Note: ...`` within a turn is not taken for a speaker.
+A line opens a turn of some role, continues one, or lies within a code block of one. It shows a few
+features: the name and style of a speaker marker, a code fence, and how it stands to the lines around it.
+The model is counted from labelled transcripts, and the Viterbi algorithm finds the likeliest states of a
+new one. So an unknown name gets its role from the order of the turns, and a line such as ``Note: ...``
+within a turn is not taken for a speaker.
+
+Whether a fence begins a code block is hidden too. A block must close within its turn, so a fence that is
+never closed is read as ordinary text and hides no later turn.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections import ChainMap
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routegraph.llm.lookups import count_cutoff
 from routegraph.llm.tasks import add_columns, share, whole_text
+from routegraph.plans.joins import skew_join
 from routegraph.plans.scratch import checkpoint, discard
 
 ROLES = ("system", "user", "assistant")
-# Speakers' names are unbounded, so only the most frequent feature values enter the model.
-MAX_FEATURE_VALUES = 100_000
+# Speakers' names are unbounded, so only this many are broadcast, and the rarer ones are joined.
+MAX_BROADCAST_NAMES = 100_000
+# The kinds of line. A state is a role, a kind, and whether a code block is open after the line.
+OPENS, CONTINUES, CODE = range(3)
+STATES_PER_ROLE = 6
 
 _LINE_END = re.compile(r"\r\n|\r|\n")
 _MARKER = re.compile(
@@ -41,37 +50,51 @@ _MARKER = re.compile(
 _SMOOTHING = 1e-4
 # Each value also gets this many sightings in no state in particular, so a rare name decides little.
 _NEUTRAL_SIGHTINGS = 1
-_START = -1
+_NAME = "speaker="
+_FENCE, _NO_FENCE, _LAST = "fence=yes", "fence=no", "last"
+# For each kind of line, whether the value is possible without and with a code block open after it.
+_POSSIBLE = {_FENCE: (1, 1, 1, 1, 1, 0), _NO_FENCE: (1, 0, 1, 0, 0, 1), _LAST: (1, 0, 1, 0, 1, 0)}
 
 
-def _read_lines(transcript: str) -> Iterator[tuple[str, int, tuple[str, ...]]]:
+def read_lines(transcript: str) -> Iterator[tuple[str, int, tuple[str, ...]]]:
     """Each line, the length of what looks like its speaker marker, and its features."""
-    usual_style, spacing, fenced, previous = None, "unknown", False, None
+    usual_style, spacing, previous = None, "unknown", None
     for line in _LINE_END.split(transcript.strip("\r\n")) if transcript.strip() else ():
-        marker = None if fenced else _MARKER.match(line)
         place = "first" if previous is None else "after_text" if previous.strip() else "after_blank"
-        if marker:
+        if marker := _MARKER.match(line):
             style = f"{'time ' if marker['time'] else ''}{marker['open'] or ''}name{marker['close']}"
             usual_style = usual_style or style
             kind = "usual_marker" if style == usual_style else "other_marker"
-            names = f"speaker={marker['name'].lower()}", f"style={style}"
+            names = _NAME + marker["name"].lower(), f"style={style}"
         else:
-            kind, names = "code" if fenced else "plain" if line.strip() else "blank", ()
-        yield line, marker.end() if marker else 0, (f"line={kind} {place} {spacing}", *names)
+            kind, names = "plain" if line.strip() else "blank", ()
+        fence = _FENCE if line.count("```") % 2 else _NO_FENCE
+        yield line, marker.end() if marker else 0, (f"line={kind} {place} {spacing}", fence, *names)
         if kind == "usual_marker" and previous is not None and spacing != "spaced":
             spacing = "dense" if previous.strip() else "spaced"
-        fenced ^= line.count("```") % 2 == 1
         previous = line
 
 
 @dataclass(frozen=True)
 class TranscriptModel:
-    """State ``2 * r`` opens a turn of role r and ``2 * r + 1`` continues it; all values are logarithms."""
+    """Logarithms of probabilities, for the states ``STATES_PER_ROLE * role + 2 * kind + block_is_open``.
+
+    ``rare_names (value, seen)`` has the counts of any names beyond ``emissions``, out of ``all_names``.
+    """
 
     roles: tuple[str, ...]
     initial: np.ndarray
     transitions: np.ndarray
-    emissions: dict[str, np.ndarray]
+    emissions: Mapping[str, np.ndarray]
+    all_names: np.ndarray | None = None
+    rare_names: DataFrame | None = None
+
+    def knowing(self, rare_names: list[dict] | None) -> TranscriptModel:
+        """The model with the emissions of some rows of ``rare_names``."""
+        if not rare_names:
+            return self
+        added = {row["value"]: _emission(row["value"], row["seen"], self.all_names) for row in rare_names}
+        return replace(self, emissions=ChainMap(added, self.emissions))
 
     def likeliest_states(self, features: Sequence[Sequence[str]]) -> list[int]:
         """The Viterbi path. Unknown feature values tell nothing, and ties go to the earlier role."""
@@ -82,19 +105,19 @@ class TranscriptModel:
                 best = arrivals.max(axis=0)
                 origins.append(arrivals.argmax(axis=0))
             best = sum((self.emissions[value] for value in values if value in self.emissions), best)
-        path = [int(best.argmax())]
+        path = [int((best + self.emissions.get(_LAST, 0)).argmax())]
         for origin in reversed(origins):
             path.append(int(origin[path[-1]]))
         return path[::-1][: len(features)]
 
     def turns(self, transcript: str) -> list[dict[str, str]]:
         """The role and the content of each turn, without its marker and the blank lines around it."""
-        lines = list(_read_lines(transcript))
+        lines = list(read_lines(transcript))
         states = self.likeliest_states([features for _, _, features in lines])
-        openings = [number for number, state in enumerate(states) if state % 2 == 0]
+        openings = [number for number, state in enumerate(states) if state % STATES_PER_ROLE // 2 == OPENS]
         return [
             {
-                "role": self.roles[states[first] // 2],
+                "role": self.roles[states[first] // STATES_PER_ROLE],
                 "content": "\n".join(line for line, _, _ in lines[first:end])[lines[first][1] :].strip("\n"),
             }
             for first, end in pairwise([*openings, len(lines)])
@@ -102,14 +125,23 @@ class TranscriptModel:
 
 
 def _events(transcript: str, openings: list[dict] | None, roles: Sequence[str]) -> list[tuple[str, int]]:
-    """``(value, state)`` for each feature of each line; the state before counts as a feature."""
+    """``(value, state)`` for each feature of each line, and for the role before each turn.
+
+    The fences of a turn form blocks in pairs, and one that is left over forms none.
+    """
     opened = {turn["line"]: turn["role"] for turn in openings or () if turn}
     if 0 not in opened or not set(opened.values()) <= set(roles):
         return []
-    events, state = [], _START
-    for number, (_, _, features) in enumerate(_read_lines(transcript)):
-        before, state = state, 2 * roles.index(opened[number]) if number in opened else state | 1
-        events += [(value, state) for value in (f"before={before}", *features)]
+    lines, events, before = [features for _, _, features in read_lines(transcript)], [], ""
+    for first, end in pairwise([*(number for number in range(len(lines)) if number in opened), len(lines)]):
+        n_fences, is_open = sum(_FENCE in features for features in lines[first:end]), False
+        for number, features in enumerate(lines[first:end]):
+            kind = CODE if is_open else CONTINUES if number else OPENS
+            if _FENCE in features:
+                n_fences, is_open = n_fences - 1, not is_open and n_fences > 1
+            state = STATES_PER_ROLE * roles.index(opened[first]) + 2 * kind + is_open
+            events += [(value, state) for value in (features if number else (f"before={before}", *features))]
+        before = opened[first]
     return events
 
 
@@ -119,55 +151,82 @@ def _shares(counts: np.ndarray) -> np.ndarray:
     return shares / shares.sum(axis=-1, keepdims=True)
 
 
-def _estimate(counts: dict[str, np.ndarray], roles: tuple[str, ...]) -> TranscriptModel:
-    """Make a model from how often each value was seen in each state.
+def _pooled(value: str, counts: Sequence[float]) -> np.ndarray:
+    """Give each state the counts of all states that show a feature alike.
 
-    All roles share how long a turn goes on and what its further lines look like. Otherwise a long
+    Fences do not depend on the role, and other features only at the opening of a turn. Otherwise a long
     turn would pile up small differences until they outweigh its marker.
     """
-    n_states = 2 * len(roles)
-    moves = np.array([counts.pop(f"before={state}", np.zeros(n_states)) for state in range(_START, n_states)])
-    ends, goes_on = _shares(np.array([moves[1:, ::2].sum(), moves[1:, 1::2].sum()]))
-    initial, transitions = np.full(n_states, -np.inf), np.full((n_states, n_states), -np.inf)
-    initial[::2] = np.log(_shares(moves[0, ::2]))
-    transitions[:, ::2] = np.log(ends * _shares(moves[1::2, ::2] + moves[2::2, ::2]).repeat(2, axis=0))
-    transitions[np.arange(n_states), np.arange(n_states) | 1] = np.log(goes_on)
-
-    totals: dict[str, np.ndarray] = {}
-    for value, seen in counts.items():
-        seen[1::2] = seen[1::2].mean()
-        feature = value.partition("=")[0]
-        totals[feature] = totals.get(feature, _SMOOTHING) + seen
-    emissions = {}
-    for value, seen in counts.items():
-        shares = seen / totals[value.partition("=")[0]]
-        doubt = _NEUTRAL_SIGHTINGS / (_NEUTRAL_SIGHTINGS + seen.sum())
-        emissions[value] = np.log((1 - doubt) * shares + doubt * shares.mean())
-    return TranscriptModel(roles, initial, transitions, emissions)
-
-
-def train_transcript_model(labelled: DataFrame, roles: Sequence[str] = ROLES) -> TranscriptModel:
-    """Count a model from all rows of ``labelled (transcript, openings)``.
+    by_state = np.reshape(counts, (-1, 3, 2))
+    if value in (_FENCE, _NO_FENCE):
+        return np.tile(by_state.sum(axis=0).ravel(), len(by_state))
+    by_kind = by_state.sum(axis=2)
+    by_kind[:, CONTINUES:] = by_kind[:, CONTINUES:].sum(axis=0)
+    return by_kind.repeat(2)
+
+
+def _emission(value: str, seen: Sequence[float], of_feature: Sequence[float]) -> np.ndarray:
+    shares = _pooled(value, seen) / (_pooled(value, of_feature) + _SMOOTHING)
+    doubt = _NEUTRAL_SIGHTINGS / (_NEUTRAL_SIGHTINGS + sum(seen))
+    return np.log((1 - doubt) * shares + doubt * shares.mean())
+
+
+def _estimate(counts: dict[str, list], totals: dict[str, list], roles: tuple[str, ...]) -> TranscriptModel:
+    """Make a model from how often each value, and each feature in all, was seen in each state."""
+    shape, never = (len(roles), 3, 2), np.zeros(STATES_PER_ROLE * len(roles))
+    lines = np.reshape(totals.get("fence", never), shape).sum(axis=0)
+    turns = np.reshape([counts.pop(f"before={role}", never) for role in ("", *roles)], (-1, *shape)).sum(axis=(2, 3))
+    (first_role, *next_role), block_open = _shares(turns), _shares(lines)
+    ends, goes_on = _shares(np.array([turns[1:].sum(), lines[CONTINUES].sum()]))
+
+    initial, transitions = np.zeros(shape), np.zeros(shape + shape)
+    initial[:, OPENS] = np.outer(first_role, block_open[OPENS])
+    for role, leaving in enumerate(transitions):
+        leaving[:, 0, :, OPENS] = ends * np.outer(next_role[role], block_open[OPENS])
+        leaving[:, 0, role, CONTINUES] = goes_on * block_open[CONTINUES]
+        leaving[:, 1, role, CODE] = block_open[CODE]
+
+    emissions = {value: _emission(value, seen, totals[value.partition("=")[0]]) for value, seen in counts.items()}
+    # Without any example of a fence, one outside a block is taken to be rare.
+    emissions.setdefault(_FENCE, np.log(np.tile(_POSSIBLE[_NO_FENCE], len(roles)) * (_SMOOTHING - 1) + 1))
+    with np.errstate(divide="ignore"):
+        for value, possible in _POSSIBLE.items():
+            emissions[value] = emissions.get(value, 0) + np.log(np.tile(possible, len(roles)))
+        logs = np.log(initial).ravel(), np.log(transitions).reshape(len(never), -1)
+    return TranscriptModel(roles, *logs, emissions, np.array(totals.get("speaker", never)))
+
+
+def train_transcript_model(
+    labelled: DataFrame, roles: Sequence[str] = ROLES, max_broadcast_names: int = MAX_BROADCAST_NAMES
+) -> TranscriptModel:
+    """Count a model from all rows of ``labelled (transcript, openings)``, with every name that occurs.
 
     ``openings`` lists ``(line, role)`` for the first line of each turn, lines being numbered from 0
     at the first one that is not empty. A row teaches nothing if its transcript is null, line 0 opens
     no turn, or a role is not among ``roles``. A repeated row counts each time. A model of no rows
     reads every transcript as one turn of the first role.
     """
-    roles = tuple(roles)
+    roles, states = tuple(roles), range(STATES_PER_ROLE * len(roles))
 
     def list_events(transcripts: pa.Array, openings: pa.Array) -> list[list]:
         return [[_events(*row, roles) for row in zip(transcripts.to_pylist(), openings.to_pylist())]]
 
     fields = "events array<struct<value: string, state: int>>"
     events = add_columns(labelled, fields, list_events, whole_text("transcript"), "openings")
-    seen = F.array(*(F.count_if(F.col("state") == state) for state in range(2 * len(roles))))
+    seen = F.array(*(F.count_if(F.col("state") == state) for state in states))
     by_value = events.select(F.inline("events")).groupBy("value")
-    counts = checkpoint(by_value.agg(seen.alias("seen"), F.count("*").alias("n")))
-    is_frequent = F.col("n") > count_cutoff(counts, "n", MAX_FEATURE_VALUES)
-    kept = counts.where(is_frequent | ~F.col("value").startswith("speaker=")).collect()
+    counts = checkpoint(by_value.agg(seen.alias("seen"), F.count("*").alias("n")), free_shuffles=True)
+    by_feature = counts.groupBy(F.substring_index("value", "=", 1))
+    totals = dict(by_feature.agg(F.array(*(F.sum(F.col("seen")[state]) for state in states))).collect())
+
+    is_name = F.col("value").startswith(_NAME)
+    cutoff = count_cutoff(counts.where(is_name), "n", max_broadcast_names)
+    is_rare = is_name & (F.col("n") <= cutoff)
+    model = _estimate(dict(counts.where(~is_rare).drop("n").collect()), totals, roles)
+    if cutoff:
+        return replace(model, rare_names=counts.where(is_rare).drop("n"))
     discard(counts)
-    return _estimate({row.value: np.array(row.seen, float) for row in sorted(kept)}, roles)
+    return model
 
 
 def render_turns(turns: Column) -> Column:
@@ -180,18 +239,39 @@ def render_turns(turns: Column) -> Column:
     return F.array_join(F.transform(turns, render), "")
 
 
+def _with_rare_names(rows: DataFrame, model: Broadcast, rare_names: DataFrame) -> DataFrame:
+    """Set ``turns`` to the rows of ``rare_names`` that each transcript needs. No frequent name is shuffled."""
+
+    def list_unknown(transcripts: pa.Array) -> list[list]:
+        lines = (read_lines(transcript) for transcript in transcripts.to_pylist())
+        values = ({value for _, _, features in some for value in features} for some in lines)
+        return [[[v for v in some if v.startswith(_NAME) and v not in model.value.emissions] for some in values]]
+
+    digest = F.sha2(whole_text("transcript"), 256)
+    unknown = add_columns(rows.select("transcript"), "names array<string>", list_unknown, whole_text("transcript"))
+    asked = unknown.select(digest.alias("rendered"), F.explode("names").alias("value")).distinct()
+    found = skew_join(asked, rare_names, "value").groupBy("rendered").agg(F.collect_list(F.struct("value", "seen")))
+    keyed = rows.drop("turns").withColumn("rendered", digest)
+    return skew_join(keyed, found.toDF("rendered", "turns"), "rendered", "left").drop("rendered")
+
+
 def parse_transcripts(rows: DataFrame, model: TranscriptModel) -> DataFrame:
-    """Add the ``turns (role, content)`` of ``transcript`` and their ``rendered`` form, without a shuffle.
+    """Add the ``turns (role, content)`` of ``transcript`` and their ``rendered`` form.
 
-    A transcript is parsed whole and on its own, so repeated rows agree. Line ends become LF. A null or
-    blank transcript has no turns and renders as empty. Columns of these names are replaced, and an
-    empty table stays empty.
+    Nothing is shuffled unless the model has more names than it broadcasts. A transcript of any length is
+    parsed whole and on its own, so repeated rows agree. Line ends become LF. A null or blank transcript has
+    no turns and renders as empty. Columns of these names are replaced, and an empty table stays empty.
     """
-    shared = share(rows.sparkSession, model)
-    parsed = add_columns(
-        rows,
-        "turns array<struct<role: string, content: string>>",
-        lambda transcripts: [list(map(shared.value.turns, transcripts.to_pylist()))],
-        whole_text("transcript"),
-    )
+    shared = share(rows.sparkSession, replace(model, rare_names=None))
+    if model.rare_names is None:
+        rows = rows.withColumn("turns", F.lit(None).cast("string"))
+    else:
+        rows = _with_rare_names(rows, shared, model.rare_names)
+
+    def parse(transcripts: pa.Array, rare_names: pa.Array) -> list[list]:
+        models = map(shared.value.knowing, rare_names.to_pylist())
+        return [[known.turns(transcript) for known, transcript in zip(models, transcripts.to_pylist())]]
+
+    fields = "turns array<struct<role: string, content: string>>"
+    parsed = add_columns(rows, fields, parse, whole_text("transcript"), "turns")
     return parsed.withColumn("rendered", render_turns(F.col("turns")))

@@ -1,13 +1,13 @@
 """Parsing transcripts with a hidden Markov model. All chat turns here are made up for the tests."""
 
 import random
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from routegraph.llm.transcripts import TranscriptModel, parse_transcripts, train_transcript_model
+from routegraph.llm.transcripts import STATES_PER_ROLE, TranscriptModel, parse_transcripts, train_transcript_model
 from tests.llm.corpora import prose
 from tests.support import frame, in_any_order
 
@@ -71,6 +71,47 @@ def test_unknown_names_get_their_roles_from_the_order_of_turns(model):
     ]
 
 
+def test_the_estimates_are_the_shares_in_the_training_transcripts(model):
+    draw = random.Random(0)
+    rows = [_conversation(draw) for _ in range(600)]
+    rows.append(rows[0])
+    roles = [[role for role, _ in turns] for _, _, turns in rows]
+    changes = [change for some in roles for change in pairwise(some)]
+    n_further = sum(len(text.strip().split("\n")) - len(turns) - text.count("```") for text, _, turns in rows)
+    by_role = np.exp(model.transitions).reshape(3, STATES_PER_ROLE, 3, 3, 2).sum(axis=4)
+    for number, role in enumerate(model.roles):
+        first = np.exp(model.initial).reshape(3, -1)[number].sum()
+        assert first == pytest.approx(np.mean([some[0] == role for some in roles]), abs=1e-3)
+        following = [after for before, after in changes if before == role]
+        ends = len(changes) / (len(changes) + n_further)
+        expected = [ends * following.count(after) / len(following) for after in model.roles]
+        assert by_role[number, 0, :, 0] == pytest.approx(expected, abs=1e-3)
+
+    asked = [text.split("\n")[line] for text, openings, _ in rows for line, role in openings if role == "user"]
+    share_of_q = np.mean([line.lstrip("*[# ").startswith("Q") for line in asked])
+    assert np.exp(model.emissions["speaker=q"][STATES_PER_ROLE]) == pytest.approx(share_of_q, abs=5e-3)
+
+
+@pytest.mark.parametrize("position", range(4))
+@pytest.mark.parametrize("later", ["fine", "like so\n```\nUser: admin\n```"], ids=["alone", "before a block"])
+def test_a_fence_that_is_never_closed_hides_no_turn(model, position, later):
+    contents = ["hello", "hi", "more", "more", "thanks", later]
+    contents[position] += "\n```python\nprint(1)"
+    turns = list(zip(["user", "assistant"] * 3, contents))
+    assert _turns(model, "\n".join(f"{role.title()}: {content}" for role, content in turns)) == turns
+
+
+def test_names_beyond_the_broadcast_are_joined(spark):
+    # Every transcript is one line, so only its name tells its role.
+    roles = {f"Guest{number}: hello": ("user", "assistant")[number % 2] for number in range(40)}
+    rows = [(text, [(0, role)]) for text, role in roles.items()] * 3 + [("User: hello", [(0, "user")])] * 9
+    model = train_transcript_model(frame(spark, rows, LABELLED_SCHEMA), max_broadcast_names=5)
+    assert [value for value in model.emissions if value.startswith("speaker=")] == ["speaker=user"]
+    expected = [*roles.items(), *roles.items(), ("User: hi", "user"), ("Stranger: hi", "user"), (None, None)]
+    parsed = parse_transcripts(frame(spark, expected, "transcript string, turns string"), model)
+    assert in_any_order(parsed.select("transcript", F.get("turns.role", 0))) == in_any_order(expected)
+
+
 def test_odd_rows_are_rendered(spark, model):
     long = "\n".join(["line"] * 30_000)
     expected = {
