@@ -1,8 +1,8 @@
 """An exact self-join on the Jaccard similarity of word n-gram sets, by prefix trees.
 
 Shingles get one global order (``shingles``), and texts whose prefixes overlap are put into groups
-(``prefix_groups``). Groups are cut into tiles of bounded size, and each tile is joined with itself
-through a prefix tree (``prefix_tree``).
+(``prefix_groups``). Groups are cut into blocks of bounded size, and a tile joins one block with itself or
+with another through a prefix tree (``prefix_tree``).
 
 Equal texts are one member throughout, known by their ``digest``. Their shorter ``key`` only routes
 them, so a collision of keys costs a comparison and changes no result.
@@ -11,10 +11,11 @@ them, so a collision of keys costs a comparison and changes no result.
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import inf
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routegraph.llm.prefix_groups import Similarity, describe_prefixes, group_members
@@ -29,6 +30,8 @@ from routegraph.plans.scratch import checkpoint, discard, measured_checkpoint, s
 
 # So many members of a group are put into all its blocks, to join up the blocks' components.
 _PIVOTS = 8
+# A family gets blocks of its own if it fills more than this share of one; the others count as one family.
+_LEAST_FAMILY_SHARE, _POOLED = 0.25, ""
 # Within its tile, even the shortest text takes about as long as this many shingles.
 _COST_PER_MEMBER = 200
 
@@ -46,9 +49,6 @@ def _report_components(tile: pa.Table, sizes: np.ndarray, pairs: np.ndarray) ->
 
 
 def _report_links(tile: pa.Table, sizes: np.ndarray, pairs: np.ndarray) -> pa.Table:
-    blocks = tile["block"].to_numpy()
-    if tile["low"][0] != tile["high"][0]:
-        pairs = pairs[blocks[pairs[:, 0]] != blocks[pairs[:, 1]]]
     left, right, overlap = pairs.T
     jaccard = overlap / (sizes[left] + sizes[right] - overlap)
     return pa.table({"left": tile["digest"].take(left), "right": tile["digest"].take(right), "jaccard": jaccard})
@@ -78,35 +78,53 @@ class _Groups:
         order, threshold, tile_key = self._order, self._similarity.ratio, ["group", "low", "high"]
 
         def join_tile(tile: pa.Table) -> pa.Table:
-            tile = tile.take(np.argsort(tile["key"].to_numpy()))
+            is_right = (tile["block"].to_numpy() == tile["high"][0].as_py()) | (tile["low"][0] == tile["high"][0])
+            tile = tile.take(np.lexsort((tile["key"].to_numpy(), is_right)))
             shingles, bounds = order.value.sets(tile["text"].combine_chunks())
-            return report(tile, np.diff(bounds), similar_pairs(shingles, bounds, threshold))
+            n_left = np.count_nonzero(~is_right) % len(tile)
+            return report(tile, np.diff(bounds), similar_pairs(shingles, bounds, threshold, n_left))
 
         n_tasks = partition_count(tiled.sparkSession, self._work)
         tiles = skew_join(tiled, self._texts, "key").repartition(n_tasks, *tile_key).groupBy(*tile_key)
         return tiles.applyInArrow(join_tile, schema)
 
-    def single_blocks(self) -> DataFrame:
+    def single_blocks(self, members: DataFrame) -> DataFrame:
         """One tile per block, with the group's pivots in each."""
-        placed = self.members.withColumn("block", F.pmod(F.hash("key"), F.col("n_blocks")))
+        placed = members.withColumn("block", F.pmod(F.hash("key", "n_blocks"), F.col("n_blocks")))
         pivots = top_ranked(placed.where(F.col("n_blocks") > 1), _PIVOTS, ["group"], ["key"]).drop("rank")
         guests = pivots.withColumn("low", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         tiled = placed.withColumn("low", F.col("block")).unionByName(guests.where("low != block"))
         return tiled.withColumn("high", F.col("low"))
 
+    def delegates(self, labelled: DataFrame) -> DataFrame:
+        """As ``members``, one text for each component of several that a block of a split group has shown."""
+        own = F.max(F.when(F.col("digest") == F.col("label"), F.struct("key", "n_shingles"))).alias("own")
+        components = labelled.where("n_blocks > 1").groupBy("group", "label").agg(own, F.count("*").alias("size"))
+        chosen = components.where("size > 1").select("group", "own.*")
+        sizes = chosen.groupBy("group").agg(self._similarity.n_blocks().alias("n_blocks"))
+        return skew_join(chosen, sizes, "group")
+
     def block_pairs(self, members: DataFrame) -> DataFrame:
-        """Tiles in which any two members of a group meet, unless both are ``settled``."""
-        settled, block, n_blocks = F.col("settled"), F.col("block"), self._similarity.n_blocks
-        sizes = members.groupBy("group").agg(
-            n_blocks(~settled).alias("n_open"), n_blocks(settled).alias("n_settled")
-        )
-        n_open, n_settled, draw = F.col("n_open"), F.col("n_settled"), F.hash("key")
-        placed = skew_join(members, sizes.where(n_open > 0), "group").withColumn(
-            "block", F.when(settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open))
-        )
-        partners = F.sequence(F.lit(0), F.when(settled, n_open).otherwise(n_open + n_settled) - 1)
-        paired = placed.withColumn("partner", F.explode(partners))
-        return paired.withColumns({"low": F.least(block, "partner"), "high": F.greatest(block, "partner")})
+        """Tiles in which any two members of a group meet, unless they are of one large ``family``.
+
+        A family that fills a good part of a block gets blocks of its own, which never meet each other. All
+        other members, such as those whose family is null, are pooled.
+        """
+        n_blocks, family = self._similarity.n_blocks, ["group", "family"]
+        members = members.withColumn("family", F.coalesce("family", F.lit(_POOLED)))
+        shares = members.groupBy(*family).agg((n_blocks(_LEAST_FAMILY_SHARE) > 1).alias("is_large"))
+        own_family = F.when(F.col("is_large"), F.col("family")).otherwise(_POOLED)
+        members = skew_join(members, shares, family).withColumn("family", own_family)
+
+        of_group, n_own, first = Window.partitionBy("group"), F.col("n_own"), F.col("first")
+        spans = {"first": F.sum(n_own).over(of_group.orderBy("family")) - n_own, "n_all": F.sum(n_own).over(of_group)}
+        placed = skew_join(members, members.groupBy(*family).agg(n_blocks().alias("n_own")).withColumns(spans), family)
+        n_skipped = F.when(F.col("family") == _POOLED, 0).otherwise(n_own)
+        others = F.explode(F.sequence(F.lit(0), F.col("n_all") - n_skipped - 1))
+        paired = placed.where(F.col("n_all") > n_skipped).withColumn("other", others)
+        block = first + F.pmod(F.hash("key"), n_own)
+        partner = F.col("other") + F.when(F.col("other") >= first, n_skipped).otherwise(0)
+        return paired.withColumns({"block": block, "low": F.least(block, partner), "high": F.greatest(block, partner)})
 
     def __enter__(self) -> _Groups:
         return self
@@ -116,34 +134,39 @@ class _Groups:
         discard(self._texts)
 
 
-def _mark_settled(labelled: DataFrame) -> DataFrame:
-    """Tell each member whether it is ``settled``: already connected to its group's largest component."""
-    components = labelled.groupBy("group", "label").count()
-    largest = components.groupBy("group").agg(F.max(F.struct("count", "label"))["label"].alias("largest"))
-    # A pivot is settled if it is so in any block; different texts that share a key never are.
-    settled = F.bool_or(F.col("label") == F.col("largest")) & (F.min("digest") == F.max("digest"))
-    by_member = skew_join(labelled, largest, "group").groupBy("group", "key", "n_shingles", "n_blocks")
-    return by_member.agg(settled.alias("settled"))
+def _links(found: list[DataFrame]) -> DataFrame:
+    return union_all(found).select("digest", "label").toDF("src", "dst").where("src != dst").distinct()
+
+
+def _with_families(labelled: DataFrame, links: DataFrame) -> DataFrame:
+    """The members with their ``family``, the component that ``links`` put them in; none if texts share a key."""
+    led = skew_join(labelled, island_leaders(links).toDF("digest", "leader"), "digest", "left")
+    family = F.when(F.min("digest") == F.max("digest"), F.min("leader"))
+    return led.groupBy("group", "key", "n_shingles", "n_blocks").agg(family.alias("family"))
 
 
 def _spanning_links(groups: _Groups) -> DataFrame:
     """``(src, dst)`` between digests: few links, which connect the same texts as all links do.
 
-    The blocks of a large family of near copies are connected through the pivots alone. Only members
-    outside a group's largest component must still meet all others, so such a family costs linear time.
+    Each block is first joined with itself, and then the delegates of the blocks' components are, for as long
+    as that halves their number. This connects every large family of near copies in linear time. Only members
+    of different families must still meet.
     """
     schema = "group bigint, key bigint, n_shingles bigint, n_blocks bigint, digest string, label string"
-    is_split = F.col("n_blocks") > 1
-    labelled, counts = measured_checkpoint(
-        groups.join(groups.single_blocks(), _report_components, schema), F.count_if(is_split).alias("split")
-    )
-    found = [labelled]
-    if counts["split"]:
-        members = checkpoint(_mark_settled(labelled.where(is_split)))
+    is_split, members, found, n_before = F.col("n_blocks") > 1, groups.members, [], inf
+    while True:
+        joined = groups.join(groups.single_blocks(members), _report_components, schema)
+        labelled, counts = measured_checkpoint(joined, F.count_if(is_split).alias("split"))
+        found.append(labelled)
+        if not 0 < counts["split"] <= n_before / 2:
+            break
+        members, n_before = groups.delegates(labelled), counts["split"]
+    if len(found) > 1:
+        split = found[0].where(is_split)
+        members = checkpoint(_with_families(split, _links([split, *found[1:]])))
         found.append(checkpoint(groups.join(groups.block_pairs(members), _report_components, schema)))
         discard(members)
-    links = union_all(found).select("digest", "label").toDF("src", "dst")
-    links = checkpoint(links.where("src != dst").distinct())
+    links = checkpoint(_links(found))
     for table in found:
         discard(table)
     return links
@@ -192,7 +215,7 @@ def similar_texts(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     rows are treated.
     """
     with _Groups(docs, similarity) as groups:
-        tiled = groups.block_pairs(groups.members.withColumn("settled", F.lit(False)))
+        tiled = groups.block_pairs(groups.members.withColumn("family", F.lit(_POOLED)))
         links = groups.join(tiled, _report_links, "left string, right string, jaccard double")
         ends = {"left": F.least("left", "right"), "right": F.greatest("left", "right")}
         links = checkpoint(links.withColumns(ends).distinct())

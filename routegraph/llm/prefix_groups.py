@@ -72,10 +72,10 @@ class Similarity:
         lengths = np.minimum(sizes - self.least_overlap(sizes) + self.early_overlap(sizes), sizes)
         return sizes, shingles[ranges(bounds[:-1], lengths)], bounds_of(lengths)
 
-    def n_blocks(self, chosen: Column) -> Column:
-        """An aggregate: how many blocks the ``chosen`` members of a group need."""
-        volume, n_texts = F.sum(F.when(chosen, F.col("n_shingles")).otherwise(0)), F.count_if(chosen)
-        return F.least(F.ceil(F.greatest(volume / self.block_shingles, n_texts / self.block_texts)), n_texts)
+    def n_blocks(self, share: float = 1.0) -> Column:
+        """An aggregate: how many blocks the members need, if each block is filled to this ``share``."""
+        volume = F.greatest(F.sum("n_shingles") / self.block_shingles, F.count("*") / self.block_texts)
+        return F.least(F.ceil(volume / share), F.count("*"))
 
 
 def describe_prefixes(texts: DataFrame, order: Broadcast, similarity: Similarity) -> DataFrame:
@@ -188,7 +188,7 @@ def group_members(texts: DataFrame, described: DataFrame, order: Broadcast, simi
     )
     rare = _rare_shares(postings, n_shards // _SHARDS_PER_TALLY + 1)
     members = checkpoint(_needed_memberships(described, rare), free_shuffles=True)
-    n_blocks = similarity.n_blocks(F.lit(True)).alias("n_blocks")
+    n_blocks = similarity.n_blocks().alias("n_blocks")
     groups = members.groupBy("group").agg(n_blocks, F.count("*").alias("n_texts"))
     found = checkpoint(skew_join(members, groups.where("n_texts > 1").drop("n_texts"), "group"))
     discard(members)

@@ -36,10 +36,10 @@ class _Node:
     children: list[_Node] = field(default_factory=list)
 
 
-def _build_tree(paths: list[np.ndarray], sizes: list[int]) -> _Node:
-    """A tree in which a chain of single children is one edge."""
+def _build_tree(numbers: range, paths: list[np.ndarray], sizes: list[int]) -> _Node:
+    """A tree of the sets with these numbers, in which a chain of single children is one edge."""
     roots: list[_Node] = []
-    pending = [(sorted(range(len(paths)), key=lambda n: paths[n].astype(">u4").tobytes()), 0, roots)]
+    pending = [(sorted(numbers, key=lambda n: paths[n].astype(">u4").tobytes()), 0, roots)]
     while pending:
         members, depth, siblings = pending.pop()
         # In sorted order, what the first and the last path share is shared by all.
@@ -80,21 +80,22 @@ def _walk(
                 pending.append((child, active[:n_earlier], overlap[:n_earlier]))
 
 
-def similar_pairs(elements: np.ndarray, bounds: np.ndarray, threshold: Fraction) -> np.ndarray:
+def similar_pairs(elements: np.ndarray, bounds: np.ndarray, threshold: Fraction, n_left: int = 0) -> np.ndarray:
     """Rows ``(i, j, overlap)``, ``i < j``, of the sets whose Jaccard similarity reaches ``threshold``.
 
-    No set may be empty, and each must ascend from its rarest element to its most frequent.
+    No set may be empty, and each must ascend from its rarest element to its most frequent. With ``n_left``,
+    only the first so many sets walk, and only the others form the tree, so neither side meets itself.
     """
     _, ranks, counts = np.unique(-elements, return_inverse=True, return_counts=True)
     # An element of a single set adds to that set's size and to no overlap.
     is_shared, sizes = counts[ranks] > 1, np.diff(bounds)
     ranks, n_shared = (np.cumsum(counts > 1) - 1)[ranks[is_shared]], np.count_nonzero(counts > 1)
     paths = [path[::-1] for path in np.split(ranks, bounds_of(sums(is_shared, bounds))[1:-1])]
-    root, pairs = _build_tree(paths, sizes.tolist()), [np.empty((0, 3), np.int64)]
+    root, pairs = _build_tree(range(n_left, len(paths)), paths, sizes.tolist()), [np.empty((0, 3), np.int64)]
 
-    at_once = max(1, _MAX_CELLS // max(n_shared, 1))
-    for first in range(0, len(paths), at_once):
-        walkers = np.arange(first, min(first + at_once, len(paths)))
+    at_once, n_walkers = max(1, _MAX_CELLS // max(n_shared, 1)), n_left or len(paths)
+    for first in range(0, n_walkers, at_once):
+        walkers = np.arange(first, min(first + at_once, n_walkers))
         holds = np.zeros((n_shared, len(walkers)), bool)
         for column, walker in enumerate(walkers):
             holds[paths[walker], column] = True

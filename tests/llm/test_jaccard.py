@@ -15,7 +15,7 @@ from routegraph.llm.jaccard import Similarity, drop_near_duplicates, near_duplic
 from routegraph.llm.ragged import bounds_of
 from tests import brute_force
 from tests.llm.corpora import AWKWARD_TEXTS, docs_frame, edited, lowered, prose, spaced_words
-from tests.support import in_any_order
+from tests.support import in_any_order, keyed
 
 TINY_BLOCKS = Similarity(block_texts=5, block_shingles=400, max_frequent=60)
 
@@ -56,6 +56,8 @@ def test_the_tree_finds_exactly_the_similar_pairs(sets, threshold, max_cells):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(prefix_tree, "_MAX_CELLS", max_cells)
         pairs = prefix_tree.similar_pairs(elements, bounds, threshold)
+        across = prefix_tree.similar_pairs(elements, bounds, threshold, n_left=len(sets) // 2)
+    assert sorted(across.tolist()) == sorted(pair for pair in pairs.tolist() if pair[0] < len(sets) // 2 <= pair[1])
     assert sorted(map(tuple, pairs.tolist())) == _links(sets, threshold)
     reach = brute_force.all_distances([edge for i, j, _ in pairs.tolist() for edge in ((i, j, 1), (j, i, 1))])
     expected = [min(reach.get(number, [number])) for number in range(len(sets))]
@@ -97,6 +99,24 @@ def test_a_large_family_of_near_copies_is_not_joined_pair_by_pair(spark, monkeyp
     assert max(tiles.values()) < 100 and tiles.total() < 4 * 2000
 
 
+def test_no_family_of_a_group_is_joined_with_itself_pair_by_pair(spark, monkeypatch):
+    draw, meetings, join = random.Random(7), [], jaccard._Groups.join
+    template = prose(draw, 200)
+    originals = [f"{template} {prose(draw, 45)}" for _ in range(3)]
+    rows = list(enumerate(edited(draw, originals[family], 1) for family in [0] * 900 + [1] * 700 + [2] * 120))
+
+    def noted_join(groups, tiled, *arguments):
+        paired = tiled.where("low != high").join(groups.rows.select("key", "doc_id"), "key")
+        meetings.extend(paired.select("group", "low", "high", "block", "doc_id").collect())
+        return join(groups, tiled, *arguments)
+
+    monkeypatch.setattr(jaccard._Groups, "join", noted_join)
+    components = near_duplicate_components(docs_frame(spark, rows), Similarity(block_texts=100))
+    assert keyed(components.select("component_id", "component_size").distinct()) == {0: 900, 900: 700, 1600: 120}
+    sides = {(*tile, (doc_id >= 900) + (doc_id >= 1600), block) for *tile, block, doc_id in meetings}
+    assert set(Counter(side[:-1] for side in sides).values()) == {1}
+
+
 def test_one_row_of_each_component_stays(spark):
     text = prose(random.Random(0), 80)
     rows = [(5, text), (2, f"{text} more"), (2, f"{text} more"), (None, text), (7, None), (8, ""), (5, "own")]
