@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from routegraph.llm.bpe import ID_TYPE, token_count
@@ -99,9 +100,11 @@ def write_token_files(
 
     Every row is written, repeated or not: null ids as the end id alone, a null ``doc_id`` first, and
     equal ones in the order of their ids' checksums. An empty table gives an empty store, and other
-    columns are ignored.
+    columns are ignored. ``doc_id`` is stored in 64 bits; one that is no integer raises a ``TypeError``.
     """
     spark = encoded.sparkSession
+    if not isinstance(encoded.schema["doc_id"].dataType, IntegralType):
+        raise TypeError("doc_id must be an integer column")
     refuse_existing(spark, path)
     ids = F.concat(F.coalesce("ids", F.lit(b"")), F.lit(np.array(end_id, id_type).tobytes()))
     ended = encoded.select(F.col("doc_id").cast("long"), ids.alias("ids"))

@@ -1,6 +1,9 @@
 """Piecewise fingerprints under edits, and their edit distance against the usual table."""
 
 import random
+import string
+from itertools import groupby
+from zlib import crc32
 
 import pytest
 from hypothesis import given, settings
@@ -17,6 +20,41 @@ def _likeness(left: str, right: str) -> float:
     return likeness(fingerprint(left.encode()), fingerprint(right.encode()))
 
 
+def _plain_pieces(data: bytes, size: int) -> list[bytes]:
+    """Byte by byte: a piece ends where the hash of the last seven bytes is among the lowest ``1 / size``."""
+    pieces, window, multiplier = [bytearray()], bytes(7), 0x9E3779B97F4A7C15
+    for byte in data:
+        pieces[-1].append(byte)
+        window = window[1:] + bytes([byte])
+        mixed = int.from_bytes(window, "little") * multiplier % 2**64
+        if (mixed ^ mixed >> 32) * multiplier % 2**64 >> 32 < 2**32 // size:
+            pieces.append(bytearray())
+    return pieces
+
+
+def _plain_fingerprint(data: bytes) -> str:
+    alphabet, size = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/", 3
+
+    def signature(size):
+        letters = (alphabet[crc32(piece, size) % 64] for piece in _plain_pieces(data, size) if piece)
+        return "".join("".join(run)[:3] for _, run in groupby(letters))
+
+    while 64 * size < len(data):
+        size *= 2
+    while size > 3 and len(_plain_pieces(data, size)) <= 32:
+        size //= 2
+    while max(len(signature(size)), len(signature(2 * size))) > 64:
+        size *= 2
+    return f"{size}:{signature(size)}:{signature(2 * size)}"
+
+
+def test_fingerprints_are_those_of_a_plain_version():
+    draw = random.Random(0)
+    texts = [*AWKWARD_TEXTS[1:], "ab " * 900, *(prose(draw, int(1.2**power)) for power in range(40))]
+    for data in (text.encode() for text in [*texts, f"{texts[15] * 90} {texts[-5]}"]):
+        assert fingerprint(data) == _plain_fingerprint(data)
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(SIGNATURES, SIGNATURES)
 def test_the_edit_distance_is_that_of_the_table(left, right):

@@ -87,3 +87,8 @@ def test_a_damaged_block_is_noticed(spark, tmp_path):
     damaged.write.parquet(str(tmp_path / "copy/blocks"))
     with pytest.raises(PythonException, match="damaged"):
         read_token_files(spark, str(tmp_path / "copy")).collect()
+
+
+def test_ids_of_documents_must_be_integers(spark, tmp_path):
+    with pytest.raises(TypeError, match="doc_id"):
+        write_token_files(frame(spark, [("007", b"")], "doc_id string, ids binary"), str(tmp_path / "tokens"), 0)
