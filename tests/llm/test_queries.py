@@ -130,8 +130,10 @@ def test_each_stage_of_the_pipeline_removes_its_own_cases(spark, tmp_path):
         docs = spill(stage(spark, docs, str(tmp_path)))
         assert docs.columns == source.columns
         assert in_any_order(docs.drop(*CLASHING_NAMES)) == in_any_order(sum(doomed[number:], clean)), name
+    docs = docs.withColumns(dict.fromkeys(["decoded_bytes", "decoded_text"], F.lit("theirs")))
     tokens = corpus_pipeline.tokenize(spark, docs, str(tmp_path))
-    assert tokens.where(F.col("n_tokens") >= 120).count() == len(clean)
+    assert sorted([*tokens.columns, "text"]) == sorted(docs.columns)
+    assert tokens.where("n_tokens >= 120 and decoded_bytes = 'theirs'").count() == len(clean)
 
 
 def test_empty_tables_give_empty_results(spark, medium_tables, tmp_path):
