@@ -3,6 +3,9 @@
 K. Cho et al., "Learning Phrase Representations using RNN Encoder-Decoder", 2014, and J. Goodman,
 "Classes for Fast Maximum Entropy Training", 2001.
 
+The classes may be nested. A symbol's probability is then the product of one softmax per level, each among the
+children of the class that the level above chose.
+
 A document is a run of symbols that closes with ``END``. ``END`` is also the input before a document's
 first symbol, and clears the state. Arrays of symbols have one row per step and one column per lane.
 """
@@ -12,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from functools import cached_property
 from itertools import pairwise
-from math import prod
+from math import log, prod
 
 import numpy as np
 
@@ -21,113 +24,139 @@ from routegraph.llm.ragged import bounds_of, owners
 END = 0
 # Gradients flow back this many steps; the state itself is carried on from window to window.
 WINDOW_STEPS = 16
-_WINDOW_SYMBOLS = 8192
+_WINDOW_SYMBOLS = 32_768
 # A short stream is dealt over fewer lanes, so that it still gives this many updates.
 _MIN_UPDATES = 64
 # What the state may add to a logit. It keeps exponentials finite without a pass for the maximum.
-_MAX_SWAY = 40.0
+_MAX_SWAY, _UPDATES_PER_CLIP = 40.0, 4
 # Smaller gradients give steps in proportion, so that a rare symbol's few sightings weigh as much as its absences.
 _DAMPING = 0.3
 # The network is updated in pieces that fit the processor's cache.
 _CACHED_VALUES = 1 << 15
+# The layout of an IEEE 754 number of single precision.
+_MANTISSA, _EXPONENT_BIAS = 2.0**23, 127
+
 
+def _odds(logits: np.ndarray) -> np.ndarray:
+    """The exponentials. In single precision they are interpolated between powers of two, by writing their bits.
 
-def _softmax(logits: np.ndarray, targets: np.ndarray, gradient: bool) -> np.ndarray:
-    """The log probability of each target; with ``gradient``, ``logits`` becomes that of the loss."""
-    flat, chosen = logits.reshape(-1), np.arange(0, logits.size, logits.shape[1]) + targets
-    picked = flat[chosen]
-    totals = np.exp(logits, out=logits) @ np.ones(logits.shape[1], logits.dtype)
-    if gradient:
-        logits /= totals[:, None]
-        flat[chosen] -= 1
-    return picked - np.log(totals)
+    That is several times faster (N. N. Schraudolph, "A Fast, Compact Approximation of the Exponential
+    Function", 1999). Odds are divided by their own sum, so probabilities still add up to 1.
+    """
+    if logits.dtype != np.float32:
+        return np.exp(logits)
+    logits *= _MANTISSA / log(2)
+    logits += _MANTISSA * _EXPONENT_BIAS
+    return logits.astype(np.int32).view(np.float32)
 
 
 class Gru:
-    """A network over symbols that are numbered class by class; its arrays are views of ``values``."""
-
-    def __init__(self, hidden: int, class_sizes: Sequence[int], values: np.ndarray | None = None) -> None:
-        self.sizes, self._class_bounds = (hidden, class_sizes), bounds_of(class_sizes)
-        # Those in threes are for the update gate, the reset gate and the candidate. The last two end in a bias.
-        shapes = (
-            (self._class_bounds[-1], hidden),
-            (3, hidden, hidden),
-            (3, hidden, hidden),
-            (3, 1, hidden),
-            (hidden + 1, len(class_sizes)),
-            (hidden + 1, self._class_bounds[-1]),
-        )
+    """A network over symbols that are numbered class by class; its arrays are views of ``values``.
+
+    ``fan_outs`` lists for each level, from the root down, how many children each of its classes has.
+    """
+
+    def __init__(self, hidden: int, fan_outs: Sequence[Sequence[int]], values: np.ndarray | None = None) -> None:
+        self.sizes, self._children = (hidden, fan_outs), list(map(bounds_of, fan_outs))
+        # Those in threes are for the update gate, the reset gate and the candidate. The outputs end in a bias.
+        shapes = [(sum(fan_outs[-1]), hidden), (3, hidden, hidden), (3, hidden, hidden), (3, hidden, 1)]
+        shapes += [(sum(level), hidden + 1) for level in fan_outs]
         bounds = bounds_of([prod(shape) for shape in shapes])
         self.values = np.zeros(bounds[-1], np.float32) if values is None else values
         parts = (part.reshape(shape) for part, shape in zip(np.split(self.values, bounds[1:-1]), shapes))
-        self.embeddings, self.from_input, self.from_state, self.biases, self.to_class, self.to_member = parts
+        self.embeddings, self.from_input, self.from_state, self.biases, *self.outputs = parts
 
     def __reduce__(self) -> tuple:
         return Gru, (*self.sizes, self.values)
 
     @cached_property
-    def classes(self) -> np.ndarray:
-        """The class of each symbol."""
-        return owners(self._class_bounds).astype(np.uint16)
+    def _parents(self) -> list[np.ndarray]:
+        """For each level, the class of each of its children."""
+        return [owners(bounds).astype(np.uint16) for bounds in self._children]
 
     @classmethod
-    def untrained(cls, hidden: int, class_sizes: Sequence[int], frequencies: np.ndarray, hints: np.ndarray) -> Gru:
-        """A network that predicts the symbols' ``frequencies``, and reads those with similar ``hints`` alike."""
-        network, random = cls(hidden, class_sizes), np.random.default_rng(0)
+    def untrained(cls, hidden: int, fan_outs: Sequence[Sequence[int]], counts: np.ndarray, hints: np.ndarray) -> Gru:
+        """A network that predicts the symbols by their ``counts``, and reads those with similar ``hints`` alike."""
+        network, random = cls(hidden, fan_outs), np.random.default_rng(0)
         network.embeddings[:] = hints @ random.normal(0, 0.5, (hints.shape[1], hidden))
         network.embeddings += random.normal(0, 0.2, network.embeddings.shape)
         network.from_input[:] = random.normal(0, 1 / np.sqrt(hidden), network.from_input.shape)
         network.from_state[:] = random.normal(0, 0.5 / np.sqrt(hidden), network.from_state.shape)
         # Some units start out with a short memory and some with a long one.
-        network.biases[0] = np.linspace(-1, 1.5, hidden)
-        of_class = np.bincount(network.classes, frequencies)
-        network.to_class[-1] = np.log(of_class / of_class.sum())
-        network.to_member[-1] = np.log(frequencies / of_class[network.classes])
+        network.biases[0, :, 0] = np.linspace(-1, 1.5, hidden)
+        for weights, parents in zip(network.outputs[::-1], network._parents[::-1]):
+            own, counts = counts, np.bincount(parents, counts)
+            weights[:, -1] = np.log(own / counts[parents])
         return network
 
     def _unroll(self, inputs: np.ndarray, state: np.ndarray) -> Iterator[tuple[np.ndarray, tuple]]:
-        """The state after each step, and what is needed to take its gradient."""
-        projected = self.embeddings.take(inputs, axis=0)[:, None] @ self.from_input
-        projected += self.biases
-        for symbols, given in zip(inputs, projected):
+        """The state after each step, and what is needed to take its gradient.
+
+        Within a step the lanes are the last axis, which gives every operation long rows.
+        """
+        state = state.T
+        for symbols in inputs:
             (beginning,) = (symbols == END).nonzero()
             if len(beginning):
                 state = state.copy()
-                state[beginning] = 0
-            recurrent = state @ self.from_state
-            gates = np.tanh(given[:2] + recurrent[:2])
+                state[:, beginning] = 0
+            embedded = self.embeddings.take(symbols, axis=0)
+            sums, recurrent = self.from_input @ embedded.T, self.from_state @ state
+            sums += self.biases
+            gates, candidate = sums[:2], sums[2]
+            gates += recurrent[:2]
+            np.tanh(gates, out=gates)
             gates += 1
             gates *= 0.5
-            candidate = np.tanh(given[2] + gates[1] * recurrent[2])
-            kept = gates[0] * (state - candidate)
+            recalled = gates[1] * recurrent[2]
+            candidate += recalled
+            kept = state - np.tanh(candidate, out=candidate)
+            kept *= gates[0]
             before, state = state, candidate + kept
-            yield state, (before, beginning, gates, recurrent[2], candidate, kept)
+            yield state.T, (embedded, before, beginning, gates, recalled, candidate, kept)
+
+    def _choose(
+        self, level: int, features: np.ndarray, chosen: np.ndarray, gradient: Gru | None
+    ) -> tuple[np.ndarray, np.ndarray | int]:
+        """The probability of each ``chosen`` child within its class, and the gradient at the features, if asked for.
+
+        The rows of one class must be adjacent.
+        """
+        classes, children, weights = self._parents[level].take(chosen), self._children[level], self.outputs[level]
+        runs = np.searchsorted(classes, np.arange(len(children), dtype=np.uint16))
+        cells = (chosen - children[classes]) * np.diff(runs)[classes] + np.arange(len(chosen)) - runs[classes]
+        (picked, totals), at_features = np.empty((2, len(chosen)), features.dtype), np.empty_like(features)
+        ones = np.ones(len(weights), features.dtype)
+        spans = np.column_stack([runs[:-1], runs[1:], children[:-1], children[1:]])[np.diff(runs) > 0]
+        for first, end, low, high in spans.tolist():
+            some, rivals, own = features[first:end], weights[low:high], cells[first:end]
+            odds = _odds(rivals @ some.T)
+            picked[first:end], total = odds.take(own), np.matmul(ones[low:high], odds, out=totals[first:end])
+            if gradient is not None:
+                odds.put(own, picked[first:end] - total)
+                odds *= 1 / total
+                np.matmul(odds, some, out=gradient.outputs[level][low:high])
+                np.matmul(odds.T, rivals, out=at_features[first:end])
+        return picked / totals, 0 if gradient is None else at_features
 
     def _predict(
         self, states: np.ndarray, targets: np.ndarray, gradient: Gru | None = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """Each target's log probability; with ``gradient`` to fill, also the gradient at the states."""
-        hidden, learning = self.sizes[0], gradient is not None
-        order = np.argsort(self.classes.take(targets.ravel()), kind="stable")
-        symbols, restore = targets.ravel()[order], np.empty_like(order)
-        classes, restore[order] = self.classes.take(symbols), np.arange(len(order))
-        features = np.ones((len(order), hidden + 1), states.dtype)
-        features[:, :-1] = states.reshape(-1, hidden).take(order, axis=0)
-
-        of_class = features @ self.to_class
-        log_probability = _softmax(of_class, classes, learning)
-        if learning:
-            gradient.to_class[:], at_states = features.T @ of_class, of_class @ self.to_class[:-1].T
-        members, bounds = symbols - self._class_bounds[classes], self._class_bounds.tolist()
-        for first, end in pairwise([0, *(np.flatnonzero(np.diff(classes)) + 1).tolist(), len(order)]):
-            run, columns = slice(first, end), slice(*bounds[classes[first] : classes[first] + 2])
-            of_member = features[run] @ self.to_member[:, columns]
-            log_probability[run] += _softmax(of_member, members[run], learning)
-            if learning:
-                gradient.to_member[:, columns] = features[run].T @ of_member
-                at_states[run] += of_member @ self.to_member[:-1, columns].T
-        log_probability = log_probability[restore].reshape(targets.shape)
-        return log_probability, at_states.take(restore, axis=0).reshape(states.shape) if learning else None
+        order = np.argsort(self._parents[-1].take(targets.ravel()), kind="stable")
+        chosen, restore = targets.ravel()[order], np.empty_like(order)
+        restore[order] = np.arange(len(order))
+        features = np.ones((len(order), self.sizes[0] + 1), states.dtype)
+        features[:, :-1] = states.reshape(len(order), -1).take(order, axis=0)
+
+        log_probability = at_features = 0
+        for level in reversed(range(len(self.outputs))):
+            probability, of_level = self._choose(level, features, chosen, gradient)
+            log_probability += np.log(probability)
+            at_features += of_level
+            chosen = self._parents[level].take(chosen)
+        at_states = None if gradient is None else at_features[:, :-1].take(restore, axis=0).reshape(states.shape)
+        return log_probability[restore].reshape(targets.shape), at_states
 
     def backpropagate(
         self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
@@ -136,26 +165,26 @@ class Gru:
         hidden, gradient = self.sizes[0], Gru(*self.sizes, np.zeros_like(self.values))
         states, steps = zip(*self._unroll(inputs, state))
         log_probability, at_states = self._predict(np.stack(states), targets, gradient)
-        backwards = np.ascontiguousarray(self.from_state.transpose(0, 2, 1))
-        at_inputs, carried = np.empty((3, *at_states.shape), state.dtype), 0
+        at_sums, carried = np.empty((3, hidden, len(state)), state.dtype), 0
+        stacked, ones = at_sums.reshape(3 * hidden, -1), np.ones((len(state), 1), state.dtype)
         for step in reversed(range(len(inputs))):
-            before, beginning, gates, recalled, candidate, kept = steps[step]
-            at_state, closed = at_states[step] + carried, 1 - gates
+            embedded, before, beginning, gates, recalled, candidate, kept = steps[step]
+            at_state, closed = np.add(at_states[step].T, carried, order="C"), 1 - gates
             at_candidate = at_state * closed[0] * (1 - candidate * candidate)
-            at_sums = at_inputs[:, step]
             np.multiply(at_state, kept, out=at_sums[0])
+            np.multiply(at_candidate, recalled, out=at_sums[1])
             np.multiply(at_candidate, gates[1], out=at_sums[2])
-            np.multiply(at_sums[2], recalled, out=at_sums[1])
             at_sums[:2] *= 2 * closed
-            gradient.from_state += before.T @ at_sums
-            carried = sum(at_sums @ backwards, at_state * gates[0])
-            carried[beginning] = 0
+            gradient.from_state += (stacked @ before.T).reshape(3, hidden, -1)
+            carried = self.from_state.reshape(-1, hidden).T @ stacked + at_state * gates[0]
+            carried[:, beginning] = 0
+
             at_sums[2] = at_candidate
-        symbols, at_inputs = inputs.ravel().astype(np.intp), at_inputs.reshape(3, -1, hidden)
-        gradient.from_input[:] = self.embeddings.take(symbols, axis=0).T @ at_inputs
-        gradient.biases[:] = np.ones((1, len(symbols)), state.dtype) @ at_inputs
-        cells = np.add.outer(symbols * hidden, np.arange(hidden)).ravel()
-        np.add.at(gradient.embeddings.reshape(-1), cells, sum(at_inputs @ self.from_input.mT).ravel())
+            gradient.from_input += (stacked @ embedded).reshape(3, hidden, -1)
+            gradient.biases += at_sums @ ones
+            cells = np.add.outer(np.arange(hidden), inputs[step] * np.intp(hidden))
+            at_embedded = self.from_input.reshape(-1, hidden).T @ stacked
+            np.add.at(gradient.embeddings.reshape(-1), cells.ravel(), at_embedded.ravel())
         return -log_probability.sum(), gradient, states[-1]
 
     def log_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -202,7 +231,7 @@ class Trainer:
             part = slice(first, first + _CACHED_VALUES)
             self._squares[part] += max(0.01, 1 / self._n_updates) * (gradient[part] ** 2 - self._squares[part])
             self.network.values[part] -= self._rate * gradient[part] / (np.sqrt(self._squares[part]) + _DAMPING)
-        # States lie between -1 and 1, so bounded weights give bounded logits.
+        # States lie between -1 and 1, so bounded weights give bounded logits. A step moves a weight only a little.
         limit = _MAX_SWAY / self.network.sizes[0]
-        for weights in (self.network.to_class[:-1], self.network.to_member[:-1]):
-            np.clip(weights, -limit, limit, out=weights)
+        for weights in self.network.outputs if self._n_updates % _UPDATES_PER_CLIP == 0 else ():
+            np.clip(weights[:, :-1], -limit, limit, out=weights[:, :-1])

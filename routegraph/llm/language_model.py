@@ -1,7 +1,7 @@
 """Score whole documents with a gated recurrent language model that is trained on all of a corpus.
 
-A token's probability has three factors: its class, its symbol within the class, and the token within the
-symbol. The network predicts the first two from everything before in the document. Its symbols and classes
+A token's probability has four factors: its topic, its class, its symbol, and the token within the symbol.
+The network predicts the first three from everything before in the document. Its symbols and classes
 follow from the corpus's counts (``lexicon``). The rarest words share symbols and divide them by their counts,
 which stay a distributed table that grows with the corpus.
 """
@@ -98,10 +98,10 @@ def train_language_model(
     n_words, n_distinct = counts.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
     lexicon, rare = choose_symbols(counts, n_documents, architecture.coverage, architecture.max_words, max_broadcast)
     contexts = symbol_contexts(texts, lexicon)
-    order, class_sizes = form_classes(lexicon.symbol_counts, contexts, architecture.n_topics)
+    order, fan_outs = form_classes(lexicon.symbol_counts, contexts, architecture.n_topics)
     lexicon = lexicon.renumbered(order)
 
-    network = Gru.untrained(architecture.hidden, class_sizes, lexicon.symbol_counts, contexts[order])
+    network = Gru.untrained(architecture.hidden, fan_outs, lexicon.symbol_counts, contexts[order])
     shared, n_shares = share(docs.sparkSession, lexicon), sum(shares for shares, _ in architecture.schedule)
     lot, first = F.pmod(F.hash("text"), F.lit(n_shares)), 0
     for shares, rate in architecture.schedule:

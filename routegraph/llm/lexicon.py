@@ -126,7 +126,7 @@ def symbol_contexts(texts: DataFrame, lexicon: Lexicon) -> np.ndarray:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         projection, totals = np.random.default_rng(0).normal(size=shape), np.zeros(shape)
         for some in (batch["text"][part] for batch in batches for part in slices(batch["text"])):
-            symbols = shared.value.read(some)[-1]
+            symbols = shared.value.read(some)[-1].astype(np.intp)
             bounds = np.append(0, np.flatnonzero(symbols == END) + 1)
             directions = _unit_rows(np.column_stack([sums(axis.take(symbols), bounds) for axis in projection]))
             for total, of_documents in zip(totals, directions.T):
@@ -147,15 +147,17 @@ def _topics(contexts: np.ndarray, weights: np.ndarray, n_topics: int) -> np.ndar
     return topics
 
 
-def form_classes(counts: np.ndarray, contexts: np.ndarray, n_topics: int) -> tuple[np.ndarray, list[int]]:
-    """The symbols in the order of their classes, ``END`` alone in the first, and the classes' sizes.
+def form_classes(counts: np.ndarray, contexts: np.ndarray, n_topics: int) -> tuple[np.ndarray, list[list[int]]]:
+    """The symbols by topic and class, ``END`` alone in the first, and the fan-outs of the root, topics and classes.
 
-    The roots of the probabilities in a class add up to about 1. A token then meets as many rivals in its
-    class, on average, as there are classes.
+    Within a topic, the roots of the probabilities in a class add up to about 1. A token then meets as many
+    rivals in its class, on average, as its topic has classes.
     """
-    roots = np.sqrt(counts / counts.sum())
-    topics = _topics(contexts, roots, n_topics)
-    topics[END] = -1
+    topics = _topics(contexts, np.sqrt(counts), n_topics) + 1
+    topics[END] = 0
     order = np.lexsort((-counts, topics))
-    begins_class = (np.diff(topics[order]) != 0) | (np.diff(np.floor(np.cumsum(roots[order]))) != 0)
-    return order, np.diff(np.flatnonzero(np.r_[True, begins_class, True])).tolist()
+    roots = np.sqrt(counts / np.bincount(topics, counts)[topics])
+    keys = np.column_stack([topics[order], np.cumsum(roots[order]).astype(int)])
+    classes, class_sizes = np.unique(keys, axis=0, return_counts=True)
+    topic_sizes = np.unique(classes[:, 0], return_counts=True)[1]
+    return order, [[len(topic_sizes)], topic_sizes.tolist(), class_sizes.tolist()]

@@ -17,22 +17,24 @@ from tests.support import in_any_order, keyed
 
 @pytest.fixture
 def network():
-    """Random weights in double precision, for 12 symbols in 3 classes."""
-    return Gru(5, [1, 4, 7], np.random.default_rng(0).normal(0, 0.5, Gru(5, [1, 4, 7]).values.size))
+    """Random weights in double precision, for 12 symbols in 3 classes of 2 topics."""
+    sizes = 5, [[2], [1, 2], [1, 4, 7]]
+    return Gru(*sizes, np.random.default_rng(0).normal(0, 0.5, Gru(*sizes).values.size))
 
 
 def _plain_log_likelihood(network, document):
-    state, total, bounds = np.zeros(network.sizes[0]), 0.0, bounds_of(network.sizes[1])
+    state, total = np.zeros(network.sizes[0]), 0.0
+    levels = list(zip(network.outputs, map(bounds_of, network.sizes[1])))
     for before, symbol in zip([END, *document], document):
-        given = network.embeddings[before] @ network.from_input + network.biases[:, 0]
-        recurrent = state @ network.from_state
+        given = network.from_input @ network.embeddings[before] + network.biases[..., 0]
+        recurrent = network.from_state @ state
         update, reset = 1 / (1 + np.exp(-2 * (given[:2] + recurrent[:2])))
         state = update * state + (1 - update) * np.tanh(given[2] + reset * recurrent[2])
-        group = np.count_nonzero(bounds[1:] <= symbol)
-        first, end = bounds[group : group + 2]
-        for weights, chosen in ((network.to_class, group), (network.to_member[:, first:end], symbol - first)):
-            odds = np.exp(np.append(state, 1) @ weights)
-            total += np.log(odds[chosen] / odds.sum())
+        for weights, bounds in reversed(levels):
+            group = np.count_nonzero(bounds[1:] <= symbol)
+            whole, rest = np.divmod(weights[bounds[group] : bounds[group + 1]] @ np.append(state, 1) / np.log(2), 1)
+            odds = 2**whole * (1 + rest if weights.dtype == np.float32 else 2**rest)
+            total, symbol = total + np.log(odds[symbol - bounds[group]] / odds.sum()), group
     return total
 
 
@@ -54,6 +56,13 @@ def test_the_state_is_carried_through_whole_documents_and_not_between_them(netwo
     assert found == pytest.approx([_plain_log_likelihood(network, document) for document in documents])
 
 
+def test_the_probabilities_of_all_symbols_add_up_to_one_in_single_precision(network):
+    single = Gru(*network.sizes, network.values.astype(np.float32))
+    state, inputs = np.full((1, 5), 0.7, np.float32), np.array([[3]])
+    losses = [single.backpropagate(inputs, np.array([[symbol]]), state)[0] for symbol in range(12)]
+    assert np.exp(np.negative(losses)).sum() == pytest.approx(1, abs=1e-6)
+
+
 def _unigram_scores(training, text):
     counts = Counter(token for seen in training for token in [*spaced_words(lowered(seen)), None])
     tokens, total = [*spaced_words(lowered(text)), None], counts.total() + 0.1 * (len(counts) + 1)
