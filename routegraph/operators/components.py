@@ -79,7 +79,7 @@ def islands(edges: DataFrame) -> DataFrame:
     return _name_groups(edges, island_leaders(edges), "island")
 
 
-def _strong_leaders(edges: DataFrame) -> DataFrame:
+def strong_leaders(edges: DataFrame) -> DataFrame:
     """``(node, leader)`` with one leader per strong component; a single node may have no row.
 
     Every node learns the best rank among the nodes ``upstream`` and ``downstream`` of it. Where the
@@ -113,7 +113,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
     A component without an exit is a trap: no route leads out of it.
     """
-    members = checkpoint(_name_groups(edges, _strong_leaders(edges), "component"))
+    members = checkpoint(_name_groups(edges, strong_leaders(edges), "component"))
     ends = join_ends(edges.select("src", "dst"), members.select("node", "component"))
     exits = (
         ends.where(F.col("src_component") != F.col("dst_component"))

@@ -5,6 +5,9 @@ sum. The links that such a shift brings to 0 or more cannot form a negative cycl
 link that is still below 0 is a *suspect*. It either closes a negative cycle with kept links and is
 removed, or a further shift makes it a kept one. A kept link never becomes a suspect again, so each cycle
 remains valid evidence. No piece of the graph has to fit into one task.
+
+Suspects are tried in turns, within their strong components, and no node takes part in more than a few of their
+searches at once. So the state stays a small multiple of the nodes, however many suspects reach however far.
 """
 
 from __future__ import annotations
@@ -15,14 +18,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routegraph.functions.routes import route_at
-from routegraph.operators.edges import PAIR
+from routegraph.operators.components import strong_leaders
+from routegraph.operators.edges import PAIR, reverse_edges
 from routegraph.operators.search import lay_out, route_offer, starting_routes
 from routegraph.operators.walks import price_walks
 from routegraph.plans.joins import join_ends, skew_join, union_all
 from routegraph.plans.layout import EdgeLayout
 from routegraph.plans.loops import Relaxation
+from routegraph.plans.ordering import top_ranked
 from routegraph.plans.scratch import discard, spill
 
+SEARCHES_PER_NODE = 16
+# Routes that stay negative for more edges than this are winding through a tangle of negative cycles.
+MAX_FIRST_STEPS = 24
+
 
 def _stays_negative() -> Column:
     """Whether a route is still below 0 after its next edge; only such routes call for an offset."""
@@ -33,15 +42,19 @@ def _shifted(links: DataFrame, routes: DataFrame) -> DataFrame:
     """A spill of ``links``, shifted by the cheapest of the ``routes`` that end at each node."""
     offsets = routes.groupBy("node").agg(F.min("route.distance").alias("offset"))
     weight = F.col("weight") + F.zeroifnull("src_offset") - F.zeroifnull("dst_offset")
-    return spill(join_ends(links, offsets, "left").select(*PAIR, weight.alias("weight")))
+    return spill(join_ends(links, offsets, "left").withColumn("weight", weight).select(*links.columns))
 
 
 def _cycle_free_routes(layout: EdgeLayout) -> DataFrame:
-    """Search from all negative links at once, never letting a route return to one of its own nodes."""
+    """Search from all negative links at once, never letting a route return to one of its own nodes.
+
+    This clears ordinary rebates in one go. If it does not settle soon, no route is returned.
+    """
     starts = layout.edges.where("weight < 0").select(F.col("src").alias("node")).distinct()
     is_new = ~F.array_contains("route.path", F.col("dst"))
     search = Relaxation(layout, {"route": route_offer()}, where=_stays_negative() & is_new)
-    return search.settle(starting_routes(starts))
+    outcome = search.run(starting_routes(starts), MAX_FIRST_STEPS)
+    return outcome.state.where(F.lit(outcome.settled))
 
 
 def _evidence(rows: DataFrame, way_back: str, cycle_weight: Column) -> DataFrame:
@@ -50,43 +63,115 @@ def _evidence(rows: DataFrame, way_back: str, cycle_weight: Column) -> DataFrame
     return spill(rows.select("link.src", "link.dst", cycle, cycle_weight.alias("cycle_weight")))
 
 
+def _convicted(links: DataFrame, suspects: DataFrame, way_back: Column) -> DataFrame:
+    """The ``_evidence`` against the suspects whose ``way_back`` follows kept links and leaves them below 0."""
+    walks = suspects.select(F.struct(*PAIR).alias("link"), "weight", way_back.alias("stops"))
+    cycle_weight = F.col("weight") + F.zeroifnull("cost")
+    closed = price_walks(walks, links.where("weight >= 0"), "link").where("n_missing = 0").where(cycle_weight < 0)
+    return _evidence(closed, "stops", cycle_weight)
+
+
 def _plain_cycles(links: DataFrame, routes: DataFrame) -> DataFrame:
     """Convict suspects without a search: each leads back into the route to its ``src``, often by kept links."""
     path = F.col("route.path")
     way_back = F.slice(path, F.array_position(path, F.col("dst")).cast("int"), F.array_size(path))
     suspects = skew_join(links.where("weight < 0"), routes.withColumnRenamed("node", "src"), "src")
-    walks = suspects.select(F.struct(*PAIR).alias("link"), "weight", way_back.alias("stops"))
-    closed = price_walks(walks, links.where("weight >= 0"), "link").where("n_missing = 0")
-    return _evidence(closed, "stops", F.col("weight") + F.zeroifnull("cost"))
+    return _convicted(links, suspects, way_back)
+
+
+def _confined(links: DataFrame) -> DataFrame:
+    """A spill of the links within strong components that hold a suspect, each with its ``component``."""
+    ends = join_ends(links, strong_leaders(links), "left")
+    component, other = (F.coalesce(f"{end}_leader", end) for end in PAIR)
+    inner = ends.where(component == other).select(*PAIR, "weight", component.alias("component"))
+    return spill(skew_join(inner, inner.where("weight < 0").select("component").distinct(), "component", "left_semi"))
 
 
-def _negative_reach(links: DataFrame, attempt: int) -> DataFrame:
-    """``(link, node, route)``: where each suspect, followed by kept links, arrives below 0.
+def _pivot_cycles(links: DataFrame, attempt: int) -> DataFrame:
+    """Convict all suspects that are so negative that even the way back through a random pivot leaves them so.
 
-    A ``link`` begins with a pseudo-random draw, which ranks it among the suspects.
+    These are the ones that reach far, and one search to and from a pivot per component serves them all.
     """
-    link = F.struct(F.xxhash64(*PAIR, F.lit(attempt)).alias("draw"), *PAIR)
-    seeds = links.where("weight < 0").select(link, "dst", route_at(F.col("dst"), F.col("weight")))
-    with EdgeLayout(links.where("weight >= 0")) as layout:
-        search = Relaxation(layout, {"route": route_offer()}, by=["link"], where=_stays_negative(), may_crowd=True)
-        reach = search.run(seeds.toDF("link", "node", "route")).state
+    kept = links.where("weight >= 0")
+    drawn = F.min(F.struct(F.xxhash64(*PAIR, F.lit(attempt)), "src"))["src"].alias("node")
+    pivots = kept.groupBy("component").agg(drawn).select("node", F.explode(F.lit([False, True])).alias("backward"))
+    both_ways = kept.withColumn("backward", F.lit(False)).union(reverse_edges(kept).withColumn("backward", F.lit(True)))
+    with EdgeLayout(both_ways, ["backward"]) as layout:
+        routes = Relaxation(layout, {"route": route_offer()}, by=["backward"]).settle(starting_routes(pivots))
+    suspects = links.where("weight < 0")
+    for end, backward in (("dst", True), ("src", False)):
+        paths = routes.where(F.col("backward") == backward).select("node", "route.path")
+        suspects = skew_join(suspects, paths.toDF(end, f"{end}_path"), end)
+    # The way to the pivot turns onto the way from it at the first node that they share.
+    there, onward = F.reverse("dst_path"), F.col("src_path")
+    turn = [F.array_position(path, F.array_intersect(there, onward)[0]).cast("int") for path in (there, onward)]
+    way_back = F.concat(F.slice(there, 1, turn[0] - 1), F.slice(onward, turn[1], F.array_size(onward)))
+    convicted = _convicted(links, suspects, way_back)
+    discard(layout.edges)
+    discard(routes)
+    return convicted
+
+
+def _suspects(links: DataFrame, attempt: int) -> DataFrame:
+    """``(link, node, route)`` at the end of each suspect. A ``link`` begins with a draw, which ranks it."""
+    link = F.struct(F.xxhash64(*PAIR, F.lit(attempt)).alias("draw"), *PAIR).alias("link")
+    route = route_at(F.col("dst"), F.col("weight")).alias("route")
+    return links.where("weight < 0").select(link, F.col("dst").alias("node"), route)
+
+
+def _negative_reach(links: DataFrame, suspects: DataFrame) -> DataFrame:
+    """``(link, node, route)``: where suspects, followed by kept links, arrive below 0; per node, the first few."""
+
+    def first_few(rows: DataFrame) -> DataFrame:
+        return top_ranked(rows, SEARCHES_PER_NODE, ["node"], ["link"]).drop("rank")
+
+    with EdgeLayout(links.where("weight >= 0"), searches=SEARCHES_PER_NODE) as layout:
+        search = Relaxation(layout, {"route": route_offer()}, by=["link"], where=_stays_negative(), trim=first_few)
+        reach = search.run(first_few(suspects)).state
     discard(layout.edges)
     return reach
 
 
-def _undisturbing(reach: DataFrame) -> DataFrame:
+def _crowded_out(links: DataFrame, suspects: DataFrame, reach: DataFrame) -> DataFrame:
+    """A spill of each ``link`` whose search had to give way at some node, so that it proves no innocence."""
+    offers = skew_join(links.where("weight >= 0"), reach.withColumnRenamed("node", "src"), "src")
+    due = offers.where(_stays_negative()).select("link", "dst").union(suspects.select("link", "node"))
+    refused = skew_join(due.toDF("link", "node"), reach.select("link", "node"), ["link", "node"], "left_anti")
+    return spill(refused.select("link").distinct())
+
+
+def _undisturbing(reach: DataFrame, uncleared: DataFrame) -> DataFrame:
     """The reach of the harmless suspects that lower the ``src`` of no harmless one ranked before them.
 
     Two harmless links may form a negative cycle together. Giving way by rank decides between them, and
     ensures that a shift turns at least the first into a kept link.
     """
-    closing = reach.where(F.col("node") == F.col("link.src")).select("link")
-    harmless = skew_join(reach, closing, "link", "left_anti")
+    harmless = skew_join(reach, uncleared, "link", "left_anti")
     firsts = harmless.groupBy(F.col("link.src").alias("node")).agg(F.min("link").alias("first"))
     waiting = skew_join(harmless, firsts, "node").where(F.col("first") < F.col("link")).select("link")
     return skew_join(harmless, waiting.distinct(), "link", "left_anti")
 
 
+def _tried_in_turns(links: DataFrame) -> list[DataFrame]:
+    """The evidence of each turn, until the spill ``links`` holds no suspect."""
+    removed = []
+    for attempt in count():
+        suspects = _suspects(links, attempt)
+        if suspects.isEmpty():
+            discard(links)
+            return removed
+        reach = _negative_reach(links, suspects)
+        returned, unfinished = reach.where(F.col("node") == F.col("link.src")), _crowded_out(links, suspects, reach)
+        removed.append(_evidence(returned, "route.path", F.col("route.distance")))
+        remaining = links.join(removed[-1], PAIR, "left_anti")
+        if not unfinished.isEmpty():
+            removed.append(_pivot_cycles(remaining, attempt))
+            remaining = remaining.join(removed[-1], PAIR, "left_anti")
+        outdated, links = links, _shifted(remaining, _undisturbing(reach, returned.select("link").union(unfinished)))
+        for table in (outdated, reach, unfinished):
+            discard(table)
+
+
 def cycle_closing_links(edges: DataFrame) -> DataFrame:
     """``(src, dst, weight, cycle, cycle_weight)`` for each link to remove; none without negative cycles.
 
@@ -99,15 +184,7 @@ def cycle_closing_links(edges: DataFrame) -> DataFrame:
     links = _shifted(layout.edges, routes)
     removed = [_plain_cycles(links, routes)]
     remaining = links.join(removed[0], PAIR, "left_anti")
-    for attempt in count():
-        if remaining.where("weight < 0").isEmpty():
-            break
-        reach = _negative_reach(remaining, attempt)
-        returned = reach.where(F.col("node") == F.col("link.src"))
-        removed.append(_evidence(returned, "route.path", F.col("route.distance")))
-        remaining = _shifted(remaining.join(removed[-1], PAIR, "left_anti"), _undisturbing(reach))
-        discard(reach)
-        discard(links)
-        links = remaining
+    if not remaining.where("weight < 0").isEmpty():
+        removed += _tried_in_turns(_confined(remaining))
     discard(links)
     return layout.edges.join(union_all(removed), PAIR)

@@ -1,11 +1,15 @@
 """Removing negative cycles: none may be left, and every removed link must be needed."""
 
+import logging
+import random
+
 import pytest
 
 from routegraph.jobs.cleanups import store_without_negative_cycles
+from routegraph.operators import cycle_breaking
 from routegraph.operators.cycle_breaking import cycle_closing_links
 from tests import brute_force
-from tests.sample_graphs import NODES, ODD, SIGNED, random_graph, with_rebates
+from tests.sample_graphs import NODES, ODD, SIGNED, grid, random_graph, with_rebates
 from tests.support import edges_frame, in_any_order, keyed
 
 
@@ -27,6 +31,26 @@ def test_tangled_cycles_lose_only_links_that_are_needed(spark, seed):
     assert_minimal_cleanup(edges, removed)
 
 
+def test_searches_that_are_crowded_out_are_tried_again(spark, monkeypatch):
+    monkeypatch.setattr(cycle_breaking, "SEARCHES_PER_NODE", 2)
+    monkeypatch.setattr(cycle_breaking, "MAX_FIRST_STEPS", 0)
+    edges = [*random_graph(3, NODES[:10], n_edges=30, weights=(-4, -2, 0, 1, 2, 4, 6)), ("loop", "loop", -1)]
+    assert_minimal_cleanup(edges, keyed(cycle_closing_links(edges_frame(spark, edges)), 2))
+
+
+def test_many_very_negative_links_do_not_each_search_the_whole_graph(spark, caplog):
+    streets, draw = grid("g", 10), random.Random(0)
+    nodes = sorted(brute_force.nodes(streets))
+    edges = [*streets, *((*draw.sample(nodes, 2), -10_000) for _ in range(200))]
+    edges += [(f"outside {node}", node, -10_000) for node in nodes]
+    with caplog.at_level(logging.INFO, "routegraph.plans.loops"):
+        removed = keyed(cycle_closing_links(edges_frame(spark, edges)), 2)
+    assert_minimal_cleanup(edges, removed)
+    steps = [record.args for record in caplog.records]
+    assert max(n_rows for _, _, n_rows in steps) <= cycle_breaking.SEARCHES_PER_NODE * len(nodes)
+    assert sum(number == 1 for number, _, _ in steps) <= 5, "one turn settles them all"
+
+
 def test_rebates_and_cycles_of_weight_zero_are_harmless(spark):
     assert cycle_closing_links(edges_frame(spark, with_rebates(ODD))).isEmpty()
 
