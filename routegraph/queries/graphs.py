@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routegraph.jobs import edge_tables
+from routegraph.jobs import edge_tables, network_plans
 from routegraph.operators import components, graph, pruning, reach, shortcuts
 from routegraph.plans.scratch import output_folder
 from routegraph.queries.tables import network, table
@@ -12,6 +12,7 @@ from routegraph.sources.edge_lists import write_lines
 from routegraph.sources.tables import store_table
 
 REACH_HOPS = 3
+N_REGIONS = 8
 
 
 def edge_list_load(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -85,6 +86,16 @@ def strong_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return components.strong_components(network(spark, sf_dir))
 
 
+def network_regions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every node's region, one of a few of similar size, with the links stored by region."""
+    return network_plans.store_regions(network(spark, sf_dir), output_folder(spark, "regions"), N_REGIONS)
+
+
+def cheapest_backbone(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored cheapest set of links that keeps every piece of the network connected."""
+    return network_plans.store_backbone(network(spark, sf_dir), output_folder(spark, "backbone"))
+
+
 def redundant_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The direct edges that a detour over one other node beats."""
     return pruning.redundant_edges(network(spark, sf_dir))
