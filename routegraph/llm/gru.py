@@ -24,7 +24,8 @@ from routegraph.llm.ragged import bounds_of, owners
 END = 0
 # Gradients flow back this many steps; the state itself is carried on from window to window.
 WINDOW_STEPS = 16
-_WINDOW_SYMBOLS = 32_768
+# The symbols in all lanes of a window. Scoring keeps nothing for a gradient, and so can take more.
+_WINDOW_SYMBOLS, _SCORED_SYMBOLS = 1 << 15, 1 << 16
 # A short stream is dealt over fewer lanes, so that it still gives this many updates.
 _MIN_UPDATES = 64
 # What the state may add to a logit. It keeps exponentials finite without a pass for the maximum.
@@ -195,7 +196,7 @@ class Gru:
         state = np.zeros((len(order), self.sizes[0]), self.values.dtype)
         while n_lanes := np.count_nonzero(cursors < ends):
             cursors, ends = cursors[:n_lanes], ends[:n_lanes]
-            n_steps = min(max(1, _WINDOW_SYMBOLS // n_lanes), 16 * WINDOW_STEPS, ends[0] - cursors[0])
+            n_steps = min(max(1, _SCORED_SYMBOLS // n_lanes), 32 * WINDOW_STEPS, ends[0] - cursors[0])
             places = np.add.outer(np.arange(n_steps), cursors)
             window = self._unroll(inputs.take(places, mode="clip"), state[:n_lanes])
             states = np.stack([after for after, _ in window])

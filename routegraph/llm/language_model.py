@@ -1,6 +1,6 @@
 """Score whole documents with a gated recurrent language model that is trained on all of a corpus.
 
-A token's probability has four factors: its topic, its class, its symbol, and the token within the symbol.
+A token's probability has four factors: its band, its class, its symbol, and the token within the symbol.
 The network predicts the first three from everything before in the document. Its symbols and classes
 follow from the corpus's counts (``lexicon``). The rarest words share symbols and divide them by their counts,
 which stay a distributed table that grows with the corpus.
@@ -14,15 +14,22 @@ from math import log, log10
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routegraph.llm.gru import Gru, Trainer
-from routegraph.llm.lexicon import SMOOTHING, Lexicon, choose_symbols, count_words, form_classes, symbol_contexts
-from routegraph.llm.ragged import bounds_of, sums, to_lists
+from routegraph.llm.lexicon import (
+    SMOOTHING,
+    Lexicon,
+    choose_symbols,
+    count_words,
+    form_classes,
+    pack_symbols,
+    symbol_contexts,
+)
+from routegraph.llm.ragged import bounds_of, from_binaries, sums, to_lists
 from routegraph.llm.tasks import add_columns, release_memory, share, slices, sum_vectors, whole_text
-from routegraph.plans.scratch import spill
+from routegraph.plans.scratch import discard, spill
 
 # The most frequent words would be the hot keys of the join, so this many are broadcast instead.
 MAX_BROADCAST_WORDS = 500_000
@@ -31,6 +38,8 @@ _NETWORK_BYTES = 32 << 20
 _LOG_UNIT = 1e-10
 # Beyond one per core, a further copy of the network is trained only for so many tokens per weight.
 _TOKENS_PER_WEIGHT = 5
+# No copy outweighs more average ones than this, which keeps its change within half precision.
+_MAX_COPY_WEIGHT = 100
 
 
 @dataclass(frozen=True)
@@ -66,19 +75,23 @@ class LanguageModel:
     n_distinct: int
 
 
-def _train_phase(texts: DataFrame, n_tokens: int, lexicon: Broadcast, network: Gru, rate: float) -> Gru:
+def _train_phase(packed: DataFrame, n_tokens: int, numbers: np.ndarray, network: Gru, rate: float) -> Gru:
+    """The mean of the copies, weighted by their tokens. Only their changes travel, in half precision."""
+    n_weights, n_cores = len(network.values), packed.sparkSession.sparkContext.defaultParallelism
+    n_copies = n_cores * max(n_tokens // (_TOKENS_PER_WEIGHT * n_weights * n_cores), 1)
+
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer = Trainer(network, rate)
-        for some in (batch["text"] for batch in batches if batch.num_rows):
-            trainer.learn(np.concatenate([lexicon.value.read(some[part])[-1] for part in slices(some)]))
+        for some in (batch["symbols"] for batch in batches if batch.num_rows):
+            trainer.learn(numbers[from_binaries(some, numbers.dtype)[0]])
             release_memory()
         if trainer.n_symbols:
-            yield pa.record_batch({"sum": [(np.append(trainer.network.values, 1.0) * trainer.n_symbols).tobytes()]})
+            weight = min(trainer.n_symbols * n_copies / (n_tokens + 1), _MAX_COPY_WEIGHT)
+            change = np.append(trainer.network.values - network.values, 1) * weight
+            yield pa.record_batch({"sum": [change.astype("f2").tobytes()]})
 
-    n_weights, n_cores = len(network.values), texts.sparkSession.sparkContext.defaultParallelism
-    n_copies = n_cores * max(n_tokens // (_TOKENS_PER_WEIGHT * n_weights * n_cores), 1)
-    total = sum_vectors(texts.coalesce(n_copies).mapInArrow(train, "sum binary"), n_weights)
-    return Gru(*network.sizes, (total[:-1] / total[-1]).astype(np.float32)) if total.any() else network
+    total = sum_vectors(packed.coalesce(n_copies).mapInArrow(train, "sum binary"), n_weights, "f2")
+    return Gru(*network.sizes, network.values + (total[:-1] / total[-1]).astype(np.float32)) if total.any() else network
 
 
 def train_language_model(
@@ -97,17 +110,19 @@ def train_language_model(
     counts, n_documents = count_words(texts), texts.count()
     n_words, n_distinct = counts.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
     lexicon, rare = choose_symbols(counts, n_documents, architecture.coverage, architecture.max_words, max_broadcast)
-    contexts = symbol_contexts(texts, lexicon)
+    packed = pack_symbols(texts, lexicon)
+    contexts = symbol_contexts(packed, lexicon)
     order, fan_outs = form_classes(lexicon.symbol_counts, contexts, architecture.n_topics)
-    lexicon = lexicon.renumbered(order)
+    numbers = np.argsort(order).astype(lexicon.word_symbols.dtype)
+    lexicon = lexicon.renumbered(numbers)
 
     network = Gru.untrained(architecture.hidden, fan_outs, lexicon.symbol_counts, contexts[order])
-    shared, n_shares = share(docs.sparkSession, lexicon), sum(shares for shares, _ in architecture.schedule)
-    lot, first = F.pmod(F.hash("text"), F.lit(n_shares)), 0
+    n_shares, first = sum(shares for shares, _ in architecture.schedule), 0
     for shares, rate in architecture.schedule:
-        of_phase = texts.where(lot.between(first, first + shares - 1))
-        network = _train_phase(of_phase, n_words * shares // n_shares, shared, network, rate)
+        of_phase = packed.where(F.pmod("lot", F.lit(n_shares)).between(first, first + shares - 1))
+        network = _train_phase(of_phase, n_words * shares // n_shares, numbers, network, rate)
         first += shares
+    discard(packed)
     return LanguageModel(network, lexicon, rare, n_documents, n_words + n_documents, n_distinct + (n_documents > 0))
 
 

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from routegraph.llm.gru import END
 from routegraph.llm.lookups import Lookup, count_cutoff
-from routegraph.llm.ragged import sums
-from routegraph.llm.tasks import map_slices, share, slices, sum_vectors
+from routegraph.llm.ragged import from_binaries, to_binaries
+from routegraph.llm.tasks import add_columns, map_slices, share, slices, sum_vectors
 from routegraph.llm.words import Words, mix
 from routegraph.plans.scratch import spill
 
@@ -31,6 +31,8 @@ SMOOTHING = 0.1
 _N_ENDINGS, _ENDING_BYTES = 1024, 3
 _COUNTING_BYTES = 16 << 20
 _CONTEXT_SIZE, _CLUSTERING_STEPS = 8, 12
+# Each class also has a fixed cost in every window, so classes are made this much larger than the arithmetic asks.
+_CLASS_STRETCH = 3
 
 
 @dataclass(frozen=True)
@@ -51,10 +53,10 @@ class Lexicon:
         symbols[missing] = self.ending_symbols[_endings(words, missing)]
         return words, hashes, rows, np.insert(symbols, words.bounds[1:], END)
 
-    def renumbered(self, order: np.ndarray) -> Lexicon:
-        """The same with symbol ``order[i]`` as symbol i."""
-        numbers = np.argsort(order).astype(np.int32)
-        return Lexicon(self.words, numbers[self.word_symbols], numbers[self.ending_symbols], self.symbol_counts[order])
+    def renumbered(self, numbers: np.ndarray) -> Lexicon:
+        """The same with ``numbers[i]`` for symbol i."""
+        counts = self.symbol_counts[np.argsort(numbers)]
+        return Lexicon(self.words, numbers[self.word_symbols], numbers[self.ending_symbols], counts)
 
 
 def _endings(words: Words, numbers: np.ndarray | slice) -> np.ndarray:
@@ -111,30 +113,43 @@ def choose_symbols(
     symbol_counts[1 + shared[0].to_numpy()] += shared[1].to_numpy()
     # The last entry belongs to the row that stands for all absent words.
     symbols = np.concatenate([1 + _N_ENDINGS + np.arange(n_own), 1 + frequent["ending"][n_own:].to_numpy(), [END]])
+    symbols = symbols.astype(np.min_scalar_type(len(symbol_counts)))
     lexicon = Lexicon(Lookup(frequent.select(["word", "n"])), symbols, 1 + np.arange(_N_ENDINGS), symbol_counts)
     return lexicon, counts.where(~is_frequent).select("word", "n")
 
 
+def pack_symbols(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """A spill with each text's packed ``symbols`` and a pseudo-random ``lot``, so that words are split only once."""
+    shared = share(texts.sparkSession, lexicon)
+
+    def pack(some: pa.Array) -> list[pa.Array]:
+        words, _, _, symbols = shared.value.read(some)
+        return [to_binaries(symbols, words.bounds + np.arange(len(words.bounds)))]
+
+    packed = add_columns(texts, "symbols binary", pack, "text")
+    packed = spill(packed.select("symbols", F.xxhash64("symbols").alias("lot")))
+    shared.destroy()
+    return packed
+
+
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / (np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-12)
 
 
-def symbol_contexts(texts: DataFrame, lexicon: Lexicon) -> np.ndarray:
-    """For each symbol, the mean direction of its documents under a random projection of their counts."""
-    shared, shape = share(texts.sparkSession, lexicon), (_CONTEXT_SIZE, len(lexicon.symbol_counts))
+def symbol_contexts(packed: DataFrame, lexicon: Lexicon) -> np.ndarray:
+    """For each symbol, the mean direction of its ``packed`` documents under a random projection of their counts."""
+    dtype, shape = lexicon.word_symbols.dtype, (_CONTEXT_SIZE, len(lexicon.symbol_counts))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        projection, totals = np.random.default_rng(0).normal(size=shape), np.zeros(shape)
-        for some in (batch["text"][part] for batch in batches for part in slices(batch["text"])):
-            symbols = shared.value.read(some)[-1].astype(np.intp)
-            bounds = np.append(0, np.flatnonzero(symbols == END) + 1)
-            directions = _unit_rows(np.column_stack([sums(axis.take(symbols), bounds) for axis in projection]))
+        projection, totals = np.random.default_rng(0).standard_normal(shape[::-1], "f4"), np.zeros(shape, "f4")
+        for some in (batch["symbols"][part] for batch in batches for part in slices(batch["symbols"])):
+            symbols, bounds = (array.astype(np.intp) for array in from_binaries(some, dtype))
+            directions = _unit_rows(np.add.reduceat(projection.take(symbols, axis=0), bounds[:-1]))
             for total, of_documents in zip(totals, directions.T):
-                total += np.bincount(symbols, of_documents.repeat(np.diff(bounds)), len(total))
+                np.add.at(total, symbols, of_documents.repeat(np.diff(bounds)))
         yield pa.record_batch({"sum": [totals.tobytes()]})
 
-    totals = sum_vectors(texts.mapInArrow(add_up, "sum binary"), shape[0] * shape[1])
-    shared.destroy()
+    totals = sum_vectors(packed.mapInArrow(add_up, "sum binary"), shape[0] * shape[1], "f4")
     return _unit_rows(np.resize(totals, shape).T)
 
 
@@ -147,17 +162,22 @@ def _topics(contexts: np.ndarray, weights: np.ndarray, n_topics: int) -> np.ndar
     return topics
 
 
+def _cut(groups: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Number the pieces into which sorted ``groups`` fall if the ``sizes`` in a piece add up to about 1."""
+    return np.unique(groups + np.cumsum(sizes).astype(int), return_inverse=True)[1]
+
+
 def form_classes(counts: np.ndarray, contexts: np.ndarray, n_topics: int) -> tuple[np.ndarray, list[list[int]]]:
-    """The symbols by topic and class, ``END`` alone in the first, and the fan-outs of the root, topics and classes.
+    """The symbols by band and class, ``END`` alone in the first, and the fan-outs of the root, bands and classes.
 
-    Within a topic, the roots of the probabilities in a class add up to about 1. A token then meets as many
-    rivals in its class, on average, as its topic has classes.
+    Each topic is cut into bands of similar frequency, and each band into classes, such that a token meets
+    about as many rivals on each of the three levels.
     """
     topics = _topics(contexts, np.sqrt(counts), n_topics) + 1
     topics[END] = 0
     order = np.lexsort((-counts, topics))
-    roots = np.sqrt(counts / np.bincount(topics, counts)[topics])
-    keys = np.column_stack([topics[order], np.cumsum(roots[order]).astype(int)])
-    classes, class_sizes = np.unique(keys, axis=0, return_counts=True)
-    topic_sizes = np.unique(classes[:, 0], return_counts=True)[1]
-    return order, [[len(topic_sizes)], topic_sizes.tolist(), class_sizes.tolist()]
+    shares = counts[order] / counts.sum()
+    bands = _cut(topics[order], shares ** (2 / 3))
+    classes = _cut(bands, np.sqrt(shares / np.bincount(bands, shares)[bands]) / _CLASS_STRETCH)
+    band_sizes = np.bincount(bands[np.unique(classes, return_index=True)[1]])
+    return order, [[len(band_sizes)], band_sizes.tolist(), np.bincount(classes).tolist()]

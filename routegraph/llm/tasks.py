@@ -21,7 +21,7 @@ from routegraph.plans.scratch import counted_checkpoint, discard
 
 # The temporary arrays for this much text still fit the processor's cache.
 SLICE_BYTES = 1 << 19
-_FAN_IN, _SUMMED_DOUBLES = 32, 1 << 23
+_FAN_IN, _SUMMED_BYTES = 32, 48 << 20
 
 
 def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
@@ -116,26 +116,29 @@ def stream_columns(
     return kept.toDF(*map(str, range(len(kept.columns)))).mapInArrow(compute_runs, schema)
 
 
-def sum_vectors(vectors: DataFrame, length: int = 1) -> np.ndarray:
-    """Add up a column ``sum`` of packed doubles, one row per task, along a tree of small groups.
+def sum_vectors(vectors: DataFrame, length: int = 1, dtype: str = "f8") -> np.ndarray:
+    """Add up a column ``sum`` of packed numbers, one row per task, in doubles along a tree of small groups.
 
     The greater their ``length``, the fewer vectors meet in a task or on the driver.
     """
-    fan_in = min(max(_SUMMED_DOUBLES // length, 2), _FAN_IN)
+    fan_in = min(max(_SUMMED_BYTES // (length * np.dtype(dtype).itemsize), 2), _FAN_IN)
+
+    def total(group: pa.Table) -> np.ndarray:
+        return sum(np.frombuffer(vector.as_buffer(), dtype).astype(float) for vector in group.sort_by("node")["sum"])
 
     def add(group: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(vector.as_buffer()) for vector in group.sort_by("node")["sum"])
-        return pa.table({"sum": [total.tobytes()], "node": [group["node"][0].as_py() // fan_in]})
-
-    level, n_nodes = counted_checkpoint(vectors.withColumn("node", F.spark_partition_id().cast("long")))
-    while n_nodes > fan_in:
-        below = level
-        groups = below.withColumn("parent", F.floor(F.col("node") / _FAN_IN)).groupBy("parent")
-        level, n_nodes = counted_checkpoint(groups.applyInArrow(add, "sum binary, node bigint"))
-        discard(below)
-    last = level.toArrow()
+        return pa.table({"sum": [total(group).tobytes()], "node": group["parent"][:1]})
+
+    if "node" not in vectors.columns:
+        vectors = vectors.withColumn("node", F.spark_partition_id().cast("long"))
+    level, n_nodes = counted_checkpoint(vectors)
+    if n_nodes > fan_in:
+        groups = level.withColumn("parent", F.floor(F.col("node") / fan_in)).groupBy("parent")
+        result = sum_vectors(groups.applyInArrow(add, "sum binary, node bigint"), length)
+    else:
+        result = total(level.toArrow()) if n_nodes else np.zeros(0)
     discard(level)
-    return np.frombuffer(add(last)["sum"][0].as_py()) if n_nodes else np.zeros(0)
+    return result
 
 
 def whole_text(column: str = "text") -> Column:
