@@ -156,3 +156,9 @@ def test_a_model_that_is_too_large_is_refused_and_not_cut(spark):
     docs, labels = docs_frame(spark, list(enumerate(texts))), frame(spark, list(enumerate(toxic)), LABEL_SCHEMA)
     with pytest.raises(ValueError, match="raise l1"):
         train_toxicity(docs, labels, ftrl=Ftrl(epochs=1, max_weights=2))
+
+
+def test_many_texts_under_one_id_stay_within_the_bound_on_examples(spark):
+    docs = docs_frame(spark, [(1, f"{number} {'long ' * 120_000}") for number in range(8)])
+    model = train_toxicity(docs, frame(spark, [(1, 1)], LABEL_SCHEMA), max_examples=2, ftrl=Ftrl(epochs=0))
+    assert model.to_pylist() == [{"feature": 0, "weight": pytest.approx(log(3 / 2))}]
