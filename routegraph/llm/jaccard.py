@@ -73,6 +73,12 @@ class _Groups:
         wanted = skew_join(keyed, self.members.select("key").distinct(), "key", "left_semi", n_keys)
         self._texts = spill(wanted.select("key", "digest", "text").distinct())
 
+    def narrow(self, members: DataFrame, n_members: int) -> None:
+        """Keep only the texts of these members, so that later joins do not shuffle the others."""
+        wanted = skew_join(self._texts, members.select("key").distinct(), "key", "left_semi", n_members)
+        outdated, self._texts = self._texts, spill(wanted)
+        discard(outdated)
+
     def join(self, tiled: DataFrame, report: _Report, schema: str) -> DataFrame:
         """Join the texts of the members within each tile ``(group, low, high)``."""
         order, threshold, tile_key = self._order, self._similarity.ratio, ["group", "low", "high"]
@@ -160,6 +166,8 @@ def _spanning_links(groups: _Groups) -> DataFrame:
         found.append(labelled)
         if not 0 < counts["split"] <= n_before / 2:
             break
+        if len(found) == 1:
+            groups.narrow(labelled.where(is_split), counts["split"])
         members, n_before = groups.delegates(labelled), counts["split"]
     if len(found) > 1:
         split = found[0].where(is_split)
