@@ -54,6 +54,12 @@ def empty_path() -> Column:
     return F.array().cast("array<string>")
 
 
+def collect_in_order(position: Column | str, value: Column | str) -> Column:
+    """An aggregate: a group's values as an array, sorted by ``position``."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.sort_array(F.collect_list(F.struct(position, value.alias("value"))))["value"]
+
+
 def leg_count(path: Column) -> Column:
     """The number of consecutive pairs in ``path``; 0 if it is null or empty."""
     return F.greatest(F.array_size(path) - 1, F.lit(0))

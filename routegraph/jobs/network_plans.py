@@ -11,16 +11,21 @@ from routegraph.operators.graph import vertices
 from routegraph.operators.regions import split_regions
 from routegraph.plans.joins import join_ends
 from routegraph.plans.scratch import discard, spill
-from routegraph.sources.tables import refuse_existing, save_mode, store_table
+from routegraph.sources.tables import path_exists, store_table
 
 
-def store_backbone(edges: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
+def _require_new(spark: SparkSession, path: str) -> None:
+    if path_exists(spark, path):
+        raise FileExistsError(f"{path} already exists; searches may be reading it, so write each plan to a new path")
+
+
+def store_backbone(edges: DataFrame, path: str) -> DataFrame:
     """Write the ``cheapest_backbone`` as a table and return it."""
-    refuse_existing(edges.sparkSession, path, overwrite=overwrite)
-    return store_table(cheapest_backbone(edges), path, overwrite)
+    _require_new(edges.sparkSession, path)
+    return store_table(cheapest_backbone(edges), path)
 
 
-def store_regions(edges: DataFrame, folder: str, n_regions: int, overwrite: bool = False) -> DataFrame:
+def store_regions(edges: DataFrame, folder: str, n_regions: int) -> DataFrame:
     """Split a graph by ``split_regions``, write three tables below ``folder``, and return the first.
 
     - ``nodes (node, region, is_border)``, where a border node is an end of a cut link.
@@ -29,16 +34,16 @@ def store_regions(edges: DataFrame, folder: str, n_regions: int, overwrite: bool
 
     A link is an ordered pair of different nodes at its least weight.
     """
-    refuse_existing(edges.sparkSession, folder, overwrite=overwrite)
+    _require_new(edges.sparkSession, folder)
     regions, is_cut = split_regions(edges, n_regions), F.col("src_region") != F.col("dst_region")
     placed = join_ends(cheapest_edges(without_loops(edges)), regions)
     links = spill(placed.select(*PAIR, "weight", "src_region", "dst_region"))
     inner = links.where(~is_cut).select(*PAIR, "weight", F.col("src_region").alias("region"))
-    inner.write.mode(save_mode(overwrite)).partitionBy("region").parquet(f"{folder}/inner_links")
-    cut = store_table(links.where(is_cut), f"{folder}/cut_links", overwrite)
+    inner.write.partitionBy("region").parquet(f"{folder}/inner_links")
+    cut = store_table(links.where(is_cut), f"{folder}/cut_links")
     discard(links)
     marked = regions.join(vertices(cut).withColumn("is_border", F.lit(True)), "node", "left")
-    return store_table(marked.fillna(False, ["is_border"]), f"{folder}/nodes", overwrite)
+    return store_table(marked.fillna(False, ["is_border"]), f"{folder}/nodes")
 
 
 def read_region(spark: SparkSession, folder: str, region: int) -> DataFrame:
