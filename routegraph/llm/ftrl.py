@@ -20,7 +20,6 @@ from math import log, sqrt
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from routegraph.llm.ragged import bounds_of, ranges, sums
 from routegraph.llm.tasks import release_memory, sum_vectors
