@@ -23,14 +23,14 @@ from pyspark.sql import functions as F
 
 from routegraph.functions.scalars import constant_array
 from routegraph.llm.prefix_tree import first_connected
-from routegraph.llm.ragged import ranges
+from routegraph.llm.ragged import bounds_of, owners, ranges, sums
 from routegraph.plans.joins import skew_join, union_all
 from routegraph.plans.layout import partition_count
 from routegraph.plans.scratch import checkpoint, discard, spill
 
 PAGE_FINGERPRINTS = 16_384
-# A task holds about this many probes, or matches, at once.
-_MAX_CELLS = 1 << 19
+# A task holds about this many probes at once. Matches come in smaller portions, as each may spare the next ones.
+_MAX_CELLS, _PROBES_PER_MATCH = 1 << 19, 8
 
 
 @dataclass(frozen=True)
@@ -58,27 +58,48 @@ def hamming_ball(width: int, radius: int) -> list[int]:
     return [sum(chosen) for n_set in range(radius + 1) for chosen in combinations(bits, n_set)]
 
 
-def _table_matches(asking: np.ndarray, table: np.ndarray, segment: Segment) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Bounded portions of the positions in both arrays whose fingerprints are near in ``segment``."""
-    order, ball = np.argsort(segment.of(table)), np.array(hamming_ball(segment.width, segment.radius))
-    values, firsts, sizes = np.unique(segment.of(table)[order], return_index=True, return_counts=True)
-    buckets, at_once = pd.Index(values), _MAX_CELLS // len(ball) + 1
+def _probe(asking: np.ndarray, buckets: pd.Index, segment: Segment) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Bounded portions of the positions in ``asking``, each with a bucket in its ball; nearer buckets come first."""
+    ball = np.array(hamming_ball(segment.width, segment.radius))
+    at_once = _MAX_CELLS // len(ball) + 1
     for first in range(0, len(asking), at_once):
-        found = buckets.get_indexer((segment.of(asking[first : first + at_once, None]) ^ ball).ravel())
-        askers, found = first + np.flatnonzero(found >= 0) // len(ball), found[found >= 0]
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes[found]) // _MAX_CELLS)) + 1
-        for some, their in zip(np.split(askers, cuts), np.split(found, cuts)):
-            yield np.repeat(some, sizes[their]), order[ranges(firsts[their], sizes[their])]
+        values = segment.of(asking[first : first + at_once])
+        found = buckets.get_indexer((ball[:, None] ^ values).ravel())
+        hits = np.flatnonzero(found >= 0)
+        # Its own bucket mostly connects a near copy to its family, which spares the matches in the other buckets.
+        for some in np.split(hits, [hits.searchsorted(len(values))]):
+            yield first + some % len(values), found[some]
+
+
+def _fetch(
+    askers: np.ndarray, buckets: np.ndarray, entries: np.ndarray, bounds: np.ndarray, labels: np.ndarray
+) -> tuple[int, np.ndarray]:
+    """How many of the ``askers`` one portion serves, and their pairs with the ``entries`` of their ``buckets``.
+
+    Matches within the largest component so far would connect nothing new, and are not fetched. In a family
+    of near copies, these are soon almost all.
+    """
+    is_outside = labels != np.bincount(labels).argmax()
+    outsiders_first = entries[np.argsort(2 * owners(bounds) - is_outside[entries], kind="stable")]
+    sizes = np.where(is_outside[askers], np.diff(bounds)[buckets], sums(is_outside[entries], bounds)[buckets])
+    served = slice(np.cumsum(sizes).searchsorted(_MAX_CELLS // _PROBES_PER_MATCH) + 1)
+    matches = outsiders_first[ranges(bounds[buckets[served]], sizes[served])]
+    return served.stop, np.column_stack([np.repeat(askers[served], sizes[served]), matches])
 
 
 def _link_pages(asking: np.ndarray, table: np.ndarray, segment: Segment, max_distance: int) -> pa.RecordBatch:
     """At most one link per fingerprint; together they connect whatever the verified matches do."""
+    table = table[np.argsort(segment.of(table))]
+    values, sizes = np.unique(segment.of(table), return_counts=True)
     members, numbers = np.unique(np.append(asking, table), return_inverse=True)
-    labels = np.arange(len(members))
-    for left, right in _table_matches(asking, table, segment):
-        is_close = np.bitwise_count((asking[left] ^ table[right]).view(np.uint64)) <= max_distance
-        pairs = numbers[np.column_stack([left[is_close], len(asking) + right[is_close]])]
-        labels = first_connected(len(members), labels[pairs])[labels]
+    labels, entries, bounds = np.arange(len(members)), numbers[len(asking) :], bounds_of(sizes)
+    for positions, buckets in _probe(asking, pd.Index(values), segment):
+        askers = numbers[positions]
+        while len(askers):
+            n_served, pairs = _fetch(askers, buckets, entries, bounds, labels)
+            distances = np.bitwise_count((members[pairs[:, 0]] ^ members[pairs[:, 1]]).view(np.uint64))
+            labels = first_connected(len(members), labels[pairs[distances <= max_distance]])[labels]
+            askers, buckets = askers[n_served:], buckets[n_served:]
     is_led = members[labels] != members
     return pa.record_batch({"src": members[is_led], "dst": members[labels[is_led]]})
 

@@ -3,6 +3,7 @@
 import random
 from itertools import product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -79,6 +80,28 @@ def test_a_family_of_near_copies_gives_few_links(spark):
     assert family.count() - 1 <= spanning_links(family, 4, page_size=500).count() < 15 * family.count()
 
 
+@pytest.mark.parametrize("n_pages", [1, 2])
+def test_matches_within_a_connected_family_are_not_fetched(monkeypatch, n_pages):
+    draw, n_fetched, fetch = np.random.default_rng(0), [], multi_index._fetch
+    family = (np.arange(64)[:, None] << 32 | np.arange(128)).ravel()
+    # These lie in the family's buckets. The first two are close to each other only, and the last to one member.
+    strays = np.array([0xFF << 48, 0x1FF << 48, 0xF << 40])
+    pages = np.array_split(draw.permutation(family[1:]), n_pages)
+    asking, table = np.append(pages[0], [0, strays[0]]), np.append(pages[-1], strays[1:])
+
+    def counted_fetch(*arguments):
+        n_served, pairs = fetch(*arguments)
+        n_fetched.append(len(pairs))
+        return n_served, pairs
+
+    monkeypatch.setattr(multi_index, "_fetch", counted_fetch)
+    links = multi_index._link_pages(asking, table, segments(2, 4)[0], 4).to_pydict()
+    expected = dict.fromkeys([*family[1:], strays[2]], 0) | {strays[1]: strays[0]}
+    assert dict(zip(links["src"], links["dst"])) == expected
+    n_matches = len(asking) * len(table) * len(hamming_ball(7, 2)) // 128
+    assert sum(n_fetched) < n_matches / 8
+
+
 def test_one_row_of_each_component_stays(spark):
     draw = random.Random(1)
     text, other = prose(draw, 3000), prose(draw, 3000)
