@@ -10,7 +10,7 @@ them, so a collision of keys costs a comparison and changes no result.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from math import inf
 
 import numpy as np
@@ -20,18 +20,21 @@ from pyspark.sql import functions as F
 
 from routegraph.llm.prefix_groups import Similarity, describe_prefixes, group_members
 from routegraph.llm.prefix_tree import first_connected, similar_pairs
+from routegraph.llm.rival_families import FAMILY, possible_bridges, rival_families
 from routegraph.llm.shingles import order_shingles
 from routegraph.llm.tasks import share, whole_text
 from routegraph.operators.components import island_leaders
 from routegraph.plans.joins import skew_join, union_all
 from routegraph.plans.layout import partition_count
 from routegraph.plans.ordering import top_ranked
-from routegraph.plans.scratch import checkpoint, discard, measured_checkpoint, spill
+from routegraph.plans.scratch import checkpoint, counted_checkpoint, discard, measured_checkpoint, spill
 
 # So many members of a group are put into all its blocks, to join up the blocks' components.
 _PIVOTS = 8
 # A family gets blocks of its own if it fills more than this share of one; the others count as one family.
 _LEAST_FAMILY_SHARE, _POOLED = 0.25, ""
+# The name under which the rivals of a group, as one family, meet its other members.
+_ALL_RIVALS = "rivals"
 # Within its tile, even the shortest text takes about as long as this many shingles.
 _COST_PER_MEMBER = 200
 
@@ -110,6 +113,22 @@ class _Groups:
         sizes = chosen.groupBy("group").agg(self._similarity.n_blocks().alias("n_blocks"))
         return skew_join(chosen, sizes, "group")
 
+    def meetings(self, members: DataFrame) -> Iterator[DataFrame]:
+        """Tables of members whose ``block_pairs`` hold every link between families; each lasts until the next.
+
+        Rivals meet the rest of their group in full, but each other only through their possible bridges.
+        """
+        rivals, n_rivals = counted_checkpoint(rival_families(members, self._similarity))
+        if n_rivals:
+            marked, is_rival = skew_join(members, rivals, FAMILY, "left", n_rivals), F.col("n_own").isNotNull()
+            yield marked.withColumn("family", F.when(is_rival, _ALL_RIVALS).otherwise(F.col("family"))).drop("n_own")
+            bridges = possible_bridges(marked.where(is_rival), self._texts, self._order, self._similarity.ratio)
+            yield skew_join(members, bridges, ["group", "key"], "left_semi")
+            discard(bridges)
+        else:
+            yield members
+        discard(rivals)
+
     def block_pairs(self, members: DataFrame) -> DataFrame:
         """Tiles in which any two members of a group meet, unless they are of one large ``family``.
 
@@ -156,7 +175,7 @@ def _spanning_links(groups: _Groups) -> DataFrame:
 
     Each block is first joined with itself, and then the delegates of the blocks' components are, for as long
     as that halves their number. This connects every large family of near copies in linear time. Only members
-    of different families must still meet.
+    of different families must still meet, and of large ones only those that a bound leaves (``rival_families``).
     """
     schema = "group bigint, key bigint, n_shingles bigint, n_blocks bigint, digest string, label string"
     is_split, members, found, n_before = F.col("n_blocks") > 1, groups.members, [], inf
@@ -172,7 +191,8 @@ def _spanning_links(groups: _Groups) -> DataFrame:
     if len(found) > 1:
         split = found[0].where(is_split)
         members = checkpoint(_with_families(split, _links([split, *found[1:]])))
-        found.append(checkpoint(groups.join(groups.block_pairs(members), _report_components, schema)))
+        for meeting in groups.meetings(members):
+            found.append(checkpoint(groups.join(groups.block_pairs(meeting), _report_components, schema)))
         discard(members)
     links = checkpoint(_links(found))
     for table in found:

@@ -10,12 +10,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from routegraph.llm import jaccard, prefix_tree
+from routegraph.llm import jaccard, prefix_tree, rival_families
 from routegraph.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_components, similar_texts
 from routegraph.llm.ragged import bounds_of
+from routegraph.llm.shingles import order_shingles
+from routegraph.llm.tasks import share
 from tests import brute_force
 from tests.llm.corpora import AWKWARD_TEXTS, docs_frame, edited, lowered, prose, spaced_words
-from tests.support import in_any_order, keyed
+from tests.support import frame, in_any_order, keyed
 
 TINY_BLOCKS = Similarity(block_texts=5, block_shingles=400, max_frequent=60)
 
@@ -99,7 +101,8 @@ def test_a_large_family_of_near_copies_is_not_joined_pair_by_pair(spark, monkeyp
     assert max(tiles.values()) < 100 and tiles.total() < 4 * 2000
 
 
-def test_no_family_of_a_group_is_joined_with_itself_pair_by_pair(spark, monkeypatch):
+def _meetings_of_three_families(spark, monkeypatch):
+    """Who is sent to a tile of two blocks, when three families share a template without being linked."""
     draw, meetings, join = random.Random(7), [], jaccard._Groups.join
     template = prose(draw, 200)
     originals = [f"{template} {prose(draw, 45)}" for _ in range(3)]
@@ -113,10 +116,44 @@ def test_no_family_of_a_group_is_joined_with_itself_pair_by_pair(spark, monkeypa
     monkeypatch.setattr(jaccard._Groups, "join", noted_join)
     components = near_duplicate_components(docs_frame(spark, rows), Similarity(block_texts=100))
     assert keyed(components.select("component_id", "component_size").distinct()) == {0: 900, 900: 700, 1600: 120}
+    return meetings
+
+
+def test_no_family_of_a_group_is_joined_with_itself_pair_by_pair(spark, monkeypatch):
+    # Without the bound on rivals, the families do meet in tiles.
+    monkeypatch.setattr(rival_families, "MIN_RIVAL_BLOCKS", 1000)
+    meetings = _meetings_of_three_families(spark, monkeypatch)
     sides = {(*tile, (doc_id >= 900) + (doc_id >= 1600), block) for *tile, block, doc_id in meetings}
     assert set(Counter(side[:-1] for side in sides).values()) == {1}
 
 
+def test_families_that_only_share_a_template_do_not_meet(spark, monkeypatch):
+    assert not _meetings_of_three_families(spark, monkeypatch)
+
+
+def test_the_bound_on_rivals_keeps_both_ends_of_every_link(spark):
+    draw = random.Random(8)
+    texts = [(group, draw.choice("xyz"), prose(draw, draw.randrange(4))) for group in range(30) for _ in range(5)]
+    rows = [(group, family, key, f"a b c d e f {tail}") for key, (group, family, tail) in enumerate(texts)]
+    sets = [_shingles(text, 1) for *_, text in rows]
+    schema = "group bigint, family string, key bigint, text string, n_shingles bigint, n_own bigint"
+    members = frame(spark, [(*row, len(shingles), 2) for row, shingles in zip(rows, sets)], schema)
+    order = share(spark, order_shingles(members, 1))
+    found = rival_families.possible_bridges(members.drop("text"), members.select("key", "text"), order, Fraction(3, 4))
+    ends = {end for i, j, _ in _links(sets) if rows[i][0] == rows[j][0] and rows[i][1] != rows[j][1] for end in (i, j)}
+    assert set() < ends <= {row.key for row in found.collect()} < set(range(len(rows)))
+
+
+def test_a_single_link_connects_two_rivals(spark):
+    draw = random.Random(9)
+    template, tails = prose(draw, 200), [prose(draw, 32) for _ in range(3)]
+    texts = [f"{template} {tail} {prose(draw, 4)}" for tail in tails for _ in range(100)]
+    # Only the first two of these are linked across families, and the last belongs to none.
+    texts += [f"{template} {tails[0]}", f"{template} {tails[1]}", f"{template} {prose(draw, 45)}"]
+    components = near_duplicate_components(docs_frame(spark, list(enumerate(texts))), Similarity(block_texts=12))
+    assert keyed(components.select("component_id", "component_size").distinct()) == {0: 202, 200: 100, 302: 1}
+
+
 def test_one_row_of_each_component_stays(spark):
     text = prose(random.Random(0), 80)
     rows = [(5, text), (2, f"{text} more"), (2, f"{text} more"), (None, text), (7, None), (8, ""), (5, "own")]
