@@ -18,7 +18,7 @@ from math import log, prod
 
 import numpy as np
 
-from routegraph.llm.ragged import bounds_of, owners
+from routegraph.llm.ragged import bounds_of, owners, ranges
 
 END = 0
 # Gradients flow back this many steps; the state itself is carried on from window to window.
@@ -31,23 +31,40 @@ _MIN_UPDATES = 64
 _MAX_SWAY, _UPDATES_PER_CLIP = 40.0, 4
 # Smaller gradients give steps in proportion, so that a rare symbol's few sightings weigh as much as its absences.
 _DAMPING = 0.3
-# The network is updated in pieces that fit the processor's cache.
-_CACHED_VALUES = 1 << 15
+# The network is updated, and odds are computed, in pieces that fit the processor's cache.
+_CACHED_VALUES, _CACHED_ODDS, _MIN_SPAN_ROWS = 1 << 15, 1 << 17, 32
 # The layout of an IEEE 754 number of single precision.
 _MANTISSA, _EXPONENT_BIAS = 2.0**23, 127
 
 
-def _odds(logits: np.ndarray) -> np.ndarray:
+def _exponent_weights(weights: np.ndarray) -> np.ndarray:
+    """Output weights whose products with the features are what ``_odds`` takes.
+
+    In single precision these are the bits of the odds. Scaling the weights spares scaling every logit.
+    """
+    if weights.dtype != np.float32:
+        return weights
+    scaled = weights * (_MANTISSA / log(2))
+    scaled[:, -1] += _MANTISSA * _EXPONENT_BIAS
+    return scaled
+
+
+def _odds(exponents: np.ndarray) -> np.ndarray:
     """The exponentials. In single precision they are interpolated between powers of two, by writing their bits.
 
     That is several times faster (N. N. Schraudolph, "A Fast, Compact Approximation of the Exponential
     Function", 1999). Odds are divided by their own sum, so probabilities still add up to 1.
     """
-    if logits.dtype != np.float32:
-        return np.exp(logits)
-    logits *= _MANTISSA / log(2)
-    logits += _MANTISSA * _EXPONENT_BIAS
-    return logits.astype(np.int32).view(np.float32)
+    return exponents.astype(np.int32).view(np.float32) if exponents.dtype == np.float32 else np.exp(exponents)
+
+
+def _cached_spans(runs: np.ndarray, children: np.ndarray) -> np.ndarray:
+    """``(first, end, low, high)``: rows of one class, so few that their odds stay cached, and its children."""
+    most_rows = np.maximum(_CACHED_ODDS // np.diff(children), _MIN_SPAN_ROWS)
+    n_spans = -(-np.diff(runs) // most_rows)
+    classes = owners(bounds_of(n_spans))
+    firsts = runs[classes] + ranges(0, n_spans) * most_rows[classes]
+    return np.column_stack([firsts, np.append(firsts[1:], runs[-1]), children[classes], children[classes + 1]])
 
 
 class Gru:
@@ -94,14 +111,16 @@ class Gru:
 
         Within a step the lanes are the last axis, which gives every operation long rows.
         """
-        state = state.T
+        state, hidden = state.T, self.sizes[0]
+        from_input, from_state = self.from_input.reshape(-1, hidden), self.from_state.reshape(-1, hidden)
         for symbols in inputs:
             (beginning,) = (symbols == END).nonzero()
             if len(beginning):
                 state = state.copy()
                 state[:, beginning] = 0
             embedded = self.embeddings.take(symbols, axis=0)
-            sums, recurrent = self.from_input @ embedded.T, self.from_state @ state
+            sums = (from_input @ embedded.T).reshape(3, hidden, -1)
+            recurrent = (from_state @ state).reshape(3, hidden, -1)
             sums += self.biases
             gates, candidate = sums[:2], sums[2]
             gates += recurrent[:2]
@@ -123,20 +142,21 @@ class Gru:
         The rows of one class must be adjacent.
         """
         classes, children, weights = self._parents[level].take(chosen), self._children[level], self.outputs[level]
-        runs = np.searchsorted(classes, np.arange(len(children), dtype=np.uint16))
-        cells = (chosen - children[classes]) * np.diff(runs)[classes] + np.arange(len(chosen)) - runs[classes]
+        spans = _cached_spans(np.searchsorted(classes, np.arange(len(children), dtype=np.uint16)), children)
+        n_rows = spans[:, 1] - spans[:, 0]
+        cells = chosen * n_rows.repeat(n_rows) + ranges(-spans[:, 2] * n_rows, n_rows)
         (picked, totals), at_features = np.empty((2, len(chosen)), features.dtype), np.empty_like(features)
-        ones = np.ones(len(weights), features.dtype)
-        spans = np.column_stack([runs[:-1], runs[1:], children[:-1], children[1:]])[np.diff(runs) > 0]
+        ones, scaled = np.ones(len(weights), features.dtype), _exponent_weights(weights)
         for first, end, low, high in spans.tolist():
-            some, rivals, own = features[first:end], weights[low:high], cells[first:end]
-            odds = _odds(rivals @ some.T)
-            picked[first:end], total = odds.take(own), np.matmul(ones[low:high], odds, out=totals[first:end])
+            some, own = features[first:end], cells[first:end]
+            odds = _odds(scaled[low:high].dot(some.T))
+            picked[first:end] = of_chosen = odds.take(own)
+            total = ones[low:high].dot(odds, totals[first:end])
             if gradient is not None:
-                odds.put(own, picked[first:end] - total)
-                odds *= 1 / total
-                np.matmul(odds, some, out=gradient.outputs[level][low:high])
-                np.matmul(odds.T, rivals, out=at_features[first:end])
+                odds.put(own, of_chosen - total)
+                odds *= np.reciprocal(total)
+                gradient.outputs[level][low:high] += odds.dot(some)
+                odds.T.dot(weights[low:high], at_features[first:end])
         return picked / totals, 0 if gradient is None else at_features
 
     def _predict(
@@ -229,8 +249,13 @@ class Trainer:
         self._n_updates += 1
         for first in range(0, len(gradient), _CACHED_VALUES):
             part = slice(first, first + _CACHED_VALUES)
-            self._squares[part] += max(0.01, 1 / self._n_updates) * (gradient[part] ** 2 - self._squares[part])
-            self.network.values[part] -= self._rate * gradient[part] / (np.sqrt(self._squares[part]) + _DAMPING)
+            squares, work = self._squares[part], np.square(gradient[part])
+            work -= squares
+            work *= max(0.01, 1 / self._n_updates)
+            squares += work
+            np.sqrt(squares, out=work)
+            work += _DAMPING
+            self.network.values[part] -= np.divide(self._rate * gradient[part], work, out=work)
         # States lie between -1 and 1, so bounded weights give bounded logits. A step moves a weight only a little.
         limit = _MAX_SWAY / self.network.sizes[0]
         for weights in self.network.outputs if self._n_updates % _UPDATES_PER_CLIP == 0 else ():
