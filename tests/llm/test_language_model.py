@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from routegraph.llm import gru
 from routegraph.llm.gru import END, Gru
 from routegraph.llm.language_model import Architecture, score_documents, train_language_model
 from routegraph.llm.ragged import bounds_of
@@ -49,6 +50,16 @@ def test_the_gradient_is_the_numerical_one(network):
     assert network.backpropagate(*window)[1].values == pytest.approx(numerical, abs=1e-6)
 
 
+def test_cutting_a_class_into_spans_changes_neither_loss_nor_gradient(network, monkeypatch):
+    draw = np.random.default_rng(3)
+    window = draw.integers(0, 12, (9, 7)), draw.integers(1, 12, (9, 7)), draw.normal(0, 0.5, (7, 5))
+    loss, gradient, _ = network.backpropagate(*window)
+    monkeypatch.setattr(gru, "_CACHED_ODDS", 16)
+    monkeypatch.setattr(gru, "_MIN_SPAN_ROWS", 3)
+    cut_loss, cut_gradient, _ = network.backpropagate(*window)
+    assert cut_loss == pytest.approx(loss) and cut_gradient.values == pytest.approx(gradient.values)
+
+
 def test_the_state_is_carried_through_whole_documents_and_not_between_them(network):
     draw = np.random.default_rng(2)
     documents = [[*draw.integers(1, 12, length), END] for length in (3, 0, 1500, 40, 40, 700, *range(60))]
