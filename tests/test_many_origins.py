@@ -10,7 +10,7 @@ import pytest
 from routegraph.operators import depots, multi_start, targeted
 from routegraph.operators.alternatives import alternative_routes
 from routegraph.operators.analysis import betweenness, route_counts
-from routegraph.operators.requests import edge_loads
+from routegraph.operators.requests import answer_requests, edge_loads
 from routegraph.operators.targeted import requested_routes, search_towards, trace_paths
 from tests import brute_force, odd_tables
 from tests.odd_tables import DEPOT_SCHEMA, DEPOTS, REQUEST_SCHEMA
@@ -155,3 +155,27 @@ def test_alternatives_skip_near_copies_and_long_detours(spark):
         (1, 1, 40, ["S", "a", "b", "c", "T"], 1.0),
         (1, 2, 43, ["S", "north", "b", "c", "T"], 0.5),
     ]
+
+
+# Six origins reach all of a large fan, but ask only for nodes of a grid with ties and a cycle of weight zero.
+FANNED = [
+    *grid("g", 3),
+    *[("g1.1", "twin", 0), ("twin", "g1.1", 0), ("twin", "g2.1", 1), ("g0.0", "g0.2", 2)],
+    *((f"o{n}", f"g0.{n % 2}", n) for n in range(6)),
+    *(("g0.1", f"leaf{n}", 1) for n in range(200)),
+]
+FANNED_TRIPS = [(f"o{n}", dst) for n in range(6) for dst in ("g2.2", "g2.1", f"o{n}")]
+
+
+def _on_the_fan(spark, caplog, operator, n_keys):
+    """The operator's result, which no search may have needed more than a row per node for."""
+    requests = frame(spark, [(number, None, *trip) for number, trip in enumerate(FANNED_TRIPS)], REQUEST_SCHEMA)
+    with caplog.at_level(logging.INFO, "routegraph.plans.loops"):
+        result = keyed(operator(edges_frame(spark, FANNED), requests), n_keys)
+    assert max(record.args[2] for record in caplog.records) <= len(brute_force.nodes(FANNED))
+    return result, [brute_force.best_walks(FANNED, src, 8)[dst] for src, dst in FANNED_TRIPS]
+
+
+def test_a_few_origins_share_one_row_per_node(spark, caplog):
+    answers, best = _on_the_fan(spark, caplog, answer_requests, 1)
+    assert answers == {number: ("ok", distance, path) for number, (distance, _, path) in enumerate(best)}

@@ -1,6 +1,7 @@
 """How the work is laid out: shuffles per step, hubs, hot keys, checkpoints and settings."""
 
 import logging
+import time
 from math import inf
 from pathlib import Path
 from unittest.mock import Mock
@@ -261,3 +262,24 @@ def test_a_checkpoint_can_free_the_shuffles_behind_it(spark):
     assert spark.sparkContext._jsc.sc().newShuffleId() == first_id + 2
     assert not tracker.containsShuffle(first_id) and not tracker.containsShuffle(first_id + 1)
     assert keyed(saved) == {14: 5, 15: 2}
+
+
+def test_a_search_frees_the_shuffles_of_its_steps(spark):
+    context = spark.sparkContext._jsc.sc()
+    with lay_out(edges_frame(spark, "a,b,1 b,c,1 c,d,1")) as layout:
+        first_id = context.newShuffleId()
+        reached_routes(layout, "a")
+    shuffles = range(first_id, context.newShuffleId())
+    assert sum(map(context.env().mapOutputTracker().containsShuffle, shuffles)) <= 1, "that of the cached edges"
+
+
+def test_a_spill_can_free_the_shuffles_behind_it_and_keeps_the_callers_settings(spark):
+    session, context = spark.newSession(), spark.sparkContext._jsc.sc()
+    session.conf.set("spark.sql.session.timeZone", "America/Lima")
+    settings, prefix = session.conf.getAll, f"shuffle_{context.newShuffleId() + 1}_"
+    counted = session.range(100).groupBy(F.col("id") % 2).count().select("count", F.current_timezone().alias("zone"))
+    assert spill(counted, free_shuffles=True).collect() == [(50, "America/Lima")] * 2
+    assert session.conf.getAll == settings
+    deadline = time.monotonic() + 10
+    while prefix in context.env().blockManager().diskBlockManager().getAllFiles().mkString(","):
+        assert time.monotonic() < deadline
