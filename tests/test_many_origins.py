@@ -179,3 +179,8 @@ def _on_the_fan(spark, caplog, operator, n_keys):
 def test_a_few_origins_share_one_row_per_node(spark, caplog):
     answers, best = _on_the_fan(spark, caplog, answer_requests, 1)
     assert answers == {number: ("ok", distance, path) for number, (distance, _, path) in enumerate(best)}
+
+
+def test_loads_of_a_shared_search_settle_ties_by_edges_and_ids(spark, caplog):
+    loads, best = _on_the_fan(spark, caplog, edge_loads, 2)
+    assert {leg: n for leg, (_, n) in loads.items()} == Counter(leg for _, _, path in best for leg in pairwise(path))
