@@ -184,3 +184,11 @@ def test_a_few_origins_share_one_row_per_node(spark, caplog):
 def test_loads_of_a_shared_search_settle_ties_by_edges_and_ids(spark, caplog):
     loads, best = _on_the_fan(spark, caplog, edge_loads, 2)
     assert {leg: n for leg, (_, n) in loads.items()} == Counter(leg for _, _, path in best for leg in pairwise(path))
+
+
+def test_alternatives_of_a_shared_search_include_tied_routes(spark, caplog):
+    offered, best = _on_the_fan(spark, caplog, alternative_routes, 2)
+    weights = brute_force.least_weights(FANNED)
+    assert [offered[number, 1][:2] for number in range(len(best))] == [(cost, path) for cost, _, path in best]
+    assert all(brute_force.walk_cost(weights, path) == cost for cost, path, _ in offered.values() if len(path) > 1)
+    assert offered[0, 2][0] == offered[0, 1][0] and offered[0, 2][1] != offered[0, 1][1]
