@@ -3,6 +3,9 @@
 In each step every *piece*, at first a single node, keeps its cheapest link to another, and the pieces so
 linked become one. That at least halves their number. Both the choice and the merging of parallel links are
 aggregates, so a hub's links are reduced before they are shuffled.
+
+The links are sorted and numbered once. From then on a link is just its number, and a merged piece takes that
+of its cheapest link, so the steps shuffle neither weights nor, after the first, ids.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routegraph.operators.edges import PAIR, checked_edges, undirected_edges, without_loops
+from routegraph.operators.edges import PAIR, cheapest_edges, checked_edges, undirected_edges, without_loops
 from routegraph.plans.joins import join_ends, skew_join, union_all
 from routegraph.plans.scratch import discard, spill
 
@@ -34,15 +37,19 @@ def _choices(links: DataFrame) -> DataFrame:
 
 
 def _roots(choices: DataFrame) -> DataFrame:
-    """A spill with each node's ``root``. Pointers jump twice as far each time, so a long chain takes few steps."""
+    """A spill with each node's ``root`` and the ``link`` that the root chose.
+
+    Pointers jump twice as far each time, so a long chain takes few steps.
+    """
     ancestor = F.when(F.col("is_root"), F.col("node")).otherwise(F.col("parent"))
-    pointers, saved = choices.select("node", ancestor.alias("root"), "is_root"), None
+    root_link = F.when(F.col("is_root"), F.col("link")).alias("link")
+    pointers, saved = choices.select("node", ancestor.alias("root"), root_link), None
     while True:
-        jumped = skew_join(pointers.select("node", "root"), pointers.toDF("root", "further", "is_root"), "root")
-        pointers = spill(jumped.select("node", F.col("further").alias("root"), "is_root"))
+        jumped = skew_join(pointers.select("node", "root"), pointers.toDF("root", "further", "link"), "root")
+        pointers = spill(jumped.select("node", F.col("further").alias("root"), "link"))
         if saved is not None:
             discard(saved)
-        if pointers.where("not is_root").isEmpty():
+        if pointers.where("link is null").isEmpty():
             return pointers
         saved = pointers
 
@@ -53,17 +60,20 @@ def cheapest_backbone(edges: DataFrame) -> DataFrame:
     A link is an unordered pair of different nodes, the smaller first, at its least weight in either direction.
     Weights may be negative. Ties go by a hash of the ends, so every run keeps the same links.
     """
-    ends = F.least(*PAIR).alias("node_a"), F.greatest(*PAIR).alias("node_b")
-    link = F.struct("weight", F.xxhash64(*ends).alias("draw"), *ends)
-    listed = checked_edges(edges, signed=True).select(*PAIR, link.alias("link"))
-    links, kept = _between_pieces(listed), [listed.select("link").limit(0)]
+    listed = without_loops(checked_edges(edges, signed=True)).select(F.least(*PAIR), F.greatest(*PAIR), "weight")
+    in_order = cheapest_edges(listed.toDF(*PAIR, "weight")).orderBy("weight", F.xxhash64(*PAIR), *PAIR)
+    numbered = spill(in_order.withColumn("link", F.monotonically_increasing_id()))
+    links, kept = numbered, [numbered.select("link").limit(0)]
     while not links.isEmpty():
         choices = _choices(links)
         kept.append(choices.where("not is_root").select("link"))
         outdated, roots = links, _roots(choices)
-        merged = join_ends(links, roots.select("node", "root")).select("src_root", "dst_root", "link")
+        merged = join_ends(links, roots.select("node", "link")).select("src_link", "dst_link", "link")
         links = _between_pieces(merged.toDF(*PAIR, "link"))
-        discard(outdated)
+        if outdated is not numbered:
+            discard(outdated)
         discard(roots)
-    discard(links)
-    return union_all(kept).select("link.node_a", "link.node_b", "link.weight")
+    if links is not numbered:
+        discard(links)
+    backbone = numbered.join(union_all(kept), "link", "left_semi")
+    return backbone.select(*PAIR, "weight").toDF("node_a", "node_b", "weight")
