@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from routegraph import adjacency
+from routegraph.operators import graph
 from routegraph.operators.components import islands, strong_components
 from routegraph.operators.graph import approx_graph_size
 from routegraph.operators.reach import approx_closeness, approx_reach
+from routegraph.plans import layout
 from routegraph.queries.tables import network
 from tests import brute_force
 from tests.sample_graphs import ODD, random_graph
@@ -87,3 +89,23 @@ def test_closeness_estimates_are_close_and_zero_for_dead_ends(network_hops):
     estimates = keyed(approx_closeness(edges))
     assert _share_close(estimates, exact, slack=1) >= 0.95
     assert {estimates[node] for node, value in exact.items() if value == 0} == {0.0}
+
+
+@pytest.fixture
+def star(spark, monkeypatch):
+    """One input partition with 4,000 edges of a hub, of which no task may group more than a small share."""
+    pair_ends, sizes = graph._pair_ends, []
+
+    def recorded(edges):
+        sizes.extend(size for _, size in edges.groupBy(F.spark_partition_id()).count().collect())
+        return pair_ends(edges)
+
+    monkeypatch.setattr(graph, "_pair_ends", recorded)
+    monkeypatch.setattr(layout, "MIN_PARTITION_ROWS", 1)
+    monkeypatch.setattr(layout, "MAX_PARTITION_ROWS", 1200)
+    yield spark.range(4000, numPartitions=1).selectExpr("'0' src", "string(id div 2) dst", "id weight")
+    assert max(sizes) < 200
+
+
+def test_a_summary_groups_a_bounded_number_of_edges_per_task(star):
+    assert in_any_order(graph.graph_summary(star)) == [(2000, 4000, 2000, 2, 1999, 0, 3999)]
