@@ -109,3 +109,8 @@ def star(spark, monkeypatch):
 
 def test_a_summary_groups_a_bounded_number_of_edges_per_task(star):
     assert in_any_order(graph.graph_summary(star)) == [(2000, 4000, 2000, 2, 1999, 0, 3999)]
+
+
+def test_degrees_group_a_bounded_number_of_edges_per_task(star):
+    leaves = {str(number): (0, 2, 0, 1) for number in range(1, 2000)}
+    assert keyed(graph.vertex_degrees(star)) == {"0": (4000, 2, 2000, 1)} | leaves
