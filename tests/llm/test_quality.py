@@ -6,6 +6,7 @@ from math import log10
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from routegraph.llm.kneser_ney import perplexities, train_ngram_model
 from routegraph.llm.quality import QualityRules, assess_quality, drop_low_quality
@@ -117,3 +118,17 @@ def test_without_trusted_documents_only_texts_without_words_go(spark):
     docs = docs_frame(spark, [(1, "a b", "en"), (1, "a b", "en"), (1, "", "en"), (None, "#", None)], SCHEMA)
     kept = drop_low_quality(docs, frame(spark, [], "doc_id bigint"))
     assert in_any_order(kept) == in_any_order(docs.where("text != ''"))
+
+
+def test_the_filter_knows_the_words_of_all_training_documents(spark):
+    training = _training_ids(spark, 5000)
+
+    def text(n):
+        return " ".join(f"w{n}.{at}" for at in range(20))
+
+    # Held-out texts repeat a training text but for a space, which leaves no room for unknown words.
+    first = spark.range(5000).orderBy(F.xxhash64("id")).first().id
+    rows = [(n, text(n) if n in training else f"{text(first)} ", "en") for n in range(5000)]
+    docs = docs_frame(spark, [*rows, (5000, text(5000), "en")], SCHEMA)
+    kept = drop_low_quality(docs, spark.range(5000).toDF("doc_id"))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(5000))
