@@ -7,19 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routegraph.functions.label_rules import PathSums
 from routegraph.functions.routes import previous_stop
 from routegraph.functions.scalars import require
-from routegraph.operators.edges import cheapest_edges, reverse_edges, without_loops
+from routegraph.operators.edges import cheapest_edges, checked_edges, reverse_edges, without_loops
 from routegraph.operators.graph import vertices
-from routegraph.operators.multi_start import multi_start_distances
+from routegraph.operators.multi_start import STARTS_PER_BATCH, CheapestArrivals, distinct_starts, multi_start_distances
 from routegraph.operators.search import distances_from, lay_out, with_unreached
+from routegraph.plans.blocks import BlockGraph
 from routegraph.plans.joins import join_ends
 from routegraph.plans.layout import EdgeLayout
 from routegraph.plans.loops import sum_over_paths
 from routegraph.plans.ordering import running_total
-from routegraph.plans.scratch import measured_checkpoint
+from routegraph.plans.scratch import discard, measured_checkpoint, spill
 
 UNREACHABLE_BAND = -1
+_NEEDS_POSITIVE_WEIGHTS = "Counting routes needs weights above 0"
 
 
 def _slack(pairs: DataFrame, distances: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -31,7 +34,7 @@ def _slack(pairs: DataFrame, distances: DataFrame, by: Sequence[str] = ()) -> Da
 
 def _tight_pairs(pairs: DataFrame, distances: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The pairs that lie on cheapest routes. With positive weights they form no cycle."""
-    positive = require(F.col("weight") > 0, "Counting routes needs weights above 0")
+    positive = require(F.col("weight") > 0, _NEEDS_POSITIVE_WEIGHTS)
     slack = _slack(pairs.where(positive), distances, by)
     return slack.where(F.col("slack") == 0).select(*by, "src", "dst")
 
@@ -96,13 +99,30 @@ def route_counts(edges: DataFrame, source: str) -> DataFrame:
     return counted.fillna(0, ["n_predecessors"])
 
 
-def betweenness(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """Per node, its ``betweenness`` on the cheapest routes from ``starts``; weights must be above 0.
-
-    As in Brandes' algorithm, a forward pass counts the routes to every node. The backward pass lets
-    each destination send one over its count back along all of its routes. What a node receives,
-    times its own count, is its share of the routes to all destinations behind it.
-    """
+def _scores_of_one_batch(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """Both passes of ``betweenness`` in blocks, with a column per start."""
+    positive = require((F.col("weight") != 0) | (F.col("src") == F.col("dst")), _NEEDS_POSITIVE_WEIGHTS)
+    arrivals = CheapestArrivals(checked_edges(edges).where(positive), starts)
+    slots, links = arrivals.slots, arrivals.links().drop("weight")
+    with BlockGraph(links, len(slots)) as forward:
+        roots = arrivals.seats.selectExpr("node", *(f"double(slot = {slot}) as root_{slot}" for slot in slots))
+        forward.settle(PathSums(len(slots)), roots)
+        counts = forward.labels([f"n_routes_{slot}" for slot in slots], "double")
+    with BlockGraph(reverse_edges(links), len(slots)) as backward:
+        shares = counts.selectExpr("node", *(f"try_divide(1, n_routes_{slot}) as share_{slot}" for slot in slots))
+        backward.settle(PathSums(len(slots), with_empty_path=False), shares)
+        received = backward.labels([f"amount_{slot}" for slot in slots], "double")
+    total = " + ".join(f"if(slot <=> {slot}, 0, n_routes_{slot} * amount_{slot})" for slot in slots)
+    nodes = counts.join(received, "node").join(F.broadcast(arrivals.seats), "node", "left")
+    scores = spill(nodes.selectExpr("node", f"{total} as betweenness"), free_shuffles=True)
+    arrivals.discard()
+    discard(counts)
+    discard(received)
+    return scores
+
+
+def _scores_of_many(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """Both passes of ``betweenness`` by joins, with a row per start and node."""
     by, keys = ["start_node"], ["start_node", "node"]
     distances = multi_start_distances(edges, starts)
     roots = distances.where(F.col("node") == F.col("start_node"))
@@ -116,5 +136,15 @@ def betweenness(edges: DataFrame, starts: DataFrame) -> DataFrame:
         )
         received = sum_over_paths(backward, first_step, by)
     inner = counts.join(received, keys).where(F.col("node") != F.col("start_node"))
-    scores = inner.groupBy("node").agg(F.sum(F.col("n_routes") * F.col("amount")).alias("betweenness"))
-    return vertices(edges).join(scores, "node", "left").fillna(0.0, ["betweenness"])
+    return inner.groupBy("node").agg(F.sum(F.col("n_routes") * F.col("amount")).alias("betweenness"))
+
+
+def betweenness(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """Per node, its ``betweenness`` on the cheapest routes from ``starts``; weights must be above 0.
+
+    As in Brandes' algorithm, a forward pass counts the routes to every node. The backward pass lets
+    each destination send one over its count back along all of its routes. What a node receives,
+    times its own count, is its share of the routes to all destinations behind it.
+    """
+    scores_of = _scores_of_one_batch if distinct_starts(starts).count() <= STARTS_PER_BATCH else _scores_of_many
+    return vertices(edges).join(scores_of(edges, starts), "node", "left").fillna(0.0, ["betweenness"])
