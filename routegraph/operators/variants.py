@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routegraph.functions.label_rules import SmallestSums
 from routegraph.functions.routes import one_edge_further, zero_distance
 from routegraph.operators.edges import PAIR, checked_edges, reverse_edges, two_way_links
 from routegraph.operators.graph import vertex
 from routegraph.operators.search import distances_by_cost, lay_out, with_unreached
+from routegraph.plans.blocks import BlockGraph
 from routegraph.plans.layout import EdgeLayout
 from routegraph.plans.loops import Relaxation
 from routegraph.plans.ordering import top_ranked
+from routegraph.plans.scratch import discard, spill
 
 
 def _start_row(layout: EdgeLayout, source: str) -> DataFrame:
@@ -83,16 +86,12 @@ def k_cheapest_costs(edges: DataFrame, source: str, k: int) -> DataFrame:
     Walks may repeat nodes and take dearer parallel edges. A sum outside a node's ``k`` smallest
     cannot lead to one of the ``k`` smallest anywhere, and the same holds for a pair's weights.
     """
-
-    def smallest_sums(rows: DataFrame) -> DataFrame:
-        return top_ranked(rows, k, ["node"], ["distance"])
-
-    distinct = checked_edges(edges).select("src", "dst", "weight").distinct()
-    offers = {"distance": F.col("distance") + F.col("weight"), "hops": F.col("hops") + 1}
-    lightest = top_ranked(distinct, k, PAIR, ["weight"]).drop("rank")
-    with EdgeLayout(lightest, searches=k) as layout:
-        search = Relaxation(
-            layout, offers, by=["distance"], trim=lambda rows: smallest_sums(rows).drop("rank")
-        )
-        sums = search.settle(_start_row(layout, source))
-    return smallest_sums(sums).select("node", "rank", "distance")
+    distinct = checked_edges(edges).select("src", "dst", "weight").repartition(*PAIR).distinct()
+    lightest = spill(top_ranked(distinct, k, PAIR, ["weight"]).drop("rank"), free_shuffles=True)
+    columns = [f"distance_{rank}" for rank in range(max(k, 1))]
+    seed = edges.sparkSession.range(1).select(F.lit(source).alias("node"), zero_distance().alias("distance"))
+    with BlockGraph(lightest, len(columns), keep_parallel=True) as graph:
+        discard(lightest)
+        graph.settle(SmallestSums(len(columns)), seed)
+        sums = graph.labels(columns).select("node", F.posexplode(F.array(*columns)).alias("place", "distance"))
+    return sums.dropna().select("node", (F.col("place") + 1).alias("rank"), "distance")
