@@ -12,7 +12,7 @@ from routegraph.functions.routes import previous_stop
 from routegraph.functions.scalars import require
 from routegraph.operators.edges import cheapest_edges, checked_edges, reverse_edges, without_loops
 from routegraph.operators.graph import vertices
-from routegraph.operators.multi_start import STARTS_PER_BATCH, CheapestArrivals, distinct_starts, multi_start_distances
+from routegraph.operators.multi_start import CheapestArrivals, fit_one_batch, multi_start_distances
 from routegraph.operators.search import distances_from, lay_out, with_unreached
 from routegraph.plans.blocks import BlockGraph
 from routegraph.plans.joins import join_ends
@@ -146,5 +146,5 @@ def betweenness(edges: DataFrame, starts: DataFrame) -> DataFrame:
     each destination send one over its count back along all of its routes. What a node receives,
     times its own count, is its share of the routes to all destinations behind it.
     """
-    scores_of = _scores_of_one_batch if distinct_starts(starts).count() <= STARTS_PER_BATCH else _scores_of_many
+    scores_of = _scores_of_one_batch if fit_one_batch(starts) else _scores_of_many
     return vertices(edges).join(scores_of(edges, starts), "node", "left").fillna(0.0, ["betweenness"])
