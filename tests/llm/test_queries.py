@@ -93,7 +93,8 @@ def test_held_out_labels_change_no_toxicity_score(spark, results, medium_tables,
 
 
 def test_good_documents_are_kept_and_most_junk_is_not(labelled):
-    kept = labelled(queries.quality_verdicts).query("not trained_on").groupby("quality").keep.mean()
+    # Good documents all train the model, but each is judged without its own counts.
+    kept = labelled(queries.quality_verdicts).query("quality == 1 or not trained_on").groupby("quality").keep.mean()
     assert kept[1] > 0.98 and kept[0] < 0.25
 
 
