@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routegraph.operators.backbone import cheapest_backbone
-from routegraph.operators.edges import PAIR, cheapest_edges, without_loops
+from routegraph.operators.edges import PAIR
 from routegraph.operators.graph import vertices
-from routegraph.operators.regions import split_regions
-from routegraph.plans.joins import join_ends
-from routegraph.plans.scratch import discard, spill
+from routegraph.operators.regions import Level, split_regions
+from routegraph.plans.scratch import discard
 from routegraph.sources.tables import path_exists, store_table
 
 
@@ -35,13 +34,15 @@ def store_regions(edges: DataFrame, folder: str, n_regions: int) -> DataFrame:
     A link is an ordered pair of different nodes at its least weight.
     """
     _require_new(edges.sparkSession, folder)
-    regions, is_cut = split_regions(edges, n_regions), F.col("src_region") != F.col("dst_region")
-    placed = join_ends(cheapest_edges(without_loops(edges)), regions)
-    links = spill(placed.select(*PAIR, "weight", "src_region", "dst_region"))
+    with Level.of_edges(edges) as graph:
+        regions = split_regions(graph, n_regions)
+        placed = graph.links()
+    weight, is_cut = F.col("weight").cast(edges.schema["weight"].dataType), F.col("src_region") != F.col("dst_region")
+    links = placed.withColumn("weight", weight).toDF(*PAIR, "weight", "src_region", "dst_region")
     inner = links.where(~is_cut).select(*PAIR, "weight", F.col("src_region").alias("region"))
     inner.write.partitionBy("region").parquet(f"{folder}/inner_links")
     cut = store_table(links.where(is_cut), f"{folder}/cut_links")
-    discard(links)
+    discard(placed)
     marked = regions.join(vertices(cut).withColumn("is_border", F.lit(True)), "node", "left")
     return store_table(marked.fillna(False, ["is_border"]), f"{folder}/nodes")
 

@@ -5,92 +5,137 @@ in clusters of bounded size, and the clusters become the nodes of a coarser grap
 it. Sorted by their clusters on all levels, the nodes are cut into equal regions. Nodes at the borders then move
 to the region that most of their links lead to, where it has room. No level has to fit into one task.
 
-A level has *members* ``(node, size, group)`` and *ties* ``(src, dst, n_links)``, listed in both directions.
+Each level is shuffled into blocks once. After that only wishes and moves travel, in packed rows.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from fractions import Fraction
+from functools import partial
 from math import ceil
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routegraph.operators.edges import PAIR, undirected_edges, without_loops
-from routegraph.operators.graph import vertices
-from routegraph.plans.joins import join_ends, skew_join
-from routegraph.plans.layout import EdgeLayout
+from routegraph.functions import group_votes
+from routegraph.functions.group_votes import LOTS, Ballot
+from routegraph.functions.label_rules import Rule
+from routegraph.functions.node_blocks import EDGES, INBOUND, NAMES, TARGETS
+from routegraph.operators.edges import PAIR, reverse_edges, without_loops
+from routegraph.plans.blocks import BlockGraph
+from routegraph.plans.joins import skew_join, union_all
 from routegraph.plans.ordering import number_rows
 from routegraph.plans.scratch import discard, spill
-from routegraph.plans.sessions import hand_over
+from routegraph.plans.shards import LETTER_SCHEMA
 
 logger = logging.getLogger(__name__)
 
+# Ship the task functions with the job, so that executors need not have this package installed.
+cloudpickle.register_pickle_by_value(group_votes)
+
 STEPS_PER_LEVEL = 6
 # A level is coarsened again if it has at most this share of the nodes of the one below.
 MAX_LEVEL_SHARE = 0.6
-# The wishes for one group are granted in lots, so that no task has to rank them all.
-_LOTS = 256
 # While clusters form, a node divides this many votes among its links, which keeps hubs from gathering everything.
 _VOTES = 1 << 20
-
-
-def _wishes(ties: EdgeLayout, members: DataFrame, step: int) -> DataFrame:
-    """``(node, size, wish, gain)`` for the members that have more ``votes`` from another group.
-
-    Only about half may wish in any step; otherwise neighbours would forever swap their groups.
-    """
-    draw = F.xxhash64("dst", F.lit(step // 2)).bitwiseAND(1)
-    offers = ties.leaving(members.select("node", F.col("group").alias("wish"))).where(draw == step % 2)
-    tallies = offers.groupBy(F.col("dst").alias("node"), "wish").agg(F.sum("votes").alias("votes"))
-    own_votes = F.sum(F.when(F.col("wish") == F.col("group"), F.col("votes")).otherwise(0))
-    best = F.max(F.struct("votes", F.xxhash64("wish"), "wish"))
-    by_member = tallies.join(members, "node").groupBy("node", "size")
-    wishes = by_member.agg(best["wish"].alias("wish"), (best["votes"] - own_votes).alias("gain"))
-    return wishes.where("gain > 0")
-
-
-def _granted(wishes: DataFrame, members: DataFrame, capacity: int) -> DataFrame:
-    """``(node, wish)``: the greatest gains per size first, for as long as each group stays within ``capacity``."""
-    priority = F.floor(F.log2(F.col("size") / F.col("gain")))
-    wishes = wishes.withColumn("lot", priority * _LOTS + F.pmod(F.xxhash64("node"), F.lit(_LOTS)))
-    arriving = F.sum("size").over(Window.partitionBy("wish").orderBy("lot"))
-    lots = wishes.groupBy("wish", "lot").agg(F.sum("size").alias("size")).withColumn("arriving", arriving)
-    present = members.groupBy(F.col("group").alias("wish")).agg(F.sum("size").alias("present"))
-    fitting = lots.join(present, "wish").where(F.col("present") + F.col("arriving") <= capacity)
-    return wishes.join(fitting.select("wish", "lot"), ["wish", "lot"]).select("node", "wish")
-
-
-def _regrouped(ties: DataFrame, members: DataFrame, capacity: int) -> DataFrame:
-    """A spill of the members after some steps of label propagation along ``ties (src, dst, votes)``."""
-    saved = spill(members)
-    with EdgeLayout(ties) as layout:
+# Blocks compare weights without their signs, which keeps their order if this bit is flipped.
+_SIGN_BIT = "shiftleft(1L, 63)"
+
+
+class Level(BlockGraph):
+    """A graph whose nodes are put into groups, within a ``with`` block. Its links are kept at both their ends."""
+
+    @classmethod
+    def of_edges(cls, edges: DataFrame) -> Level:
+        """The nodes and links of ``edges (src, dst, weight)``, whose weights may be negative."""
+        known = edges.selectExpr("nvl(src, dst) as src", "nvl(dst, src) as dst", "weight").dropna(subset="src")
+        weights = f"weight ^ {_SIGN_BIT} as weight", "nvl2(weight, 1, null) as has_weight"
+        forth = known.selectExpr(*PAIR, "if(src = dst, null, 1) as forth", "int(null) as back", *weights)
+        back = reverse_edges(without_loops(edges)).selectExpr(*PAIR, "1 as back")
+        return cls(union_all([forth, back]), whole_pairs=True)
+
+    @classmethod
+    def of_groups(cls, groups: DataFrame) -> Level:
+        """The coarser level that has the ``groups`` of another as its nodes."""
+        forth = groups.selectExpr(*PAIR, "if(src = dst, null, amount) as amount")
+        return cls(forth.unionByName(reverse_edges(without_loops(groups))))
+
+    def _advance(self, compute: Callable, *parts: DataFrame) -> None:
+        state = self._shards.step(compute, *parts)
+        self._forget_labels()
+        self._state = state
+
+    def _hub_degrees(self) -> list[int]:
+        if not self._blocks.hubs:
+            return []
+        shares = self._shards.rows(self._ballot.hub_links, "hub bigint, n_links bigint", self._parts(EDGES))
+        return [degree for _, degree in sorted(shares.groupBy("hub").sum("n_links").collect())]
+
+    def _hub_wishes(self, step: int) -> list[tuple[int, int, int]]:
+        """``(hub, wish, gain)``. A hub's votes are cast in all blocks, and no task gets them all."""
+        if not self._blocks.hubs:
+            return []
+        edges, fields = self._parts(EDGES), f"hub bigint, wish {self._group_type}, votes bigint, is_own boolean"
+        self._advance(self._ballot.hear, edges, self._state.kept, self._state.sent)
+        shares = self._shards.rows(partial(self._ballot.hub_tallies, step), fields, edges, self._state.kept)
+        tallies = shares.groupBy("hub", "wish", "is_own").agg(F.sum("votes").alias("votes"))
+        best, own_votes = F.max(F.struct("votes", F.xxhash64("wish"), "wish")), F.expr("sum(if(is_own, votes, 0))")
+        return [tuple(row) for row in tallies.groupBy("hub").agg(best["wish"], best["votes"] - own_votes).collect()]
+
+    def regroup(self, members: DataFrame, capacity: int, shared_votes: int = 0) -> DataFrame:
+        """A spill ``(node, group)`` after some steps of label propagation from ``members (node, size, group)``.
+
+        Only about half may move in any step; otherwise neighbours would forever swap their groups.
+        """
+        shards, self._group_type = self._shards, dict(members.dtypes)["group"]
+        group_type = {"int": np.int32, "bigint": np.int64}[self._group_type]
+        self._ballot = ballot = Ballot(shards.n_shards, len(self._blocks.hubs), capacity, shared_votes, group_type)
+        turns = " + ".join(f"shiftleft(xxhash64(node, {draw}) & 1, {draw})" for draw in range(STEPS_PER_LEVEL // 2 + 1))
+        seeds = members.selectExpr("node", "size", "group", f"pmod(xxhash64(node), {LOTS}) lot", f"{turns} turns")
+        seats = self._parts(EDGES, INBOUND, NAMES), self._seed_parts(Rule(len(seeds.columns) - 1), seeds)
+        self._advance(partial(ballot.seat, self._hub_degrees()), *seats)
+        edges, inbound = self._parts(EDGES), self._parts(INBOUND)
         for step in range(STEPS_PER_LEVEL):
-            outdated, members = saved, hand_over(saved, layout.session)
-            moved = members.join(_granted(_wishes(layout, members, step), members, capacity), "node", "left")
-            saved = spill(moved.select("node", "size", F.coalesce("wish", "group").alias("group")))
-            discard(outdated)
-    members = spill(hand_over(saved, layout.spark))
-    discard(saved)
-    discard(layout.edges)
-    return members
-
-
-def _addresses(ties: DataFrame, nodes: DataFrame, max_size: int) -> DataFrame:
+            wish = partial(ballot.wish, step, self._hub_wishes(step))
+            self._advance(wish, edges, self._state.kept, self._state.sent)
+            answers = shards.delivered(shards.rows(ballot.grant, LETTER_SCHEMA, self._state.sent))
+            self._advance(ballot.move, inbound, self._state.kept, answers)
+        fields = f"node {self._node_type}, group {self._group_type}"
+        return spill(shards.rows(ballot.member_rows, fields, self._parts(NAMES), self._state.kept), reader=self._spark)
+
+    def groups(self) -> DataFrame:
+        """A spill ``(src, dst, amount)``: the number of links between two groups, once, or as a loop a group's size."""
+        parts = self._parts(EDGES), self._state.kept, self._state.sent
+        shares = self._shards.rows(self._ballot.group_rows, "src bigint, dst bigint, amount bigint", *parts)
+        return spill(shares.groupBy(*PAIR).agg(F.sum("amount").alias("amount")), reader=self._spark)
+
+    def links(self) -> DataFrame:
+        """A spill ``(src, dst, weight, src_group, dst_group)`` of a graph's links at their least weights."""
+        ends = [f"{end} {self._node_type}" for end in PAIR] + [f"{end}_group {self._group_type}" for end in PAIR]
+        fields = ", ".join([*ends, "weight bigint", "has_weight bigint"])
+        parts = self._parts(EDGES, NAMES, TARGETS), self._state.kept, self._state.sent
+        rows = self._shards.rows(self._ballot.link_rows, fields, *parts)
+        weight = f"if(has_weight = 1, weight ^ {_SIGN_BIT}, null) as weight"
+        return spill(rows.selectExpr(*PAIR, weight, "src_group", "dst_group"), reader=self._spark)
+
+
+def _addresses(level: Level, nodes: DataFrame, max_size: int) -> DataFrame:
     """A spill ``(node, address)``: the clusters of each of ``nodes (node, size)``, the coarsest first."""
-    shared = skew_join(ties, ties.groupBy("src").agg(F.sum("n_links").alias("degree")), "src")
-    voting = shared.select(*PAIR, F.ceil(_VOTES * F.col("n_links") / F.col("degree")).alias("votes"))
-    members = _regrouped(voting, nodes.withColumn("group", F.xxhash64("node")), max_size)
+    members = level.regroup(nodes.withColumn("group", F.xxhash64("node")), max_size, _VOTES)
     n_nodes, n_clusters = members.agg(F.count("*"), F.count_distinct("group")).first()
     logger.info("%d nodes form %d clusters", n_nodes, n_clusters)
     if 0 < n_clusters <= MAX_LEVEL_SHARE * n_nodes:
-        between = join_ends(ties, members.select("node", "group")).groupBy("src_group", "dst_group").sum("n_links")
-        coarser = spill(without_loops(between.toDF(*PAIR, "n_links")))
-        above = _addresses(coarser, members.groupBy("group").sum("size").toDF("node", "size"), max_size)
+        clusters = level.groups()
+        sizes = clusters.where("src = dst").selectExpr("src as node", "amount as size")
+        with Level.of_groups(clusters) as coarser:
+            above = _addresses(coarser, sizes, max_size)
         placed = skew_join(members, above.toDF("group", "address"), "group")
         addresses = spill(placed.select("node", F.array_append("address", F.col("group")).alias("address")))
-        discard(coarser)
+        discard(clusters)
         discard(above)
     else:
         addresses = spill(members.select("node", F.array("group").alias("address")))
@@ -98,23 +143,26 @@ def _addresses(ties: DataFrame, nodes: DataFrame, max_size: int) -> DataFrame:
     return addresses
 
 
-def split_regions(edges: DataFrame, n_regions: int, slack_percent: int = 10) -> DataFrame:
+def split_regions(edges: DataFrame | Level, n_regions: int, slack_percent: int = 10) -> DataFrame:
     """``(node, region)`` for every node, with regions from 1 to ``n_regions``.
 
     No region exceeds an even share of the nodes by more than ``slack_percent``, rounded up; a region need not
     be connected. Links are the distinct ordered pairs of different nodes, whatever their weights. Few of them
     are cut, though not the fewest possible. The same edges give the same regions on every run.
+
+    Edges that are given as a ``Level`` keep the regions as their groups.
     """
     if n_regions < 1 or slack_percent < 0:
         raise ValueError("There must be at least one region, and the slack must not be negative")
-    nodes = spill(vertices(edges).withColumn("size", F.lit(1).cast("long")))
-    links = without_loops(edges).select(*PAIR).distinct()
-    ties, n_nodes = spill(undirected_edges(links).groupBy(*PAIR).agg(F.count("*").alias("n_links"))), nodes.count()
+    if isinstance(edges, DataFrame):
+        with Level.of_edges(edges.withColumn("weight", F.lit(0))) as level:
+            return split_regions(level, n_regions, slack_percent)
+    nodes, size = edges.nodes(), F.lit(1).alias("size")
+    n_nodes = nodes.count()
     capacity = ceil(Fraction((100 + slack_percent) * n_nodes, 100 * n_regions))
-    addresses = _addresses(ties, nodes, n_nodes // n_regions)
+    addresses = _addresses(edges, nodes.select("node", size), n_nodes // n_regions)
     share = F.expr(f"int((position - 1) * {n_regions} div {max(n_nodes, 1)} + 1)").alias("group")
-    dealt = number_rows(addresses, "address", "node").select("node", F.lit(1).alias("size"), share)
-    members = _regrouped(ties.withColumnRenamed("n_links", "votes"), dealt, capacity)
-    for table in (nodes, ties, addresses):
-        discard(table)
+    members = edges.regroup(number_rows(addresses, "address", "node").select("node", size, share), capacity)
+    discard(nodes)
+    discard(addresses)
     return members.select("node", F.col("group").alias("region"))
