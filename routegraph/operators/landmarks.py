@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from routegraph.operators.edges import PAIR
 from routegraph.operators.graph import vertices
+from routegraph.operators.multi_start import side_by_side
 from routegraph.operators.walks import with_ends
 from routegraph.plans.joins import join_ends, skew_join
 from routegraph.plans.scratch import checkpoint
@@ -18,12 +19,14 @@ def landmark_bounds(pairs: DataFrame, landmarks: DataFrame) -> DataFrame:
     ``landmarks`` is a result of ``two_way_distances``. The upper bound is the cheapest route
     through a landmark, or null; the lower bound follows from the triangle inequality.
     """
-    ends = join_ends(pairs.select(*PAIR).distinct(), landmarks, by=["start_node"])
-    beyond = F.col("dst_out_distance") - F.col("src_out_distance")
-    before = F.col("src_back_distance") - F.col("dst_back_distance")
+    wide, slots = side_by_side(landmarks, ["out_distance", "back_distance"])
+    ends = join_ends(pairs.select(*PAIR).distinct(), wide, by=["batch"])
+    beyond = (F.expr(f"dst_out_distance_{slot} - src_out_distance_{slot}") for slot in slots)
+    before = (F.expr(f"src_back_distance_{slot} - dst_back_distance_{slot}") for slot in slots)
+    through = (F.expr(f"src_back_distance_{slot} + dst_out_distance_{slot}") for slot in slots)
     bounds = ends.groupBy(*PAIR).agg(
-        F.max(F.greatest(beyond, before)).alias("lower_bound"),
-        F.min(F.col("src_back_distance") + F.col("dst_out_distance")).alias("upper_bound"),
+        F.max(F.greatest(*beyond, *before)).alias("lower_bound"),
+        F.min(F.array_min(F.array(*through))).alias("upper_bound"),
     )
     bounded = skew_join(pairs, bounds, PAIR, "left")
     return bounded.withColumn("lower_bound", F.greatest("lower_bound", F.lit(0)))
