@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routegraph.functions.routes import continued, previous_stop, route, route_at
+from routegraph.operators import search
 from routegraph.operators.edges import PAIR, cheapest_edges, checked_edges
 from routegraph.operators.graph import vertex
+from routegraph.operators.route_trees import route_tree
 from routegraph.operators.search import lay_out, search_routes, starting_routes, with_unreached
 from routegraph.plans.joins import join_ends, skew_join
 from routegraph.plans.layout import EdgeLayout
@@ -125,12 +127,17 @@ def repair_routes(routes: DataFrame, edges: DataFrame, source: str) -> DataFrame
     """Turn the route table of an earlier graph into the one that a fresh search of ``edges`` gives.
 
     Routes that are still sound are kept, and the search starts only from those that can improve on
-    another. Weights must not be negative.
+    another. A large graph corrects the kept costs in blocks, and carries no path until they are final.
+    Weights must not be negative.
     """
     packed = route(F.col("distance"), F.col("hops"), F.col("path")).alias("route")
     with lay_out(edges) as layout:
-        sound = _sound_routes(routes, layout.edges).select("node", packed)
-        kept = checkpoint(starting_routes(vertex(layout.edges, source)).unionByName(sound))
+        sound = _sound_routes(routes, layout.edges)
+        if layout.n_edges >= search.MIN_TREE_EDGES:
+            repaired = route_tree(layout.edges, source, with_unreached=True, known=sound)
+            discard(layout.edges)
+            return repaired
+        kept = checkpoint(starting_routes(vertex(layout.edges, source)).unionByName(sound.select("node", packed)))
         unsettled, n_unsettled = counted_checkpoint(_unsettled_nodes(kept, layout.edges))
         seeds = skew_join(kept, unsettled.withColumn("changed", F.lit(True)), "node", "left", n_unsettled)
         repaired = search_routes(layout, seeds.fillna(False, ["changed"])).state.select("node", "route.*")
