@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from routegraph.functions.scalars import utc_date
 from routegraph.operators.edges import PAIR, cheapest_edges, checked_edges
-from routegraph.operators.multi_start import searches_for
+from routegraph.operators.multi_start import fit_one_batch, searches_for
 from routegraph.operators.targeted import requested_routes, search_towards
-from routegraph.plans.joins import skew_join
+from routegraph.plans.joins import MAX_BROADCAST_ROWS, likely_partners, skew_join
 from routegraph.plans.layout import EdgeLayout
 from routegraph.plans.scratch import measured_checkpoint
 from routegraph.sources.batch_table import BatchTable
@@ -29,7 +29,7 @@ class RequestCosts(StreamJob):
 
     The first ``max_stored_origins`` origins, the busiest of a batch first, are searched once, and their
     later requests are priced by a lookup. Any others are searched in each batch, only as far as their
-    requests need. The edges are laid out once for all these searches.
+    requests need. The edges are laid out once for all these searches, when the first one needs them.
     """
 
     schema = "request_id bigint, requested_at timestamp, src string, dst string"
@@ -75,11 +75,12 @@ class RequestCosts(StreamJob):
         room = max(self._max_stored_origins - len(stored), 0)
         new = others.orderBy(F.desc("count"), "node").limit(room).select("node").toArrow()
         if len(new):
-            self._distances.recompute(self._layout, self.spark.createDataFrame(new))
+            origins = self.spark.createDataFrame(new)
+            self._distances.recompute(self._edges if fit_one_batch(origins) else self._layout, origins)
         return stored + new["node"].to_pylist()
 
     def _with_distances(self, requests: DataFrame, stored: list[str]) -> DataFrame:
-        """Price the requests; a small batch filters the distance table instead of shuffling it."""
+        """Price the requests; they filter the distance table, so that little or nothing of it is shuffled."""
         is_stored = F.col("src").isin(stored)
         requests, counts = measured_checkpoint(
             requests,
@@ -88,6 +89,8 @@ class RequestCosts(StreamJob):
             F.collect_set(F.when(is_stored, F.col("src"))).alias("origins"),
         )
         distances = self._distances.read(counts["origins"]).toDF(*PAIR, "distance")
+        if counts["all"] > MAX_BROADCAST_ROWS:
+            distances = likely_partners(distances, requests, PAIR)
         wanted = skew_join(distances, requests.select(*PAIR).distinct(), PAIR, "left_semi", counts["all"])
         if counts["others"]:
             searched = requested_routes(search_towards(self._layout, requests.where(~is_stored)))
