@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routegraph.functions.label_rules import CommonBits
 from routegraph.functions.routes import last_stop
 from routegraph.operators.edges import PAIR, without_loops
 from routegraph.operators.search import lay_out, reached_routes
+from routegraph.plans.blocks import BlockGraph
 from routegraph.plans.joins import join_ends
-from routegraph.plans.layout import EdgeLayout
-from routegraph.plans.loops import Relaxation
-from routegraph.plans.scratch import checkpoint, discard
+from routegraph.plans.scratch import checkpoint, discard, spill
 
 WORD_BITS = 62
 
@@ -37,22 +37,20 @@ def unavoidable_stops(edges: DataFrame, source: str) -> DataFrame:
 
     # Two routes of one tree share just their first stops, and only those can be needed by both ends.
     n_shared = F.array_size(F.array_intersect("src_path", "dst_path"))
-    links = join_ends(layout.edges, tree).select(*PAIR, n_shared.alias("n_shared"), "dst_hops")
-    seeds, offers = tree, {}
-    for name, word in words.items():
-        seeds = seeds.withColumn(name, _lowest_bits(F.col("hops") + 1, word))
-        from_target_on = F.bitwise_not(_lowest_bits(F.col("dst_hops"), word))
-        offers[name] = F.col(name).bitwiseAND(_lowest_bits(F.col("n_shared"), word)).bitwiseOR(from_target_on)
-    with EdgeLayout(links) as compared:
-        bits = Relaxation(compared, offers, merge=F.bit_and).settle(seeds.select("node", *words))
+    links = spill(join_ends(layout.edges, tree).select(*PAIR, n_shared.alias("n_shared"), "dst_hops"))
+    all_stops = (_lowest_bits(F.col("hops") + 1, word).alias(name) for name, word in words.items())
+    with BlockGraph(links, n_words) as graph:
+        graph.settle(CommonBits(n_words, WORD_BITS), tree.select("node", *all_stops))
+        bits = graph.labels(list(words))
 
     def is_needed(_: Column, at: Column) -> Column:
         return F.getbit(F.array(*words)[F.floor(at / WORD_BITS)], at % WORD_BITS) == 1
 
     stops = F.filter(F.slice("path", 1, F.col("hops")), is_needed)
-    found = checkpoint(tree.join(bits, "node").select("node", stops.alias("stops")))
-    discard(layout.edges)
-    discard(compared.edges)
+    # A source that reaches nothing has no link, and so no bits.
+    found = checkpoint(tree.join(bits, "node", "left").select("node", stops.alias("stops")))
+    for saved in (layout.edges, links, bits):
+        discard(saved)
     return found
 
 

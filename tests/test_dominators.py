@@ -2,7 +2,8 @@
 
 import pytest
 
-from routegraph.operators import dominators
+from routegraph.operators import dominators, search
+from routegraph.plans.layout import EdgeLayout
 from tests import brute_force
 from tests.sample_graphs import NODES, ODD, START, random_graph
 from tests.support import edges_frame, keyed
@@ -21,3 +22,12 @@ def test_unavoidable_stops_are_those_whose_closure_cuts_a_node_off(spark, monkey
             expected[node].append(closed)
     assert max(map(len, expected.values())) >= 4
     assert keyed(dominators.unavoidable_stops(edges_frame(spark, edges), START)) == expected
+
+
+def test_a_large_graph_clears_its_bits_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(search, "MIN_TREE_EDGES", 1)
+    monkeypatch.setattr(EdgeLayout, "leaving", lambda *arguments: pytest.fail("bits were joined with the edges"))
+    edges = edges_frame(spark, "s,a,1 s,b,1 a,c,1 b,c,1 c,d,1")
+    expected = {"a": ("s", 0), "b": ("s", 0), "c": ("s", 1), "d": ("c", 0)}
+    assert keyed(dominators.single_points_of_failure(edges, "s")) == expected
+    assert keyed(dominators.unavoidable_stops(edges, "d")) == {"d": []}
